@@ -1,0 +1,187 @@
+"""Telling which company names of the three platforms mean the same studio."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from filmlake.functions.films import studio_tier
+from filmlake.functions.text import folded_words, trimmed
+from filmlake.operators.dedup import keep_first
+from filmlake.operators.graphs import connected_components
+from filmlake.operators.joins import lookup_join
+from filmlake.operators.overlap import shared_groups_between
+from filmlake.operators.reshape import stack
+from filmlake.plans.cleaning import by_role
+from filmlake.schemas import SOURCES
+from filmlake.sources.inputs import read_input, read_sources
+from filmlake.sources.scratch import materialize
+
+# Legal forms that may end a company's name.
+LEGAL_SUFFIXES = (
+    "ag", "co", "corp", "corporation", "gmbh", "inc", "incorporated", "limited", "llc", "ltd", "plc"
+)
+
+# In a shorter name, one letter too often makes the difference between two companies.
+_SHORTEST_WITH_TYPO = 8
+# A name with a replaced letter is as plausible as the original, so it must be this much rarer.
+_REPLACED_LETTER_ODDS = 10
+
+
+def best_studios(documents: DataFrame) -> DataFrame:
+    """For each external company name, the base studio whose films overlap most with its own."""
+    films = documents.where(F.isnotnull("letterboxd_id"))
+    film = F.col("letterboxd_id").alias("group")
+
+    def named(platform: str, name: Column) -> Column:
+        return F.struct(F.lit(platform).alias("platform"), name.alias("name"))
+
+    companies = F.array(
+        named("imdb", F.col("source_metadata.imdb_movies_company")),
+        named("rt", F.col("source_metadata.rotten_tomatoes_studio_name")),
+    )
+    listed = F.transform(F.coalesce("studios", F.array()), lambda name: named("base", name))
+    mentions = films.select(film, F.explode(F.concat(companies, listed)).alias("member"))
+    mentions = mentions.where(F.isnotnull("member.name")).distinct()
+    sizes = mentions.groupBy("member").agg(F.count("*").alias("films"))
+    mentions = materialize(lookup_join(mentions, sizes, "member"))
+    # A member carries its number of films along, which saves joining it to every pair.
+    members = mentions.select("group", F.struct("films", "member.*").alias("member"))
+    names = members.where(F.col("member.platform") != "base")
+    studios = members.where(F.col("member.platform") == "base")
+
+    # Of the studios that share just one film with a name, only a film's smallest can be the best.
+    smallest = studios.groupBy("group").agg(F.min("member").alias("b"))
+    once = lookup_join(names.withColumnRenamed("member", "a"), smallest, "group")
+    pairs = (
+        shared_groups_between(names, studios)
+        .unionByName(once)
+        .groupBy("a", "b")
+        .agg(F.count_distinct("group").alias("shared_films"))
+    )
+    shared = F.col("shared_films")
+    scored = pairs.select(
+        "a.platform",
+        F.col("a.name").alias("external_name"),
+        F.col("b.name").alias("studio"),
+        F.col("a.films").alias("name_films"),
+        shared,
+        (shared / (F.col("a.films") + F.col("b.films") - shared)).alias("overlap"),
+    )
+    return keep_first(scored, ["platform", "external_name"], F.struct(-F.col("overlap"), "studio"))
+
+
+def studio_name_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map the company names of imdb and rt to base studios through the films they share.
+
+    ``overlap`` is the shared films over the films that either has; ties go to the smallest name.
+    """
+    return best_studios(read_input(spark, data_dir, "film_docs"))
+
+
+def _name_form(name: str) -> Column:
+    """A name without case, accents, punctuation or legal suffix; unchanged if nothing is left."""
+    words = F.regexp_replace(folded_words(name), rf"(?: (?:{'|'.join(LEGAL_SUFFIXES)})\b)++\z", "")
+    return F.coalesce(F.nullif(words, F.lit("")), name)
+
+
+def _typo_links(forms: DataFrame) -> DataFrame:
+    """``src, dst``: forms that are one typo away from a better attested form.
+
+    Two forms are that close if they are equal once a character is left out of one, or out of both
+    at the same or neighbouring places. Each such variant proposes only its best attested form, so
+    forms are never paired up.
+    """
+    form, place = F.col("form"), F.col("place")
+    long_enough = forms.where(F.length(form) >= _SHORTEST_WITH_TYPO)
+    variants = long_enough.select(
+        "*", F.explode(F.sequence(F.lit(1), F.length(form) + 1)).alias("place")
+    ).withColumn("variant", F.xxhash64(F.overlay(form, F.lit(""), place, F.lit(1))))
+    best = F.max(F.struct("mentions", "form", "place")).alias("best")
+    proposals = variants.where(F.col("mentions") > 1).groupBy("variant").agg(best)
+
+    other = F.col("best.form")
+    letters, other_letters = (F.sort_array(F.split(text, "")) for text in (form, other))
+    digits, other_digits = (F.regexp_replace(text, r"\P{N}", "") for text in (form, other))
+    apart = F.abs(place - F.col("best.place"))
+    odds = (
+        F.when(F.length(form) != F.length(other), 2)
+        .when((apart <= 2) & (letters == other_letters), 2)
+        .when(F.levenshtein(form, other, 1) == 1, _REPLACED_LETTER_ODDS)
+    )
+    return (
+        lookup_join(variants, proposals.hint("shuffle_hash"), "variant")
+        .where((form != other) & (F.col("best.mentions") >= odds * F.col("mentions")))
+        .where(digits == other_digits)
+        .select(form.alias("src"), other.alias("dst"), "best.mentions")
+    )
+
+
+def _shortening_links(forms: DataFrame) -> DataFrame:
+    """``src, dst``: forms that are a clearly dominant longer form without its last word."""
+    stem = F.regexp_replace("form", r" \S+\z", "")
+    longer = (
+        forms.where(F.contains("form", F.lit(" ")))
+        .groupBy(stem.alias("stem"))
+        .agg(F.max(F.struct("mentions", "form")).alias("best"), F.sum("mentions").alias("all"))
+        .where(3 * F.col("best.mentions") >= 2 * F.col("all"))
+    )
+    matched = forms.join(longer, F.col("form") == F.col("stem"))
+    return matched.select(F.col("form").alias("src"), F.col("best.form").alias("dst"), "best.mentions")
+
+
+def resolve_aliases(mentions: DataFrame) -> DataFrame:
+    """Group the names in rows of ``studio, id`` into companies, where ``id`` may be null."""
+    named = mentions.select(trimmed("studio").alias("spelling"), "id").dropna(subset="spelling")
+    spellings = materialize(
+        named.groupBy("spelling")
+        .agg(F.count("*").alias("mentions"))
+        .withColumn("form", _name_form("spelling"))
+    )
+    forms = spellings.groupBy("form").agg(F.sum("mentions").alias("mentions"))
+    forms = forms.repartition(mentions.sparkSession.sparkContext.defaultParallelism)
+    # A form follows one link at most, so an ambiguous one cannot bridge two companies.
+    links = _typo_links(forms).union(_shortening_links(forms))
+    parents = keep_first(links, ["src"], F.struct(-F.col("mentions"), "dst"))
+    companies = connected_components(parents).toDF("form", "company")
+    members = materialize(
+        lookup_join(spellings, companies, "form", "left").withColumn(
+            "company", F.coalesce("company", "form")
+        )
+    )
+
+    usual = F.min(F.struct(-F.col("mentions"), "spelling", "form")).alias("usual")
+    totals = members.groupBy("company").agg(
+        usual, F.count("*").alias("spellings"), F.sum("mentions").alias("studio_mentions")
+    )
+    credits = lookup_join(named.dropna().distinct(), members.select("spelling", "company"), "spelling")
+    films = credits.groupBy("company").agg(F.count_distinct("id").alias("films"))
+    differs_by = (
+        F.when(F.col("spelling") == F.col("usual.spelling"), "nothing")
+        .when(F.col("form") == F.col("usual.form"), "style")
+        .when(F.startswith("usual.form", F.concat("form", F.lit(" "))), "dropped_word")
+        .when(F.startswith("form", F.concat("usual.form", F.lit(" "))), "added_word")
+        .otherwise("typo")
+    )
+    return lookup_join(members, totals.join(films, "company", "left"), "company").select(
+        "spelling",
+        F.col("usual.spelling").alias("studio"),
+        differs_by.alias("differs_by"),
+        "mentions",
+        "spellings",
+        "studio_mentions",
+        F.zeroifnull("films").alias("studio_films"),
+        studio_tier(F.zeroifnull("films")).alias("studio_group"),
+    )
+
+
+def studio_alias_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the spellings of each company on the three platforms under its most common one.
+
+    There is one row per trimmed ``spelling``, with its ``studio`` and what it ``differs_by``:
+    ``style`` (case, accents, punctuation, legal suffix), a ``dropped_word`` or ``added_word``, or a
+    ``typo``. ``studio_films`` and ``studio_group`` give the base films and tier after merging.
+    """
+    sources = read_sources(spark, data_dir, "studios", "imdb", "rt")
+    rows = {name: by_role(table, SOURCES[name]) for name, table in sources.items()}
+    return resolve_aliases(stack(rows, "source"))
