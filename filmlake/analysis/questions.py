@@ -106,9 +106,10 @@ def with_base_rating_field(documents: DataFrame) -> DataFrame:
     return documents.where(has_source("letterboxd") & F.isnotnull("ratings.letterboxd"))
 
 
-def document_credits(documents: DataFrame) -> DataFrame:
+def document_credits(documents: DataFrame, *kept: str) -> DataFrame:
     """``id, scaled_rating, studio`` for each non-null element of a document's studio list."""
     return documents.select(
+        *kept,
         F.col("letterboxd_id").alias("id"),
         rating_on("letterboxd").alias("scaled_rating"),
         F.explode("studios").alias("studio"),

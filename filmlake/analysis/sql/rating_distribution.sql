@@ -1,9 +1,5 @@
 SELECT source, year, count(*) AS films, min(rating) AS min_rating, quantile_cont(rating, 0.25) AS p25,
        quantile_cont(rating, 0.5) AS median, quantile_cont(rating, 0.75) AS p75,
        max(rating) AS max_rating
-FROM (
-    SELECT 'movies' AS source, release_year AS year, scaled_rating AS rating FROM (${kept_movies})
-    UNION ALL SELECT 'imdb', year::INT, scaled_score FROM (${kept_imdb})
-    UNION ALL SELECT 'rt', year::INT, scaled_audience_rating FROM (${kept_rt})
-)
+FROM (${union_all})
 GROUP BY source, year

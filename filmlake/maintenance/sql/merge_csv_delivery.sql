@@ -1,7 +1,8 @@
 WITH all_rows AS (
     SELECT false AS delivered, * FROM (${kept_rows})
     UNION ALL
-    SELECT true, source, id::BIGINT, title, trunc(year)::INT, rating, genre, genre_score, studio
+    SELECT true, source, try_cast(id AS BIGINT), title, try_cast(trunc(year) AS INT), rating,
+           genre, genre_score, studio
     FROM (${judged_records}) WHERE outcome = 'loaded'
 ),
 films AS (

@@ -191,8 +191,9 @@ class Load(Snapshot):
         """Write a part, unless an earlier attempt of this load finished it."""
         folder = self._store.folder
         step = self._writes[name] = self._writes.get(name, 0) + 1
-        attempt = 1
-        while folder.exists(path := f"{name}/{self.load_id}-{step}-{attempt}"):
+        # The version ties a part to the snapshot that it was computed from.
+        stem, attempt = f"{name}/v{self.version + 1}-{self.load_id}-{step}", 1
+        while folder.exists(path := f"{stem}-{attempt}"):
             if folder.exists(f"{path}/_SUCCESS"):
                 return path
             attempt += 1

@@ -18,7 +18,7 @@ from filmlake.streaming.runtime import BATCHES, into_store, replay
 
 _TIERS_SCHEMA = (
     "studio string, films bigint, studio_group string, promoted_row_no bigint,"
-    " first_rows array<bigint>"
+    " first_rows array<struct<row_no: bigint, id: bigint>>"
 )
 
 
@@ -83,25 +83,27 @@ def stream_yearly_ratings(
     return latest.table("yearly_figures") if "yearly_figures" in latest else yearly_figures(latest)
 
 
-def _updated_tiers(stored: DataFrame, new_credits: DataFrame, major_from: int) -> DataFrame:
-    """The tier rows of the studios with new credits; each keeps its earliest ``major_from`` rows."""
+def _updated_tiers(stored: DataFrame, credits: DataFrame, major_from: int) -> DataFrame:
+    """The tier rows that new or earlier credits change; each keeps its ``major_from`` earliest."""
     place = F.row_number().over(Window.partitionBy("studio").orderBy(ROW_NO))
     earliest = (
-        new_credits.withColumn("place", place)
+        credits.withColumn("place", place)
         .where(F.col("place") <= major_from)
         .groupBy("studio")
-        .agg(F.collect_list(ROW_NO).alias("new_rows"))
+        .agg(F.collect_list(F.struct(ROW_NO, "id")).alias("new_rows"))
     )
-    films = F.zeroifnull("films") + F.col("count")
-    rows = F.sort_array(F.concat(F.coalesce("first_rows", F.array()), "new_rows"))
+    added = credits.groupBy("studio").agg(F.count_if("is_new").alias("new_films"))
+    films = F.zeroifnull("films") + F.col("new_films")
+    kept = F.filter("first_rows", lambda row: ~F.array_contains("new_rows.id", row["id"]))
+    rows = F.sort_array(F.concat(F.coalesce(kept, F.array()), "new_rows"))
     return (
-        earliest.join(new_credits.groupBy("studio").count(), "studio")
+        earliest.join(added, "studio")
         .join(stored, "studio", "left")
         .select(
             "studio",
             films.alias("films"),
             studio_tier(films, major_from).alias("studio_group"),
-            F.get(rows, major_from - 1).alias("promoted_row_no"),
+            F.get(rows, major_from - 1)[ROW_NO].alias("promoted_row_no"),
             F.slice(rows, 1, major_from).alias("first_rows"),
         )
     )
@@ -119,14 +121,18 @@ def keep_tiers_current(
         named_credits(credits)
         .withColumn("batch", F.current_timestamp())
         .groupBy("studio", "id")
-        .agg(F.min(ROW_NO).alias(ROW_NO), (F.min("batch") == F.max("batch")).alias("is_new"))
+        .agg(
+            F.min(ROW_NO).alias(ROW_NO),
+            (F.min("batch") == F.max("batch")).alias("is_new"),
+            (F.min_by("batch", ROW_NO) == F.max("batch")).alias("is_earliest"),
+        )
     )
 
-    def apply(load: Load, new_credits: DataFrame) -> None:
+    def apply(load: Load, changed: DataFrame) -> None:
         stored = load.table("studio_tiers", if_absent=_TIERS_SCHEMA)
-        load.upsert("studio_tiers", _updated_tiers(stored, new_credits, major_from), ["studio"])
+        load.upsert("studio_tiers", _updated_tiers(stored, changed, major_from), ["studio"])
 
-    return into_store(seen.where("is_new").select("studio", ROW_NO), store, apply)
+    return into_store(seen.where("is_earliest"), store, apply)
 
 
 def stream_studio_tiers(

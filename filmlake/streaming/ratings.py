@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from filmlake.functions.numbers import nan_as_null
 from filmlake.functions.text import match_key
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.ordered import last_before, scan_slices, slice_by_range
@@ -77,14 +78,14 @@ def keep_daily_ratings(feed: DataFrame, store: TableStore) -> DataStreamWriter:
     key, sums = ["day", "platform"], ["updates", "rated", "total"]
     seen = F.unix_micros("seen_at")
     utc_day = F.date_from_unix_date(((seen - F.pmod(seen, hours(24))) / hours(24)).cast("int"))
-    on_time = F.col("reason") == "on_time"
+    on_time, rating = F.col("reason") == "on_time", nan_as_null("rating")
 
     def apply(load: Load, updates: DataFrame) -> None:
         load.append("set_aside", updates.where(~on_time))
         added = (
             updates.where(on_time)
             .groupBy("platform", utc_day.alias("day"))
-            .agg(F.count("*"), F.count("rating"), F.zeroifnull(F.sum("rating")))
+            .agg(F.count("*"), F.count(rating), F.zeroifnull(F.sum(rating)))
             .toDF("platform", "day", *[f"new_{name}" for name in sums])
         )
         stored = load.table("daily_ratings", if_absent=_DAILY_SCHEMA)
