@@ -14,7 +14,7 @@ def spark():
     options = {
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
         # No result may depend on the time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

@@ -31,7 +31,7 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, how):
     lookup = rows.groupBy("key").count().where("count = 1")
     with settings(spark, AS_IF_LARGE):
         joined = lookup_join(rows, lookup, "key", how)
-        sums = joined.groupBy("key").agg(F.sum(joined.columns[-1]).alias("total"))
+        sums = joined.groupBy("key").agg(F.sum(F.hash(*joined.columns)).alias("total"))
         assert "skew=true" in executed_plan(sums.agg(F.max("total")))
 
 
