@@ -71,11 +71,12 @@ def approx_rating_quantiles(
     """Estimate rating quantiles per genre, each within a rank error of 0.1% of its films."""
     movies, genres = read_with_orphans(spark, data_dir, "genres").values()
     quantiles = F.percentile_approx("scaled_rating", [p / 100 for p in percents], accuracy=1000)
+    each_percent = F.inline(F.arrays_zip(F.lit(list(percents)), "ratings"))
     return (
         with_film(genre_names(genres), movies)
         .groupBy("genre")
         .agg(F.count("*").alias("films"), quantiles.alias("ratings"))
-        .select("*", F.inline(F.arrays_zip(F.lit(list(percents)), "ratings")).alias("percent", "rating"))
+        .select("*", each_percent.alias("percent", "rating"))
         .select("genre", "percent", "films", "rating")
     )
 

@@ -56,7 +56,7 @@ def film_cube(movies: DataFrame, genres: DataFrame, studios: DataFrame) -> DataF
         .groupBy("release_year", "genre", "has_major", "has_small")
         .agg(F.count("*").alias("films"), F.sum("scaled_rating").alias("total"))
     )
-    tiers = F.array(F.when(F.col("has_major"), MAJOR), F.when(F.col("has_small"), SMALL), F.lit(None))
+    tiers = F.array(*[F.when(F.col(f"has_{tier}"), tier) for tier in (MAJOR, SMALL)], F.lit(None))
     return (
         kinds.withColumn("year", F.explode(F.array("release_year", F.lit(None))))
         .withColumn("studio_group", F.explode(F.array_distinct(tiers)))

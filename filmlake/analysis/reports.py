@@ -102,7 +102,8 @@ def document_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def analysis_parity(spark: SparkSession, data_dir: str, tolerance: float = 1e-9) -> DataFrame:
     """Show, figure by figure, where tables and documents from the same rows answer differently."""
-    cleaned = for_each_table(clean(read_sources(spark, data_dir)), lambda _, rows: materialize(rows))
+    sources = read_sources(spark, data_dir)
+    cleaned = for_each_table(clean(sources), lambda _, rows: materialize(rows))
     tables = {name: as_table(rows, name) for name, rows in cleaned.items()}
     documents = materialize(link_documents(cleaned).drop("title", "genres", "source_metadata"))
     forms = {"table_value": table_answers(tables), "document_value": document_answers(documents)}

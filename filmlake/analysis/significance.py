@@ -30,9 +30,11 @@ _DRAW_AT_ONCE = 64
 
 
 def figures_by_threshold(credits: DataFrame, thresholds: Sequence[int]) -> DataFrame:
-    """The tier figures for several thresholds. Rows are copied per threshold only after shuffles."""
+    """The tier figures for several thresholds, without shuffling any row once per threshold."""
     credits = materialize(credits.select("id", "studio", "scaled_rating"))
-    sizes = credits.groupBy("studio").agg(F.count("*").alias("films"), F.min("id").alias("first_id"))
+    sizes = credits.groupBy("studio").agg(
+        F.count("*").alias("films"), F.min("id").alias("first_id")
+    )
     sized = lookup_join(credits, sizes, "studio")
     cell = ["threshold", "studio_group"]
     each_threshold = F.explode(F.lit(list(thresholds)))

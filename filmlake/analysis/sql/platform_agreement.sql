@@ -5,7 +5,8 @@ pairs AS (
     FROM flat
     UNION ALL SELECT 'letterboxd', 'rotten_tomatoes', release_year, letterboxd_rating, rt_rating
     FROM flat
-    UNION ALL SELECT 'imdb_movies', 'rotten_tomatoes', release_year, imdb_rating, rt_rating FROM flat
+    UNION ALL SELECT 'imdb_movies', 'rotten_tomatoes', release_year, imdb_rating, rt_rating
+    FROM flat
 )
 SELECT platform_a, platform_b, release_year, count(*) AS films, avg(a) AS avg_a, avg(b) AS avg_b,
        avg(abs(a - b)) AS mean_abs_gap,

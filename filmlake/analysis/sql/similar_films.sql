@@ -9,7 +9,8 @@ traits AS (
 ),
 small AS (FROM credits WHERE films < 20),
 pairs AS (
-    SELECT DISTINCT a.id, b.id AS similar_id FROM small a JOIN small b USING (studio) WHERE a.id <> b.id
+    SELECT DISTINCT a.id, b.id AS similar_id
+    FROM small a JOIN small b USING (studio) WHERE a.id <> b.id
 ),
 scored AS (
     SELECT p.*, len(list_intersect(a.traits, b.traits)) AS shared,

@@ -62,7 +62,7 @@ def records_before_release(credits: DataFrame, major_from: int = MAJOR_FROM) ->
 def studio_track_record(
     spark: SparkSession, data_dir: str, major_from: int = MAJOR_FROM
 ) -> DataFrame:
-    """Give each film the record that its studios had before its year, for tiers without hindsight."""
+    """Give each film its studios' record before its year, so that tiers use no hindsight."""
     return records_before_release(read_with_film(spark, data_dir, "studios"), major_from)
 
 
@@ -88,7 +88,8 @@ def most_alike(genres: DataFrame, credits: DataFrame, top: int) -> DataFrame:
         .select("films", F.explode("films").alias("a"))
         .select("a", F.explode("films").alias("b"))
         .where(F.col("a") < F.col("b"))
-        .groupBy("a.id", F.col("b.id").alias("other"), (F.col("a.size") + F.col("b.size")).alias("all"))
+        .withColumn("all", F.col("a.size") + F.col("b.size"))
+        .groupBy("a.id", F.col("b.id").alias("other"), "all")
         .agg(F.count("*").alias("linking"))
     )
     common = traits.where(~F.col("links")).select("id", "kind", "trait")

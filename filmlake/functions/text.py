@@ -53,7 +53,7 @@ def _accent_table() -> tuple[str, str]:
     """The Latin letters that Unicode names as a plain letter with a mark, and that plain letter."""
     marked, plain = "", ""
     for letter in map(chr, range(0xC0, 0x250)):
-        if found := re.match(r"LATIN (?:SMALL|CAPITAL) LETTER ([A-Z]) WITH", unicodedata.name(letter)):
+        if found := re.match(r"LATIN \w+ LETTER ([A-Z]) WITH", unicodedata.name(letter)):
             marked, plain = marked + letter, plain + found[1].lower()
     return marked, plain
 

@@ -1 +1 @@
-SELECT row_no, source, file_name, outcome FROM (${judged_records})
+SELECT row_no, source, file_name, outcome FROM (${triaged_records})

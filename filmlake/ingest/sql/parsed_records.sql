@@ -29,5 +29,6 @@ trimmed AS (
 -- The lists are in the order id, title, year, rating, genre, genre_score, studio.
 SELECT *,
        [if(regexp_full_match(t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-           AND isfinite(try_cast(t AS DOUBLE)), try_cast(t AS DOUBLE), NULL) FOR t IN tidy] AS numbers
+           AND isfinite(try_cast(t AS DOUBLE)), try_cast(t AS DOUBLE), NULL)
+           FOR t IN tidy] AS numbers
 FROM trimmed

@@ -1,7 +1,8 @@
 WITH films AS (${first_movies}),
 dated AS (
     SELECT 'movies' AS table_name, date AS year, strlen(name) > 200 AS too_long FROM films
-    UNION ALL SELECT 'genres', date, strlen(genre) > 200 FROM (${first_genres}) JOIN films USING (id)
+    UNION ALL SELECT 'genres', date, strlen(genre) > 200
+    FROM (${first_genres}) JOIN films USING (id)
     UNION ALL SELECT 'studios', date, strlen(studio) > 200
     FROM (${first_studios}) JOIN films USING (id)
     UNION ALL SELECT 'imdb', year, greatest(strlen(name), strlen(company), 2 * strlen(genre)) > 200

@@ -95,7 +95,8 @@ def upsert_ratings(collection: Collection, ratings: DataFrame) -> DataFrame:
     values = ratings.select("match_key", *_FEED_PLATFORMS)
     touched = materialize(lookup_join(documents, values, "match_key"))
     stored_keys = touched.select("match_key").distinct()
-    inserted = blank_documents(ratings.join(stored_keys, "match_key", "left_anti"), *_FEED_PLATFORMS)
+    new_films = ratings.join(stored_keys, "match_key", "left_anti")
+    inserted = blank_documents(new_films, *_FEED_PLATFORMS)
     both = touched.unionByName(inserted, allowMissingColumns=True)
     collection.update(removed=touched, added=_with_new_ratings(both))
     refreshed = stored_keys.withColumn("action", F.lit("refreshed"))

@@ -3,7 +3,7 @@ WITH all_rows AS (
     UNION ALL
     SELECT true, source, try_cast(id AS BIGINT), title, try_cast(trunc(year) AS INT), rating,
            genre, genre_score, studio
-    FROM (${judged_records}) WHERE outcome = 'loaded'
+    FROM (${triaged_records}) WHERE outcome = 'loaded'
 ),
 films AS (
     SELECT delivered, id,

@@ -9,7 +9,7 @@ from filmlake.ingest.tables import commit_if_valid
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.reshape import stack
 from filmlake.plans.cleaning import read_clean, table_rows
-from filmlake.plans.delivery import judge_records, loaded_tables
+from filmlake.plans.delivery import triage_records, loaded_tables
 from filmlake.plans.feeds import change_order, changed_films, is_usable_change, winning_changes
 from filmlake.schemas import BASE_SOURCES, CHILD_SOURCES, ROLE_TYPES, Tables
 from filmlake.sources.concurrent import for_each_table
@@ -131,7 +131,7 @@ def merge_csv_delivery(
     """
     store = open_tables(spark, data_dir, output_dir, *BASE_SOURCES)
     records = read_delivery(spark, data_dir).where(F.col("source").isin(*BASE_SOURCES))
-    actions = upsert_films(store, loaded_tables(materialize(judge_records(records)), BASE_SOURCES))
+    actions = upsert_films(store, loaded_tables(materialize(triage_records(records)), BASE_SOURCES))
 
     merged = store.snapshot()
     child_rows = (

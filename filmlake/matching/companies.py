@@ -127,7 +127,7 @@ def _shortening_links(forms: DataFrame) -> DataFrame:
         .where(3 * F.col("best.mentions") >= 2 * F.col("all"))
     )
     matched = forms.join(longer, F.col("form") == F.col("stem"))
-    return matched.select(F.col("form").alias("src"), F.col("best.form").alias("dst"), "best.mentions")
+    return matched.select("form", "best.form", "best.mentions").toDF("src", "dst", "mentions")
 
 
 def resolve_aliases(mentions: DataFrame) -> DataFrame:
@@ -142,25 +142,23 @@ def resolve_aliases(mentions: DataFrame) -> DataFrame:
     forms = forms.repartition(mentions.sparkSession.sparkContext.defaultParallelism)
     # A form follows one link at most, so an ambiguous one cannot bridge two companies.
     links = _typo_links(forms).union(_shortening_links(forms))
-    parents = keep_first(links, ["src"], F.struct(-F.col("mentions"), "dst"))
-    companies = connected_components(parents).toDF("form", "company")
-    members = materialize(
-        lookup_join(spellings, companies, "form", "left").withColumn(
-            "company", F.coalesce("company", "form")
-        )
-    )
-
-    usual = F.min(F.struct(-F.col("mentions"), "spelling", "form")).alias("usual")
+    parents = materialize(keep_first(links, ["src"], F.struct(-F.col("mentions"), "dst")))
+    derived = parents.select(F.col("src").alias("form"), F.lit(True).alias("is_derived"))
+    companies = connected_components(parents).toDF("form", "company").join(derived, "form", "left")
+    members = lookup_join(spellings, companies, "form", "left")
+    members = materialize(members.withColumn("company", F.coalesce("company", "form")))
+
+    preference = F.struct(F.isnotnull("is_derived"), -F.col("mentions"), "spelling", "form")
+    usual = F.min(preference).alias("usual")
     totals = members.groupBy("company").agg(
         usual, F.count("*").alias("spellings"), F.sum("mentions").alias("studio_mentions")
     )
-    credits = lookup_join(named.dropna().distinct(), members.select("spelling", "company"), "spelling")
+    credits = lookup_join(named.dropna(), members.select("spelling", "company"), "spelling")
     films = credits.groupBy("company").agg(F.count_distinct("id").alias("films"))
     differs_by = (
         F.when(F.col("spelling") == F.col("usual.spelling"), "nothing")
         .when(F.col("form") == F.col("usual.form"), "style")
         .when(F.startswith("usual.form", F.concat("form", F.lit(" "))), "dropped_word")
-        .when(F.startswith("form", F.concat("usual.form", F.lit(" "))), "added_word")
         .otherwise("typo")
     )
     return lookup_join(members, totals.join(films, "company", "left"), "company").select(
@@ -176,11 +174,11 @@ def resolve_aliases(mentions: DataFrame) -> DataFrame:
 
 
 def studio_alias_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the spellings of each company on the three platforms under its most common one.
+    """Group the spellings of each company on the three platforms under its usual full name.
 
     There is one row per trimmed ``spelling``, with its ``studio`` and what it ``differs_by``:
-    ``style`` (case, accents, punctuation, legal suffix), a ``dropped_word`` or ``added_word``, or a
-    ``typo``. ``studio_films`` and ``studio_group`` give the base films and tier after merging.
+    ``style`` (case, accents, punctuation, legal suffix), a ``dropped_word`` or a ``typo``.
+    ``studio_films`` and ``studio_group`` give the base films and tier after merging.
     """
     sources = read_sources(spark, data_dir, "studios", "imdb", "rt")
     rows = {name: by_role(table, SOURCES[name]) for name, table in sources.items()}

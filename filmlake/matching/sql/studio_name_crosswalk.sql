@@ -7,7 +7,8 @@ studios AS (
 names AS (
     SELECT *, count(*) OVER (PARTITION BY platform, external_name) AS name_films
     FROM (
-        SELECT letterboxd_id, 'imdb' AS platform, source_metadata.imdb_movies_company AS external_name
+        SELECT letterboxd_id, 'imdb' AS platform,
+               source_metadata.imdb_movies_company AS external_name
         FROM films
         UNION SELECT letterboxd_id, 'rt', source_metadata.rotten_tomatoes_studio_name FROM films
     )

@@ -56,7 +56,8 @@ def rating_factor_model(spark: SparkSession, data_dir: str, penalty: float = 1.0
     The terms are ``intercept``, ``year`` (since 2005), ``studio_count``, ``has_major`` and one
     ``genre:<name>`` per genre. ``films`` counts the films in which a term is not zero.
     """
-    return factor_coefficients(*read_with_orphans(spark, data_dir, *CHILD_SOURCES).values(), penalty)
+    tables = read_with_orphans(spark, data_dir, *CHILD_SOURCES)
+    return factor_coefficients(*tables.values(), penalty)
 
 
 def adjusted_studio_ratings(credits: DataFrame, penalty: float) -> DataFrame:

@@ -32,25 +32,18 @@ def forecast_ratings(
     films = movies.drop("name").withColumns({"label": label, "fold": is_new.cast("int") - 1})
     traits = {"genre": genre_names(genres, lower=True), "studio": studios}
     examples = encode_traits(films, traits, [_decades_since_2005()], folds=1)
-    return (
-        cross_fit(examples, rating_learner, folds=1, features=features_for)
-        .where(is_new)
-        .select("id", "release_year", "scaled_rating", "prediction")
-        .toDF("id", "release_year", "actual_rating", "predicted_rating")
+    scored = cross_fit(examples, rating_learner, folds=1, features=features_for)
+
+    actual, predicted = F.col("scaled_rating"), F.col("prediction")
+    mean = F.lit(scored.where(~is_new).agg(F.avg(actual)).first()[0])
+    new = scored.where(is_new)
+    errors = new.agg(*[F.avg(F.abs(actual - guess)) for guess in (predicted, mean)])
+    log.info("mean absolute error: %s, against %s for always giving the mean", *errors.first())
+    return new.select(
+        "id", "release_year", actual.alias("actual_rating"), predicted.alias("predicted_rating")
     )
 
 
-def forecast_errors(forecast: DataFrame, earlier: DataFrame) -> dict[str, float | None]:
-    """The mean absolute error of a forecast, and of always giving the earlier films' mean."""
-    mean = F.lit(earlier.agg(F.avg("scaled_rating")).first()[0])
-    actual = F.col("actual_rating")
-    errors = forecast.agg(
-        F.avg(F.abs(actual - F.col("predicted_rating"))).alias("model"),
-        F.avg(F.abs(actual - mean)).alias("always_the_mean"),
-    )
-    return errors.first().asDict()
-
-
 def predict_film_ratings(
     spark: SparkSession, data_dir: str, first_new_year: int = 2011
 ) -> DataFrame:
@@ -58,12 +51,8 @@ def predict_film_ratings(
 
     Only earlier years are learned from. The error is logged beside that of their plain mean.
     """
-    movies, genres, studios = read_with_orphans(spark, data_dir, *CHILD_SOURCES).values()
-    forecast = forecast_ratings(movies, genres, studios, first_new_year)
-    if log.isEnabledFor(logging.INFO):
-        earlier = movies.where(F.col("release_year") < first_new_year)
-        log.info("mean absolute error: %s", forecast_errors(forecast, earlier))
-    return forecast
+    tables = read_with_orphans(spark, data_dir, *CHILD_SOURCES)
+    return forecast_ratings(*tables.values(), first_new_year)
 
 
 def mood_chances(movies: DataFrame, genres: DataFrame, studios: DataFrame) -> DataFrame:

@@ -32,8 +32,9 @@ def genre_profiles(genres: DataFrame, credits: DataFrame, min_films: int) -> Dat
     shares = F.collect_list(F.when(F.isnotnull("place"), F.struct("place", "share")))
     all_places = F.sequence(F.lit(0), F.lit(max(min(len(names), MAX_DIMENSIONS) - 1, 0)))
     profile = F.transform(all_places, lambda index: F.zeroifnull(F.try_element_at("shares", index)))
+    large_enough = with_studio_size(credits).where(F.col("films") >= min_films)
     return (
-        lookup_join(with_studio_size(credits).where(F.col("films") >= min_films), places, "id", "left")
+        lookup_join(large_enough, places, "id", "left")
         .withColumn("place", F.explode_outer("places"))
         .groupBy("studio", "films", "place")
         .agg((F.count("*") / F.col("films")).alias("share"))
@@ -51,7 +52,8 @@ def assign_segments(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     )
     if found["points"] <= segments:
         few = F.lit(sorted(row.profile for row in points.collect())).cast("array<array<double>>")
-        return profiles.withColumn("segment", F.array_position(few, F.col("profile")).cast("int") - 1)
+        place = F.array_position(few, F.col("profile")).cast("int")
+        return profiles.withColumn("segment", place - 1)
 
     def fit(start: int, weighted: DataFrame):
         means = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed + start)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filmlake.network.structure import read_credits
+from filmlake.network.structure import link_weights, read_credits
 from filmlake.operators.joins import lookup_join
 from filmlake.sources.scratch import materialize, materialize_and_measure
 
@@ -16,13 +16,8 @@ _ONE_WAY_PASSES = 2
 
 def find_communities(credits: DataFrame, passes: int) -> DataFrame:
     """``studio, films, label``, where a label only ever travels along shared films."""
-    partners = credits.groupBy("id").agg((F.count("*") - 1).alias("partners"))
     studios, found = materialize_and_measure(
-        lookup_join(credits, partners, "id")
-        .groupBy("studio")
-        .agg(F.count("*").alias("films"), F.sum("partners").cast("double").alias("weight"))
-        .withColumn("label", F.col("studio")),
-        weight=F.sum("weight"),
+        link_weights(credits).withColumn("label", F.col("studio")), weight=F.sum("weight")
     )
     for done in range(passes if found["weight"] else 0):
         studios = materialize(_move(credits, studios, found["weight"], done < _ONE_WAY_PASSES))

@@ -5,42 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.network.structure import read_credits
+from filmlake.network.structure import link_weights, read_credits
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.overlap import partner_counts
-from filmlake.operators.ridge import gram_product
 from filmlake.sources.scratch import materialize, materialize_and_measure
 
+# Iterations between two cuts of the lineage share the shuffles of the links.
+_ITERATIONS_PER_CUT = 5
 
-def page_rank(credits: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """``studio, influence``, where two studios are linked by the number of films they share.
 
-    A studio hands each of its films its score over its total link weight. It then receives what
-    its films were handed, less its own part.
+def _links(credits: DataFrame, studios: DataFrame) -> DataFrame:
+    """``hub, no, gives, takes``: how each studio feeds a hub and draws from it.
+
+    A studio gives each of its films its score over its total link weight, and takes all that the
+    film was given. That includes its own part, which a private hub takes away again.
     """
-    partners = credits.groupBy("id").agg((F.count("*") - 1).alias("partners"))
-    studios = lookup_join(credits, partners, "id").groupBy(F.col("studio").alias("term"))
-    scores, found = materialize_and_measure(
-        studios.agg(
-            F.count("*").alias("films"),
-            F.sum("partners").alias("weight"),
-            F.lit(1.0).alias("influence"),
-        ),
+    gives = F.zeroifnull(F.try_divide(F.lit(1.0), "weight"))
+    credits = lookup_join(credits, studios, "studio")
+    shared = credits.select("id", F.lit(False), "no", gives, F.lit(1))
+    private = studios.select("no", F.lit(True), "no", gives, -F.col("films"))
+    return shared.union(private).toDF("hub", "is_private", "no", "gives", "takes")
+
+
+def page_rank(credits: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """``studio, influence``, where two studios are linked by the number of films they share."""
+    studios, found = materialize_and_measure(
+        link_weights(credits).withColumn("no", F.monotonically_increasing_id()),
         alone=F.avg((F.col("weight") == 0).cast("int")),
     )
-    design = credits.select("id", "studio", F.lit(1.0)).toDF("example", "term", "value")
-    handed = F.zeroifnull(F.try_divide("influence", "weight"))
-    received = F.col("product") - F.col("films") * handed
+    links, hub = materialize(_links(credits, studios)), ["hub", "is_private"]
+    scores = studios.select("no", F.lit(1.0).alias("score"))
+    given, taken = (F.sum(F.col("score") * F.col(n)).alias("score") for n in ("gives", "takes"))
 
     # Studios without partners all have this score and share it with everyone, so it is also what
     # every other studio starts from.
     base = 1.0
-    for _ in range(iterations):
+    for done in range(1, iterations + 1):
         base = 1 - damping + damping * (found["alone"] or 0) * base
-        product = gram_product(design, scores.select("term", handed.alias("x")))
-        updated = scores.join(product, "term").withColumn("influence", base + damping * received)
-        scores = materialize(updated.drop("product"))
-    return scores.select(F.col("term").alias("studio"), "influence")
+        hubs = lookup_join(links, scores, "no").groupBy(*hub).agg(given)
+        received = lookup_join(links, hubs, hub).groupBy("no").agg(taken)
+        scores = received.withColumn("score", base + damping * F.col("score"))
+        if done % _ITERATIONS_PER_CUT == 0:
+            scores = materialize(scores)
+    return studios.join(scores, "no").select("studio", F.col("score").alias("influence"))
 
 
 def studio_influence(

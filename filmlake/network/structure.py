@@ -11,6 +11,7 @@ from filmlake.operators.graphs import (
     star_edges,
     summarize_components,
 )
+from filmlake.operators.joins import lookup_join
 from filmlake.operators.overlap import shared_groups
 from filmlake.plans.cleaning import read_clean
 from filmlake.plans.linking import named_credits
@@ -25,6 +26,13 @@ def read_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(read_clean(spark, data_dir, "movies", "studios")["studios"])
 
 
+def link_weights(credits: DataFrame) -> DataFrame:
+    """``studio, films, weight``, where the weight counts each partner once per shared film."""
+    partners = credits.groupBy("id").agg((F.count("*") - 1.0).alias("partners"))
+    studios = lookup_join(credits, partners, "id").groupBy("studio")
+    return studios.agg(F.count("*").alias("films"), F.sum("partners").alias("weight"))
+
+
 def repeat_partners(credits: DataFrame) -> DataFrame:
     """The pairs of studios with two or more joint films, from credits with year and rating."""
     # Films and studios carry their figures along, which saves joining them to every pair.

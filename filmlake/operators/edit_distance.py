@@ -48,12 +48,9 @@ def within_two_edits(
             materialize(lookup_join(side, crowded, "key", "left_semi").distinct())
             for side in (left, right)
         )
-    return (
-        concat(candidates)
-        .select(*on, "left", "right", F.levenshtein("left", "right", MAX_DISTANCE).alias("distance"))
-        .where(F.col("distance") >= 0)
-        .distinct()
-    )
+    distance = F.levenshtein("left", "right", MAX_DISTANCE).alias("distance")
+    measured = concat(candidates).select(*on, "left", "right", distance)
+    return measured.where(F.col("distance") >= 0).distinct()
 
 
 def _hole_patterns(edited: bool) -> list[tuple[int, int, int, int]]:

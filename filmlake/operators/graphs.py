@@ -76,9 +76,8 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def rank(node: str):
         return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
 
-    ends = edges.select(
-        F.explode(F.array("src", "dst")).alias("node"), F.least(rank("src"), rank("dst")).alias("low")
-    )
+    low = F.least(rank("src"), rank("dst")).alias("low")
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), low)
     return ends.groupBy("node").agg(F.min("low")["node"].alias("component"))
 
 

@@ -82,7 +82,8 @@ def _candidates(shorter: DataFrame, longer: DataFrame, on: list[str]) -> DataFra
     """Pairs of ``shorter, longer`` in one bucket whose sizes allow the threshold."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*on, "crowd", F.col("no").alias(name), F.col("size").alias(f"{name}_size"))
+        renamed = {"no": name, "size": f"{name}_size"}
+        return rows.select(*on, "crowd", *renamed).withColumnsRenamed(renamed)
 
     return (
         tiled_join(side(longer, "longer"), side(shorter, "shorter"), on, "crowd", "longer")

@@ -105,7 +105,7 @@ def scan_slices(
 
 
 def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key and distinct value, how many of the key's rows are ``below``, ``equal``, ``total``."""
+    """Per key and distinct value, the key's rows ``below`` it, ``equal`` to it and in ``total``."""
     histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("equal"))
     sliced = slice_by_range(histogram, keys, [value])
     counted = scan_slices(sliced, keys, [value], below=total_before(F.col("equal"))).drop(SLICE)

@@ -31,6 +31,10 @@ def _outside_widest(sized: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
+    return tiled_join(left, right, ["group"], size="width", spread_by="a")
+
+
 def _all_shared(meetings: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     # Of the two groups set aside, only the narrower can hold both members.
     narrower = F.least("a_widest", "b_widest")["group"].alias("group")
@@ -47,7 +51,7 @@ def shared_groups(memberships: DataFrame) -> DataFrame:
     Some pairs that share only one group appear as well.
     """
     sized = _with_widths(memberships, "member")
-    met = tiled_join(_outside_widest(sized, "a"), _outside_widest(sized, "b"), ["group"], "width", "a")
+    met = _meetings(_outside_widest(sized, "a"), _outside_widest(sized, "b"))
     return _all_shared(met.where(F.col("a") < F.col("b")), sized, sized)
 
 
@@ -55,7 +59,7 @@ def shared_groups_between(left: DataFrame, right: DataFrame) -> DataFrame:
     """Like ``shared_groups``, for pairs of a member ``a`` of ``left`` and ``b`` of ``right``."""
     sized = _with_widths(stack({"a": left, "b": right}, "side"), "member", "side")
     left, right = (sized.where(F.col("side") == side) for side in "ab")
-    met = tiled_join(_outside_widest(left, "a"), _outside_widest(right, "b"), ["group"], "width", "a")
+    met = _meetings(_outside_widest(left, "a"), _outside_widest(right, "b"))
     return _all_shared(met, left, right)
 
 
@@ -66,7 +70,7 @@ def partner_counts(memberships: DataFrame) -> DataFrame:
     """
     sized = _with_widths(memberships, "member")
     members = sized.select("group", "width", F.col("member").alias("b"))
-    met = tiled_join(_outside_widest(sized, "a"), members, ["group"], "width", "a")
+    met = _meetings(_outside_widest(sized, "a"), members)
     listed = met.select("a", "b", F.col("a_widest.group").alias("group")).distinct()
     outside = lookup_join(listed, members.drop("width"), ["b", "group"], "left_anti")
     inside = sized.where(F.col("group") == F.col("widest.group"))

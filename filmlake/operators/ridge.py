@@ -73,9 +73,8 @@ def solve_iteratively(
         "mixed": F.sum(image * residual / diagonal),
         "image_norm": F.sum(image * image / diagonal),
     }
-    state = terms.withColumns(
-        {"coefficient": F.lit(0.0), "residual": F.col("moment"), "direction": F.col("moment") / diagonal}
-    )
+    state = terms.withColumns({"coefficient": F.lit(0.0), "residual": F.col("moment")})
+    state = state.withColumn("direction", residual / diagonal)
     for _ in range(max_iterations):
         product = gram_product(design, state.select("term", direction.alias("x")))
         with_image = state.join(product, "term").withColumn(

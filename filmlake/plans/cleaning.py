@@ -79,7 +79,7 @@ def verdicts(sources: Tables, years: Years = STUDY_YEARS) -> DataFrame:
     """``source, row_no, verdict`` for every input row: ``kept``, or why cleaning drops it."""
     first = {name: first_complete_rows(rows, name) for name, rows in sources.items()}
 
-    def judge(name: str, rows: DataFrame) -> DataFrame:
+    def decide(name: str, rows: DataFrame) -> DataFrame:
         if SOURCES[name].is_child:
             films = first["movies"].where(in_years("movies", years))
             rows = lookup_join(rows, films.select("id", F.lit(KEPT).alias("film")), "id", "left")
@@ -88,14 +88,14 @@ def verdicts(sources: Tables, years: Years = STUDY_YEARS) -> DataFrame:
             verdict = F.when(in_years(name, years), KEPT).otherwise("out_of_range")
         return rows.select(ROW_NO, verdict.alias("verdict"))
 
-    judged = stack({name: judge(name, rows) for name, rows in first.items()}, "source")
+    decided = stack({name: decide(name, rows) for name, rows in first.items()}, "source")
     everything = stack(
         {name: t.select(ROW_NO, is_complete(t).alias("complete")) for name, t in sources.items()},
         "source",
     )
     not_first = F.when(F.col("complete"), "duplicate").otherwise("incomplete")
     # Joining back on the row number, not on the key, keeps a much repeated key spread out.
-    return everything.join(judged, ["source", ROW_NO], "left").select(
+    return everything.join(decided, ["source", ROW_NO], "left").select(
         "source", ROW_NO, F.coalesce("verdict", not_first).alias("verdict")
     )
 

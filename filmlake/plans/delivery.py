@@ -26,7 +26,7 @@ from filmlake.sources.scratch import materialize
 LOADED = "loaded"
 
 
-def judge_records(records: DataFrame, years: Years = STUDY_YEARS) -> DataFrame:
+def triage_records(records: DataFrame, years: Years = STUDY_YEARS) -> DataFrame:
     """Every record with its parsed values by role and its ``outcome``.
 
     The outcome is the first that applies of ``malformed``, ``incomplete``, ``bad_number``,
@@ -34,14 +34,14 @@ def judge_records(records: DataFrame, years: Years = STUDY_YEARS) -> DataFrame:
     too long are orphans as well. All five sources go through the same shuffles.
     """
     screened = materialize(_screen(records))
-    outcomes = _judge_first_rows(screened.where(F.col("fault").isNull()), years)
+    outcomes = _outcomes_of_first_rows(screened.where(F.col("fault").isNull()), years)
     outcome = F.coalesce("fault", "outcome", F.lit("duplicate"))
     return screened.join(outcomes, ROW_NO, "left").withColumn("outcome", outcome)
 
 
-def loaded_tables(judged: DataFrame, names: Sequence[str] = tuple(SOURCES)) -> Tables:
-    """The loaded records of ``judge_records`` as typed tables."""
-    loaded = judged.where(F.col("outcome") == LOADED)
+def loaded_tables(triaged: DataFrame, names: Sequence[str] = tuple(SOURCES)) -> Tables:
+    """The loaded records of ``triage_records`` as typed tables."""
+    loaded = triaged.where(F.col("outcome") == LOADED)
     return {name: as_table(source_rows(loaded, SOURCES[name]), name) for name in names}
 
 
@@ -79,7 +79,7 @@ def _key_part(is_text: bool) -> Column:
     )
 
 
-def _judge_first_rows(sound: DataFrame, years: Years) -> DataFrame:
+def _outcomes_of_first_rows(sound: DataFrame, years: Years) -> DataFrame:
     """``row_no, outcome`` for the first sound record of each key."""
     candidates = sound.select(
         "source",

@@ -13,7 +13,8 @@ SELECT b.id AS letterboxd_id,
        if(b.present, b.trimmed_title, coalesce(i.title, r.title)) AS title,
        if(b.present, b.whole_year, coalesce(i.release_year, r.release_year)) AS release_year,
        b.match_key,
-       {'letterboxd': if(b.present, {'scaled_rating': if(isnan(b.scaled_rating), NULL, b.scaled_rating)}, NULL),
+       {'letterboxd': if(b.present, {'scaled_rating': if(isnan(b.scaled_rating), NULL,
+           b.scaled_rating)}, NULL),
         'imdb_movies': if(i.match_key IS NULL, NULL, {'scaled_score': i.scaled_score}),
         'rotten_tomatoes':
             if(r.match_key IS NULL, NULL, {'scaled_audience_rating': r.scaled_audience_rating})

@@ -15,10 +15,8 @@ from filmlake.sources.inputs import read_sources
 def key_problems(sources: Tables) -> DataFrame:
     """The rows with a null key, and those that repeat the key of an earlier row."""
     key = ["key_number", "key_text", "source"]
-    rows = stack(
-        {name: table.select(ROW_NO, *key_columns(SOURCES[name])) for name, table in sources.items()},
-        "source",
-    )
+    keyed = {name: t.select(ROW_NO, *key_columns(SOURCES[name])) for name, t in sources.items()}
+    rows = stack(keyed, "source")
     repeated = (
         rows.groupBy(*key)
         .agg(F.min(ROW_NO).alias("first_row_no"), F.count("*").alias("key_rows"))

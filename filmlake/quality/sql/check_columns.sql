@@ -16,7 +16,8 @@ WITH cells AS (
 ),
 names AS (SELECT source, unnest(list_distinct(declared)) AS name FROM (${declared_columns}))
 SELECT n.source, name AS column_name, count(c.source) AS row_count,
-       count(c.source) FILTER (texts[name] IS NULL AND isnan(numbers[name]) IS NOT FALSE) AS missing,
+       count(c.source) FILTER (texts[name] IS NULL AND isnan(numbers[name]) IS NOT FALSE)
+           AS missing,
        count(*) FILTER (strlen(texts[name]) > if(n.source = 'imdb' AND name = 'genre', 100, 200))
            AS too_long,
        max(strlen(texts[name]))::INT AS max_bytes,

@@ -1,5 +1,6 @@
 WITH titled AS (
-    SELECT doc_id, match_key AS stored_key, title AS raw_title, release_year AS raw_year FROM film_docs
+    SELECT doc_id, match_key AS stored_key, title AS raw_title, release_year AS raw_year
+    FROM film_docs
 )
 SELECT doc_id, 'flag_mismatch' AS problem FROM film_docs
 WHERE source_flags.has_letterboxd IS DISTINCT FROM (ratings.letterboxd IS NOT NULL)

@@ -172,8 +172,9 @@ RATING_FIELDS = {
     "rotten_tomatoes": "scaled_audience_rating",
 }
 
-# Inputs other than the five sources.
+# The Parquet tables of a data folder.
 INPUTS = {
+    **{f"raw_{name}": f"{ROW_NO} bigint, {spec.ddl}" for name, spec in SOURCES.items()},
     "film_docs": STORED_DOCUMENT,
     "csv_records": "row_no bigint, source string, file_name string, header string, record string",
     "movie_changes": (

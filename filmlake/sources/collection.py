@@ -108,7 +108,7 @@ class Collection:
     def replace(self, documents: DataFrame) -> None:
         """Drop the collection and store only these documents."""
         load = self._store.begin()
-        written = load.replace(FILMS, _with_ids(documents, after=0))
+        written = load.replace(FILMS, _numbered(documents, after=0), arranged=True)
         load.replace(STUDIO_FILMS, studio_entries(written))
         load.commit()
 
@@ -118,7 +118,8 @@ class Collection:
             self.replace(documents)
             return
         load = self._store.begin()
-        written = load.append(FILMS, _with_ids(documents.drop("doc_id"), after=_last_id(load)))
+        new = _numbered(documents.drop("doc_id"), after=_last_id(load))
+        written = load.append(FILMS, new, arranged=True)
         if written.isEmpty():
             log.info("no documents to insert")
             return
@@ -131,9 +132,9 @@ class Collection:
         An added document keeps its ``doc_id`` if it has one, which must be among the removed.
         """
         load = self._store.begin()
-        added = _with_ids(added, after=_last_id(load))
+        added = _numbered(added, after=_last_id(load))
         load.delete([FILMS, STUDIO_FILMS], removed.select("doc_id"))
-        load.append(STUDIO_FILMS, studio_entries(load.append(FILMS, added)))
+        load.append(STUDIO_FILMS, studio_entries(load.append(FILMS, added, arranged=True)))
         load.commit()
 
 
@@ -141,10 +142,12 @@ def _last_id(load: Load) -> int:
     return load.table(FILMS).agg(F.max("doc_id")).first()[0] or 0
 
 
-def _with_ids(documents: DataFrame, after: int) -> DataFrame:
+def _numbered(documents: DataFrame, after: int) -> DataFrame:
+    """Documents in file order, each with a ``doc_id``.
+
+    New ids are handed out by the task that writes them, so a retry cannot repeat one.
+    """
     doc_id = F.monotonically_increasing_id() + (after + 1)
     if "doc_id" in documents.columns:
         doc_id = F.coalesce("doc_id", doc_id)
-    # Shuffled rows arrive in any order; sorting makes a retried task hand out the same ids.
-    stable = documents.sortWithinPartitions(*DOCUMENT_TYPES)
-    return stable.select(doc_id.alias("doc_id"), *DOCUMENT_TYPES)
+    return _FILMS_LAYOUT.arrange(documents).select(doc_id.alias("doc_id"), *DOCUMENT_TYPES)

@@ -13,7 +13,7 @@ from filmlake.sources.scratch import materialize
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet``: the document collection, a feed or the labelled pairs."""
+    """Read ``<name>.parquet``, such as the document collection or a feed, exactly as declared."""
     return spark.read.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

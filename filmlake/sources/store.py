@@ -36,11 +36,14 @@ class Layout:
     as_folders: bool = False
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        if not self.cluster_by:
+            return rows
+        # Unlike a repartition, rebalancing splits a hot value over several files.
+        clustered = rows.hint("rebalance", *self.cluster_by)
+        return clustered.sortWithinPartitions(*self.cluster_by, *self.sort_by)
+
     def write(self, rows: DataFrame, path: str) -> None:
-        if self.cluster_by:
-            # Unlike a repartition, rebalancing splits a hot value over several files.
-            rows = rows.hint("rebalance", *self.cluster_by)
-            rows = rows.sortWithinPartitions(*self.cluster_by, *self.sort_by)
         folders = list(self.cluster_by) if self.as_folders else None
         rows.write.options(**self.options).parquet(path, partitionBy=folders)
 
@@ -119,6 +122,11 @@ class Snapshot:
             rows.createOrReplaceTempView(name)
         return self._store.spark.sql(text)
 
+    def folders(self) -> set[str]:
+        """The part folders in use. Others may be removed once no reader or load needs them."""
+        root = self._store.folder.path
+        return {f"{root}/{part['path']}" for parts in self._parts.values() for part in parts}
+
     def _read(self, part: dict) -> DataFrame:
         reader = self._store.spark.read.schema(StructType.fromJson(part["schema"]))
         return reader.parquet(f"{self._store.folder.path}/{part['path']}")
@@ -141,18 +149,22 @@ class Load(Snapshot):
         """Drop a table if it exists, and recreate it without rows."""
         self.replace(name, empty_frame(self._store.spark, schema))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, arranged: bool = False) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         self._parts.pop(name, None)
-        return self.append(name, rows)
+        return self.append(name, rows, arranged)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows, creating the table if need be, and return them as written."""
-        return self._add_part(name, rows, adds=True, removes=[])
+    def append(self, name: str, rows: DataFrame, arranged: bool = False) -> DataFrame:
+        """Add rows, creating the table if need be, and return them as written.
+
+        ``arranged`` says that the caller has already applied the table's layout.
+        """
+        layout = self._store.layouts.get(name, Layout())
+        return self._add_part(name, rows if arranged else layout.arrange(rows), layout=layout)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add rows in place of all stored rows that have the same ``keys``."""
-        return self._add_part(name, rows, adds=True, removes=list(keys))
+        return self._add_part(name, rows, removes=keys)
 
     def delete(self, names: Sequence[str], keys: DataFrame) -> None:
         """Remove from each named table the rows that equal a row of ``keys`` in its columns."""
@@ -176,13 +188,19 @@ class Load(Snapshot):
         folder.publish(draft, _manifest_name(self.version + 1))
         self.version, self.last_load_id = self.version + 1, self.load_id
 
-    def _add_part(self, name: str, rows: DataFrame, adds: bool, removes: list[str]) -> DataFrame:
-        layout = self._store.layouts.get(name, Layout()) if adds else Layout()
+    def _add_part(
+        self,
+        name: str,
+        rows: DataFrame,
+        adds: bool = True,
+        removes: Sequence[str] = (),
+        layout: Layout = Layout(),
+    ) -> DataFrame:
         part = {
             "path": self._write_once(name, rows, layout),
             "schema": rows.schema.jsonValue(),
             "adds": adds,
-            "removes": removes,
+            "removes": list(removes),
         }
         self._parts.setdefault(name, []).append(part)
         return self._read(part)

@@ -65,7 +65,7 @@ def union_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_structs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's nested ratings: null for an absent source, holding null for an unrated one."""
+    """Each document's nested ratings: null for an absent source, holding null if unrated."""
     return _read_documents(spark, data_dir).select("letterboxd_id", "match_key", "ratings")
 
 

@@ -12,9 +12,8 @@ from filmlake.plans.cleaning import as_table, first_complete_rows, in_years
 from filmlake.plans.feeds import winning_changes
 from filmlake.plans.linking import named_credits
 from filmlake.schemas import MAJOR_FROM, ROW_NO, TABLES
-from filmlake.sources.inputs import read_input, read_source
 from filmlake.sources.store import Load, Snapshot, TableStore
-from filmlake.streaming.runtime import BATCHES, into_store, replay
+from filmlake.streaming.runtime import consume, into_store
 
 _TIERS_SCHEMA = (
     "studio string, films bigint, studio_group string, promoted_row_no bigint,"
@@ -33,15 +32,15 @@ def keep_movies_clean(rows: DataFrame, store: TableStore) -> DataStreamWriter:
 
 
 def stream_clean_movies(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
     """Keep the cleaned film table current while raw base rows arrive in any order.
 
     The lowest ``row_no`` decides, so a late row can replace or remove a stored film.
     """
-    log, store = read_source(spark, data_dir, "movies"), TableStore(spark, output_dir)
-    replay(log, F.col(ROW_NO), store.folder, lambda rows: keep_movies_clean(rows, store), batches)
-    return store.snapshot().table("movies", if_absent=f"{TABLES['movies'].ddl}, {ROW_NO} bigint")
+    store = TableStore(spark, output_dir)
+    latest = consume(data_dir, "raw_movies", store, keep_movies_clean, follow)
+    return latest.table("movies", if_absent=f"{TABLES['movies'].ddl}, {ROW_NO} bigint")
 
 
 def yearly_figures(snapshot: Snapshot) -> DataFrame:
@@ -69,17 +68,14 @@ def keep_years_current(changes: DataFrame, store: TableStore) -> DataStreamWrite
 
 
 def stream_yearly_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
     """Keep film counts and mean ratings per year current while films change.
 
     A redated film leaves its old year, and an older change that comes late has no effect.
     """
-    log = read_input(spark, data_dir, "movie_changes")
     store = open_tables(spark, data_dir, output_dir, "movies")
-    arrival = F.unix_micros("logged_at")
-    replay(log, arrival, store.folder, lambda rows: keep_years_current(rows, store), batches)
-    latest = store.snapshot()
+    latest = consume(data_dir, "movie_changes", store, keep_years_current, follow)
     return latest.table("yearly_figures") if "yearly_figures" in latest else yearly_figures(latest)
 
 
@@ -136,9 +132,9 @@ def keep_tiers_current(
 
 
 def stream_studio_tiers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
     """Keep every studio's film count and tier current, and note the row that made it major."""
-    log, store = read_source(spark, data_dir, "studios"), TableStore(spark, output_dir)
-    replay(log, F.col(ROW_NO), store.folder, lambda rows: keep_tiers_current(rows, store), batches)
-    return store.snapshot().table("studio_tiers", if_absent=_TIERS_SCHEMA).drop("first_rows")
+    store = TableStore(spark, output_dir)
+    latest = consume(data_dir, "raw_studios", store, keep_tiers_current, follow)
+    return latest.table("studio_tiers", if_absent=_TIERS_SCHEMA).drop("first_rows")

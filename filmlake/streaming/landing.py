@@ -8,12 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from filmlake.operators.dedup import is_complete
 from filmlake.operators.reshape import concat
-from filmlake.schemas import ROW_NO, SOURCES, Tables
+from filmlake.schemas import INPUTS, ROW_NO, SOURCES, Tables
 from filmlake.sources.concurrent import for_each_table
 from filmlake.sources.csv_records import parse_records
-from filmlake.sources.inputs import read_delivery
 from filmlake.sources.store import Load, TableStore
-from filmlake.streaming.runtime import BATCHES, into_store, replay
+from filmlake.streaming.runtime import consume, into_store
 
 QUARANTINE = "quarantine"
 
@@ -40,18 +39,16 @@ def land_records(records: DataFrame, store: TableStore) -> DataStreamWriter:
 
 
 def stream_csv_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
     """Land every CSV record exactly once, and count per file what was stored.
 
     ``complete`` counts the landed records that have a value in all declared columns.
     """
-    records, store = read_delivery(spark, data_dir), TableStore(spark, output_dir)
-    replay(records, F.col(ROW_NO), store.folder, lambda rows: land_records(rows, store), batches)
-
-    snapshot, stored = store.snapshot(), []
-    for name, shape in landing_tables(parse_records(records)).items():
-        rows = snapshot.table(name, if_absent=shape.schema)
+    snapshot = consume(data_dir, "csv_records", TableStore(spark, output_dir), land_records, follow)
+    stored = []
+    for name in [*SOURCES, QUARANTINE]:
+        rows = snapshot.table(name, if_absent=INPUTS["csv_records"])
         flags = [F.lit(name != QUARANTINE).alias("landed"), is_complete(rows).alias("complete")]
         stored.append(rows.select(ROW_NO, "source", "file_name", *flags))
     landed = F.col("landed")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,31 +21,27 @@ from filmlake.plans.feeds import (
     timeliness,
     usable_ratings,
 )
-from filmlake.sources.inputs import read_input
 from filmlake.sources.scratch import materialize
 from filmlake.sources.store import Load, TableStore
-from filmlake.streaming.runtime import BATCHES, into_store, replay
+from filmlake.streaming.runtime import consume, into_store
 
 # An rt rating is compared with an imdb rating that is at most this many hours older.
 PAIRING_HOURS = 24
 
+_LATEST_SCHEMA = (
+    "platform string, match_key string, update_id bigint, rating double, seen_at timestamp,"
+    " first_seen_at timestamp"
+)
+_LINKED_SCHEMA = (
+    "update_id bigint, platform string, rating double, match_key string, candidates bigint,"
+    " id bigint, base_rating double"
+)
 _DAILY_SCHEMA = "platform string, day date, updates bigint, rated bigint, total double"
 _GAPS_SCHEMA = (
     "rt_update_id bigint, imdb_update_id bigint, match_key string, seen_at timestamp, gap double"
 )
 
 
-def _replay_feed(
-    feed: DataFrame,
-    output_dir: str | None,
-    writer_for: Callable[[DataFrame, TableStore], DataStreamWriter],
-    batches: int,
-) -> TableStore:
-    store, arrival = TableStore(feed.sparkSession, output_dir), F.unix_micros("logged_at")
-    replay(feed, arrival, store.folder, lambda rows: writer_for(rows, store), batches)
-    return store
-
-
 def _once_in_log_order(feed: DataFrame) -> DataFrame:
     """Drop repeated deliveries. Copies share their log time, so old state can be let go."""
     watermarked = feed.withWatermark("logged_at", f"{ON_TIME_HOURS} hours")
@@ -62,15 +58,15 @@ def keep_latest_ratings(feed: DataFrame, store: TableStore) -> DataStreamWriter:
 
 
 def stream_latest_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
     """Keep the newest rating of every film on each platform.
 
     No update is too late to count, but an older one never overwrites a newer one.
     """
-    feed = read_input(spark, data_dir, "rating_feed")
-    store = _replay_feed(feed, output_dir, keep_latest_ratings, batches)
-    return store.snapshot().table("latest_ratings", if_absent=latest_ratings(feed).schema)
+    store = TableStore(spark, output_dir)
+    latest = consume(data_dir, "rating_feed", store, keep_latest_ratings, follow)
+    return latest.table("latest_ratings", if_absent=_LATEST_SCHEMA)
 
 
 def keep_daily_ratings(feed: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -97,21 +93,21 @@ def keep_daily_ratings(feed: DataFrame, store: TableStore) -> DataStreamWriter:
 
 
 def stream_daily_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
     """Summarize the feed per platform and UTC day of observation.
 
     An update is late by its own two times, not by a watermark, so batch boundaries never decide
     what counts.
     """
-    feed = read_input(spark, data_dir, "rating_feed")
-    store = _replay_feed(feed, output_dir, keep_daily_ratings, batches)
-    days = store.snapshot().table("daily_ratings", if_absent=_DAILY_SCHEMA)
+    store = TableStore(spark, output_dir)
+    latest = consume(data_dir, "rating_feed", store, keep_daily_ratings, follow)
+    days = latest.table("daily_ratings", if_absent=_DAILY_SCHEMA)
     return days.withColumn("avg_rating", F.try_divide("total", "rated")).drop("total")
 
 
 def films_by_key(movies: DataFrame) -> DataFrame:
-    """Per match key, the number of its films, and the id and rating of the one with the lowest id."""
+    """Per match key, the number of its films, and the lowest id with that film's rating."""
     return movies.groupBy(match_key("name", "release_year").alias("match_key")).agg(
         F.count("*").alias("candidates"),
         F.min("id").alias("id"),
@@ -119,14 +115,6 @@ def films_by_key(movies: DataFrame) -> DataFrame:
     )
 
 
-def _linked(updates: DataFrame, films: DataFrame) -> DataFrame:
-    return lookup_join(updates, films, "match_key", "left").select(
-        *["update_id", "platform", "rating", "match_key"],
-        F.zeroifnull("candidates").alias("candidates"),
-        *["id", "base_rating"],
-    )
-
-
 def link_ratings(feed: DataFrame, store: TableStore, films: DataFrame) -> DataStreamWriter:
     """Append each update once to ``linked_ratings``, with what ``films_by_key`` has for its key.
 
@@ -134,23 +122,24 @@ def link_ratings(feed: DataFrame, store: TableStore, films: DataFrame) -> DataSt
     """
 
     def apply(load: Load, updates: DataFrame) -> None:
-        load.append("linked_ratings", _linked(updates, films))
+        linked = lookup_join(updates, films, "match_key", "left").fillna({"candidates": 0})
+        load.append("linked_ratings", linked.select(*updates.columns, *films.columns[1:]))
 
-    return into_store(keyed_ratings(feed.dropDuplicates(["update_id"])), store, apply)
+    keyed = keyed_ratings(feed.dropDuplicates(["update_id"]))
+    return into_store(keyed.select("update_id", "platform", "rating", "match_key"), store, apply)
 
 
 def stream_link_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
     """Link arriving ratings to the cleaned base films.
 
     ``candidates`` keeps the unmatched (0) and the ambiguous (2 or more) updates visible.
     """
-    feed = read_input(spark, data_dir, "rating_feed")
     films = materialize(films_by_key(read_clean(spark, data_dir, "movies")["movies"]))
-    store = _replay_feed(feed, output_dir, lambda rows, to: link_ratings(rows, to, films), batches)
-    shape = _linked(keyed_ratings(feed), films).schema
-    return store.snapshot().table("linked_ratings", if_absent=shape)
+    store = TableStore(spark, output_dir)
+    latest = consume(data_dir, "rating_feed", store, partial(link_ratings, films=films), follow)
+    return latest.table("linked_ratings", if_absent=_LINKED_SCHEMA)
 
 
 def pair_platforms(sightings: DataFrame) -> DataFrame:
@@ -193,7 +182,8 @@ def keep_platform_gaps(imdb: DataFrame, rt: DataFrame, store: TableStore) -> Dat
         recent = load.table("sightings").where(
             seen_at >= F.timestamp_micros(earliest - hours(PAIRING_HOURS))
         )
-        touched = lookup_join(recent, updates.select("match_key").distinct(), "match_key", "left_semi")
+        films = updates.select("match_key").distinct()
+        touched = lookup_join(recent, films, "match_key", "left_semi")
         pairs = pair_platforms(touched).where(seen_at >= F.timestamp_micros(F.lit(earliest)))
         load.upsert("platform_gaps", pairs, ["rt_update_id"])
 
@@ -202,14 +192,13 @@ def keep_platform_gaps(imdb: DataFrame, rt: DataFrame, store: TableStore) -> Dat
 
 
 def stream_platform_gaps(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
     """Pair each rt rating with the imdb rating seen up to a day before, to watch them diverge."""
 
-    def writer_for(feed: DataFrame, store: TableStore) -> DataStreamWriter:
+    def maintain(feed: DataFrame, store: TableStore) -> DataStreamWriter:
         imdb, rt = (feed.where(F.col("platform") == name) for name in ("imdb", "rt"))
         return keep_platform_gaps(imdb, rt, store)
 
-    feed = read_input(spark, data_dir, "rating_feed")
-    store = _replay_feed(feed, output_dir, writer_for, batches)
-    return store.snapshot().table("platform_gaps", if_absent=_GAPS_SCHEMA)
+    latest = consume(data_dir, "rating_feed", TableStore(spark, output_dir), maintain, follow)
+    return latest.table("platform_gaps", if_absent=_GAPS_SCHEMA)

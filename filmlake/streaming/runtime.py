@@ -1,19 +1,25 @@
-"""Running a stream into a table store, and replaying a logged table through a stream."""
+"""Running a stream into a table store exactly once, from arriving files or from a logged table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from filmlake.sources.files import Folder
+from filmlake.schemas import INPUTS, ROW_NO
+from filmlake.session import is_local
+from filmlake.sources.inputs import read_input
 from filmlake.sources.scratch import materialize
-from filmlake.sources.store import Load, TableStore
+from filmlake.sources.store import Load, Snapshot, TableStore
 
 BATCHES = 3
 
+# Turns a stream into the writer that keeps tables of the store current.
+Maintainer = Callable[[DataFrame, TableStore], DataStreamWriter]
+
 
 def into_store(
     updates: DataFrame, store: TableStore, apply: Callable[[Load, DataFrame], None]
@@ -37,23 +43,40 @@ def into_store(
     return writer.option("checkpointLocation", f"{store.folder.path}/checkpoint")
 
 
-def catch_up(writer: DataStreamWriter) -> None:
+def consume(
+    data_dir: str, name: str, store: TableStore, maintain: Maintainer, follow: bool
+) -> Snapshot:
+    """Stream the input ``name`` into the store until nothing is left, and return the outcome.
+
+    With ``follow``, the input is a folder that files keep arriving in, and each call takes the new
+    ones. Without, it is a finished table, which is replayed in the order in which it was logged.
+    """
+    if follow:
+        arriving = store.spark.readStream.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
+        catch_up(arriving, store, maintain)
+    else:
+        log = read_input(store.spark, data_dir, name)
+        arrival = F.col(ROW_NO) if ROW_NO in log.columns else F.unix_micros("logged_at")
+        replay(log, arrival, store, maintain)
+    return store.snapshot()
+
+
+def catch_up(stream: DataFrame, store: TableStore, maintain: Maintainer) -> None:
     """Start a stream from its checkpoint, process all that has arrived, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    with _stream_defaults(store.spark):
+        query = maintain(stream, store).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def replay(
-    log: DataFrame,
-    order: Column,
-    folder: Folder,
-    writer_for: Callable[[DataFrame], DataStreamWriter],
-    batches: int = BATCHES,
+    log: DataFrame, order: Column, store: TableStore, maintain: Maintainer, batches: int = BATCHES
 ) -> None:
     """Backfill a stream from a table, in about equally large batches along a numeric ``order``.
 
     The batches arrive one by one in ``inbox``, and the stream stops and resumes between them.
-    Calling this again on the same folder finishes a replay that was interrupted.
+    A store is backfilled once: calling this again only finishes a replay that was interrupted.
     """
+    folder = store.folder
     if not folder.exists("backlog/_SUCCESS"):
         shares = [step / batches for step in range(1, batches + 1)]
         *bounds, _ = log.agg(F.percentile_approx(order, shares)).first()[0] or [None]
@@ -64,5 +87,23 @@ def replay(
         if folder.exists(f"backlog/batch={number}"):
             folder.publish(f"backlog/batch={number}", f"inbox/{number}")
         if folder.exists(f"inbox/{number}"):
-            inbox = log.sparkSession.readStream.schema(log.schema).parquet(f"{folder.path}/inbox/*")
-            catch_up(writer_for(inbox))
+            inbox = store.spark.readStream.schema(log.schema).parquet(f"{folder.path}/inbox/*")
+            catch_up(inbox, store, maintain)
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings that a stream copies when it starts; the session's own choices take precedence."""
+    # The next batch drops expired state anyway, so an extra batch just for that is wasted.
+    defaults = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if is_local(spark):
+        # State partitions are never coalesced, and 200 of them are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

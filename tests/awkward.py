@@ -20,7 +20,7 @@ TITLES = [
 ODD_TEXTS = [None, "", " ", "　\x1f", "???", "七人", "\U0001f3ac", "～", "a\rb", "c\r\nd"]
 GENRES = ["Drama", "Comedy", "Horror", "War", "Music"]
 ODD_NUMBERS = [None, math.nan]
-CSV_NUMBERS = ["", "NA", "inf", "0,62", "3d", ".5", "5.", " 7 ", "2e3", "-0.7", "1e19", "1e999", "٣"]
+CSV_NUMBERS = ["", " 7 ", *"NA inf 0,62 3d .5 5. 2e3 -0.7 1e19 1e999 ٣".split()]
 
 
 class Awkward:
@@ -50,7 +50,8 @@ class Awkward:
 
     def date(self):
         year = self.year()
-        return self.usually(year and float(year), [math.nan, 2013.5, 1997.9, 2005.5, -0.5, math.inf])
+        odd_dates = [math.nan, 2013.5, 1997.9, 2005.5, -0.5, math.inf]
+        return self.usually(year and float(year), odd_dates)
 
     def rating(self):
         return self.usually(self.random.randrange(17) / 16, [*ODD_NUMBERS, 4.5, -0.25, -0.0])
@@ -79,7 +80,8 @@ class Awkward:
         return '"' + text.replace('"', '""') + '"' if quote else text
 
     def csv_record(self) -> tuple:
-        source, style = self.pick(list(SOURCES)), self.usually(self.random.randrange(3), [3, 4, 5, 6])
+        source = self.pick(list(SOURCES))
+        style = self.usually(self.random.randrange(3), [3, 4, 5, 6])
         names = SOURCES[source].columns
         fields = [self.csv_field(value) for value in self.source_row(source)]
         if style == 1:
@@ -107,7 +109,9 @@ class Awkward:
         ratings = {
             "letterboxd": maybe({"scaled_rating": self.rating()}),
             "imdb_movies": maybe({"scaled_score": self.rating()}),
-            "rotten_tomatoes": maybe({"scaled_audience_rating": 0.1 if year == -1 else self.rating()}),
+            "rotten_tomatoes": maybe(
+                {"scaled_audience_rating": 0.1 if year == -1 else self.rating()}
+            ),
         }
         genres = {
             "letterboxd": listed(genre),

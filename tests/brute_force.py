@@ -84,7 +84,8 @@ def edit_distance(a: str, b: str) -> int:
 def similar_pairs(texts) -> set[tuple]:
     grams = {t: {t[i : i + 3] for i in range(len(t) - 2)} for t in sorted(texts) if len(t) >= 3}
     scored = (
-        (a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b])) for a, b in combinations(grams, 2)
+        (a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b]))
+        for a, b in combinations(grams, 2)
     )
     return {pair for pair in scored if pair[2] >= 0.8}
 

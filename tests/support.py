@@ -17,9 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from filmlake.plain_sql import plain_sql
-from filmlake.schemas import INPUTS, SOURCES
-
-SCHEMAS = {f"raw_{name}": f"row_no bigint, {spec.ddl}" for name, spec in SOURCES.items()} | INPUTS
+from filmlake.schemas import INPUTS
 
 
 def sample_data(scale: str) -> str:
@@ -38,7 +36,7 @@ def write_tables(folder: Path, **tables: list) -> str:
     A row is a dict or a tuple. Tuples leave out ``row_no``, which is their place in the list.
     """
     folder.mkdir(parents=True, exist_ok=True)
-    for name, ddl in SCHEMAS.items():
+    for name, ddl in INPUTS.items():
         schema = to_arrow_schema(StructType.fromDDL(ddl))
         rows = tables.pop(name, [])
         if schema.names[0] == "row_no":
@@ -55,7 +53,7 @@ def write_tables(folder: Path, **tables: list) -> str:
 def run_sql(data_dir: str, text: str) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in INPUTS:
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return database.sql(text).to_arrow_table()
 

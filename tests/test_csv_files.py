@@ -34,10 +34,14 @@ def as_record(fields):
 
 def test_records_keep_their_order_and_line_breaks_across_file_splits(spark, tmp_path):
     draw = random.Random(1)
+
+    def field():
+        return "".join(draw.choices('ab,"\n\n\r', k=draw.randrange(6)))
+
+    files = [("a.csv", "id,studio", "\n"), ("b.csv", '"STU\nDIO",id', "\r\n")]
     expected = []
-    for name, header, line_end in [("a.csv", "id,studio", "\n"), ("b.csv", '"STU\nDIO",id', "\r\n")]:
-        fields = [["".join(draw.choices('ab,"\n\n\r', k=draw.randrange(6))) for _ in "12"] for _ in range(300)]
-        records = list(map(as_record, fields))
+    for name, header, line_end in files:
+        records = [as_record([field(), field()]) for _ in range(300)]
         (tmp_path / name).write_bytes(line_end.join([header, *records, ""]).encode("utf-8-sig"))
         expected += [(header, record) for record in records]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
@@ -62,7 +66,12 @@ def test_csv_sources_link_like_tables(spark, tiny, tmp_path):
 
 
 def test_a_gap_in_an_undeclared_column_drops_the_row(spark, tmp_path):
-    lines = ["id,minutes,name,date,scaled_rating", "1,,A,2000,0.5", "1,90,B,2001.0,0.5", "2,9,NA,2000,1"]
+    lines = [
+        "id,minutes,name,date,scaled_rating",
+        "1,,A,2000,0.5",
+        "1,90,B,2001.0,0.5",
+        "2,9,NA,2000,1",
+    ]
     (tmp_path / "raw_movies.csv").write_text("\n".join(lines))
     assert rows_of(read_clean(spark, str(tmp_path), "movies")["movies"]) == [(1, "B", 2001, 0.5)]
 
@@ -100,7 +109,8 @@ def test_a_delivery_of_files_is_loaded_or_quarantined(spark, tmp_path):
 
 def test_csv_export_reads_back_in_spark_and_in_python(spark, tmp_path):
     draw = random.Random(2)
-    texts = ["".join(draw.choices('a ,"\r\n\\#\0\t﻿é', k=draw.randrange(1, 5))) for _ in range(2000)]
+    alphabet = 'a ,"\r\n\\#\0\t\N{ZERO WIDTH NO-BREAK SPACE}é'
+    texts = ["".join(draw.choices(alphabet, k=draw.randrange(1, 5))) for _ in range(2000)]
     rows = [(no, text, text[::-1], 1 / (no + 3)) for no, text in enumerate([*texts, "NA", "null"])]
     frame = spark.createDataFrame(rows, "no int, a string, b string, number double")
     (tmp_path / "notes.txt").write_text("kept")
@@ -110,7 +120,8 @@ def test_csv_export_reads_back_in_spark_and_in_python(spark, tmp_path):
     parsed = []
     for path in tmp_path.glob("texts/*.csv"):
         with open(path, newline="", encoding="utf-8") as file:
-            parsed += [(int(r["no"]), r["a"], r["b"], float(r["number"])) for r in csv.DictReader(file)]
+            for row in csv.DictReader(file):
+                parsed.append((int(row["no"]), row["a"], row["b"], float(row["number"])))
     assert sorted(parsed) == rows
     assert (tmp_path / "notes.txt").exists()
 

@@ -31,7 +31,8 @@ def test_source_overlap(spark, data_dir):
     found = rows_of(analysis.approx_source_overlap(spark, data_dir))
     assert [row[:2] for row in found] == [("imdb", "rt"), ("movies", "imdb"), ("movies", "rt")]
     for a, b, *sizes in found:
-        assert sizes == pytest.approx([len(keys[a]), len(keys[b]), len(keys[a] & keys[b])], rel=0.03)
+        exact = [len(keys[a]), len(keys[b]), len(keys[a] & keys[b])]
+        assert sizes == pytest.approx(exact, rel=0.03)
 
 
 def test_rating_quantiles(spark, data_dir):
@@ -50,13 +51,14 @@ def test_frequent_studios(spark, data_dir):
     names = rows_of(run_sql(data_dir, "SELECT studio FROM raw_studios WHERE studio IS NOT NULL"))
     counts = Counter(name.strip() for (name,) in names if name.strip())
     found = rows_of(analysis.approx_frequent_studios(spark, data_dir))
-    assert {name for name in counts if 200 * counts[name] >= counts.total()} <= {r[0] for r in found}
+    frequent = {name for name in counts if 200 * counts[name] >= counts.total()}
+    assert frequent <= {name for name, *_ in found}
     for name, credits, total in found:
         assert total == counts.total() <= 250 * counts[name]
         assert abs(credits - counts[name]) <= total / 1000
 
 
-def test_bootstrap_agrees_with_plain_resampling_however_rows_are_partitioned(spark, many_partitions):
+def test_bootstrap_agrees_with_plain_resampling_under_any_partitioning(spark, many_partitions):
     generator = np.random.default_rng(0)
     groups = {
         "smooth": generator.random(40),
@@ -80,5 +82,6 @@ def test_bootstrap_agrees_with_plain_resampling_however_rows_are_partitioned(spa
 def test_yearly_intervals_surround_the_yearly_means(spark, awkward):
     means = {year: rest for year, *rest in rows_of(analysis.yearly_ratings(spark, awkward))}
     found = rows_of(analysis.bootstrap_yearly_intervals(spark, awkward))
-    assert [row[3] for row in found] == pytest.approx([m for three in means.values() for m in three])
+    expected = [mean for three in means.values() for mean in three]
+    assert [row[3] for row in found] == pytest.approx(expected)
     assert all(low <= mean <= high for *_, mean, low, high in found)

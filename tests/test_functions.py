@@ -65,7 +65,8 @@ def test_match_key_needs_a_title_and_a_year(spark):
         ("X", 3e9): None,
         (None, 1999.0): None,
     }
-    assert_maps(spark, lambda x: match_key(x.title, x.year), cases, "struct<title string, year double>")
+    kind = "struct<title string, year double>"
+    assert_maps(spark, lambda x: match_key(x.title, x.year), cases, kind)
 
 
 def test_number_syntax(spark):
@@ -118,5 +119,6 @@ def test_header_names(spark):
 
 
 def test_loose_forms(spark):
-    assert_maps(spark, folded_words, {"Cérümøá & Co., Ltd.": "cerumoa and co ltd", "Φυη-A": "φυη a"})
+    cases = {"Cérümøá & Co., Ltd.": "cerumoa and co ltd", "Φυη-A": "φυη a"}
+    assert_maps(spark, folded_words, cases)
     assert_maps(spark, trigrams, {"ab ab a": ["ab ", "b a", " ab"], "ab": []})

@@ -38,8 +38,12 @@ def test_running_again_leaves_the_collection_as_it_is(spark, awkward, tmp_path,
 def test_an_older_feed_neither_overwrites_nor_revives(spark, folder_with, tmp_path):
     films = [(1, "A", 2000.0, 0.5), (2, "B", 2000.0, 0.5)]
     output_dir = str(tmp_path)
-    ingest.build_tables(spark, folder_with(raw_movies=films, raw_studios=[(1, "S"), (2, "S")]), output_dir)
-    newer = [(5, 1, False, "New", 2001.0, 1.0, at(9), at(9)), (6, 2, True, None, None, None, at(9), at(9))]
+    data_dir = folder_with(raw_movies=films, raw_studios=[(1, "S"), (2, "S")])
+    ingest.build_tables(spark, data_dir, output_dir)
+    newer = [
+        (5, 1, False, "New", 2001.0, 1.0, at(9), at(9)),
+        (6, 2, True, None, None, None, at(9), at(9)),
+    ]
     older = [(film + 6, film, False, "Old", 2000.0, 0.0, at(1), at(10)) for film in (1, 2)]
     unusable = (9, 1, False, None, 2000.0, 0.0, at(11), at(11))
     for feed in (newer, [*older, unusable]):

@@ -58,7 +58,8 @@ def test_aliases_join_their_company_and_lookalikes_stay_apart(spark, folder_with
         raw_studios=[*credits, (0, first), (50, second), (51, f" {third} "), (52, None), (53, " ")],
         raw_imdb=[(None, None, None, None, None, name) for name in external],
     )
-    found = {row.spelling: row for row in matching.studio_alias_resolution(spark, data_dir).collect()}
+    resolved = matching.studio_alias_resolution(spark, data_dir)
+    found = {row.spelling: row for row in resolved.collect()}
     expected = {name: (name, "nothing") for name in films_of}
     expected |= {name: ("Marrow Lane Pictures", kind) for name, kind in aliases.items()}
     assert {name: (row.studio, row.differs_by) for name, row in found.items()} == expected

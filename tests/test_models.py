@@ -1,4 +1,4 @@
-"""Models against exact solutions or held-out accuracy, and that no label leaks into its own score."""
+"""Models against exact solutions or held-out accuracy; no label may leak into its own score."""
 
 from collections import Counter
 
@@ -58,7 +58,7 @@ def test_forecast_beats_the_mean(spark, sample, caplog):
     assert [row[:3] for row in found] == [film for film in movies if film[1] > 2010]
     actual, predicted = np.array(found)[:, 2:].T
     assert np.abs(actual - predicted).mean() <= 0.88 * np.abs(actual - mean).mean()
-    assert "always_the_mean" in caplog.text
+    assert "for always giving the mean" in caplog.text
 
 
 def test_moods_are_ranked_better_than_by_chance(spark, sample):
@@ -95,7 +95,8 @@ def scores(result, column):
 
 def test_new_ratings_change_no_forecast(spark, awkward):
     movies, *children = read_with_orphans(spark, awkward, "genres", "studios").values()
-    rerated = movies.withColumn("scaled_rating", F.expr("if(release_year > 2010, 7, scaled_rating)"))
+    new_rating = F.expr("if(release_year > 2010, 7, scaled_rating)")
+    rerated = movies.withColumn("scaled_rating", new_rating)
     before, after = (
         scores(forecast_ratings(films, *children, 2011), "predicted_rating")
         for films in (movies, rerated)
@@ -119,7 +120,8 @@ def test_a_documents_own_rating_does_not_change_its_estimate(spark, awkward):
     documents = read_input(spark, awkward, "film_docs")
     before = scores(imputed_rt_ratings(documents), "predicted_rating")
     chosen = min(before)
-    rated = F.col("ratings").withField("rotten_tomatoes", F.struct(F.lit(0.99).alias("scaled_audience_rating")))
+    high = F.struct(F.lit(0.99).alias("scaled_audience_rating"))
+    rated = F.col("ratings").withField("rotten_tomatoes", high)
     ratings = F.when(F.col("doc_id") == chosen, rated).otherwise(F.col("ratings"))
     after = scores(imputed_rt_ratings(documents.withColumn("ratings", ratings)), "predicted_rating")
     assert after[chosen] == pytest.approx(before[chosen], abs=1e-9)
@@ -128,7 +130,8 @@ def test_a_documents_own_rating_does_not_change_its_estimate(spark, awkward):
 
 def test_a_pairs_own_label_does_not_change_its_score(spark, awkward):
     pairs = read_input(spark, awkward, "title_pairs")
-    flipped = pairs.withColumn("same_film", F.expr("if(pair_id = 0, same_film IS NOT TRUE, same_film)"))
+    label = F.expr("if(pair_id = 0, same_film IS NOT TRUE, same_film)")
+    flipped = pairs.withColumn("same_film", label)
     before, after = (scores(score_pairs(rows), "match_probability") for rows in (pairs, flipped))
     assert after[0] == pytest.approx(before[0], abs=1e-9)
     assert after != pytest.approx(before, abs=1e-4)
@@ -144,7 +147,8 @@ def test_segments_are_tight(spark, sample):
     with_genre = brute_force.grouped((genre.lower(), film) for genre, film in named)
     films = brute_force.grouped(sql_rows(sample, "kept_studios", "studio", "id"))
     found = rows_of(models.studio_segments(spark, sample))
-    assert [row[:2] for row in found] == [(s, len(own)) for s, own in films.items() if len(own) >= 5]
+    sizes = [(studio, len(own)) for studio, own in films.items() if len(own) >= 5]
+    assert [row[:2] for row in found] == sizes
     profiles = np.array([[len(films[s] & g) / n for g in with_genre.values()] for s, n, _ in found])
     segments = np.array([segment for *_, segment in found])
     assert set(segments) == set(range(6))

@@ -11,8 +11,8 @@ def credits_in(data_dir):
 
 def test_networks(spark, folder_with):
     chain = [(link, f"C{link + end:03}") for link in range(200) for end in (0, 1)]
-    others = [(500, " a"), (500, "a"), (500, "B"), (501, "B "), (502, "A"), (None, "A"), (None, "B")]
-    blanks = [(502, " "), (501, " "), (503, None)]
+    others = [(500, " a"), (500, "a"), (500, "B"), (501, "B "), (502, "A")]
+    blanks = [(502, " "), (501, " "), (503, None), (None, "A"), (None, "B")]
     found = network.studio_networks(spark, folder_with(raw_studios=chain + others + blanks))
     expected = [(f"C{link:03}", "C000", 201, 200) for link in range(201)]
     assert_same_rows(found, [*expected, ("a", "B", 2, 2), ("B", "B", 2, 2), ("A", "A", 1, 1)])

@@ -45,7 +45,8 @@ def test_the_chosen_row_stays_whole_even_with_nulls(spark):
 
 def test_lookup_join_matches_across_integer_types_and_never_on_null(spark):
     rows = spark.createDataFrame([(1,), (2,), (None,)], "key int")
-    lookup = spark.createDataFrame([(1, "a"), (None, "b"), (2**40, "c")], "key bigint, found string")
+    entries = [(1, "a"), (None, "b"), (2**40, "c")]
+    lookup = spark.createDataFrame(entries, "key bigint, found string")
     expected = [(1, "a"), (2, None), (None, None)]
     assert_same_rows(joins.lookup_join(rows, lookup, "key", "left"), expected)
 
@@ -134,7 +135,8 @@ def test_edit_distance_join_misses_nothing(spark, draw, crowded_above):
 @pytest.mark.parametrize("crowded_above", [1, 1000])
 def test_similar_texts_are_right_and_nearly_complete(spark, draw, crowded_above):
     stems = ["".join(draw.choices("abcdefgh ", k=draw.randrange(3, 45))) for _ in range(25)]
-    texts = [f"{draw.choice(stems)}{draw.randrange(300)}" for _ in range(300)] + ["", "ab", "aaaa", "aaa"]
+    texts = [f"{draw.choice(stems)}{draw.randrange(300)}" for _ in range(300)]
+    texts += ["", "ab", "aaaa", "aaa"]
     expected = brute_force.similar_pairs(texts)
     frame = spark.createDataFrame([(text,) for text in [*texts, None]], "text string")
     found = rows_of(similar_texts(frame, crowded_above))
@@ -149,7 +151,8 @@ def test_frequent_itemsets(spark, draw):
             for subset in combinations(items, size):
                 holders[subset].append(basket)
     entries = [(basket, item, basket) for basket, items in baskets.items() for item in items]
-    found = frequent_itemsets(spark.createDataFrame(entries, "basket int, item string, value int"), 9)
+    frame = spark.createDataFrame(entries, "basket int, item string, value int")
+    found = frequent_itemsets(frame, min_baskets=9)
     expected = [(list(items), len(b), sum(b)) for items, b in holders.items() if len(b) >= 9]
     assert_same_rows(found.select("items.item", "baskets", "total"), expected)
 

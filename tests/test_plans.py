@@ -43,7 +43,8 @@ def test_filters_and_column_choices_reach_the_scans(spark, tiny):
 
 
 def test_top_films_are_cut_down_before_the_shuffle(spark, tiny):
-    assert re.search("WindowGroupLimit.*Partial", executed_plan(analysis.top_films_per_year(spark, tiny)))
+    plan = executed_plan(analysis.top_films_per_year(spark, tiny))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 @pytest.mark.parametrize("job", ["csv_scan", "match_keys", "unnest_document_genres"])
@@ -51,7 +52,9 @@ def test_row_by_row_jobs_do_not_shuffle(spark, tiny, job):
     assert not re.search("Exchange|Python", executed_plan(JOBS[job](spark, tiny)))
 
 
-@pytest.mark.parametrize("job", ["clean_sources", "build_structs", "studio_tier_ratings", "rating_cube"])
+@pytest.mark.parametrize(
+    "job", ["clean_sources", "build_structs", "studio_tier_ratings", "rating_cube"]
+)
 def test_nothing_is_broadcast_or_windowed_on_large_data(spark, tiny, job):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = executed_plan(JOBS[job](spark, tiny))

@@ -50,7 +50,7 @@ def test_years_come_in_ascending_order(spark, tiny):
         assert len(years) > 5 and years == sorted(years)
 
 
-def test_the_report_runs_on_stored_tables_alone_and_replaces_its_exports(spark, folder_with, tmp_path):
+def test_the_report_runs_on_stored_tables_and_replaces_its_exports(spark, folder_with, tmp_path):
     first = rows_of(analysis.run_analysis(spark, folder_with(**ONE_FILM), str(tmp_path)))
     assert rows_of(analysis.run_analysis(spark, "not read", str(tmp_path), load=False)) == first
     (export,) = tmp_path.glob("exports/query_b_results/*.csv")

@@ -81,6 +81,7 @@ def test_updates_leave_old_files_alone_until_the_table_is_folded(spark, store, m
     load.upsert("t", numbers(spark, 0, 2, "c"), ["id"])
     load.commit()
     assert not original & set(store.table("t").inputFiles())
+    assert len(store.snapshot().folders()) == 1
     assert rows_of(store.table("t")) == [(0, "c"), (1, "c"), (2, "a"), (3, "b"), (4, "b")]
 
 
@@ -96,7 +97,8 @@ def test_appended_documents_get_new_ids_and_can_be_found_by_studio(spark, awkwar
     collection.append(documents)
     collection.append(documents)
     assert collection.documents().select("doc_id").distinct().count() == 2 * documents.count()
-    listing = collection.documents().where("array_contains(studios, 'Giant') AND release_year = 2005")
+    condition = "array_contains(studios, 'Giant') AND release_year = 2005"
+    listing = collection.documents().where(condition)
     assert not listing.isEmpty()
     assert_same_rows(collection.find(studio="Giant", release_year=2005), listing)
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from filmlake import streaming
 from filmlake.plain_sql import plain_sql
-from filmlake.sources.inputs import read_input, read_source
+from filmlake.schemas import INPUTS
+from filmlake.sources.inputs import read_input
 from filmlake.sources.store import Load, TableStore
 from filmlake.streaming.films import keep_movies_clean, keep_tiers_current
 from filmlake.streaming.ratings import keep_latest_ratings
@@ -48,15 +49,15 @@ def test_a_crash_around_the_commit_loses_and_doubles_nothing(
 @pytest.mark.parametrize(
     ("source", "maintain", "table", "job"),
     [
-        ("movies", keep_movies_clean, "movies", "stream_clean_movies"),
-        ("studios", keep_tiers_current, "studio_tiers", "stream_studio_tiers"),
+        ("raw_movies", keep_movies_clean, "movies", "stream_clean_movies"),
+        ("raw_studios", keep_tiers_current, "studio_tiers", "stream_studio_tiers"),
         ("rating_feed", keep_latest_ratings, "latest_ratings", "stream_latest_ratings"),
     ],
 )
 def test_rows_may_arrive_backwards(spark, awkward, source, maintain, table, job):
-    log = (read_input if source == "rating_feed" else read_source)(spark, awkward, source)
+    log = read_input(spark, awkward, source)
     store = TableStore(spark)
-    replay(log, -F.col(log.columns[0]), store.folder, lambda rows: maintain(rows, store), batches=2)
+    replay(log, -F.col(log.columns[0]), store, maintain, batches=2)
     expected = run_sql(awkward, plain_sql(job))
     assert_same_rows(store.table(table).select(*expected.column_names), expected)
 
@@ -78,3 +79,14 @@ def test_a_closer_imdb_rating_that_comes_later_corrects_the_pair(spark, folder_w
     ]
     pairs = streaming.stream_platform_gaps(spark, folder_with(rating_feed=feed))
     assert rows_of(pairs) == [(2, 3, "a_2000", at(24), 0.5)]
+
+
+def test_following_a_folder_takes_only_the_new_files(spark, tmp_path):
+    def deliver(*rows):
+        arrived = spark.createDataFrame(rows, INPUTS["raw_movies"]).coalesce(1)
+        arrived.write.parquet(str(tmp_path / "raw_movies.parquet"), mode="append")
+        stored = streaming.stream_clean_movies(spark, str(tmp_path), str(tmp_path / "out"), True)
+        return rows_of(stored.select("id", "name"))
+
+    assert deliver((5, 1, "A", 2000.0, 0.5), (6, 2, "B", 2000.0, 0.5)) == [(1, "A"), (2, "B")]
+    assert deliver((1, 1, "Old", 1950.0, 0.5), (2, 2, "First", 2000.0, 0.5)) == [(2, "First")]
