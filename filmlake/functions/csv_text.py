@@ -34,6 +34,7 @@ MISSING_TOKENS = (
     "nan",
     "null",
 )
+_RAW_TOKENS = [*MISSING_TOKENS, *(f'"{token}"' for token in MISSING_TOKENS)]
 
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
@@ -49,23 +50,24 @@ def ends_inside_quotes(text: Column) -> Column:
     return text.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
 
 
-def _unquoted(field: Column) -> Column:
+def raw_fields(text: Column) -> Column:
+    """The fields of a record, still quoted; null if it is empty or breaks the quoting rules."""
+    matched = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    fields = F.when(text.contains('"'), matched).otherwise(F.split(text, ","))
+    return F.when(is_record(text), fields)
+
+
+def unquoted(field: Column) -> Column:
+    """The text of a raw field."""
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def split_record(text: Column) -> Column:
-    """The unquoted fields of a record, or null if it is empty or breaks the quoting rules."""
-    raw_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    fields = F.when(text.contains('"'), F.transform(raw_fields, _unquoted))
-    return F.when(is_record(text), fields.otherwise(F.split(text, ",")))
+def field_values(text: Column) -> Column:
+    """The unquoted fields of a record, with null for each missing-value token."""
+    return F.transform(raw_fields(text), lambda raw: F.when(~raw.isin(_RAW_TOKENS), unquoted(raw)))
 
 
 def header_names(header: Column) -> Column:
     """Trimmed, lower-case names in their order. A blank name is null, as is a broken header."""
-    return F.transform(split_record(F.lower(header)), trimmed)
-
-
-def token_as_null(field: Column) -> Column:
-    """The field, or null if it is a missing-value token."""
-    return F.when(~field.isin(*MISSING_TOKENS), field)
+    return F.transform(raw_fields(F.lower(header)), lambda name: trimmed(unquoted(name)))

@@ -27,7 +27,8 @@ def finite(value: Column | str) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Read trimmed text in decimal or exponent notation as a finite double."""
-    return finite(F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double")))
+    number = F.regexp_substr(text, F.lit(_DECIMAL_NUMBER)).cast("double")
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def to_int(number: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.functions.csv_text import header_names, split_record
+from filmlake.functions.csv_text import header_names, raw_fields
 from filmlake.functions.numbers import to_bigint, to_int
 from filmlake.functions.text import trimmed
 from filmlake.schemas import ROLE_TYPES, ROW_NO, SOURCES
@@ -53,7 +53,7 @@ def audit_headers(records: DataFrame) -> DataFrame:
     declared = per_source({name: F.lit(spec.columns) for name, spec in SOURCES.items()})
     names = header_names(F.col("header"))
     # Counting records by their number of fields first spares parsing the header for each of them.
-    by_width = records.groupBy(*file, F.array_size(split_record(F.col("record"))).alias("width"))
+    by_width = records.groupBy(*file, F.array_size(raw_fields(F.col("record"))).alias("width"))
     sound = declared.isNotNull() & (F.col("width") <= F.array_size(names))
     expected, found = F.coalesce(declared, F.array()), F.coalesce(F.array_compact(names), F.array())
     return (

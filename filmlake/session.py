@@ -13,14 +13,19 @@ SETTINGS = {
     # Lookup joins count on adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Titles and names compress well, so even a small shuffle block is worth a task of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Loading the ICU case tables takes every JVM several seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for each expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles a longer method, so such a stage is faster without fused code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs share most of their stages, so generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session adds its own jars, and a class loader per session slows down code generation.
     "spark.sql.artifact.isolation.enabled": "false",
 }
 

@@ -1,8 +1,8 @@
 """Reading folders of headered CSV files as ordered records, without giving up file splits.
 
 Spark reads quoted line breaks only with ``multiLine``, which puts each file into one task and
-assumes one header for all. Here files are read as lines, in splits, and the lines of a multi-line
-record are put together afterwards.
+assumes one header for all. Here files are read as lines, in splits. Only the lines of multi-line
+records are shuffled, to be put together again.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmlake.functions.csv_text import ends_inside_quotes, is_record
+from filmlake.operators.dedup import keep_first
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.ordered import SLICE, last_before, scan_slices, total_before
 from filmlake.operators.reshape import ordered_list, stack
 from filmlake.schemas import ROW_NO
-from filmlake.sources.scratch import materialize
+from filmlake.sources.scratch import materialize, materialize_and_measure
 
 _FILE = ["source", "file_name"]
 
@@ -28,19 +29,28 @@ def read_csv_records(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame
     ``row_no`` rises with source, file path and position. Empty lines are skipped. A quote that is
     never closed spoils only its own line, not the records after it.
     """
-    records = materialize(_join_lines(_numbered_lines(spark, paths)))
-    headers = records.groupBy(*_FILE).agg(
-        F.min(ROW_NO).alias("header_no"), F.min_by("record", ROW_NO).alias("header")
+    lines, found = materialize_and_measure(_read_lines(spark, paths), openers=F.count_if("opens"))
+    lines = _numbered(lines)
+    if found["openers"]:
+        lines = _join_spans(lines, _multi_line_spans(lines))
+    records = lines.where(~F.col("line").isin("", "\r"))
+    headers = keep_first(records, _FILE, ROW_NO).select(
+        *_FILE, F.col(ROW_NO).alias("header_no"), _without_line_end("line").alias("header")
     )
     return (
-        lookup_join(records, headers, _FILE)
+        lookup_join(records, materialize(headers), _FILE)
         .where(F.col(ROW_NO) > F.col("header_no"))
-        .select(ROW_NO, *_FILE, "header", "record")
+        .select(ROW_NO, *_FILE, "header", _without_line_end("line").alias("record"))
     )
 
 
-def _numbered_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """All lines, numbered from 1. Each file split is one slice."""
+def _without_line_end(name: str) -> Column:
+    text = F.col(name)
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """All lines, with what each could do to a quoted field. Each file split is one slice."""
     per_source = {
         source: spark.read.text(path, lineSep="\n").select(
             F.col("_metadata.file_path").alias("file_name"),
@@ -50,70 +60,55 @@ def _numbered_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
         )
         for source, path in paths.items()
     }
-    lines = materialize(stack(per_source, "source"))
+    text, has_quote = _without_line_end("line"), F.col("line").contains('"')
+    as_if_inside = F.concat(F.lit('"'), text)
+    return stack(per_source, "source").withColumns(
+        {
+            "opens": has_quote & ends_inside_quotes(text),
+            "continues": ~has_quote | ends_inside_quotes(as_if_inside),
+            "closes": has_quote & is_record(as_if_inside),
+        }
+    )
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Number the lines from 1, by adding to each position the lines of all earlier splits."""
     splits = lines.groupBy(*_FILE, SLICE).agg(
         F.count("*").alias("lines"), F.max("position").alias("last_position")
     )
     # This window has one row per file split, not per line.
     last_line = F.sum("lines").over(Window.orderBy(*_FILE, SLICE))
     offsets = splits.select(*_FILE, SLICE, (last_line - F.col("last_position")).alias("offset"))
-    return lines.join(offsets, [*_FILE, SLICE]).select(
-        *_FILE, SLICE, (F.col("position") + F.col("offset")).alias(ROW_NO), "line"
-    )
-
-
-def _without_line_end(text: Column) -> Column:
-    return F.regexp_replace(text, r"\r\z", "")
-
-
-def _mark_spans(lines: DataFrame) -> DataFrame:
-    """Give the lines from an opening quote on one ``span``, and flag the line that ends it."""
-    text = _without_line_end(F.col("line"))
-    as_if_inside = F.concat(F.lit('"'), text)
-    opens, continues, closes = F.col("opens"), F.col("continues"), F.col("closes")
-    shaped = lines.withColumns(
-        {
-            "opens": ends_inside_quotes(text),
-            "continues": ends_inside_quotes(as_if_inside),
-            "closes": is_record(as_if_inside),
-        }
-    )
-    counted = materialize(
-        scan_slices(shaped, _FILE, [ROW_NO], openers=total_before(opens.cast("bigint")))
-    )
-    # A line that continues a field keeps the state, and one that could both open and close a
-    # field flips it. Any other line decides it. So the state before a line follows from the last
-    # deciding line and the parity of the openers from there on.
-    decides = ~continues & ~(opens & closes)
+    placed = lines.join(materialize(offsets), [*_FILE, SLICE])
+    return placed.withColumn(ROW_NO, F.col("position") + F.col("offset"))
+
+
+def _multi_line_spans(lines: DataFrame) -> DataFrame:
+    """``first, last``: the row numbers from the opening of a quoted field to its record's end."""
+    opens, closes, openers = map(F.col, ("opens", "closes", "openers"))
+    # A line that can only continue a field never changes whether one is open.
+    events = lines.where(~F.col("continues")).select(*_FILE, SLICE, ROW_NO, opens, closes)
+    counted = scan_slices(events, _FILE, [ROW_NO], openers=total_before(opens.cast("bigint")))
+    # A line that could both open and close a field flips the state, and any other decides it. So
+    # the state follows from the parity of the openers from the last deciding line on.
     scanned = scan_slices(
-        counted, _FILE, [ROW_NO], decided_at=last_before(F.when(decides, F.col("openers")))
-    )
-    inside = F.bit_get(F.col("openers") - F.zeroifnull("decided_at"), F.lit(0)) == 1
-    span = F.when(inside & (continues | closes), F.col("openers")).when(opens, F.col("openers") + 1)
-    return scanned.select(
-        *_FILE, ROW_NO, "line", span.alias("span"), (inside & closes).alias("ends_span")
+        materialize(counted),
+        _FILE,
+        [ROW_NO],
+        decided_at=last_before(F.when(~(opens & closes), openers)),
+        first=last_before(F.when(opens, F.col(ROW_NO))),
     )
+    is_inside = F.bit_get(openers - F.zeroifnull("decided_at"), F.lit(0)) == 1
+    return scanned.where(is_inside & closes).select("first", F.col(ROW_NO).alias("last"))
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Records, headers included. Only closed spans are collected, so a group is one record."""
-    marked = materialize(_mark_spans(lines))
-    span = [*_FILE, "span"]
-    spanning = marked.where(F.col("span").isNotNull())
-    closed = marked.where("ends_span").select(*span)
+def _join_spans(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    """Replace the lines of each span by one, which is a single record however long it is."""
+    each_row = F.explode(F.sequence("first", "last")).alias(ROW_NO)
+    members = materialize(spans.select("first", each_row))
     joined = (
-        lookup_join(spanning, closed, span, "left_semi")
-        .groupBy(*span)
-        .agg(
-            F.min(ROW_NO).alias(ROW_NO),
-            F.array_join(ordered_list(F.col("line"), ROW_NO), "\n").alias("line"),
-        )
-    )
-    return (
-        marked.where(F.col("span").isNull())
-        .unionByName(lookup_join(spanning, closed, span, "left_anti"))
-        .drop("ends_span")
-        .unionByName(joined)
-        .select(*_FILE, ROW_NO, _without_line_end(F.col("line")).alias("record"))
-        .where(F.col("record") != "")
+        lines.join(members, ROW_NO)
+        .groupBy(*_FILE, "first")
+        .agg(F.array_join(ordered_list(F.col("line"), ROW_NO), "\n"))
     )
+    return lines.join(members, ROW_NO, "left_anti").select(*_FILE, ROW_NO, "line").union(joined)

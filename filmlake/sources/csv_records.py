@@ -1,14 +1,16 @@
-"""From CSV records to typed source rows. Nothing here shuffles, so it also runs on a stream."""
+"""From CSV records to typed source rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.functions.csv_text import header_names, split_record, token_as_null
+from filmlake.functions.csv_text import field_values, header_names
 from filmlake.functions.numbers import parse_number, to_bigint
 from filmlake.functions.text import trimmed
+from filmlake.operators.joins import lookup_join
 from filmlake.schemas import ROLE_TYPES, ROW_NO, SOURCES, TableSpec
+from filmlake.sources.scratch import materialize
 
 NUMERIC_ROLES = [role for role, kind in ROLE_TYPES.items() if kind != "string"]
 
@@ -21,39 +23,47 @@ def per_source(values: dict[str, Column]) -> Column:
     return chosen
 
 
+def _header_layouts(records: DataFrame) -> DataFrame:
+    """Per known source and header, its ``width`` and the place of each role, -1 if it has none."""
+
+    def place(role: str) -> Column:
+        own_names = {name: F.lit(spec.roles.get(role)) for name, spec in SOURCES.items()}
+        return F.array_position("names", per_source(own_names)).cast("int") - 1
+
+    headers = records.select("source", "header").where(F.col("source").isin(*SOURCES)).distinct()
+    return headers.withColumn("names", header_names(F.col("header"))).select(
+        "source",
+        "header",
+        F.array_size("names").alias("width"),
+        *[place(role).alias(f"{role}_at") for role in ROLE_TYPES],
+    )
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Bind the fields of each record by the names in its header.
 
     Adds one text column per role, ``malformed`` (all roles are then null), and ``has_gap``, which
     tells whether any field under the header, declared or not, is missing.
     """
-    names, fields = F.col("_names"), F.col("_fields")
-    split = records.withColumns(
-        {
-            "_names": header_names(F.col("header")),
-            "_fields": F.transform(split_record(F.col("record")), token_as_null),
-        }
-    )
-    sound = F.col("source").isin(*SOURCES) & (F.array_size(fields) <= F.array_size(names))
-
-    def bound(role: str) -> Column:
-        name = per_source(
-            {spec.name: F.lit(spec.roles[role]) for spec in SOURCES.values() if role in spec.roles}
+    # Each header is parsed once. Stored, the few layouts are known to be small enough to broadcast.
+    layouts = materialize(_header_layouts(records))
+    sound = F.coalesce(F.array_size("fields") <= F.col("width"), F.lit(False))
+    return (
+        lookup_join(records, layouts, ["source", "header"], "left")
+        .withColumn("fields", field_values(F.col("record")))
+        .select(
+            *records.columns,
+            (~sound).alias("malformed"),
+            (F.array_size(F.array_compact("fields")) < F.col("width")).alias("has_gap"),
+            *[F.when(sound, F.get("fields", f"{role}_at")).alias(role) for role in ROLE_TYPES],
         )
-        return F.when(sound, F.get(fields, F.array_position(names, name).cast("int") - 1))
-
-    return split.select(
-        *records.columns,
-        (~F.coalesce(sound, F.lit(False))).alias("malformed"),
-        (F.array_size(F.array_compact(fields)) < F.array_size(names)).alias("has_gap"),
-        *[bound(role).alias(role) for role in ROLE_TYPES],
     )
 
 
 def has_declared_values() -> Column:
     """Whether a parsed record has a value in every column that its source declares."""
     declared = per_source({spec.name: F.lit(len(spec.fields)) for spec in SOURCES.values()})
-    return F.array_size(F.array_compact(F.array(*ROLE_TYPES))).eqNullSafe(declared)
+    return count_present(list(ROLE_TYPES)).eqNullSafe(declared)
 
 
 def parse_numbers(parsed: DataFrame) -> DataFrame:

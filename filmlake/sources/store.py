@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmlake.operators.joins import lookup_join
@@ -221,7 +222,8 @@ class Load(Snapshot):
 
 def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A frame with the given columns and no rows."""
-    return spark.read.schema(schema).parquet()
+    row = F.lit(None).cast(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    return spark.range(0).where(F.lit(False)).select(row.alias("row")).select("row.*")
 
 
 def _manifest_name(version: int) -> str:

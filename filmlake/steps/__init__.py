@@ -21,13 +21,16 @@ from filmlake.steps.documents import (
     computed_projection,
     count_distinct,
     field_exists_filter,
+    genre_mood_series,
     genre_summary,
     in_list_filter,
     nested_flag_filter,
     nested_projection,
     nonempty_array_filter,
+    rating_trend_series,
     sort_by_key,
     sorted_limit,
+    studio_tier_series,
     unnest_array,
 )
 from filmlake.steps.linking import (
@@ -88,6 +91,7 @@ __all__ = [
     "drop_null_rows",
     "field_exists_filter",
     "full_outer_merge",
+    "genre_mood_series",
     "genre_summary",
     "global_aggregate",
     "grouped_avg",
@@ -104,6 +108,7 @@ __all__ = [
     "nonempty_array_filter",
     "normalize_headers",
     "normalize_titles",
+    "rating_trend_series",
     "sample_stddev",
     "semi_join_subquery",
     "semi_join_valid_ids",
@@ -111,6 +116,7 @@ __all__ = [
     "sorted_limit",
     "source_flags",
     "sql_query",
+    "studio_tier_series",
     "table_bulk_insert",
     "table_counts",
     "table_reload",

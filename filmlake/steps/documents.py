@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.analysis import questions
+from filmlake.analysis import questions, reports
 from filmlake.functions.films import flat_ratings, mean_genre_score, mood_summary, rating_on
 from filmlake.sources.inputs import read_input
 
@@ -111,3 +111,18 @@ def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def sorted_limit(spark: SparkSession, data_dir: str, top: int = 50) -> DataFrame:
     """The ``top`` largest studios of the collection; ties go by name."""
     return count_distinct(spark, data_dir).orderBy(F.desc("films"), "studio").limit(top)
+
+
+def rating_trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of the chart of yearly ratings, one series per platform."""
+    return reports.trend_chart(_read(spark, data_dir))
+
+
+def genre_mood_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars of the mood chart: mean rating, and films in tens of thousands."""
+    return reports.mood_chart(_read(spark, data_dir))
+
+
+def studio_tier_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars of the studio chart: mean rating and its spread."""
+    return reports.tier_chart(_read(spark, data_dir))

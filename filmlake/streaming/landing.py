@@ -32,10 +32,10 @@ def landing_tables(parsed: DataFrame) -> Tables:
 def land_records(records: DataFrame, store: TableStore) -> DataStreamWriter:
     """Append a stream of CSV records to the landing tables and the quarantine."""
 
-    def apply(load: Load, parsed: DataFrame) -> None:
-        for_each_table(landing_tables(parsed), load.append)
+    def apply(load: Load, batch: DataFrame) -> None:
+        for_each_table(landing_tables(parse_records(batch)), load.append)
 
-    return into_store(parse_records(records), store, apply)
+    return into_store(records, store, apply)
 
 
 def stream_csv_ingest(

@@ -8,7 +8,7 @@ import sys
 
 from pyspark.sql import functions as F
 
-from filmlake.functions.csv_text import header_names, split_record
+from filmlake.functions.csv_text import header_names, raw_fields, unquoted
 from filmlake.functions.films import mean_genre_score, mood_summary
 from filmlake.functions.numbers import parse_number, to_bigint, to_int, whole_bigint
 from filmlake.functions.text import (
@@ -96,6 +96,10 @@ def test_mood_summary(spark):
     assert_maps(spark, lambda x: mood_summary(mean_genre_score(x)), genres, f"array<{GENRE_TYPE}>")
 
 
+def split_record(text):
+    return F.transform(raw_fields(text), unquoted)
+
+
 def test_records_written_by_the_csv_module_split_back(spark):
     draw = random.Random(0)
     cases = []

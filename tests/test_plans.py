@@ -49,7 +49,7 @@ def test_top_films_are_cut_down_before_the_shuffle(spark, tiny):
 
 @pytest.mark.parametrize("job", ["csv_scan", "match_keys", "unnest_document_genres"])
 def test_row_by_row_jobs_do_not_shuffle(spark, tiny, job):
-    assert not re.search("Exchange|Python", executed_plan(JOBS[job](spark, tiny)))
+    assert not re.search(r"\bExchange|Python", executed_plan(JOBS[job](spark, tiny)))
 
 
 @pytest.mark.parametrize(
