@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.numbers import clamp
-from filmlake.sources.concurrent import for_each_table
+from filmlake.sources.concurrent import for_each
 from filmlake.sources.scratch import materialize_and_measure
 
 FOLDS = 5
@@ -25,9 +25,14 @@ def fold_of(*identity: Column | str, folds: int = FOLDS) -> Column:
     return F.pmod(F.xxhash64(*identity), F.lit(folds)).cast("int")
 
 
+def label_outside(fold: int) -> Column:
+    """A row's label as the model that holds out ``fold`` may see it."""
+    return F.when(F.col("fold") != fold, F.col("label"))
+
+
 def _linear(model, features: Column) -> Column:
-    terms = (features[index] * weight for index, weight in enumerate(model.coefficients.tolist()))
-    return sum(terms, F.lit(model.intercept))
+    terms = F.zip_with(features, F.lit(model.coefficients.tolist()), lambda x, weight: x * weight)
+    return F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
 
 
 def rating_learner(training: DataFrame) -> Callable[[Column], Column]:
@@ -54,10 +59,6 @@ def cross_fit(
     the column that ``features`` names for each held-out fold. Rows outside ``range(folds)`` only
     train. Where the labels do not vary, the prediction is their value, or 0.5 without any.
     """
-
-    def label_outside(fold: int) -> Column:
-        return F.when(F.col("fold") != fold, F.col("label"))
-
     extremes = {
         f"{name}_{fold}": aggregate(label_outside(fold))
         for fold in range(folds)
@@ -65,18 +66,14 @@ def cross_fit(
     }
     examples, labels = materialize_and_measure(examples, **extremes)
 
-    def fit(fold: int, training: DataFrame) -> Column:
+    def fit(fold: int) -> Column:
         low, high = labels[f"low_{fold}"], labels[f"high_{fold}"]
         if low == high:
             return F.lit(0.5 if low is None else low)
-        return learner(training)(F.col(features(fold)))
+        values = F.col(features(fold))
+        training = examples.where(label_outside(fold).isNotNull())
+        return learner(training.select(array_to_vector(values).alias("features"), "label"))(values)
 
-    trainings = {
-        fold: examples.where(label_outside(fold).isNotNull()).select(
-            array_to_vector(F.col(features(fold))).alias("features"), "label"
-        )
-        for fold in range(folds)
-    }
-    scores = for_each_table(trainings, fit)
+    scores = for_each(examples.sparkSession, range(folds), fit)
     by_fold = [F.when(F.col("fold") == fold, score) for fold, score in scores.items()]
     return examples.withColumn("prediction", F.coalesce(*by_fold))

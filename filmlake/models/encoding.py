@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.models.crossfit import label_outside
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.reshape import stack
 from filmlake.schemas import Tables
@@ -34,10 +35,6 @@ def encode_traits(
     features, and per kind the sum and the weighted mean of the effects of the film's traits. It
     uses neither the labels of its fold nor the film's own.
     """
-
-    def label_outside(fold: int) -> Column:
-        return F.when(F.col("fold") != fold, F.col("label"))
-
     films, means = materialize_and_measure(
         films, **{f"mean_{fold}": F.avg(label_outside(fold)) for fold in range(folds)}
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from filmlake.operators.joins import lookup_join
 from filmlake.plans.cleaning import read_clean
 from filmlake.plans.traits import genre_names, with_studio_size
 from filmlake.schemas import BASE_SOURCES
-from filmlake.sources.concurrent import for_each_table
+from filmlake.sources.concurrent import for_each
 from filmlake.sources.scratch import materialize, materialize_and_measure
 
 # With more genres than this, genres share the places of a profile by their hash.
@@ -55,17 +55,18 @@ def assign_segments(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
         place = F.array_position(few, F.col("profile")).cast("int")
         return profiles.withColumn("segment", place - 1)
 
-    def fit(start: int, weighted: DataFrame):
+    weighted = points.select(array_to_vector(F.col("profile")).alias("features"), "count")
+
+    def fit(start: int) -> KMeansModel:
         means = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed + start)
         # Few points need more sampling steps to yield enough different starting centres.
         steps = 2 if found["points"] > 100 else 10
         return means.setInitSteps(steps).setMaxIter(200).setTol(1e-4).fit(weighted)
 
-    def merit(model) -> tuple[int, float]:
+    def merit(model: KMeansModel) -> tuple[int, float]:
         return sum(map(bool, model.summary.clusterSizes)), -model.summary.trainingCost
 
-    vectors = points.select(array_to_vector(F.col("profile")).alias("features"), "count")
-    runs = for_each_table(dict.fromkeys(range(_STARTS), vectors), fit)
+    runs = for_each(profiles.sparkSession, range(_STARTS), fit)
     return max(runs.values(), key=merit).transform(profiles)
 
 

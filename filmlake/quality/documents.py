@@ -13,11 +13,6 @@ from filmlake.sources.inputs import read_input
 
 def document_problems(documents: DataFrame) -> DataFrame:
     """``doc_id, problem`` for each rule that a document breaks."""
-    first_loads = (
-        documents.groupBy("letterboxd_id")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .select("doc_id", F.lit(True).alias("is_first"))
-    )
     flags_agree = [
         has_source(platform).eqNullSafe(F.isnotnull(f"ratings.{platform}"))
         for platform in RATING_FIELDS
@@ -29,11 +24,15 @@ def document_problems(documents: DataFrame) -> DataFrame:
         "stale_key": F.col("match_key").eqNullSafe(match_key("title", "release_year")),
         "stale_category": F.col("genre_summary.category") == category,
         "bad_studios": F.array_size("studios") == F.array_size(distinct_studios),
-        "repeated_id": F.isnull("letterboxd_id") | F.col("is_first"),
     }
     problems = [F.when(sound, None).otherwise(problem) for problem, sound in unless.items()]
-    return documents.join(first_loads, "doc_id", "left").select(
-        "doc_id", F.explode(F.array_compact(F.array(*problems))).alias("problem")
+    each_problem = F.explode(F.array_compact(F.array(*problems))).alias("problem")
+
+    with_id = documents.where(F.isnotnull("letterboxd_id"))
+    first_loads = with_id.groupBy("letterboxd_id").agg(F.min("doc_id").alias("doc_id"))
+    repeats = with_id.join(first_loads, "doc_id", "left_anti")
+    return documents.select("doc_id", each_problem).union(
+        repeats.select("doc_id", F.lit("repeated_id"))
     )
 
 

@@ -46,11 +46,17 @@ _STUDIO_LAYOUT = Layout(cluster_by=["studio"], sort_by=["doc_id"])
 def studio_entries(documents: DataFrame) -> DataFrame:
     """One row per stored document and distinct studio, with its first place in the list."""
     own = ["letterboxd_id", "title", "release_year"]
+    placed = F.transform(
+        "studios", lambda name, index: F.struct(name.alias("studio"), (index + 1).alias("position"))
+    )
+    # In name order, a repeat follows its first entry, so dropping it needs no shuffle.
+    firsts = F.filter(
+        "entries",
+        lambda entry, index: ~entry["studio"].eqNullSafe(F.get("entries", index - 1)["studio"]),
+    )
     return (
-        documents.select("doc_id", *own, F.posexplode("studios").alias("index", "studio"))
-        .where(F.col("studio").isNotNull())
-        .groupBy("studio", "doc_id", *own)
-        .agg((F.min("index") + 1).alias("position"))
+        documents.withColumn("entries", F.sort_array(placed))
+        .select("doc_id", *own, F.inline(firsts))
         .select("studio", "doc_id", "position", *own)
     )
 

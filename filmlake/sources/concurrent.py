@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 
+def for_each(
+    spark: SparkSession, keys: Iterable[Key], action: Callable[[Key], Result]
+) -> dict[Key, Result]:
+    """Call ``action(key)`` for all keys at once, in the caller's job group."""
+    with ThreadPoolExecutor() as pool:
+        running = {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
+        return {key: future.result() for key, future in running.items()}
+
+
 def for_each_table(
     tables: Mapping[str, DataFrame], action: Callable[[str, DataFrame], Result]
 ) -> dict[str, Result]:
-    """Call ``action(name, rows)`` for all tables at once, in the caller's job group."""
-    with ThreadPoolExecutor() as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(rows.sparkSession)(action), name, rows)
-            for name, rows in tables.items()
-        }
-        return {name: future.result() for name, future in running.items()}
+    """Call ``action(name, rows)`` for all tables at once."""
+    if not tables:
+        return {}
+    spark = next(iter(tables.values())).sparkSession
+    return for_each(spark, tables, lambda name: action(name, tables[name]))

@@ -1,16 +1,19 @@
 """CSV and JSON exports that read back without loss.
 
-An export is the subfolder ``name`` of the given folder. Exporting again replaces that subfolder
-and leaves everything beside it alone.
+An export is the subfolder ``name`` of the given folder. Exporting again replaces it only once the
+new one is complete, and keeps the previous one under ``_replaced``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StructType
 
 from filmlake.functions.numbers import finite
+from filmlake.sources.files import Folder
 
 # Quotes are doubled as in RFC 4180. A fixed line end keeps the parser from rewriting the line
 # breaks inside a field.
@@ -26,8 +29,8 @@ _CSV_DIALECT = {
 
 def export_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write headered CSV, with nulls and empty text as empty fields, and read it back."""
-    path = f"{folder}/{name}"
-    rows.write.options(**_CSV_DIALECT).csv(path, mode="overwrite", emptyValue="")
+    writer = rows.write.format("csv").options(**_CSV_DIALECT, emptyValue="")
+    path = _export(writer, Folder(rows.sparkSession, folder), name)
     return read_csv_export(rows.sparkSession, path, rows.schema)
 
 
@@ -38,9 +41,9 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) ->
 
 def export_json(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write JSON lines with explicit nulls, and read them back. JSON has no NaN or infinity."""
-    path = f"{folder}/{name}"
     valid = rows.select(*[_finite(F.col(f.name), f.dataType).alias(f.name) for f in rows.schema])
-    valid.write.json(path, mode="overwrite", ignoreNullFields=False)
+    writer = valid.write.format("json").option("ignoreNullFields", False)
+    path = _export(writer, Folder(rows.sparkSession, folder), name)
     return read_json_export(rows.sparkSession, path, rows.schema)
 
 
@@ -51,6 +54,15 @@ def read_json_export(spark: SparkSession, path: str, schema: StructType | str) -
     return lines.select("line", "parsed.*")
 
 
+def _export(writer: DataFrameWriter, folder: Folder, name: str) -> str:
+    run = f"{name}-{uuid4().hex}"
+    writer.save(f"{folder.path}/_drafts/{run}")
+    if folder.exists(name):
+        folder.rename(name, f"_replaced/{run}")
+    folder.rename(f"_drafts/{run}", name)
+    return f"{folder.path}/{name}"
+
+
 def _finite(value: Column, kind: DataType) -> Column:
     if isinstance(kind, DoubleType):
         return finite(value)

@@ -40,13 +40,13 @@ class Folder:
         finally:
             stream.close()
 
-    def publish(self, draft: str, name: str) -> None:
-        """Give a finished file or folder its final name in one step; fails if that is taken."""
+    def rename(self, old_name: str, name: str) -> None:
+        """Give a file or folder a new name in one step; fails if that is taken."""
         target = self._at(name)
         self._fs.mkdirs(target.getParent())
         context = self._hadoop.FileContext.getFileContext(target.toUri(), self._conf)
         no_options = getattr(self._hadoop, "Options$Rename").values()[:0]
-        context.rename(self._at(draft), target, no_options)
+        context.rename(self._at(old_name), target, no_options)
 
     def make_temporary(self, name: str) -> str:
         """Create a subfolder that is removed when the application ends, and return its path."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.schemas import INPUTS, ROW_NO, SOURCES, Tables, TableSpec
+from filmlake.sources.concurrent import for_each
 from filmlake.sources.csv_files import read_csv_records
 from filmlake.sources.csv_records import parse_numbers, parse_records, source_rows
 from filmlake.sources.files import Folder
@@ -35,22 +36,16 @@ def read_sources(spark: SparkSession, data_dir: str, *names: str) -> Tables:
     file or folder ``raw_<name>.csv``. Malformed CSV records are left out and bad numbers are null;
     ``csv_to_tables`` is the job that accounts for both.
     """
-    folder = Folder(spark, data_dir)
-    sources, csv_paths = {}, {}
-    for name in names or SOURCES:
-        if folder.exists(f"raw_{name}.parquet"):
-            table = normalize_columns(spark.read.parquet(f"{data_dir}/raw_{name}.parquet"))
-            sources[name] = _with_declared_types(table, SOURCES[name])
-        elif folder.exists(f"raw_{name}.csv"):
-            csv_paths[name] = f"{data_dir}/raw_{name}.csv"
-        else:
+    folder, names = Folder(spark, data_dir), names or tuple(SOURCES)
+    as_tables = [name for name in names if folder.exists(f"raw_{name}.parquet")]
+    as_text = [name for name in names if name not in as_tables]
+    for name in as_text:
+        if not folder.exists(f"raw_{name}.csv"):
             raise FileNotFoundError(f"neither raw_{name}.parquet nor raw_{name}.csv in {data_dir}")
-    if csv_paths:
-        records = materialize(parse_numbers(parse_records(read_csv_records(spark, csv_paths))))
-        # Strict cleaning also drops a row for a gap in a column that is never loaded.
-        filled = F.when(~F.col("has_gap"), True).alias("all_fields_filled")
-        sources |= {name: source_rows(records, SOURCES[name], filled) for name in csv_paths}
-    return {name: sources[name] for name in names or SOURCES}
+    sources = for_each(spark, as_tables, lambda name: _read_table(spark, data_dir, SOURCES[name]))
+    if as_text:
+        sources |= _read_csv_sources(spark, data_dir, as_text)
+    return {name: sources[name] for name in names}
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,7 +58,16 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*[name.strip().lower() for name in rows.columns])
 
 
-def _with_declared_types(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def _read_csv_sources(spark: SparkSession, data_dir: str, names: list[str]) -> Tables:
+    records = read_csv_records(spark, {name: f"{data_dir}/raw_{name}.csv" for name in names})
+    typed = materialize(parse_numbers(parse_records(records)).drop("file_name", "header", "record"))
+    # Strict cleaning also drops a row for a gap in a column that is never loaded.
+    filled = F.when(~F.col("has_gap"), True).alias("all_fields_filled")
+    return {name: source_rows(typed, SOURCES[name], filled) for name in names}
+
+
+def _read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    rows = normalize_columns(spark.read.parquet(f"{data_dir}/raw_{spec.name}.parquet"))
     found = dict(rows.dtypes)
     declared = {ROW_NO: "bigint", **{field.name: field.type for field in spec.fields}}
     if missing := [name for name in declared if name not in found]:

@@ -183,10 +183,10 @@ class Load(Snapshot):
             removals = sum(1 for part in parts if part["removes"])
             if removals > MAX_REMOVALS or len(parts) > MAX_PARTS:
                 self.replace(name, self.table(name))
-        draft = f"drafts/{uuid4().hex}.json"
+        draft = f"_drafts/{uuid4().hex}.json"
         folder = self._store.folder
         folder.write_text(draft, json.dumps({"load_id": self.load_id, "tables": self._parts}))
-        folder.publish(draft, _manifest_name(self.version + 1))
+        folder.rename(draft, _manifest_name(self.version + 1))
         self.version, self.last_load_id = self.version + 1, self.load_id
 
     def _add_part(

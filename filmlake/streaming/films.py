@@ -13,7 +13,7 @@ from filmlake.plans.feeds import winning_changes
 from filmlake.plans.linking import named_credits
 from filmlake.schemas import MAJOR_FROM, ROW_NO, TABLES
 from filmlake.sources.store import Load, Snapshot, TableStore
-from filmlake.streaming.runtime import consume, into_store
+from filmlake.streaming.runtime import consume, into_store, with_batch_time
 
 _TIERS_SCHEMA = (
     "studio string, films bigint, studio_group string, promoted_row_no bigint,"
@@ -112,10 +112,8 @@ def keep_tiers_current(
 
     The state has one entry per studio and film, so a large studio is spread over all partitions.
     """
-    # In a stream, the current timestamp is that of the batch, also when the batch is repeated.
     seen = (
-        named_credits(credits)
-        .withColumn("batch", F.current_timestamp())
+        with_batch_time(named_credits(credits))
         .groupBy("studio", "id")
         .agg(
             F.min(ROW_NO).alias(ROW_NO),

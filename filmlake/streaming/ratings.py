@@ -23,7 +23,7 @@ from filmlake.plans.feeds import (
 )
 from filmlake.sources.scratch import materialize
 from filmlake.sources.store import Load, TableStore
-from filmlake.streaming.runtime import consume, into_store
+from filmlake.streaming.runtime import consume, first_deliveries, into_store
 
 # An rt rating is compared with an imdb rating that is at most this many hours older.
 PAIRING_HOURS = 24
@@ -44,8 +44,7 @@ _GAPS_SCHEMA = (
 
 def _once_in_log_order(feed: DataFrame) -> DataFrame:
     """Drop repeated deliveries. Copies share their log time, so old state can be let go."""
-    watermarked = feed.withWatermark("logged_at", f"{ON_TIME_HOURS} hours")
-    return watermarked.dropDuplicates(["update_id", "logged_at"])
+    return first_deliveries(feed.withWatermark("logged_at", f"{ON_TIME_HOURS} hours"))
 
 
 def keep_latest_ratings(feed: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -118,15 +117,15 @@ def films_by_key(movies: DataFrame) -> DataFrame:
 def link_ratings(feed: DataFrame, store: TableStore, films: DataFrame) -> DataStreamWriter:
     """Append each update once to ``linked_ratings``, with what ``films_by_key`` has for its key.
 
-    A copy may come at any time, so the state keeps every update id.
+    A copy may come at any time, so the state keeps every update.
     """
 
     def apply(load: Load, updates: DataFrame) -> None:
         linked = lookup_join(updates, films, "match_key", "left").fillna({"candidates": 0})
         load.append("linked_ratings", linked.select(*updates.columns, *films.columns[1:]))
 
-    keyed = keyed_ratings(feed.dropDuplicates(["update_id"]))
-    return into_store(keyed.select("update_id", "platform", "rating", "match_key"), store, apply)
+    keyed = keyed_ratings(feed).select("update_id", "platform", "rating", "match_key")
+    return into_store(first_deliveries(keyed), store, apply)
 
 
 def stream_link_ratings(

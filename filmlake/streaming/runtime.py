@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,22 @@ BATCHES = 3
 Maintainer = Callable[[DataFrame, TableStore], DataStreamWriter]
 
 
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """Add the time of each row's ``batch``, which stays the same if the batch is repeated."""
+    return stream.withColumn("batch", F.current_timestamp())
+
+
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it.
+
+    Unlike ``dropDuplicates`` on a stream, an aggregation merges the copies of a row before the
+    shuffle. A watermark on one of the columns lets it forget old rows.
+    """
+    seen = with_batch_time(stream).groupBy(*stream.columns)
+    is_new = (F.min("batch") == F.max("batch")).alias("is_new")
+    return seen.agg(is_new).where("is_new").drop("is_new")
+
+
 def into_store(
     updates: DataFrame, store: TableStore, apply: Callable[[Load, DataFrame], None]
 ) -> DataStreamWriter:
@@ -77,15 +94,16 @@ def replay(
     A store is backfilled once: calling this again only finishes a replay that was interrupted.
     """
     folder = store.folder
-    if not folder.exists("backlog/_SUCCESS"):
+    if not folder.exists("backlog"):
         shares = [step / batches for step in range(1, batches + 1)]
         *bounds, _ = log.agg(F.percentile_approx(order, shares)).first()[0] or [None]
         batch = sum(((order > bound).cast("int") for bound in bounds), F.lit(0))
-        backlog = log.withColumn("batch", batch).write.partitionBy("batch")
-        backlog.parquet(f"{folder.path}/backlog", mode="overwrite")
+        draft = f"_drafts/backlog-{uuid4().hex}"
+        log.withColumn("batch", batch).write.partitionBy("batch").parquet(f"{folder.path}/{draft}")
+        folder.rename(draft, "backlog")
     for number in range(batches):
         if folder.exists(f"backlog/batch={number}"):
-            folder.publish(f"backlog/batch={number}", f"inbox/{number}")
+            folder.rename(f"backlog/batch={number}", f"inbox/{number}")
         if folder.exists(f"inbox/{number}"):
             inbox = store.spark.readStream.schema(log.schema).parquet(f"{folder.path}/inbox/*")
             catch_up(inbox, store, maintain)
