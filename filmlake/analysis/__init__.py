@@ -21,6 +21,7 @@ from filmlake.analysis.ratings import (
     rating_distribution,
     top_films_per_year,
 )
+from filmlake.analysis.repaired import studio_tiers_after_merging, yearly_ratings_after_recovery
 from filmlake.analysis.reports import analysis_parity, document_report, run_analysis
 from filmlake.analysis.significance import (
     bootstrap_yearly_intervals,
@@ -52,8 +53,10 @@ __all__ = [
     "similar_films",
     "studio_scorecard",
     "studio_tier_ratings",
+    "studio_tiers_after_merging",
     "studio_track_record",
     "tier_threshold_sweep",
     "top_films_per_year",
     "yearly_ratings",
+    "yearly_ratings_after_recovery",
 ]

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.functions.films import flat_ratings
+from filmlake.functions.text import trimmed
 from filmlake.operators.reshape import stack
 from filmlake.plans.cleaning import clean
 from filmlake.plans.linking import link_documents
 from filmlake.schemas import SOURCES, STUDY_YEARS, Years
 from filmlake.sources.collection import Collection
-from filmlake.sources.csv_records import parse_numbers, parse_records, source_rows
+from filmlake.sources.csv_records import TEXT_ROLES, parse_numbers, parse_records, source_rows
 from filmlake.sources.inputs import read_delivery, read_input, read_sources
 from filmlake.sources.scratch import materialize
 
@@ -63,7 +64,8 @@ def csv_to_documents(
     Malformed records are left out and unusable values are null; nothing else is cleaned.
     """
     parsed = parse_records(read_delivery(spark, data_dir)).drop("file_name", "header", "record")
-    records = materialize(parse_numbers(parsed))
+    texts = {role: trimmed(role) for role in TEXT_ROLES}
+    records = materialize(parse_numbers(parsed).withColumns(texts))
     documents = link_documents({name: source_rows(records, spec) for name, spec in SOURCES.items()})
     stored = store_documents(documents, output_dir, append).documents()
     return stored.select(

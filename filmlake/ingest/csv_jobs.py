@@ -11,6 +11,7 @@ from filmlake.functions.text import trimmed
 from filmlake.schemas import ROLE_TYPES, ROW_NO, SOURCES
 from filmlake.sources.csv_records import (
     NUMERIC_ROLES,
+    TEXT_ROLES,
     count_present,
     parse_numbers,
     parse_records,
@@ -32,7 +33,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def coerce_records(records: DataFrame) -> DataFrame:
     """The sound records with typed values, and how many of their numbers could not be used."""
     converters = {"id": to_bigint, "year": to_int, "genre_score": to_int}
-    converters |= dict.fromkeys(["title", "genre", "studio"], trimmed)
+    converters |= dict.fromkeys(TEXT_ROLES, trimmed)
     sound = parse_numbers(parse_records(records).where(~F.col("malformed")))
     typed = sound.withColumns({role: convert(role) for role, convert in converters.items()})
     bad_numbers = F.col("numeric_fields") - count_present(NUMERIC_ROLES)

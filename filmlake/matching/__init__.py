@@ -1,6 +1,7 @@
 """Jobs that decide which records mean the same film or the same company."""
 
-from filmlake.matching.companies import studio_alias_resolution, studio_name_crosswalk
+from filmlake.matching.aliases import studio_alias_resolution
+from filmlake.matching.crosswalk import genre_name_crosswalk, studio_name_crosswalk
 from filmlake.matching.keys import (
     imdb_by_key,
     match_key_collisions,
@@ -18,6 +19,7 @@ from filmlake.matching.recovery import (
 __all__ = [
     "approx_similar_titles",
     "film_identity_clusters",
+    "genre_name_crosswalk",
     "imdb_by_key",
     "link_fuzzy_titles",
     "link_near_years",

@@ -10,17 +10,12 @@ from filmlake.functions.text import folded_words, trimmed
 from filmlake.operators.dedup import keep_first
 from filmlake.operators.graphs import connected_components
 from filmlake.operators.joins import lookup_join
-from filmlake.operators.overlap import shared_groups_between
-from filmlake.operators.reshape import stack
-from filmlake.plans.cleaning import by_role
-from filmlake.schemas import SOURCES
-from filmlake.sources.inputs import read_input, read_sources
+from filmlake.plans.cleaning import source_rows_by_role
+from filmlake.sources.inputs import read_sources
 from filmlake.sources.scratch import materialize
 
 # Legal forms that may end a company's name.
-LEGAL_SUFFIXES = (
-    "ag", "co", "corp", "corporation", "gmbh", "inc", "incorporated", "limited", "llc", "ltd", "plc"
-)
+LEGAL_SUFFIXES = "ag co corp corporation gmbh inc incorporated limited llc ltd plc".split()
 
 # In a shorter name, one letter too often makes the difference between two companies.
 _SHORTEST_WITH_TYPO = 8
@@ -28,57 +23,6 @@ _SHORTEST_WITH_TYPO = 8
 _REPLACED_LETTER_ODDS = 10
 
 
-def best_studios(documents: DataFrame) -> DataFrame:
-    """For each external company name, the base studio whose films overlap most with its own."""
-    films = documents.where(F.isnotnull("letterboxd_id"))
-    film = F.col("letterboxd_id").alias("group")
-
-    def named(platform: str, name: Column) -> Column:
-        return F.struct(F.lit(platform).alias("platform"), name.alias("name"))
-
-    companies = F.array(
-        named("imdb", F.col("source_metadata.imdb_movies_company")),
-        named("rt", F.col("source_metadata.rotten_tomatoes_studio_name")),
-    )
-    listed = F.transform(F.coalesce("studios", F.array()), lambda name: named("base", name))
-    mentions = films.select(film, F.explode(F.concat(companies, listed)).alias("member"))
-    mentions = mentions.where(F.isnotnull("member.name")).distinct()
-    sizes = mentions.groupBy("member").agg(F.count("*").alias("films"))
-    mentions = materialize(lookup_join(mentions, sizes, "member"))
-    # A member carries its number of films along, which saves joining it to every pair.
-    members = mentions.select("group", F.struct("films", "member.*").alias("member"))
-    names = members.where(F.col("member.platform") != "base")
-    studios = members.where(F.col("member.platform") == "base")
-
-    # Of the studios that share just one film with a name, only a film's smallest can be the best.
-    smallest = studios.groupBy("group").agg(F.min("member").alias("b"))
-    once = lookup_join(names.withColumnRenamed("member", "a"), smallest, "group")
-    pairs = (
-        shared_groups_between(names, studios)
-        .unionByName(once)
-        .groupBy("a", "b")
-        .agg(F.count_distinct("group").alias("shared_films"))
-    )
-    shared = F.col("shared_films")
-    scored = pairs.select(
-        "a.platform",
-        F.col("a.name").alias("external_name"),
-        F.col("b.name").alias("studio"),
-        F.col("a.films").alias("name_films"),
-        shared,
-        (shared / (F.col("a.films") + F.col("b.films") - shared)).alias("overlap"),
-    )
-    return keep_first(scored, ["platform", "external_name"], F.struct(-F.col("overlap"), "studio"))
-
-
-def studio_name_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the company names of imdb and rt to base studios through the films they share.
-
-    ``overlap`` is the shared films over the films that either has; ties go to the smallest name.
-    """
-    return best_studios(read_input(spark, data_dir, "film_docs"))
-
-
 def _name_form(name: str) -> Column:
     """A name without case, accents, punctuation or legal suffix; unchanged if nothing is left."""
     words = F.regexp_replace(folded_words(name), rf"(?: (?:{'|'.join(LEGAL_SUFFIXES)})\b)++\z", "")
@@ -181,5 +125,4 @@ def studio_alias_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     ``studio_films`` and ``studio_group`` give the base films and tier after merging.
     """
     sources = read_sources(spark, data_dir, "studios", "imdb", "rt")
-    rows = {name: by_role(table, SOURCES[name]) for name, table in sources.items()}
-    return resolve_aliases(stack(rows, "source"))
+    return resolve_aliases(source_rows_by_role(sources))

@@ -1,24 +1,6 @@
-WITH films AS (FROM film_docs WHERE letterboxd_id IS NOT NULL),
-studios AS (
-    SELECT *, count(*) OVER (PARTITION BY studio) AS studio_films
-    FROM (SELECT DISTINCT letterboxd_id, unnest(studios) AS studio FROM films)
-    WHERE studio IS NOT NULL
-),
-names AS (
-    SELECT *, count(*) OVER (PARTITION BY platform, external_name) AS name_films
-    FROM (
-        SELECT letterboxd_id, 'imdb' AS platform,
-               source_metadata.imdb_movies_company AS external_name
-        FROM films
-        UNION SELECT letterboxd_id, 'rt', source_metadata.rotten_tomatoes_studio_name FROM films
-    )
-    WHERE external_name IS NOT NULL
-),
-pairs AS (
-    SELECT platform, external_name, studio, name_films, count(*) AS shared_films,
-           count(*) / (name_films + studio_films - count(*)) AS overlap
-    FROM names JOIN studios USING (letterboxd_id)
-    GROUP BY platform, external_name, studio, name_films, studio_films
+WITH mentions AS (
+    SELECT letterboxd_id AS film, 'base' AS platform, unnest(studios) AS name FROM film_docs
+    UNION ALL SELECT letterboxd_id, 'imdb', source_metadata.imdb_movies_company FROM film_docs
+    UNION ALL SELECT letterboxd_id, 'rt', source_metadata.rotten_tomatoes_studio_name FROM film_docs
 )
-SELECT * FROM pairs
-QUALIFY row_number() OVER (PARTITION BY platform, external_name ORDER BY overlap DESC, studio) = 1
+SELECT * RENAME (base_name AS studio) FROM (${best_overlaps})

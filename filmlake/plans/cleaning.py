@@ -110,6 +110,12 @@ def by_role(rows: DataFrame, spec: TableSpec, *extra: str) -> DataFrame:
     return rows.select(*extra, *columns)
 
 
+def source_rows_by_role(sources: Tables) -> DataFrame:
+    """The rows of several sources in one frame, by ``source``, ``row_no`` and role."""
+    rows = {name: by_role(table, SOURCES[name], ROW_NO) for name, table in sources.items()}
+    return stack(rows, "source")
+
+
 def table_rows(tables: Tables) -> DataFrame:
     """The rows of several typed tables in one frame, by ``table_name`` and role."""
     return stack({name: by_role(rows, TABLES[name]) for name, rows in tables.items()}, "table_name")

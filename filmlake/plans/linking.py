@@ -14,9 +14,9 @@ from filmlake.functions.numbers import nan_as_null, to_int
 from filmlake.functions.text import match_key, trimmed
 from filmlake.operators.dedup import keep_last
 from filmlake.operators.joins import lookup_join
-from filmlake.operators.reshape import nest_distinct, ordered_list, stack
-from filmlake.plans.cleaning import by_role
-from filmlake.schemas import DOCUMENT_TYPES, GENRE_TYPE, ROW_NO, SOURCES, Tables
+from filmlake.operators.reshape import nest_distinct, ordered_list
+from filmlake.plans.cleaning import source_rows_by_role
+from filmlake.schemas import DOCUMENT_TYPES, GENRE_TYPE, ROW_NO, Tables
 
 
 def _genre_record(name: str) -> Column:
@@ -25,8 +25,7 @@ def _genre_record(name: str) -> Column:
 
 def keyed_titles(sources: Tables) -> DataFrame:
     """The rows of sources with titles in one frame, by role and with their ``match_key``."""
-    rows = {name: by_role(table, SOURCES[name], ROW_NO) for name, table in sources.items()}
-    return stack(rows, "source").withColumn("match_key", match_key("title", "year"))
+    return source_rows_by_role(sources).withColumn("match_key", match_key("title", "year"))
 
 
 def genre_lists(genres: DataFrame) -> DataFrame:

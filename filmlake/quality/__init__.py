@@ -2,5 +2,14 @@
 
 from filmlake.quality.documents import check_documents
 from filmlake.quality.sources import check_columns, check_foreign_keys, check_primary_keys
+from filmlake.quality.values import check_conflicts, check_rating_scale, cleaning_losses
 
-__all__ = ["check_columns", "check_documents", "check_foreign_keys", "check_primary_keys"]
+__all__ = [
+    "check_columns",
+    "check_conflicts",
+    "check_documents",
+    "check_foreign_keys",
+    "check_primary_keys",
+    "check_rating_scale",
+    "cleaning_losses",
+]

@@ -13,6 +13,8 @@ SETTINGS = {
     # Lookup joins count on adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark decides what to broadcast by file size, which understates compressed rows.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # Titles and names compress well, so even a small shuffle block is worth a task of its own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.

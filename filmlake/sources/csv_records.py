@@ -12,7 +12,8 @@ from filmlake.operators.joins import lookup_join
 from filmlake.schemas import ROLE_TYPES, ROW_NO, SOURCES, TableSpec
 from filmlake.sources.scratch import materialize
 
-NUMERIC_ROLES = [role for role, kind in ROLE_TYPES.items() if kind != "string"]
+TEXT_ROLES = [role for role, kind in ROLE_TYPES.items() if kind == "string"]
+NUMERIC_ROLES = [role for role in ROLE_TYPES if role not in TEXT_ROLES]
 
 
 def per_source(values: dict[str, Column]) -> Column:

@@ -75,6 +75,18 @@ def test_the_database_keeps_near_equal_keys_apart_and_enforces_parents(spark, fo
             insert_tables({"studios": orphan}, database)
 
 
+def test_the_database_load_starts_over_if_a_task_inserts_twice(spark, folder_with, monkeypatch):
+    repeats = iter([2, 1])
+
+    def insert_repeatedly(tables, database):
+        for _ in range(next(repeats)):
+            insert_tables(tables, database)
+
+    monkeypatch.setattr("filmlake.ingest.database_load.insert_tables", insert_repeatedly)
+    totals = ingest.database_roundtrip(spark, folder_with(raw_movies=[(1, "F", 2000.0, 0.5)]))
+    assert ("movies", 1, 1, 0.5) in rows_of(totals)
+
+
 def test_which_row_wins_when_sources_are_linked(spark, folder_with):
     data_dir = folder_with(
         raw_movies=[(1, " Blue Hour ", 1999.0, None), (2, "???", 1999.0, 0.5)],

@@ -1,6 +1,6 @@
 """Clusters of keys, similar titles and company aliases."""
 
-from filmlake import matching
+from filmlake import analysis, matching
 from tests import brute_force
 from tests.support import assert_same_rows, at, rows_of, sql_rows
 
@@ -64,3 +64,17 @@ def test_aliases_join_their_company_and_lookalikes_stay_apart(spark, folder_with
     expected |= {name: ("Marrow Lane Pictures", kind) for name, kind in aliases.items()}
     assert {name: (row.studio, row.differs_by) for name, row in found.items()} == expected
     assert (found["Marrow Lane"].studio_films, found["Marrow Lane"].studio_group) == (20, "major")
+
+
+def test_merging_aliases_can_make_a_studio_major(spark, folder_with):
+    credits = [(film, "Marrow Lane") for film in range(19)]
+    data_dir = folder_with(
+        raw_movies=[(film, "F", 2000.0, 0.5) for film in range(20)],
+        raw_studios=[*credits, (18, "MARROW LANE"), (19, "Marrow Lane Ltd. ")],
+    )
+    assert rows_of(analysis.studio_tiers_after_merging(spark, data_dir)) == [
+        ("exact", "major", None, None, 0),
+        ("exact", "small", 0.5, 0.0, 20),
+        ("merged", "major", 0.5, 0.0, 20),
+        ("merged", "small", None, None, 0),
+    ]
