@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.functions.text import trimmed
@@ -55,7 +55,7 @@ def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         for source in TITLED_SOURCES
     ]
 
-    def overlap(a: str, b: str):
+    def overlap(a: str, b: str) -> Column:
         sizes = [F.theta_sketch_estimate(a), F.theta_sketch_estimate(b)]
         shared = F.least(F.theta_sketch_estimate(F.theta_intersection(a, b)), *sizes)
         return F.struct(F.lit(a), F.lit(b), *sizes, shared)

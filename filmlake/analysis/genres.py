@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmlake.functions.films import MAJOR, SMALL
@@ -22,7 +22,7 @@ def genre_trends(movies: DataFrame, genres: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("films"), F.sum("scaled_rating").alias("total"))
     )
 
-    def mean_of_years(first: int, last: int):
+    def mean_of_years(first: int, last: int) -> Column:
         span = Window.partitionBy("genre").orderBy("year").rangeBetween(first, last)
         return F.sum("total").over(span) / F.sum("films").over(span)
 

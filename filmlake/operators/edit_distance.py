@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.joins import lookup_join
@@ -75,10 +75,10 @@ def _cut(strings: DataFrame, edited: bool) -> DataFrame:
     growth = shift + F.col("grow_2")
     original_length = F.length("rest") - growth
 
-    def boundary(segment):
+    def boundary(segment: Column) -> Column:
         return F.floor(segment * original_length / _SEGMENTS).cast("int")
 
-    def between(start, end):
+    def between(start: Column, end: Column) -> Column:
         return F.substring("rest", start + 1, end - start)
 
     start, end = boundary(first), boundary(second + 1) + growth

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.reshape import concat
@@ -73,7 +75,7 @@ def summarize_components(memberships: DataFrame, labels: DataFrame) -> DataFrame
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
 
     low = F.least(rank("src"), rank("dst")).alias("low")
@@ -91,13 +93,12 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
 
 def _components_in_one_task(edges: DataFrame) -> DataFrame:
     def union_find(batches):
-        import pyarrow as pa
-
         parent = {}
 
         def root(node):
             while parent.setdefault(node, node) != node:
-                parent[node] = node = parent[parent[node]]
+                parent[node] = parent[parent[node]]
+                node = parent[node]
             return node
 
         table = pa.Table.from_batches(batches)
@@ -140,10 +141,8 @@ def _advance(frontier: DataFrame, unreached: DataFrame) -> DataFrame:
     return lookup_join(unreached, reached, "member", "left").select("group", "member", "seed")
 
 
-def _distances_in_one_task(rows: DataFrame, first_step: int, schema) -> DataFrame:
+def _distances_in_one_task(rows: DataFrame, first_step: int, schema: StructType) -> DataFrame:
     def breadth_first(batches):
-        import pyarrow as pa
-
         groups_of, members_of, found = {}, {}, {}
         for group, member, seed in zip(*pa.Table.from_batches(batches).to_pydict().values()):
             groups_of.setdefault(member, []).append(group)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,20 +61,17 @@ def similar_texts(texts: DataFrame, crowded_above: int = 64, seed: int = 0) -> D
 
 
 def _band_keys(grams: Column, seed: int) -> Column:
-    bands, per_band = BANDS, HASHES_PER_BAND
+    """One key per band: the sum of the smallest trigram hashes under its hash functions."""
+    odd_factors = np.random.default_rng(seed).integers(0, 2**64, (BANDS, HASHES_PER_BAND), "u8") | 1
 
     def band_keys(hashed_grams):
-        import numpy as np
-        import pyarrow as pa
-
         values = hashed_grams.flatten().to_numpy().view(np.uint64)
         offsets = hashed_grams.offsets.to_numpy()
         starts = offsets[:-1] - offsets[0]
-        factors = np.random.default_rng(seed).integers(0, 2**64, (bands, per_band), np.uint64) | 1
-        keys = np.zeros((bands, len(starts)), np.uint64)
-        for band, factor in zip(np.repeat(range(bands), per_band), factors.ravel()):
+        keys = np.zeros((BANDS, len(starts)), np.uint64)
+        for (band, _), factor in np.ndenumerate(odd_factors):
             keys[band] += np.minimum.reduceat(values * factor, starts)
-        ends = np.arange(len(starts) + 1, dtype=np.int32) * bands
+        ends = np.arange(len(starts) + 1, dtype=np.int32) * BANDS
         return pa.ListArray.from_arrays(ends, keys.T.ravel().view(np.int64))
 
     return F.arrow_udf(band_keys, "array<bigint>")(F.transform(grams, lambda g: F.xxhash64(g)))

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
+from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,20 @@ class Layout:
         rows.write.options(**self.options).parquet(path, partitionBy=folders)
 
 
+@dataclass(frozen=True)
+class Part:
+    """One Parquet folder of a table.
+
+    Earlier rows that equal one of its rows in the columns ``removes`` are gone. If it ``adds``, its
+    own rows belong to the table.
+    """
+
+    path: str
+    schema: str
+    adds: bool
+    removes: Sequence[str]
+
+
 class TableStore:
     """Named tables under ``folder``; without one, under scratch space of this application."""
 
@@ -61,6 +76,11 @@ class TableStore:
         self.spark = spark
         self.folder = Folder(spark, folder or scratch_path(spark, "store"))
         self.layouts = layouts or {}
+        # Parts never change, so their file listings can be used again.
+        self.read_part = lru_cache(MAX_PARTS)(self._read_part)
+
+    def _read_part(self, path: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.folder.path}/{path}")
 
     def snapshot(self) -> Snapshot:
         """All tables as the latest finished load left them."""
@@ -91,7 +111,9 @@ class Snapshot:
         if self.version:
             manifest = json.loads(store.folder.read_text(_manifest_name(self.version)))
         self.last_load_id: str | None = manifest["load_id"]
-        self._parts: dict[str, list[dict]] = manifest["tables"]
+        self._parts = {
+            name: [Part(**part) for part in parts] for name, parts in manifest["tables"].items()
+        }
 
     def __contains__(self, name: str) -> bool:
         return name in self._parts
@@ -107,10 +129,9 @@ class Snapshot:
         columns = rows.columns
         for part in later:
             change = self._read(part)
-            if part["removes"]:
-                keys = part["removes"]
-                rows = lookup_join(rows, change.select(*keys), keys, "left_anti")
-            if part["adds"]:
+            if part.removes:
+                rows = lookup_join(rows, change.select(*part.removes), part.removes, "left_anti")
+            if part.adds:
                 rows = rows.unionByName(change)
         return rows.select(*columns)
 
@@ -126,11 +147,10 @@ class Snapshot:
     def folders(self) -> set[str]:
         """The part folders in use. Others may be removed once no reader or load needs them."""
         root = self._store.folder.path
-        return {f"{root}/{part['path']}" for parts in self._parts.values() for part in parts}
+        return {f"{root}/{part.path}" for parts in self._parts.values() for part in parts}
 
-    def _read(self, part: dict) -> DataFrame:
-        reader = self._store.spark.read.schema(StructType.fromJson(part["schema"]))
-        return reader.parquet(f"{self._store.folder.path}/{part['path']}")
+    def _read(self, part: Part) -> DataFrame:
+        return self._store.read_part(part.path, part.schema)
 
 
 class Load(Snapshot):
@@ -180,12 +200,13 @@ class Load(Snapshot):
         if self.is_committed:
             return
         for name, parts in list(self._parts.items()):
-            removals = sum(1 for part in parts if part["removes"])
+            removals = sum(1 for part in parts if part.removes)
             if removals > MAX_REMOVALS or len(parts) > MAX_PARTS:
                 self.replace(name, self.table(name))
         draft = f"_drafts/{uuid4().hex}.json"
         folder = self._store.folder
-        folder.write_text(draft, json.dumps({"load_id": self.load_id, "tables": self._parts}))
+        manifest = {"load_id": self.load_id, "tables": self._parts}
+        folder.write_text(draft, json.dumps(manifest, default=asdict, indent=1))
         folder.rename(draft, _manifest_name(self.version + 1))
         self.version, self.last_load_id = self.version + 1, self.load_id
 
@@ -197,12 +218,7 @@ class Load(Snapshot):
         removes: Sequence[str] = (),
         layout: Layout = Layout(),
     ) -> DataFrame:
-        part = {
-            "path": self._write_once(name, rows, layout),
-            "schema": rows.schema.jsonValue(),
-            "adds": adds,
-            "removes": list(removes),
-        }
+        part = Part(self._write_once(name, rows, layout), rows.schema.toDDL(), adds, removes)
         self._parts.setdefault(name, []).append(part)
         return self._read(part)
 
