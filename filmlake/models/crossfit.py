@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +30,9 @@ def label_outside(fold: int) -> Column:
     return F.when(F.col("fold") != fold, F.col("label"))
 
 
-def _linear(model, features: Column) -> Column:
-    terms = F.zip_with(features, F.lit(model.coefficients.tolist()), lambda x, weight: x * weight)
+def _linear(model: LinearRegressionModel | LogisticRegressionModel, features: Column) -> Column:
+    weights = F.lit(model.coefficients.toArray().tolist())
+    terms = F.zip_with(features, weights, lambda value, weight: value * weight)
     return F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
 
 

@@ -15,6 +15,9 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "2g",
+        # Small memory pages and short plan texts make the many tiny jobs cheaper.
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
         # No result may depend on the time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

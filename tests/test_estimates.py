@@ -4,9 +4,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql.types import StructType
 
 from filmlake import analysis
 from filmlake.analysis.significance import bootstrap_means
+from filmlake.schemas import INPUTS
 from tests.brute_force import grouped
 from tests.support import rows_of, run_sql, sql_rows
 
@@ -58,6 +60,27 @@ def test_frequent_studios(spark, data_dir):
         assert abs(credits - counts[name]) <= total / 1000
 
 
+def test_sketches_stay_close_beyond_their_capacity(spark, tmp_path):
+    def write(source, start, end, *columns):
+        rows = spark.range(start, end).selectExpr("id AS row_no", *columns)
+        rows.to(StructType.fromDDL(INPUTS[source])).write.parquet(f"{tmp_path}/{source}.parquet")
+
+    write("raw_movies", 0, 120_000, "id", "'t' || id AS name", "2000d date", "1d scaled_rating")
+    write("raw_imdb", 60_000, 160_000, "'T' || id AS name", "2000 AS year")
+    write("raw_rt", 0, 0)
+    studio = "CASE WHEN id % 200 = 0 THEN 'Just in' WHEN id % 252 = 1 THEN 'Out' ELSE 'S' || id END"
+    write("raw_studios", 0, 120_000, "id", f"{studio} AS studio")
+
+    found = rows_of(analysis.approx_source_overlap(spark, tmp_path))
+    overlaps = {row[:2]: row[2:] for row in found}
+    assert overlaps["movies", "imdb"] == pytest.approx((120_000, 100_000, 60_000), rel=0.03)
+    assert overlaps["movies", "rt"][1:] == (0, 0)
+    (counts,) = rows_of(analysis.approx_studio_counts(spark, tmp_path))
+    assert counts == pytest.approx((2000, 120_000, 118_925, 118_925), rel=0.03)
+    frequent = rows_of(analysis.approx_frequent_studios(spark, tmp_path))
+    assert frequent == [("Just in", pytest.approx(600, abs=120), 120_000)]
+
+
 def test_bootstrap_agrees_with_plain_resampling_under_any_partitioning(spark, many_partitions):
     generator = np.random.default_rng(0)
     groups = {
