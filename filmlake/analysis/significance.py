@@ -13,7 +13,7 @@ from filmlake.analysis.questions import YEARLY_MEANS, exact_matches
 from filmlake.functions.films import MAJOR, POSITIVE, SMALL, studio_tier
 from filmlake.functions.numbers import spread
 from filmlake.operators.joins import lookup_join
-from filmlake.operators.reshape import literal_rows, stack
+from filmlake.operators.reshape import fan_out, literal_rows, stack
 from filmlake.plans.cleaning import read_clean
 from filmlake.plans.traits import (
     film_backing,
@@ -131,10 +131,9 @@ def bootstrap_means(ratings: DataFrame, keys: list[str], replicates: int, seed:
     """
     rating, copies = F.col("rating"), F.col("copies")
     histogram = materialize(ratings.groupBy(*keys, "rating").agg(F.count("*").alias("copies")))
-    slots = ratings.sparkSession.sparkContext.defaultParallelism
     units = F.when(copies < _DRAW_AT_ONCE, F.array_repeat(F.lit(1), copies.cast("int")))
     drawn = (
-        histogram.repartition(slots, *keys, "rating")
+        fan_out(histogram, *keys, "rating")
         .select("*", F.posexplode(units.otherwise(F.array(copies))).alias("unit", "size"))
         .withColumn("unit", F.xxhash64(F.lit(seed), *keys, "rating", "unit"))
         .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))

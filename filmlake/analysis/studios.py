@@ -66,23 +66,15 @@ def studio_track_record(
     return records_before_release(read_with_film(spark, data_dir, "studios"), major_from)
 
 
-def most_alike(genres: DataFrame, credits: DataFrame, top: int) -> DataFrame:
-    """Per film, the ``top`` films by shared genres and studios that share a small studio with it.
+def _candidate_pairs(traits: DataFrame) -> DataFrame:
+    """Films that share a small studio: ``id`` has fewer traits than ``other``, or as many.
 
-    A small studio has fewer than ``MAJOR_FROM`` films, which bounds the candidates per credit. The
-    other traits are looked up from the film that has fewer, so no film's traits are collected.
+    ``all`` adds up the traits of both, and ``linking`` counts their shared small studios. Such a
+    studio has fewer than ``MAJOR_FROM`` films, which bounds the pairs per credit.
     """
-    is_small = F.col("films") < MAJOR_FROM
-    kinds = {
-        "genre": genres.select("id", F.col("genre").alias("trait"), F.lit(False).alias("links")),
-        "studio": with_studio_size(credits).select(
-            "id", F.col("studio").alias("trait"), is_small.alias("links")
-        ),
-    }
-    traits = materialize(stack(kinds, "kind"))
     sizes = traits.groupBy("id").agg(F.count("*").alias("size"))
-    pairs = (
-        lookup_join(traits.where("links"), sizes, "id")
+    return (
+        lookup_join(traits.where("is_small_studio"), sizes, "id")
         .groupBy("trait")
         .agg(F.collect_list(F.struct("size", "id")).alias("films"))
         .select("films", F.explode("films").alias("a"))
@@ -92,15 +84,30 @@ def most_alike(genres: DataFrame, credits: DataFrame, top: int) -> DataFrame:
         .groupBy("a.id", F.col("b.id").alias("other"), "all")
         .agg(F.count("*").alias("linking"))
     )
-    common = traits.where(~F.col("links")).select("id", "kind", "trait")
-    others = common.withColumnRenamed("id", "other").withColumn("shared", F.lit(True))
-    probes = pairs.join(common, "id", "left")
+
+
+def _similarities(pairs: DataFrame, traits: DataFrame) -> DataFrame:
+    """Look up the remaining traits from the film that has fewer, so that none are collected."""
+    remaining = traits.where(~F.col("is_small_studio")).select("id", "kind", "trait")
+    probes = pairs.join(remaining, "id", "left")
+    of_other = remaining.withColumnRenamed("id", "other").withColumn("shared", F.lit(True))
     shared = F.col("linking") + F.count("shared")
-    scored = (
-        lookup_join(probes, others, ["other", "kind", "trait"], "left")
+    return (
+        lookup_join(probes, of_other, ["other", "kind", "trait"], "left")
         .groupBy("id", "other", "all", "linking")
         .agg((shared / (F.col("all") - shared)).alias("similarity"))
     )
+
+
+def most_alike(genres: DataFrame, credits: DataFrame, top: int) -> DataFrame:
+    """Per film, the ``top`` most alike of the films that share a small studio with it."""
+    kinds = {
+        "genre": genres.select("id", "genre", F.lit(False)),
+        "studio": with_studio_size(credits).select("id", "studio", F.col("films") < MAJOR_FROM),
+    }
+    named = {kind: rows.toDF("id", "trait", "is_small_studio") for kind, rows in kinds.items()}
+    traits = materialize(stack(named, "kind"))
+    scored = _similarities(_candidate_pairs(traits), traits)
     ends = F.explode(F.array(F.array("id", "other"), F.array("other", "id"))).alias("ends")
     ranking = Window.partitionBy("id").orderBy(F.desc("similarity"), "similar_id")
     return (

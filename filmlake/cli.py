@@ -58,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, master, save = (options.pop(name) for name in ("job", "master", "save"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("filmlake").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(master)
+    spark = SparkSession.getActiveSession() or build_session(master, {"spark.log.level": "WARN"})
     result = JOBS[job](spark, **options)
     if save:
         result.write.parquet(save)

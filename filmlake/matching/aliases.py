@@ -10,6 +10,7 @@ from filmlake.functions.text import folded_words, trimmed
 from filmlake.operators.dedup import keep_first
 from filmlake.operators.graphs import connected_components
 from filmlake.operators.joins import lookup_join
+from filmlake.operators.reshape import fan_out
 from filmlake.plans.cleaning import source_rows_by_role
 from filmlake.sources.inputs import read_sources
 from filmlake.sources.scratch import materialize
@@ -19,7 +20,9 @@ LEGAL_SUFFIXES = "ag co corp corporation gmbh inc incorporated limited llc ltd p
 
 # In a shorter name, one letter too often makes the difference between two companies.
 _SHORTEST_WITH_TYPO = 8
-# A name with a replaced letter is as plausible as the original, so it must be this much rarer.
+# A form with a missing, extra or swapped letter must be this many times rarer than the right one.
+_SLIP_ODDS = 2
+# A replaced letter often gives a plausible name, so that takes more evidence.
 _REPLACED_LETTER_ODDS = 10
 
 
@@ -49,12 +52,12 @@ def _typo_links(forms: DataFrame) -> DataFrame:
     digits, other_digits = (F.regexp_replace(text, r"\P{N}", "") for text in (form, other))
     apart = F.abs(place - F.col("best.place"))
     odds = (
-        F.when(F.length(form) != F.length(other), 2)
-        .when((apart <= 2) & (letters == other_letters), 2)
+        F.when(F.length(form) != F.length(other), _SLIP_ODDS)
+        .when((apart <= 2) & (letters == other_letters), _SLIP_ODDS)
         .when(F.levenshtein(form, other, 1) == 1, _REPLACED_LETTER_ODDS)
     )
     return (
-        lookup_join(variants, proposals.hint("shuffle_hash"), "variant")
+        lookup_join(variants, proposals.hint("merge"), "variant")
         .where((form != other) & (F.col("best.mentions") >= odds * F.col("mentions")))
         .where(digits == other_digits)
         .select(form.alias("src"), other.alias("dst"), "best.mentions")
@@ -74,23 +77,23 @@ def _shortening_links(forms: DataFrame) -> DataFrame:
     return matched.select("form", "best.form", "best.mentions").toDF("src", "dst", "mentions")
 
 
-def resolve_aliases(mentions: DataFrame) -> DataFrame:
-    """Group the names in rows of ``studio, id`` into companies, where ``id`` may be null."""
-    named = mentions.select(trimmed("studio").alias("spelling"), "id").dropna(subset="spelling")
-    spellings = materialize(
-        named.groupBy("spelling")
-        .agg(F.count("*").alias("mentions"))
-        .withColumn("form", _name_form("spelling"))
-    )
-    forms = spellings.groupBy("form").agg(F.sum("mentions").alias("mentions"))
-    forms = forms.repartition(mentions.sparkSession.sparkContext.defaultParallelism)
-    # A form follows one link at most, so an ambiguous one cannot bridge two companies.
+def _with_company(spellings: DataFrame) -> DataFrame:
+    """Add each spelling's ``form`` and ``company``, and whether the form ``is_derived``."""
+    spellings = materialize(spellings.withColumn("form", _name_form("spelling")))
+    forms = fan_out(spellings.groupBy("form").agg(F.sum("mentions").alias("mentions")), "form")
     links = _typo_links(forms).union(_shortening_links(forms))
+    # A form follows one link at most, so an ambiguous one cannot bridge two companies.
     parents = materialize(keep_first(links, ["src"], F.struct(-F.col("mentions"), "dst")))
     derived = parents.select(F.col("src").alias("form"), F.lit(True).alias("is_derived"))
     companies = connected_components(parents).toDF("form", "company").join(derived, "form", "left")
     members = lookup_join(spellings, companies, "form", "left")
-    members = materialize(members.withColumn("company", F.coalesce("company", "form")))
+    return materialize(members.withColumn("company", F.coalesce("company", "form")))
+
+
+def resolve_aliases(mentions: DataFrame) -> DataFrame:
+    """Group the names in rows of ``studio, id`` into companies, where ``id`` may be null."""
+    named = mentions.select(trimmed("studio").alias("spelling"), "id").dropna(subset="spelling")
+    members = _with_company(named.groupBy("spelling").agg(F.count("*").alias("mentions")))
 
     preference = F.struct(F.isnotnull("is_derived"), -F.col("mentions"), "spelling", "form")
     usual = F.min(preference).alias("usual")

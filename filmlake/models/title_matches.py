@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from filmlake.functions.numbers import finite
 from filmlake.functions.text import folded_words, jaccard, trigrams
 from filmlake.models.crossfit import chance_learner, cross_fit, fold_of
+from filmlake.operators.reshape import fan_out
 from filmlake.sources.inputs import read_input
 
 # Words that number the parts of a series.
@@ -70,8 +71,7 @@ def pair_features(pairs: DataFrame) -> DataFrame:
 
 def score_pairs(pairs: DataFrame) -> DataFrame:
     """Each pair's chance of being one film, from a model that saw no pair with these titles."""
-    slots = pairs.sparkSession.sparkContext.defaultParallelism
-    examples = pair_features(pairs.repartition(slots, "pair_id")).select(
+    examples = pair_features(fan_out(pairs, "pair_id")).select(
         "pair_id",
         "same_film",
         "features",

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.joins import lookup_join
-from filmlake.operators.reshape import concat
+from filmlake.operators.reshape import concat, fan_out
 from filmlake.sources.scratch import materialize, materialize_and_measure
 
 MAX_DISTANCE = 2
@@ -28,7 +28,7 @@ def within_two_edits(
 ) -> DataFrame:
     """``*on, left, right, distance`` for all such pairs of ``text`` that agree in ``on``."""
     start = [*on, "text", F.xxhash64(*on).alias("key"), F.col("text").alias("rest")]
-    left, right = left.select(*start).distinct(), right.select(*start).distinct()
+    left, right = (fan_out(side.select(*start).distinct(), *on, "text") for side in (left, right))
     candidates = []
     while True:
         left, right = _cut(left, edited=True), _cut(right, edited=False)

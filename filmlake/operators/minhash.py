@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.text import jaccard, trigrams
 from filmlake.operators.joins import lookup_join, tiled_join
+from filmlake.operators.reshape import fan_out
 from filmlake.sources.scratch import materialize, materialize_and_measure
 
 # With 32 bands of 8 hashes, a pair of similarity 0.8 is missed with probability 0.003, and a pair
@@ -25,8 +26,7 @@ def similar_texts(texts: DataFrame, crowded_above: int = 64, seed: int = 0) -> D
     Every pair returned is right; about 0.3% of the pairs at the threshold are missed. A bucket
     with more than ``crowded_above`` texts is split further in a way that loses no pair.
     """
-    slots = texts.sparkSession.sparkContext.defaultParallelism
-    distinct = texts.select("text").where(F.length("text") >= 3).distinct().repartition(slots)
+    distinct = fan_out(texts.select("text").where(F.length("text") >= 3).distinct(), "text")
     numbered = materialize(
         distinct.select("text", F.monotonically_increasing_id().alias("no"))
         .withColumn("grams", trigrams("text"))
@@ -34,8 +34,9 @@ def similar_texts(texts: DataFrame, crowded_above: int = 64, seed: int = 0) -> D
     )
     entries = numbered.select("no", "size", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
+    # Size estimates ignore exploded rows, so Spark might otherwise broadcast them.
     members, found = materialize_and_measure(
-        lookup_join(entries, shared.hint("shuffle_hash"), "band"), largest=F.max("crowd")
+        lookup_join(entries, shared.hint("merge"), "band"), largest=F.max("crowd")
     )
 
     sparse = members.where(F.col("crowd") <= crowded_above)

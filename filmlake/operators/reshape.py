@@ -19,6 +19,13 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return concat(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
+def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows over all cores ahead of heavy work, which adaptive execution cannot foresee."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+
+
 def literal_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[tuple]) -> DataFrame:
     """A few constant rows. Unlike ``createDataFrame``, this starts no Python worker."""
     records = F.array(*[F.struct(*map(F.lit, row)) for row in rows])

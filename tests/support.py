@@ -51,10 +51,11 @@ def write_tables(folder: Path, **tables: list) -> str:
 
 
 def run_sql(data_dir: str, text: str) -> pa.Table:
-    """Run DuckDB SQL with the folder's tables as views."""
+    """Run DuckDB SQL over the folder's tables."""
     with duckdb.connect() as database:
-        for name in INPUTS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        # Over a view, DuckDB trusts Parquet statistics and may wrongly conclude there is no NaN.
+        for name in (name for name in INPUTS if name in text):
+            database.execute(f"CREATE TABLE {name} AS FROM '{data_dir}/{name}.parquet'")
         return database.sql(text).to_arrow_table()
 
 
