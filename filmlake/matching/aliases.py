@@ -40,16 +40,18 @@ def _typo_links(forms: DataFrame) -> DataFrame:
     forms are never paired up.
     """
     form, place = F.col("form"), F.col("place")
-    long_enough = forms.where(F.length(form) >= _SHORTEST_WITH_TYPO)
-    variants = long_enough.select(
-        "*", F.explode(F.sequence(F.lit(1), F.length(form) + 1)).alias("place")
-    ).withColumn("variant", F.xxhash64(F.overlay(form, F.lit(""), place, F.lit(1))))
+    # Names with different numbers in them are never typos of each other.
+    variants = (
+        forms.where(F.length(form) >= _SHORTEST_WITH_TYPO)
+        .withColumn("digits", F.regexp_replace(form, r"\P{N}+", ""))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(form) + 1)))
+        .withColumn("variant", F.xxhash64("digits", F.overlay(form, F.lit(""), place, F.lit(1))))
+    )
     best = F.max(F.struct("mentions", "form", "place")).alias("best")
     proposals = variants.where(F.col("mentions") > 1).groupBy("variant").agg(best)
 
     other = F.col("best.form")
     letters, other_letters = (F.sort_array(F.split(text, "")) for text in (form, other))
-    digits, other_digits = (F.regexp_replace(text, r"\P{N}", "") for text in (form, other))
     apart = F.abs(place - F.col("best.place"))
     odds = (
         F.when(F.length(form) != F.length(other), _SLIP_ODDS)
@@ -59,7 +61,6 @@ def _typo_links(forms: DataFrame) -> DataFrame:
     return (
         lookup_join(variants, proposals.hint("merge"), "variant")
         .where((form != other) & (F.col("best.mentions") >= odds * F.col("mentions")))
-        .where(digits == other_digits)
         .select(form.alias("src"), other.alias("dst"), "best.mentions")
     )
 
