@@ -9,16 +9,20 @@ from __future__ import annotations
 
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from filmlake.operators.batches import gather_rows
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.reshape import concat
 from filmlake.sources.scratch import materialize, materialize_and_measure
 
 FINISH_AT = 100_000
+# The edges that a task holds in memory at once.
+EDGES_AT_ONCE = 500_000
 
 
 def star_edges(memberships: DataFrame) -> DataFrame:
@@ -28,21 +32,22 @@ def star_edges(memberships: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst"))
 
 
-def connected_components(edges: DataFrame, finish_at: int = FINISH_AT) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for all nodes of the ``src, dst`` edges; a component is one of its nodes.
 
-    In each pass every node merges into its neighbour with the lowest hash. That removes a constant
-    share of the nodes, so the passes grow with the logarithm of the graph's size, however long its
-    chains are (randomized contraction; Boegeholz, Brand and Todor, 2020).
+    In each pass every node merges into the node with the lowest hash that it can reach within the
+    edges of one task, which include its neighbours. That removes a constant share of the nodes, so
+    the passes grow with the logarithm of the graph's size, however long its chains are (randomized
+    contraction; Boegeholz, Brand and Todor, 2020).
     """
     edges = materialize(edges.select("src", "dst"))
     merges = []
     for attempt in count():
-        merges.append(materialize(_lowest_neighbours(edges, attempt)))
+        merges.append(materialize(_lowest_in_reach(edges, attempt)))
         edges, left = materialize_and_measure(_contract(edges, merges[-1]), edges=F.count("*"))
-        if left["edges"] <= finish_at:
+        if not left["edges"]:
             break
-    labels = _components_in_one_task(edges) if left["edges"] else merges.pop()
+    labels = merges.pop()
     for merge in reversed(merges):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("later"))
         joined = lookup_join(merge, later, "component", "left")
@@ -74,13 +79,36 @@ def summarize_components(memberships: DataFrame, labels: DataFrame) -> DataFrame
     return lookup_join(members.drop("groups"), totals, "component").drop("component")
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
-
-    low = F.least(rank("src"), rank("dst")).alias("low")
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), low)
-    return ends.groupBy("node").agg(F.min("low")["node"].alias("component"))
+def lowest_connected(src: np.ndarray, dst: np.ndarray, nodes: int) -> np.ndarray:
+    """For edges held in memory, the lowest node that each of ``0 .. nodes - 1`` is connected to."""
+    lowest = np.arange(nodes)
+    while (apart := lowest[src] != lowest[dst]).any():
+        src, dst = lowest[src[apart]], lowest[dst[apart]]
+        np.minimum.at(lowest, np.maximum(src, dst), np.minimum(src, dst))
+        while not np.array_equal(further := lowest[lowest], lowest):
+            lowest = further
+    return lowest
+
+
+def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
+    def merge_locally(batches):
+        for table in gather_rows(batches, EDGES_AT_ONCE):
+            ends = pa.concat_arrays(table["src"].chunks + table["dst"].chunks).dictionary_encode()
+            numbers, ranks = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+            ranks[numbers] = np.concatenate([table["src_rank"], table["dst_rank"]])
+            by_rank = np.argsort(ranks)
+            place = np.argsort(by_rank)
+            low = by_rank[lowest_connected(*place[numbers].reshape(2, -1), len(ranks))[place]]
+            columns = [ends.dictionary, ends.dictionary.take(low), ranks[low]]
+            yield pa.record_batch(columns, names=["node", "low", "rank"])
+
+    ranked = edges.withColumns(
+        {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
+    )
+    kind = edges.schema["src"].dataType
+    schema = StructType().add("node", kind).add("low", kind).add("rank", "long")
+    offers = ranked.mapInArrow(merge_locally, schema)
+    return offers.groupBy("node").agg(F.min_by("low", "rank").alias("component"))
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
@@ -91,25 +119,6 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     return links.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst")).distinct()
 
 
-def _components_in_one_task(edges: DataFrame) -> DataFrame:
-    def union_find(batches):
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        table = pa.Table.from_batches(batches)
-        for src, dst in zip(*table.to_pydict().values()):
-            parent[root(src)] = root(dst)
-        columns = [list(parent), [root(node) for node in parent]]
-        yield pa.record_batch(columns, table.schema).rename_columns(["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(union_find, edges.toDF("node", "component").schema)
-
-
 def nearest_seeds(memberships: DataFrame, finish_at: int = FINISH_AT) -> DataFrame:
     """``member, steps, seed`` for each member that can reach a seed; ties go to the smallest seed.
 

@@ -18,6 +18,10 @@ class Folder:
     def _at(self, name: str):
         return self._fs.makeQualified(self._new_path(f"{self.path}/{name}"))
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._at("").toUri().toString()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 

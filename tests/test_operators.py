@@ -93,12 +93,12 @@ def test_one_huge_group_yields_no_pairs(spark):
     assert rows_of(partner_counts(rows).select("partners").distinct()) == [(19_999,)]
 
 
-@pytest.mark.parametrize("finish_at", [0, 1000])
-def test_connected_components(spark, draw, finish_at):
-    chain = [(f"c{n}", f"c{n + 1}") for n in range(40)]
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_connected_components(spark, draw, partitions):
+    chain = [(f"c{n}", f"c{n + 1}") for n in range(200)]
     edges = chain + [(str(draw.randrange(120)), str(draw.randrange(120))) for _ in range(70)]
-    frame = spark.createDataFrame(edges, "src string, dst string")
-    found = brute_force.grouped((c, n) for n, c in rows_of(connected_components(frame, finish_at)))
+    frame = spark.createDataFrame(edges, "src string, dst string").repartition(partitions)
+    found = brute_force.grouped((c, n) for n, c in rows_of(connected_components(frame)))
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, brute_force.components(edges)))
 
 
