@@ -12,6 +12,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,11 +62,12 @@ def top_k(
     if tiles is None:
         return data.sparkSession.createDataFrame([], _RESULT)
 
-    def solve(own_queries, rows):
-        return _best_in_tile(own_queries, rows.sort_by("vec_id"), k)
+    def solve(tile):
+        rows = tile.filter(~pc.field("is_query")).sort_by("vec_id")
+        return _best_in_tile(tile.filter(pc.field("is_query")), rows, k)
 
-    left, right = (side.groupBy("group", "block", "slice") for side in tiles)
-    found = left.cogroup(right).applyInArrow(solve, "query_id long, vec_id long, score long")
+    by_tile = tiles.groupBy("group", "block", "slice")
+    found = by_tile.applyInArrow(solve, "query_id long, vec_id long, score long")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
@@ -73,7 +75,7 @@ def top_k(
 
 def assign_tiles(
     queries: DataFrame, data: DataFrame, k: int, pivots: int, tile_queries: int, tile_rows: int
-) -> tuple[DataFrame, DataFrame] | None:
+) -> DataFrame | None:
     """The queries and the necessary data by ``group, block, slice``; None if either is empty."""
     if k < 1 or not 1 <= pivots <= MAX_PIVOTS:
         raise ValueError(f"k must be positive and pivots from 1 to {MAX_PIVOTS}")
@@ -91,10 +93,8 @@ def assign_tiles(
     tile_rows = min(tile_rows, -(-facts["data"] // side))
     # A query's own row may be among its nearest, so the bounds allow for one more.
     homes, routes = _plan(placed, centres, k + 1, tile_queries, tile_rows)
-    return (
-        _deal(placed.where("is_query"), homes, own="block", every="slice"),
-        _deal(placed.where("NOT is_query"), routes, own="slice", every="block"),
-    )
+    asking = _deal(placed.where("is_query"), homes, own="block", every="slice")
+    return asking.union(_deal(placed.where("NOT is_query"), routes, own="slice", every="block"))
 
 
 def _gather(queries: DataFrame, data: DataFrame) -> tuple[DataFrame, dict]:
@@ -182,7 +182,7 @@ def _deal(rows: DataFrame, routes: pa.Table, own: str, every: str) -> DataFrame:
         routed.where(F.col("distance") >= F.col("needed"))
         .withColumn(own, F.pmod(F.xxhash64("vec_id"), f"{own}s"))
         .withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)))
-        .select("group", "block", "slice", "vec_id", "vector")
+        .select("group", "block", "slice", "is_query", "vec_id", "vector")
     )
 
 

@@ -36,7 +36,8 @@ def test_clustered_data_is_pruned_and_still_exact(spark):
     queries = data.where(F.col("vec_id") % 20 == 0)
     assert rows_of(top_k(queries, data, pivots=64)) == list(by_all_scores(vectors, 20, 10))
 
-    groups = rows_of(assign_tiles(queries, data, 10, 64, 12, 100)[1].select("group"))
+    tiles = assign_tiles(queries, data, k=10, pivots=64, tile_queries=12, tile_rows=100)
+    groups = rows_of(tiles.where("NOT is_query").select("group"))
     assert len(groups) < 0.3 * len(set(groups)) * len(vectors)
 
 
