@@ -3,59 +3,70 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from filmlake.operators.joins import lookup_join
+from filmlake.operators.ordered import SLICE, scan_slices, slice_by_range, total_before
 from filmlake.plans.cleaning import read_clean
 from filmlake.plans.traits import genre_names, with_studio_size
 from filmlake.schemas import BASE_SOURCES
 from filmlake.sources.concurrent import for_each
 from filmlake.sources.scratch import materialize, materialize_and_measure
 
-# With more genres than this, genres share the places of a profile by their hash.
-MAX_DIMENSIONS = 1024
 _STARTS = 3
 
 
 def genre_profiles(genres: DataFrame, credits: DataFrame, min_films: int) -> DataFrame:
-    """``studio, films, profile``: per genre, the share of the studio's films that have it."""
+    """``studio, films, profile``: for each of its genres, the share of its films that have it.
+
+    A profile is a sorted list of ``place, share``. Every genre has a place of its own.
+    """
     named = materialize(genre_names(genres, lower=True))
-    names = sorted(row.genre for row in named.select("genre").distinct().take(MAX_DIMENSIONS + 1))
-    if 0 < len(names) <= MAX_DIMENSIONS:
-        place = F.array_position(F.lit(names), F.col("genre")) - 1
-    else:
-        place = F.pmod(F.xxhash64("genre"), F.lit(MAX_DIMENSIONS))
-    places = named.groupBy("id").agg(F.collect_set(place).alias("places"))
+    names = slice_by_range(named.select("genre").distinct(), [], ["genre"])
+    places = scan_slices(names, [], ["genre"], place=total_before(F.lit(1))).drop(SLICE)
+    per_film = lookup_join(named, places, "genre").groupBy("id").agg(F.collect_list("place"))
 
     shares = F.collect_list(F.when(F.isnotnull("place"), F.struct("place", "share")))
-    all_places = F.sequence(F.lit(0), F.lit(max(min(len(names), MAX_DIMENSIONS) - 1, 0)))
-    profile = F.transform(all_places, lambda index: F.zeroifnull(F.try_element_at("shares", index)))
     large_enough = with_studio_size(credits).where(F.col("films") >= min_films)
     return (
-        lookup_join(large_enough, places, "id", "left")
+        lookup_join(large_enough, per_film.toDF("id", "places"), "id", "left")
         .withColumn("place", F.explode_outer("places"))
         .groupBy("studio", "films", "place")
         .agg((F.count("*") / F.col("films")).alias("share"))
         .groupBy("studio", "films")
-        .agg(F.map_from_entries(shares).alias("shares"))
-        .select("studio", "films", profile.alias("profile"))
+        .agg(F.sort_array(shares).alias("profile"))
+    )
+
+
+def _sparse_vector(size: int) -> Column:
+    """A ``profile`` as an ML vector. Its JSON form is the only way there that stays in the JVM."""
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        F.col("profile.place").alias("indices"),
+        F.col("profile.share").alias("values"),
     )
+    text = F.to_json(F.struct(stored.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
 
 
 def assign_segments(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     """Add a ``segment`` to rows with a ``profile``, from the best of a few k-means runs."""
-    profiles = materialize(profiles).withColumn("features", array_to_vector(F.col("profile")))
+    profiles = materialize(profiles)
     points, found = materialize_and_measure(
-        profiles.groupBy("profile").count().sortWithinPartitions("profile"), points=F.count("*")
+        profiles.groupBy("profile").count().sortWithinPartitions("profile"),
+        points=F.count("*"),
+        size=F.max(F.array_max("profile.place")) + 1,
     )
     if found["points"] <= segments:
-        few = F.lit(sorted(row.profile for row in points.collect())).cast("array<array<double>>")
-        place = F.array_position(few, F.col("profile")).cast("int")
-        return profiles.withColumn("segment", place - 1)
+        segment = F.row_number().over(Window.orderBy("profile")) - 1
+        return lookup_join(profiles, points.select("profile", segment.alias("segment")), "profile")
 
-    weighted = points.select(array_to_vector(F.col("profile")).alias("features"), "count")
+    features = _sparse_vector(found["size"])
+    weighted = materialize(points.select(features.alias("features"), "count"))
 
     def fit(start: int) -> KMeansModel:
         means = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed + start)
@@ -67,7 +78,7 @@ def assign_segments(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
         return sum(map(bool, model.summary.clusterSizes)), -model.summary.trainingCost
 
     runs = for_each(profiles.sparkSession, range(_STARTS), fit)
-    return max(runs.values(), key=merit).transform(profiles)
+    return max(runs.values(), key=merit).transform(profiles.withColumn("features", features))
 
 
 def studio_segments(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from filmlake import models
 from filmlake.models.predictions import forecast_ratings, imputed_rt_ratings, mood_chances
-from filmlake.models.segments import assign_segments
+from filmlake.models.segments import assign_segments, genre_profiles
 from filmlake.models.title_matches import score_pairs
 from filmlake.plans.traits import read_with_orphans
 from filmlake.sources.inputs import read_input
@@ -161,7 +161,14 @@ def test_segments_are_tight(spark, sample):
 
 @pytest.mark.parametrize("distinct", [1, 6, 7])
 def test_few_profiles_use_as_many_segments_as_they_can(spark, distinct):
-    profiles = [([1 / 3**n, 0.0],) for n in range(distinct)] * 2
-    found = assign_segments(spark.createDataFrame(profiles, "profile array<double>"), 6, 0)
+    profiles = [([(0, 1 / 3**n)] if n else [],) for n in range(distinct)] * 2
+    schema = "profile array<struct<place: long, share: double>>"
+    found = assign_segments(spark.createDataFrame(profiles, schema), 6, 0)
     pairs = rows_of(found.select("profile", "segment").distinct())
     assert len(pairs) == distinct and {s for _, s in pairs} == set(range(min(distinct, 6)))
+
+
+def test_every_genre_has_a_place_of_its_own(spark):
+    films = spark.range(2000).selectExpr("id", "string(id) AS genre", "string(id) AS studio")
+    profiles = genre_profiles(films.drop("studio"), films.drop("genre"), min_films=1)
+    assert profiles.select("profile").distinct().count() == 2000
