@@ -2,64 +2,124 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filmlake.network.structure import link_weights, read_credits
+from filmlake.network.structure import read_credits
 from filmlake.operators.joins import lookup_join
+from filmlake.operators.reshape import concat
 from filmlake.sources.scratch import materialize, materialize_and_measure
 
-# All studios move at once. In the first passes they may only join a larger community, because
-# pairs of studios would otherwise keep trading places.
-_ONE_WAY_PASSES = 2
+_STUDIO = ["studio", "films", "weight", "widest"]
 
 
-def find_communities(credits: DataFrame, passes: int) -> DataFrame:
-    """``studio, films, label``, where a label only ever travels along shared films."""
-    studios, found = materialize_and_measure(
-        link_weights(credits).withColumn("label", F.col("studio")), weight=F.sum("weight")
-    )
-    for done in range(passes if found["weight"] else 0):
-        studios = materialize(_move(credits, studios, found["weight"], done < _ONE_WAY_PASSES))
-    return studios.select("studio", "films", "label")
+class Assignment(NamedTuple):
+    """Studios with a ``label``, and what follows from that."""
 
+    studios: DataFrame
+    #: The credits, each with its studio's figures and the link ``volume`` of its community.
+    credits: DataFrame
+    #: ``id, option, option_volume, links``: how many studios each community has in each film.
+    present: DataFrame
+    total_weight: float
+    modularity: float
 
-def _move(credits: DataFrame, studios: DataFrame, total_weight: float, one_way: bool) -> DataFrame:
-    """Let each studio stay, or join the community that raises modularity most.
 
-    Each film puts forward the two communities that hold most of its studios. Every credit counts
-    towards that, yet the work stays linear in the credits.
-    """
+def first_labels(credits: DataFrame) -> DataFrame:
+    """Each studio's figures. Its ``widest`` film, the one with most studios, is its first label."""
+    partners = credits.groupBy("id").agg((F.count("*") - 1.0).alias("partners"))
+    return (
+        lookup_join(credits, partners, "id")
+        .groupBy("studio")
+        .agg(
+            F.count("*").alias("films"),
+            F.sum("partners").alias("weight"),
+            F.max(F.struct("partners", "id"))["id"].alias("widest"),
+        )
+        .withColumn("label", F.col("widest"))
+    )
+
+
+def assess(credits: DataFrame, studios: DataFrame) -> Assignment:
+    """Store labelled studios and measure their modularity."""
+    studios = materialize(studios)
     volumes = studios.groupBy("label").agg(F.sum("weight").alias("volume"))
-    labelled = materialize(lookup_join(credits, lookup_join(studios, volumes, "label"), "studio"))
-    present = labelled.groupBy("id", "label", "volume").agg(F.count("*").alias("links"))
-    ranking = Window.partitionBy("id").orderBy(F.desc("links"), F.desc("volume"), "label")
-    leading = present.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= 2)
-    offers = leading.drop("rank").toDF("id", "option", "option_volume", "links")
-
-    weight, label, option = F.col("weight"), F.col("label"), F.col("option")
-    staying = lookup_join(labelled, present.drop("volume"), ["id", "label"]).withColumns(
-        {"option": label, "option_volume": F.col("volume") - weight, "links": F.col("links") - 1}
+    once = F.when(F.col("id") == F.col("widest"), F.col("weight"))
+    labelled, sums = materialize_and_measure(
+        lookup_join(credits, lookup_join(studios, volumes, "label"), "studio"),
+        weight=F.sum(once),
+        squares=F.sum(once * F.col("volume")),
     )
-    larger = F.struct("option_volume", option) > F.struct("volume", label)
-    joining = lookup_join(labelled, offers, "id").where(larger if one_way else option != label)
-    gain = F.sum("links") - weight * F.col("option_volume") / total_weight
-    own = ["studio", "films", "weight"]
+    counted = labelled.groupBy("id", "label", "volume").count()
+    present, pairs = materialize_and_measure(
+        counted.toDF("id", "option", "option_volume", "links"),
+        inside=F.sum(F.col("links") * (F.col("links") - 1.0)),
+    )
+    total = sums["weight"] or 0.0
+    modularity = total and pairs["inside"] / total - sums["squares"] / total**2
+    return Assignment(studios, labelled, present, total, modularity)
+
+
+def best_moves(now: Assignment, one_way: bool = False) -> DataFrame:
+    """The studios, each with the label that would raise modularity most if it alone moved.
+
+    Gains count the links through all shared films, yet a studio's widest film is never expanded. A
+    community that the studio meets only there can win only if no other with as many studios in that
+    film is smaller. So the film offers its two smallest per count, of which one is not the own.
+    With ``one_way``, a studio may join only a community that is larger than its own.
+    """
+    own, option, label = [*_STUDIO, "label", "volume"], F.col("option"), F.col("label")
+    is_widest = F.col("id") == F.col("widest")
+    smallest_first = Window.partitionBy("id", "links").orderBy("option_volume", F.desc("option"))
+    offers = now.present.withColumn("place", F.row_number().over(smallest_first))
+    homes, no_links = now.credits.where(is_widest), {"links": F.lit(0)}
+    met = [
+        lookup_join(now.credits.where(~is_widest), now.present, "id"),
+        lookup_join(homes, offers.where("place <= 2").drop("place"), "id").withColumns(no_links),
+        homes.withColumns({"option": label, "option_volume": F.col("volume"), **no_links}),
+    ]
+    options = concat(met).groupBy(*own, option, "option_volume").agg(F.sum("links").alias("links"))
+    if one_way:
+        options = options.where(F.struct("option_volume", option) >= F.struct("volume", label))
+
+    in_widest = now.present.select("id", "option", "links").toDF("widest", "option", "more_links")
+    stays, weight = option == label, F.col("weight")
+    others = F.col("option_volume") - F.when(stays, weight).otherwise(0)
+    gain = F.col("links") + F.zeroifnull("more_links") - weight * others / now.total_weight
+    # A studio is present in each of its own films, but is no partner of itself.
+    gain -= F.when(stays, F.col("films")).otherwise(0)
     return (
-        staying.unionByName(joining)
-        .groupBy(*own, option, "option_volume")
-        .agg(gain.alias("gain"))
-        .groupBy(*own)
-        .agg(F.max(F.struct("gain", option))["option"].alias("label"))
+        lookup_join(options, in_widest, ["widest", "option"], "left")
+        .groupBy(*_STUDIO)
+        .agg(F.max(F.struct(gain, stays, option))["option"].alias("label"))
     )
 
 
-def studio_communities(spark: SparkSession, data_dir: str, passes: int = 5) -> DataFrame:
+def find_communities(credits: DataFrame, tolerance: float) -> DataFrame:
+    """``studio, films, label``, once two passes raise modularity by no more than ``tolerance``.
+
+    All studios move at once, so every other pass goes one way only. Pairs of studios would
+    otherwise keep trading places. A pass that lowers modularity is undone.
+    """
+    best = assess(credits, first_labels(credits))
+    while best.total_weight:
+        before = best.modularity
+        for one_way in (True, False):
+            moved = assess(credits, best_moves(best, one_way))
+            best = moved if moved.modularity > best.modularity else best
+        if best.modularity - before <= tolerance:
+            break
+    return best.studios.select("studio", "films", "label")
+
+
+def studio_communities(spark: SparkSession, data_dir: str, tolerance: float = 0.005) -> DataFrame:
     """Split the co-production network into circles of studios that mostly work with each other.
 
     A community is named after its smallest member. Nothing is random, so a rerun gives the same.
     """
-    studios = find_communities(read_credits(spark, data_dir), passes)
+    studios = find_communities(read_credits(spark, data_dir), tolerance)
     names = studios.groupBy("label").agg(
         F.min("studio").alias("community"), F.count("*").alias("community_size")
     )

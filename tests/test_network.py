@@ -1,6 +1,12 @@
 """The graph jobs, against brute force over all pairs of studios."""
 
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
 from filmlake import network
+from filmlake.network.communities import assess, best_moves, first_labels
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, sql_rows
 
@@ -43,10 +49,37 @@ def test_communities_are_modular(spark, sample):
 
 def test_communities_are_named_sized_and_connected(spark, awkward, many_partitions):
     credits = credits_in(awkward)
-    found = rows_of(network.studio_communities(spark, awkward, passes=3))
+    found = rows_of(network.studio_communities(spark, awkward, tolerance=0.1))
     members = brute_force.grouped((name, studio) for studio, _, name, _ in found)
     films = brute_force.grouped((studio, film) for film, studio in credits)
     assert found == sorted((s, len(films[s]), min(m), len(m)) for m in members.values() for s in m)
     assert len(found) == len(films)
     networks = brute_force.components(brute_force.grouped(credits).values())
     assert all(any(circle <= linked for linked in networks) for circle in members.values())
+
+
+def moved(spark, credits):
+    """The assignment in which a studio's label is the digit in its name, and the best moves."""
+    rows = spark.createDataFrame(sorted(credits), "id long, studio string").coalesce(1)
+    label = F.substring("studio", 1, 1).cast("long")
+    now = assess(rows, first_labels(rows).withColumn("label", label))
+    return now, dict(rows_of(best_moves(now).select("studio", "label")))
+
+
+def test_a_studio_can_join_the_community_that_is_third_in_each_of_its_films(spark):
+    credits = {(film, studio) for film in range(4) for studio in ("0 mover", "9 steady")}
+    credits |= {(film, f"{2 * film + c} {n}") for film in range(4) for c in (1, 2) for n in "ab"}
+    assert moved(spark, credits)[1]["0 mover"] == 9
+
+
+def test_every_move_is_the_best_one_for_modularity(spark):
+    draw = random.Random(3)
+    studios = [f"{draw.randrange(10)} {n}" for n in range(40)]
+    credits = {(draw.choice([0, draw.randrange(25)]), draw.choice(studios)) for _ in range(110)}
+    now, moves = moved(spark, credits)
+    weights, labels = brute_force.link_weights(credits), {s: int(s[0]) for s in moves}
+    assert now.modularity == pytest.approx(brute_force.modularity(weights, labels))
+    for studio, choice in moves.items():
+        options = {labels[other] for other in (studio, *weights[studio])}
+        after = {o: brute_force.modularity(weights, labels | {studio: o}) for o in options}
+        assert after[choice] == pytest.approx(max(after.values()))
