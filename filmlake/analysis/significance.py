@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from itertools import accumulate, product
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +26,7 @@ from filmlake.plans.traits import (
 from filmlake.schemas import CHILD_SOURCES, TITLED_SOURCES
 from filmlake.sources.scratch import materialize
 
-# From this many equal ratings on, their resampled count is drawn at once, not film by film.
-_DRAW_AT_ONCE = 64
+_RATINGS_AT_ONCE = 256
 
 
 def figures_by_threshold(credits: DataFrame, thresholds: Sequence[int]) -> DataFrame:
@@ -108,37 +108,37 @@ def rating_gap_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(tests, "comparison")
 
 
-def _uniform(*keys: Column | str) -> Column:
-    """A number strictly between 0 and 1 that depends only on the keys."""
-    return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / 2.0**52
+def _resample(histogram: DataFrame, keys: list[str], replicates: int, seed: int) -> DataFrame:
+    """Per row of the histogram and ``replicate``, the number of ``copies`` that are drawn.
 
+    Equal ratings need only one draw, because Poisson counts add up to a Poisson count.
+    """
 
-def _poisson(mean: Column, *keys: Column | str) -> Column:
-    """A Poisson draw: exact for mean 1, and from the skew-corrected normal curve for large ones."""
-    first, second = _uniform(*keys), _uniform(*keys, F.lit(1))
-    steps = accumulate(math.exp(-1) / math.factorial(count) for count in range(10))
-    normal = F.sqrt(-2 * F.log(first)) * F.cos(2 * math.pi * second)
-    return F.when(mean == 1, sum((first > step).cast("int") for step in steps)).otherwise(
-        F.greatest(F.rint(mean + F.sqrt(mean) * normal + (normal**2 - 1) / 6), F.lit(0.0))
-    )
+    def draw(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, _RATINGS_AT_ONCE):
+                some = batch.slice(start, _RATINGS_AT_ONCE)
+                seeds, means = some["seed"].to_numpy().view(np.uint64), some["copies"].to_numpy()
+                counts = [
+                    np.random.default_rng(own).poisson(mean, replicates)
+                    for own, mean in zip(seeds, means)
+                ]
+                yield some.append_column("counts", pa.array(counts))
+
+    seeded = histogram.withColumn("seed", F.xxhash64(F.lit(seed), *keys, "rating"))
+    drawn = seeded.mapInArrow(draw, f"{seeded.schema.toDDL()}, counts array<bigint>")
+    return drawn.select(*keys, "rating", F.posexplode("counts").alias("replicate", "copies"))
 
 
 def bootstrap_means(ratings: DataFrame, keys: list[str], replicates: int, seed: int) -> DataFrame:
     """Per key, ``films``, ``avg_rating`` and the 95% interval (``low``, ``high``) of that mean.
 
     In the Poisson bootstrap each row is drawn independently, so no task needs a whole group. Draws
-    are hashes of the data, and so do not depend on partitioning or retries.
+    are seeded by the data, and so do not depend on partitioning or retries.
     """
     rating, copies = F.col("rating"), F.col("copies")
     histogram = materialize(ratings.groupBy(*keys, "rating").agg(F.count("*").alias("copies")))
-    units = F.when(copies < _DRAW_AT_ONCE, F.array_repeat(F.lit(1), copies.cast("int")))
-    drawn = (
-        fan_out(histogram, *keys, "rating")
-        .select("*", F.posexplode(units.otherwise(F.array(copies))).alias("unit", "size"))
-        .withColumn("unit", F.xxhash64(F.lit(seed), *keys, "rating", "unit"))
-        .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-        .withColumn("copies", _poisson(F.col("size"), "unit", "replicate"))
-    )
+    drawn = _resample(fan_out(histogram, *keys, "rating"), keys, replicates, seed)
     mean = F.try_divide(F.sum(rating * copies), F.sum(copies))
     intervals = (
         drawn.groupBy(*keys, "replicate")
