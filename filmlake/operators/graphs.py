@@ -1,9 +1,4 @@
-"""Connected components and shortest distances.
-
-Both shrink the graph with joins and aggregations. What remains after a few passes is mostly long
-thin chains, which would take many more passes over very few rows. Once that remainder has at most
-``finish_at`` rows, one task finishes it.
-"""
+"""Connected components and shortest distances, in few passes even along long chains."""
 
 from __future__ import annotations
 
@@ -11,7 +6,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,9 +15,10 @@ from filmlake.operators.joins import lookup_join
 from filmlake.operators.reshape import concat
 from filmlake.sources.scratch import materialize, materialize_and_measure
 
-FINISH_AT = 100_000
 # The edges that a task holds in memory at once.
 EDGES_AT_ONCE = 500_000
+# The frontiers of a search are merged into one table after this many passes.
+_FRONTIERS_KEPT = 8
 
 
 def star_edges(memberships: DataFrame) -> DataFrame:
@@ -119,55 +115,74 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     return links.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst")).distinct()
 
 
-def nearest_seeds(memberships: DataFrame, finish_at: int = FINISH_AT) -> DataFrame:
+def nearest_seeds(memberships: DataFrame) -> DataFrame:
     """``member, steps, seed`` for each member that can reach a seed; ties go to the smallest seed.
 
-    Rows are ``group, member, seed``, where ``seed`` is the member itself for seeds and otherwise
-    null. Members of one group are one step apart. The search goes through the groups, so they are
-    never expanded to pairs, and every pass drops the rows that it has finished with.
+    Rows are distinct ``group, member, seed``, where ``seed`` is the member itself for seeds and
+    otherwise null. Members of one group are one step apart. The search goes through the groups, so
+    they are never expanded to pairs, and a pass writes only the members whose answer it improves.
+    Each pass also doubles the length of the shortcuts along chains (pointer jumping), so a chain
+    takes a number of passes that grows with the logarithm of its length.
     """
-    is_frontier = F.isnotnull("seed")
-    rows = materialize(memberships.select("group", "member", "seed"))
-    found = []
-    for steps in count():
-        frontier = rows.where(is_frontier)
-        found.append(frontier.select("member", F.lit(steps).alias("steps"), "seed"))
-        rows, left = materialize_and_measure(
-            _advance(frontier, rows.where(~is_frontier).drop("seed")),
-            total=F.count("*"),
-            frontier=F.count("seed"),
+    rows, counted = materialize_and_measure(
+        memberships.select("group", "member", "seed"), total=F.count("*")
+    )
+    others = rows.where(F.isnull("seed")).drop("seed")
+    seeds = rows.where(F.isnotnull("seed")).select("member", F.lit(0).alias("steps"), "seed")
+    frontier = materialize(seeds.distinct())
+    found, shortcuts, longest = [frontier], [], _chain_links(others)
+    while True:
+        offers = _through_groups(frontier, rows.drop("seed"), others)
+        if shortcuts:
+            offers = offers.unionByName(_along(frontier, concat(shortcuts)))
+        frontier, left = materialize_and_measure(
+            _improvements(offers, concat(found)), members=F.count("*")
         )
-        if left["frontier"] and left["total"] <= finish_at:
-            found.append(_distances_in_one_task(rows, steps + 1, found[0].schema))
-        if not left["frontier"] or left["total"] <= finish_at:
-            return concat(found).distinct()
-
-
-def _advance(frontier: DataFrame, unreached: DataFrame) -> DataFrame:
-    by_group = frontier.groupBy("group").agg(F.min("seed").alias("seed"))
-    offers = lookup_join(unreached, by_group, "group")
-    reached = offers.groupBy("member").agg(F.min("seed").alias("seed"))
-    return lookup_join(unreached, reached, "member", "left").select("group", "member", "seed")
-
-
-def _distances_in_one_task(rows: DataFrame, first_step: int, schema: StructType) -> DataFrame:
-    def breadth_first(batches):
-        groups_of, members_of, found = {}, {}, {}
-        for group, member, seed in zip(*pa.Table.from_batches(batches).to_pydict().values()):
-            groups_of.setdefault(member, []).append(group)
-            members_of.setdefault(group, []).append(member)
-            if seed is not None:
-                found[member] = (first_step, seed)
-        # A queue that starts in seed order reaches every member from its smallest seed first.
-        queue = sorted(found, key=found.get)
-        for member in queue:
-            steps, seed = found[member]
-            for group in groups_of[member]:
-                new = [other for other in members_of.pop(group, []) if other not in found]
-                found.update(dict.fromkeys(new, (steps + 1, seed)))
-                queue += new
-        steps, seeds = zip(*found.values())
-        columns = [pa.array(list(found)), pa.array(steps, pa.int32()), pa.array(seeds)]
-        yield pa.record_batch(columns, names=["member", "steps", "seed"])
-
-    return rows.coalesce(1).mapInArrow(breadth_first, schema)
+        if not left["members"]:
+            return _nearest(concat(found), "member")
+        found.append(frontier)
+        if len(found) > _FRONTIERS_KEPT:
+            found = [materialize(_nearest(concat(found), "member"))]
+        # A shortcut longer than the graph could only circle in a ring.
+        if longest is not None and (length := 2 << len(shortcuts)) < counted["total"]:
+            longest, made = materialize_and_measure(_bridges(longest), links=F.count("*"))
+            shortcuts.append(longest.withColumn("length", F.lit(length)))
+            longest = longest if made["links"] else None
+
+
+def _nearest(offers: DataFrame, key: str, *more: str) -> DataFrame:
+    best = F.min(F.struct("steps", "seed", *more)).alias("best")
+    return offers.groupBy(key).agg(best).select(key, "best.*")
+
+
+def _through_groups(frontier: DataFrame, rows: DataFrame, targets: DataFrame) -> DataFrame:
+    entered = _nearest(lookup_join(rows, frontier, "member"), "group")
+    further = (F.col("steps") + 1).alias("steps")
+    return lookup_join(targets, entered, "group").select("member", further, "seed")
+
+
+def _along(frontier: DataFrame, shortcuts: DataFrame) -> DataFrame:
+    taken = frontier.withColumnRenamed("member", "src").join(shortcuts, "src")
+    further = (F.col("steps") + F.col("length")).alias("steps")
+    return taken.select(F.col("dst").alias("member"), further, "seed")
+
+
+def _improvements(offers: DataFrame, known: DataFrame) -> DataFrame:
+    both = offers.withColumn("new", F.lit(True)).unionByName(known.withColumn("new", F.lit(False)))
+    return _nearest(both, "member", "new").where("new").drop("new")
+
+
+def _chain_links(rows: DataFrame) -> DataFrame:
+    """``src, dst`` across the groups in which just two members lead on to other groups."""
+    for key in ("group", "member"):
+        rows = lookup_join(rows, rows.groupBy(key).count().where("count > 1"), key, "left_semi")
+    return _bridges(rows.select("group", "member").toDF("src", "dst"))
+
+
+def _bridges(links: DataFrame) -> DataFrame:
+    """Links in both directions between the two ``dst`` of every ``src`` that has exactly two."""
+    ends = links.groupBy("src").agg(
+        F.min("dst").alias("a"), F.max("dst").alias("b"), F.count("*").alias("ends")
+    )
+    both_ways = [F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for a, b in ("ab", "ba")]
+    return ends.where("ends = 2").select(F.inline(F.array(*both_ways))).distinct()

@@ -15,6 +15,9 @@ from filmlake.operators.joins import lookup_join, tiled_join
 from filmlake.operators.reshape import stack
 from filmlake.sources.scratch import materialize
 
+# Members of a group up to this size are paired directly, which takes linear work.
+NARROW = 16
+
 
 def _with_widths(memberships: DataFrame, *member: str) -> DataFrame:
     """Add each group's ``width``, and each member's ``widest`` group as ``(width, group)``."""
@@ -66,15 +69,40 @@ def shared_groups_between(left: DataFrame, right: DataFrame) -> DataFrame:
 def partner_counts(memberships: DataFrame) -> DataFrame:
     """``member, partners``: the exact number of other members that share a group with each.
 
-    The widest group counts by its size, and only the partners outside it are listed.
+    Members with the same set of wide groups are of one kind and have the same partners there, so
+    those are counted per kind. A kind's widest group counts by its size alone. Only the partners
+    from narrow groups are listed.
     """
-    sized = _with_widths(memberships, "member")
-    members = sized.select("group", "width", F.col("member").alias("b"))
-    met = _meetings(_outside_widest(sized, "a"), members)
-    listed = met.select("a", "b", F.col("a_widest.group").alias("group")).distinct()
-    outside = lookup_join(listed, members.drop("width"), ["b", "group"], "left_anti")
-    inside = sized.where(F.col("group") == F.col("widest.group"))
-    counts = inside.select("member", (F.col("width") - 1).alias("partners")).union(
-        outside.select("a", F.lit(1))
+    widths = memberships.groupBy("group").agg(F.count("*").alias("width"))
+    sized = materialize(lookup_join(memberships, widths, "group"))
+    is_wide = F.col("width") > NARROW
+    # Two 64-bit hashes name a set of groups without collecting it.
+    hashes = [F.bit_xor(F.when(is_wide, F.xxhash64(F.lit(n), "group"))) for n in range(2)]
+    members = materialize(
+        sized.groupBy("member").agg(
+            F.concat_ws(" ", *hashes).alias("kind"),
+            F.max(F.when(is_wide, F.struct("width", "group"))).alias("widest"),
+        )
+    )
+    rows = lookup_join(sized, members, "member")
+    kinds = materialize(rows.where(is_wide).groupBy("group", "width", "kind", "widest").count())
+    in_group = kinds.select("group", "width", F.col("kind").alias("b"), "count")
+
+    def outside_widest(pairs: DataFrame) -> DataFrame:
+        return lookup_join(pairs, in_group.select("b", "group"), ["b", "group"], "left_anti")
+
+    met = _meetings(_outside_widest(kinds.withColumnRenamed("kind", "member"), "a"), in_group)
+    beyond = materialize(outside_widest(met.select("a", "b", "count", "a_widest.group").distinct()))
+
+    narrow = rows.where(~is_wide)
+    near = (
+        narrow.join(narrow.select("group", "member", "kind").toDF("group", "partner", "b"), "group")
+        .where(F.col("member") != F.col("partner"))
+        .select("member", "partner", F.col("kind").alias("a"), "b", "widest.group")
     )
-    return counts.groupBy("member").agg(F.sum("partners").alias("partners"))
+    only_near = lookup_join(outside_widest(near.distinct()), beyond, ["a", "b"], "left_anti")
+    per_kind = beyond.groupBy(F.col("a").alias("kind")).agg(F.sum("count").alias("beyond"))
+    in_wide = F.zeroifnull(F.col("widest.width") - 1) + F.zeroifnull("beyond")
+    counts = lookup_join(members, per_kind, "kind", "left").select("member", in_wide.alias("some"))
+    counts = counts.union(only_near.select("member", F.lit(1)))
+    return counts.groupBy("member").agg(F.sum("some").alias("partners"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from filmlake.operators import joins
+from filmlake.operators import graphs, joins, overlap
 from filmlake.operators.dedup import keep_first, keep_last
 from filmlake.operators.edit_distance import within_two_edits
 from filmlake.operators.graphs import connected_components, nearest_seeds
@@ -72,6 +72,7 @@ def test_sliced_windows_equal_plain_windows(spark, draw):
 
 def test_shared_groups_and_partner_counts(spark, draw, monkeypatch):
     monkeypatch.setattr(joins, "TILE_ROWS", 4)
+    monkeypatch.setattr(overlap, "NARROW", 3)
     rows = {(draw.choice([0, 1, draw.randrange(40)]), draw.randrange(50)) for _ in range(220)}
     frame = spark.createDataFrame(sorted(rows), "group int, member int")
     shared = brute_force.shared_groups(rows)
@@ -93,6 +94,16 @@ def test_one_huge_group_yields_no_pairs(spark):
     assert rows_of(partner_counts(rows).select("partners").distinct()) == [(19_999,)]
 
 
+def test_partners_in_two_huge_groups_are_counted_without_pairs(spark, monkeypatch):
+    meet, met = overlap._meetings, []
+    monkeypatch.setattr(overlap, "_meetings", lambda *sides: met.append(meet(*sides)) or met[-1])
+    members = spark.range(20_000).select(F.col("id").alias("member"))
+    groups = F.array(F.lit(-1), F.lit(-2), F.floor(F.col("member") / 2))
+    rows = members.select(F.explode(groups).alias("group"), "member")
+    assert rows_of(partner_counts(rows).select("partners").distinct()) == [(19_999,)]
+    assert met[0].count() == 1
+
+
 @pytest.mark.parametrize("partitions", [1, 8])
 def test_connected_components(spark, draw, partitions):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(200)]
@@ -102,17 +113,22 @@ def test_connected_components(spark, draw, partitions):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, brute_force.components(edges)))
 
 
-@pytest.mark.parametrize(("finish_at", "chain_length"), [(0, 4), (1000, 150)])
-def test_nearest_seeds(spark, draw, finish_at, chain_length):
+def test_nearest_seeds_jump_along_chains(spark, draw, monkeypatch):
     rows = {(draw.randrange(45), f"m{draw.randrange(80)}") for _ in range(130)}
-    rows |= {(100 + n, f"c{n + end}") for n in range(chain_length) for end in (0, 1)}
-    seeds = {"c0", *(f"m{n}" for n in range(12))}
+    rows |= {(100 + n, f"c{n + end}") for n in range(150) for end in (0, 1)}
+    # The chain has dead ends and a bypass, and two seeds tie in the middle of a ring.
+    rows |= {(100 + n, f"end{n}") for n in range(0, 150, 7)} | {(300, "c3"), (300, "c12")}
+    rows |= {(400 + n, f"r{(n + end) % 22}") for n in range(22) for end in (0, 1)}
+    improve, passes = graphs._improvements, []
+    monkeypatch.setattr(graphs, "_improvements", lambda *a: passes.append(1) or improve(*a))
+    seeds = {"c0", "r0", "r10", *(f"m{n}" for n in range(12))}
     frame = spark.createDataFrame(
         [(group, member, member if member in seeds else None) for group, member in rows],
         "group int, member string, seed string",
     )
     expected = [(m, *found) for m, found in brute_force.nearest_seeds(rows, seeds).items()]
-    assert_same_rows(nearest_seeds(frame, finish_at), expected)
+    assert_same_rows(nearest_seeds(frame), expected)
+    assert len(passes) < 20
 
 
 @pytest.mark.parametrize("crowded_above", [3, 1000])
