@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.analysis.questions import YEARLY_MEANS, tiers_from_tables
@@ -27,17 +27,24 @@ def studio_tiers_after_merging(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = read_with_orphans(spark, data_dir, "studios")
     names = studio_alias_resolution(spark, data_dir).select("spelling", "studio")
-    credits = tables["studios"].select("id", trimmed("studio").alias("spelling"))
-    merged = lookup_join(credits, names, "spelling").select("id", "studio").distinct()
+    credits = tables["studios"].withColumn("spelling", trimmed("studio"))
+    named = lookup_join(credits, names.toDF("spelling", "company"), "spelling", "left")
+    # A blank name has no company and stays as it is, so both sides cover the same credits.
+    merged = named.select("id", F.coalesce("company", "studio").alias("studio")).distinct()
     forms = {"exact": tables, "merged": tables | {"studios": materialize(merged)}}
     return stack({form: tiers_from_tables(rows) for form, rows in forms.items()}, "names")
 
 
+def _numbers_in(key: str) -> Column:
+    """The numbers and Roman numerals in the title of a match key."""
+    return F.regexp_extract_all(F.substring_index(key, "_", 1), F.lit(r"[0-9]+|\b[ivx]+\b"), 0)
+
+
 def ratings_with_recovered_links(titles: DataFrame) -> DataFrame:
     """``id, source, rating, recovered``: each film's external ratings, from ``keyed_titles``.
 
     Where its own key has none, a film takes a record that is one year or one edit away from it and
-    has no other candidate.
+    has no other candidate. An edit that changes a number points to a sequel, and does not count.
     """
     key, source = ["match_key", "source"], F.col("source")
     winner_first = F.when(source == "imdb", -F.col(ROW_NO)).otherwise(F.col(ROW_NO))
@@ -46,7 +53,8 @@ def ratings_with_recovered_links(titles: DataFrame) -> DataFrame:
 
     certain = F.col("candidates") == 1
     by_year = near_year_links(titles).where(certain & (F.abs("year_gap") == 1))
-    by_title = fuzzy_title_links(titles).where(certain & (F.col("distance") == 1))
+    is_slip = (F.col("distance") == 1) & (_numbers_in("match_key") == _numbers_in("base_key"))
+    by_title = fuzzy_title_links(titles).where(certain & is_slip)
     recovered = by_year.select(*key, "id").union(by_title.select(*key, "id")).join(records, key)
     links = own.withColumn("recovered", F.lit(False)).unionByName(
         recovered.withColumn("recovered", F.lit(True))

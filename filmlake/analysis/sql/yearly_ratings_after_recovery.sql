@@ -12,6 +12,8 @@ SELECT * FROM (
         WHERE candidates = 1 AND abs(year_gap) = 1
         UNION ALL SELECT id, source, match_key, true FROM (${link_fuzzy_titles})
         WHERE candidates = 1 AND distance = 1
+          AND regexp_extract_all(split_part(match_key, '_', 1), '[0-9]+|\b[ivx]+\b')
+            = regexp_extract_all(split_part(base_key, '_', 1), '[0-9]+|\b[ivx]+\b')
     ),
     best AS (
         SELECT * FROM links JOIN records USING (source, match_key)

@@ -18,8 +18,10 @@ from filmlake.sources.scratch import materialize
 # Legal forms that may end a company's name.
 LEGAL_SUFFIXES = "ag co corp corporation gmbh inc incorporated limited llc ltd plc".split()
 
-# In a shorter name, one letter too often makes the difference between two companies.
-_SHORTEST_WITH_TYPO = 8
+# In a shorter name, one letter more often makes the difference between two companies. The evidence
+# needed for a typo grows by a factor for each character that a name has less than this.
+_AMPLE_LENGTH = 8
+_ODDS_PER_MISSING_CHARACTER = 4
 # A form with a missing, extra or swapped letter must be this many times rarer than the right one.
 _SLIP_ODDS = 2
 # A replaced letter often gives a plausible name, so that takes more evidence.
@@ -42,8 +44,7 @@ def _typo_links(forms: DataFrame) -> DataFrame:
     form, place = F.col("form"), F.col("place")
     # Names with different numbers in them are never typos of each other.
     variants = (
-        forms.where(F.length(form) >= _SHORTEST_WITH_TYPO)
-        .withColumn("digits", F.regexp_replace(form, r"\P{N}+", ""))
+        forms.withColumn("digits", F.regexp_replace(form, r"\P{N}+", ""))
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(form) + 1)))
         .withColumn("variant", F.xxhash64("digits", F.overlay(form, F.lit(""), place, F.lit(1))))
     )
@@ -58,6 +59,8 @@ def _typo_links(forms: DataFrame) -> DataFrame:
         .when((apart <= 2) & (letters == other_letters), _SLIP_ODDS)
         .when(F.levenshtein(form, other, 1) == 1, _REPLACED_LETTER_ODDS)
     )
+    missing = F.greatest(_AMPLE_LENGTH - F.length(form), F.lit(0))
+    odds *= F.pow(F.lit(_ODDS_PER_MISSING_CHARACTER), missing)
     return (
         lookup_join(variants, proposals.hint("merge"), "variant")
         .where((form != other) & (F.col("best.mentions") >= odds * F.col("mentions")))
@@ -66,16 +69,24 @@ def _typo_links(forms: DataFrame) -> DataFrame:
 
 
 def _shortening_links(forms: DataFrame) -> DataFrame:
-    """``src, dst``: forms that are a clearly dominant longer form without its last word."""
-    stem = F.regexp_replace("form", r" \S+\z", "")
+    """``src, dst``: forms that are a better attested longer form without one of its words.
+
+    That form must clearly dominate all that shorten to the same words. A number is never dropped,
+    and of two words the first one, which tends to be the distinctive one, only if it is an article.
+    """
+    words, place, word = F.col("words"), F.col("place"), F.col("word")
+    rest = F.array_join(F.filter(words, lambda _, index: index != place), " ")
     longer = (
-        forms.where(F.contains("form", F.lit(" ")))
-        .groupBy(stem.alias("stem"))
+        forms.withColumn("words", F.split("form", " "))
+        .select("*", F.posexplode(words).alias("place", "word"))
+        .where(~word.rlike(r"\p{N}") & ((place > 0) | (F.size(words) > 2) | (word == "the")))
+        .groupBy(F.xxhash64(rest).alias("stem"))
         .agg(F.max(F.struct("mentions", "form")).alias("best"), F.sum("mentions").alias("all"))
         .where(3 * F.col("best.mentions") >= 2 * F.col("all"))
     )
-    matched = forms.join(longer, F.col("form") == F.col("stem"))
-    return matched.select("form", "best.form", "best.mentions").toDF("src", "dst", "mentions")
+    matched = forms.withColumn("stem", F.xxhash64("form")).join(longer.hint("merge"), "stem")
+    outweighed = matched.where(F.col("best.mentions") > F.col("mentions"))
+    return outweighed.select("form", "best.form", "best.mentions").toDF("src", "dst", "mentions")
 
 
 def _with_company(spellings: DataFrame) -> DataFrame:
@@ -103,10 +114,11 @@ def resolve_aliases(mentions: DataFrame) -> DataFrame:
     )
     credits = lookup_join(named.dropna(), members.select("spelling", "company"), "spelling")
     films = credits.groupBy("company").agg(F.count_distinct("id").alias("films"))
+    words = [F.split(form, " ") for form in ("form", "usual.form")]
     differs_by = (
         F.when(F.col("spelling") == F.col("usual.spelling"), "nothing")
         .when(F.col("form") == F.col("usual.form"), "style")
-        .when(F.startswith("usual.form", F.concat("form", F.lit(" "))), "dropped_word")
+        .when(F.size(F.array_except(*words)) == 0, "dropped_word")
         .otherwise("typo")
     )
     return lookup_join(members, totals.join(films, "company", "left"), "company").select(

@@ -66,15 +66,52 @@ def test_aliases_join_their_company_and_lookalikes_stay_apart(spark, folder_with
     assert (found["Marrow Lane"].studio_films, found["Marrow Lane"].studio_group) == (20, "major")
 
 
-def test_merging_aliases_can_make_a_studio_major(spark, folder_with):
+def test_a_rare_longer_name_captures_nothing_and_any_word_may_be_dropped(spark, folder_with):
+    # The companies are made up for the test.
+    films_of = {
+        "Orion": 50,
+        "Orion Bakery": 1,
+        "Orian": 1,
+        "Marrow Lane Pictures": 100,
+        "Marrow Lane Pictures Japan": 1,
+        "The Quill Film Works": 10,
+        "Miravox": 40,
+        "Tarn Studios": 30,
+        "Studios": 1,
+    }
+    aliases = {
+        "Quill Film Works": ("The Quill Film Works", "dropped_word"),
+        "The Quill Works": ("The Quill Film Works", "dropped_word"),
+        "Miravxo": ("Miravox", "typo"),
+    }
+    counts = films_of | dict.fromkeys(aliases, 1)
+    credits = [(film, name) for name, count in counts.items() for film in range(count)]
+    resolved = matching.studio_alias_resolution(spark, folder_with(raw_studios=credits))
+    found = {row.spelling: (row.studio, row.differs_by) for row in resolved.collect()}
+    assert found == {name: (name, "nothing") for name in films_of} | aliases
+
+
+def test_a_sequel_does_not_lend_its_rating(spark, folder_with):
+    titles = {"Night Harbour 2": "Night Harbour 3", "Low Tide II": "Low Tide III"}
+    titles["Salt Road 4"] = "Salt Rod 4"
+    data_dir = folder_with(
+        raw_movies=[(n, title, 2000.0 + n, 0.5) for n, title in enumerate(titles)],
+        raw_imdb=[(0.0, near, 0.25, "G", 2000 + n, "C") for n, near in enumerate(titles.values())],
+        raw_rt=[(title, 2000 + n, 0.0, "G", 0.75, "C") for n, title in enumerate(titles)],
+    )
+    recovered = analysis.yearly_ratings_after_recovery(spark, data_dir)
+    assert rows_of(recovered) == [(2002, 1, 1, 0.25, 0.5, 0.75)]
+
+
+def test_merging_aliases_can_make_a_studio_major_and_keeps_blank_names(spark, folder_with):
     credits = [(film, "Marrow Lane") for film in range(19)]
     data_dir = folder_with(
         raw_movies=[(film, "F", 2000.0, 0.5) for film in range(20)],
-        raw_studios=[*credits, (18, "MARROW LANE"), (19, "Marrow Lane Ltd. ")],
+        raw_studios=[*credits, (18, "MARROW LANE"), (19, "Marrow Lane Ltd. "), (0, " ")],
     )
     assert rows_of(analysis.studio_tiers_after_merging(spark, data_dir)) == [
         ("exact", "major", None, None, 0),
         ("exact", "small", 0.5, 0.0, 20),
         ("merged", "major", 0.5, 0.0, 20),
-        ("merged", "small", None, None, 0),
+        ("merged", "small", 0.5, 0.0, 1),
     ]
