@@ -17,13 +17,12 @@ from filmlake.functions.films import (
     has_all_sources,
     has_source,
     rating_on,
-    studio_tier,
 )
 from filmlake.functions.numbers import spread
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.reshape import literal_rows
 from filmlake.plans.cleaning import read_clean
-from filmlake.plans.traits import film_moods, read_with_orphans, with_film, with_studio_size
+from filmlake.plans.traits import film_moods, read_with_orphans, with_film
 from filmlake.schemas import MAJOR_FROM, STUDY_YEARS, TITLED_SOURCES, Tables, Years
 from filmlake.sources.inputs import read_input
 
@@ -58,6 +57,14 @@ def _means_by_mood(films: DataFrame) -> DataFrame:
     )
 
 
+def _with_tier(credits: DataFrame, films: Column, major_from: int) -> DataFrame:
+    """Add each credit's ``studio_group``. Only the few major studios are joined."""
+    sizes = credits.groupBy("studio").agg(films.alias("films"))
+    majors = sizes.where(F.col("films") >= major_from).select("studio", F.lit(MAJOR).alias("tier"))
+    labelled = lookup_join(credits, majors, "studio", "left")
+    return labelled.withColumn("studio_group", F.coalesce("tier", F.lit(SMALL))).drop("tier")
+
+
 def _figures_by_tier(credits: DataFrame, deviation: Column) -> DataFrame:
     return (
         credits.groupBy("studio_group")
@@ -82,8 +89,9 @@ def moods_from_tables(tables: Tables) -> DataFrame:
 
 def tiers_from_tables(tables: Tables, major_from: int = MAJOR_FROM) -> DataFrame:
     """Rating level and spread over each tier's credits, and its distinct films; always two rows."""
-    credits = with_studio_size(with_film(tables["studios"], tables["movies"]))
-    labelled = credits.withColumn("studio_group", studio_tier(F.col("films"), major_from))
+    credits = with_film(tables["studios"], tables["movies"])
+    # Cleaned films all have a rating. Counting it makes both uses of the credits share shuffles.
+    labelled = _with_tier(credits, F.count("scaled_rating"), major_from)
     # A credit of nulls keeps an empty tier in the result and changes no figure.
     padding = literal_rows(credits.sparkSession, ["studio_group"], [(MAJOR,), (SMALL,)])
     padded = labelled.unionByName(padding, allowMissingColumns=True)
@@ -132,8 +140,7 @@ def moods_from_documents(documents: DataFrame) -> DataFrame:
 def tiers_from_documents(documents: DataFrame, major_from: int = MAJOR_FROM) -> DataFrame:
     """Like ``tiers_from_tables``, but an empty tier has no row and one rating no spread."""
     credits = document_credits(with_base_rating_field(documents))
-    tier = studio_tier(F.count_distinct("id"), major_from).alias("studio_group")
-    labelled = lookup_join(credits, credits.groupBy("studio").agg(tier), "studio")
+    labelled = _with_tier(credits, F.count_distinct("id"), major_from)
     return _figures_by_tier(labelled, F.stddev_samp("scaled_rating"))
 
 

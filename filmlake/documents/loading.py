@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from filmlake.functions.films import flat_ratings
 from filmlake.functions.text import trimmed
 from filmlake.operators.reshape import stack
-from filmlake.plans.cleaning import clean
-from filmlake.plans.linking import link_documents
+from filmlake.plans.linking import link_documents, link_strictly
 from filmlake.schemas import SOURCES, STUDY_YEARS, Years
 from filmlake.sources.collection import Collection
 from filmlake.sources.csv_records import TEXT_ROLES, parse_numbers, parse_records, source_rows
@@ -52,7 +51,7 @@ def load_documents_strict(
     years: Years = STUDY_YEARS,
 ) -> DataFrame:
     """Clean the sources as for the tables, link them into film documents, and store them."""
-    documents = link_documents(clean(read_sources(spark, data_dir), years))
+    documents = link_strictly(read_sources(spark, data_dir), years)
     return store_documents(documents, output_dir, append).documents().drop("doc_id")
 
 
@@ -86,7 +85,7 @@ def document_append(spark: SparkSession, data_dir: str, output_dir: str | None =
     The old documents are stored, the strict load is appended, an empty load is appended, and
     finally the strict load replaces everything.
     """
-    new_load = materialize(link_documents(clean(read_sources(spark, data_dir))))
+    new_load = materialize(link_strictly(read_sources(spark, data_dir)))
     collection = Collection(spark, output_dir)
     steps = {
         "initial": (collection.replace, read_input(spark, data_dir, "film_docs")),

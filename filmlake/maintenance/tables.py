@@ -8,25 +8,32 @@ from pyspark.sql import functions as F
 from filmlake.ingest.tables import commit_if_valid
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.reshape import stack
-from filmlake.plans.cleaning import read_clean, table_rows
-from filmlake.plans.delivery import triage_records, loaded_tables
+from filmlake.plans.cleaning import as_table, clean_but_orphans, drop_orphans, table_rows
+from filmlake.plans.delivery import loaded_tables, triage_records
 from filmlake.plans.feeds import change_order, changed_films, is_usable_change, winning_changes
-from filmlake.schemas import BASE_SOURCES, CHILD_SOURCES, ROLE_TYPES, Tables
+from filmlake.schemas import BASE_SOURCES, CHILD_SOURCES, INPUTS, ROLE_TYPES, TABLES, Tables
 from filmlake.sources.concurrent import for_each_table
-from filmlake.sources.inputs import read_delivery, read_input
+from filmlake.sources.inputs import read_delivery, read_input, read_sources
 from filmlake.sources.scratch import materialize
 from filmlake.sources.store import Load, Snapshot, TableStore
 
 # The latest change applied to each film, deleted ones included.
 APPLIED_CHANGES = "applied_changes"
-_APPLIED_SCHEMA = "id bigint, changed_at timestamp, change_id bigint"
 
 
 def open_tables(spark: SparkSession, data_dir: str, folder: str | None, *names: str) -> TableStore:
-    """The store in ``folder``. If it has no films yet, the cleaned sources are stored first."""
+    """The store in ``folder``, with the named tables or by default all five.
+
+    Those that it lacks are first loaded from the sources, without children of films that are gone.
+    """
     store = TableStore(spark, folder)
-    if "movies" not in store.snapshot():
-        store.replace(read_clean(spark, data_dir, *names))
+    stored = store.snapshot()
+    if missing := [name for name in names or TABLES if name not in stored]:
+        kept = clean_but_orphans(read_sources(spark, data_dir, *missing))
+        tables = {name: as_table(rows, name) for name, rows in kept.items()}
+        films = tables["movies"] if "movies" in tables else stored.table("movies")
+        children = {n: drop_orphans(tables[n], films) for n in CHILD_SOURCES if n in tables}
+        store.replace(tables | children)
     return store
 
 
@@ -47,12 +54,18 @@ def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None =
     return remaining.select("table_name", "id", value.alias("value"))
 
 
-def apply_changes(load: Load, winners: DataFrame) -> None:
+def applied_changes(snapshot: Snapshot) -> DataFrame:
+    """The latest change that was applied to each film since the films were loaded."""
+    return snapshot.table(APPLIED_CHANGES, if_absent=INPUTS["movie_changes"])
+
+
+def apply_changes(load: Load, winners: DataFrame) -> DataFrame:
     """Merge one change per film into ``movies``, unless an equal or newer one was applied before.
 
     So feeds may be repeated or come in any order. Films that go take their child rows with them.
+    Returns the changes that took effect.
     """
-    applied = load.table(APPLIED_CHANGES, if_absent=_APPLIED_SCHEMA)
+    applied = applied_changes(load)
     newer = (
         winners.join(applied.select("id", change_order().alias("applied")), "id", "left")
         .where(F.col("applied").isNull() | (change_order() > F.col("applied")))
@@ -63,11 +76,12 @@ def apply_changes(load: Load, winners: DataFrame) -> None:
     load.delete(["movies"], newer.select("id"))
     load.delete(CHILD_SOURCES, newer.select("id").join(films, "id", "left_anti"))
     load.append("movies", films)
+    return newer
 
 
 def films_with_change_id(snapshot: Snapshot) -> DataFrame:
     """The stored films, each with the change that gave it its values, or null."""
-    applied = snapshot.table(APPLIED_CHANGES, if_absent=_APPLIED_SCHEMA).select("id", "change_id")
+    applied = applied_changes(snapshot).select("id", "change_id")
     return snapshot.table("movies").join(applied, "id", "left")
 
 

@@ -42,17 +42,21 @@ def drop_orphans(children: DataFrame, movies: DataFrame) -> DataFrame:
     return lookup_join(children, movies.select("id"), "id", "left_semi")
 
 
-def clean(sources: Tables, years: Years = STUDY_YEARS) -> Tables:
-    """The rows that survive cleaning, in source form. Genres and studios need ``movies`` too."""
+def clean_but_orphans(sources: Tables, years: Years = STUDY_YEARS) -> Tables:
+    """Cleaning without its last step, for plans that join the children to their films anyway."""
     first = {name: first_complete_rows(rows, name) for name, rows in sources.items()}
-    dated = {
-        name: rows.where(in_years(name, years))
+    return {
+        name: rows if SOURCES[name].is_child else rows.where(in_years(name, years))
         for name, rows in first.items()
-        if not SOURCES[name].is_child
     }
+
+
+def clean(sources: Tables, years: Years = STUDY_YEARS) -> Tables:
+    """The rows that survive cleaning, in source form. Genres and studios need ``movies`` too."""
+    kept = clean_but_orphans(sources, years)
     return {
-        name: dated[name] if name in dated else drop_orphans(rows, dated["movies"])
-        for name, rows in first.items()
+        name: drop_orphans(rows, kept["movies"]) if SOURCES[name].is_child else rows
+        for name, rows in kept.items()
     }
 
 
@@ -69,10 +73,14 @@ def clean_tables(sources: Tables, years: Years = STUDY_YEARS) -> Tables:
 
 
 def read_clean(
-    spark: SparkSession, data_dir: str, *names: str, years: Years = STUDY_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    *names: str,
+    years: Years = STUDY_YEARS,
+    strict: bool = False,
 ) -> Tables:
     """Read the named sources, by default all five, as cleaned tables in the order given."""
-    return clean_tables(read_sources(spark, data_dir, *names), years)
+    return clean_tables(read_sources(spark, data_dir, *names, strict=strict), years)
 
 
 def verdicts(sources: Tables, years: Years = STUDY_YEARS) -> DataFrame:

@@ -15,8 +15,8 @@ from filmlake.functions.text import match_key, trimmed
 from filmlake.operators.dedup import keep_last
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.reshape import nest_distinct, ordered_list
-from filmlake.plans.cleaning import source_rows_by_role
-from filmlake.schemas import DOCUMENT_TYPES, GENRE_TYPE, ROW_NO, Tables
+from filmlake.plans.cleaning import clean_but_orphans, source_rows_by_role
+from filmlake.schemas import DOCUMENT_TYPES, GENRE_TYPE, ROW_NO, STUDY_YEARS, Tables, Years
 
 
 def _genre_record(name: str) -> Column:
@@ -136,6 +136,22 @@ def link_documents(sources: Tables) -> DataFrame:
     )
 
 
+def link_strictly(sources: Tables, years: Years = STUDY_YEARS) -> DataFrame:
+    """The documents of the five raw sources after strict cleaning, in fewer shuffles.
+
+    Cleaning leaves one row per film and removes repeated children. One shuffle by id therefore
+    serves to nest the children and to join them, and that join drops the orphans too.
+    """
+    kept = clean_but_orphans(sources, years)
+    films = base_records({"movies": kept["movies"]})
+    base = (
+        films.drop("genres", "studios")
+        .join(genre_lists(kept["genres"].repartition("id")), "id", "left")
+        .join(studio_lists(kept["studios"].repartition("id")), "id", "left")
+    )
+    return link_records(base, external_records(kept["imdb"], kept["rt"]), claimed_keys=films)
+
+
 def fully_linked(sources: Tables) -> DataFrame:
     """Only the documents that have all three platforms, which plain inner joins can find."""
     external = external_records(sources["imdb"], sources["rt"])

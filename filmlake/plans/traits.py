@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filmlake.functions.films import NEUTRAL, mood
 from filmlake.functions.text import trimmed
 from filmlake.operators.joins import lookup_join
-from filmlake.plans.cleaning import as_table, clean_tables, first_complete_rows
+from filmlake.plans.cleaning import as_table, clean_but_orphans
 from filmlake.schemas import MAJOR_FROM, Tables
 from filmlake.sources.inputs import read_sources
 
@@ -23,9 +23,8 @@ def read_with_orphans(spark: SparkSession, data_dir: str, *children: str) -> Tab
 
     For plans that join the children to their films anyway, this saves cleaning's own join.
     """
-    sources = read_sources(spark, data_dir, "movies", *children)
-    first = {name: as_table(first_complete_rows(sources[name], name), name) for name in children}
-    return clean_tables({"movies": sources["movies"]}) | first
+    kept = clean_but_orphans(read_sources(spark, data_dir, "movies", *children))
+    return {name: as_table(rows, name) for name, rows in kept.items()}
 
 
 def read_with_film(spark: SparkSession, data_dir: str, child: str) -> DataFrame:

@@ -122,6 +122,7 @@ RT = TableSpec(
 SOURCES = {spec.name: spec for spec in (MOVIES, GENRES, STUDIOS, IMDB, RT)}
 BASE_SOURCES = ("movies", "genres", "studios")
 CHILD_SOURCES = ("genres", "studios")
+EXTERNAL_SOURCES = ("imdb", "rt")
 TITLED_SOURCES = ("movies", "imdb", "rt")
 
 # Stored tables equal their sources, except that a film's date becomes a whole release year.
@@ -136,6 +137,9 @@ TABLES = {
     ),
 }
 
+# What updates leave beside a stored table. A reload of that table makes these void.
+DERIVED_TABLES = {"movies": ("applied_changes", "rejected_changes", "yearly_figures")}
+
 GENRE_TYPE = "struct<name: string, genre_score: int>"
 
 DOCUMENT_TYPES = {

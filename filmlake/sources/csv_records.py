@@ -9,7 +9,7 @@ from filmlake.functions.csv_text import field_values, header_names
 from filmlake.functions.numbers import parse_number, to_bigint
 from filmlake.functions.text import trimmed
 from filmlake.operators.joins import lookup_join
-from filmlake.schemas import ROLE_TYPES, ROW_NO, SOURCES, TableSpec
+from filmlake.schemas import ROLE_TYPES, ROW_NO, SOURCES, Field, TableSpec
 from filmlake.sources.scratch import materialize
 
 TEXT_ROLES = [role for role, kind in ROLE_TYPES.items() if kind == "string"]
@@ -82,11 +82,21 @@ def count_present(columns: list[str]) -> Column:
     return sum(F.isnotnull(name).cast("int") for name in columns)
 
 
+def _value(field: Field) -> Column:
+    return to_bigint(field.role) if field.type == "bigint" else F.col(field.role)
+
+
+def has_bad_number() -> Column:
+    """Whether, after ``parse_numbers``, some numeric field held text that its column cannot."""
+
+    def numbers(spec: TableSpec) -> Column:
+        return sum(_value(f).isNotNull().cast("int") for f in spec.fields if not f.is_text)
+
+    return per_source({n: numbers(spec) for n, spec in SOURCES.items()}) < F.col("numeric_fields")
+
+
 def source_rows(numbered: DataFrame, spec: TableSpec, *extra: Column) -> DataFrame:
     """One source's sound records, after ``parse_numbers``, under its own names and types."""
-    columns = [
-        (to_bigint(field.role) if field.type == "bigint" else F.col(field.role)).alias(field.name)
-        for field in spec.fields
-    ]
+    columns = [_value(field).alias(field.name) for field in spec.fields]
     own = numbered.where((F.col("source") == spec.name) & ~F.col("malformed"))
     return own.select(ROW_NO, *columns, *extra)

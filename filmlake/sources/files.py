@@ -25,9 +25,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
-    def count_entries(self, name: str) -> int:
-        """The number of entries in a subfolder, 0 if there is no such folder."""
-        return len(self._fs.listStatus(self._at(name))) if self.exists(name) else 0
+    def names(self, name: str) -> list[str]:
+        """The names in a subfolder; none if there is no such folder."""
+        entries = self._fs.listStatus(self._at(name)) if self.exists(name) else []
+        return [entry.getPath().getName() for entry in entries]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))

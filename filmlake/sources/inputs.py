@@ -2,16 +2,46 @@
 
 from __future__ import annotations
 
+import logging
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmlake.errors import LoadRefused, Violations, describe
+from filmlake.operators.reshape import concat
 from filmlake.schemas import INPUTS, ROW_NO, SOURCES, Tables, TableSpec
 from filmlake.sources.concurrent import for_each
 from filmlake.sources.csv_files import read_csv_records
-from filmlake.sources.csv_records import parse_numbers, parse_records, source_rows
+from filmlake.sources.csv_records import (
+    has_bad_number,
+    parse_numbers,
+    parse_records,
+    source_rows,
+)
 from filmlake.sources.files import Folder
 from filmlake.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+
+class Reading(NamedTuple):
+    """Sources as read, and ``source, row_no, fault`` of the records that could not be read whole.
+
+    A ``malformed`` record has no row in its source, and a ``bad_number`` is null there. Tables that
+    already have the declared types cannot have a fault, and add no frame to ``faults``.
+    """
+
+    sources: Tables
+    faults: list[DataFrame]
+
+    def fault_counts(self) -> Violations:
+        """The records per source and fault."""
+        if not self.faults:
+            return {}
+        found = concat(self.faults).groupBy("source", "fault").count().collect()
+        return {(source, fault): records for source, fault, records in found}
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, such as the document collection or a feed, exactly as declared."""
@@ -29,12 +59,11 @@ def read_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_records(spark, {name: f"{data_dir}/delivery/{name}" for name in delivered})
 
 
-def read_sources(spark: SparkSession, data_dir: str, *names: str) -> Tables:
+def read_with_faults(spark: SparkSession, data_dir: str, *names: str) -> Reading:
     """Read the named sources, by default all five.
 
     A source is the table ``raw_<name>.parquet``, which has a ``row_no``, or else the headered CSV
-    file or folder ``raw_<name>.csv``. Malformed CSV records are left out and bad numbers are null;
-    ``csv_to_tables`` is the job that accounts for both.
+    file or folder ``raw_<name>.csv``.
     """
     folder, names = Folder(spark, data_dir), names or tuple(SOURCES)
     as_tables = [name for name in names if folder.exists(f"raw_{name}.parquet")]
@@ -42,10 +71,20 @@ def read_sources(spark: SparkSession, data_dir: str, *names: str) -> Tables:
     for name in as_text:
         if not folder.exists(f"raw_{name}.csv"):
             raise FileNotFoundError(f"neither raw_{name}.parquet nor raw_{name}.csv in {data_dir}")
-    sources = for_each(spark, as_tables, lambda name: _read_table(spark, data_dir, SOURCES[name]))
-    if as_text:
-        sources |= _read_csv_sources(spark, data_dir, as_text)
-    return {name: sources[name] for name in names}
+    tables = for_each(spark, as_tables, lambda name: _read_table(spark, data_dir, SOURCES[name]))
+    parts = [*tables.values(), *([_read_csv_sources(spark, data_dir, as_text)] if as_text else [])]
+    sources = {name: rows for part in parts for name, rows in part.sources.items()}
+    return Reading({name: sources[name] for name in names}, [f for p in parts for f in p.faults])
+
+
+def read_sources(spark: SparkSession, data_dir: str, *names: str, strict: bool = False) -> Tables:
+    """The sources of ``read_with_faults``. Faults are logged, or if ``strict`` refuse the read."""
+    reading = read_with_faults(spark, data_dir, *names)
+    if found := reading.fault_counts():
+        if strict:
+            raise LoadRefused(found)
+        log.warning("malformed records are left out and bad numbers are null: %s", describe(found))
+    return reading.sources
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,15 +97,17 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*[name.strip().lower() for name in rows.columns])
 
 
-def _read_csv_sources(spark: SparkSession, data_dir: str, names: list[str]) -> Tables:
+def _read_csv_sources(spark: SparkSession, data_dir: str, names: list[str]) -> Reading:
     records = read_csv_records(spark, {name: f"{data_dir}/raw_{name}.csv" for name in names})
     typed = materialize(parse_numbers(parse_records(records)).drop("file_name", "header", "record"))
     # Strict cleaning also drops a row for a gap in a column that is never loaded.
     filled = F.when(~F.col("has_gap"), True).alias("all_fields_filled")
-    return {name: source_rows(typed, SOURCES[name], filled) for name in names}
+    sources = {name: source_rows(typed, SOURCES[name], filled) for name in names}
+    fault = F.when(F.col("malformed"), "malformed").when(has_bad_number(), "bad_number")
+    return Reading(sources, [typed.select("source", ROW_NO, fault.alias("fault")).dropna()])
 
 
-def _read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+def _read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> Reading:
     rows = normalize_columns(spark.read.parquet(f"{data_dir}/raw_{spec.name}.parquet"))
     found = dict(rows.dtypes)
     declared = {ROW_NO: "bigint", **{field.name: field.type for field in spec.fields}}
@@ -75,4 +116,10 @@ def _read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFram
     casts = {
         name: F.col(name).try_cast(kind) for name, kind in declared.items() if found[name] != kind
     }
-    return rows.withColumns(casts) if casts else rows
+    if not casts:
+        return Reading({spec.name: rows}, [])
+    failed = [F.isnotnull(name) & cast.isNull() for name, cast in casts.items()]
+    faults = rows.where(F.greatest(F.lit(False), *failed)).select(
+        F.lit(spec.name), F.col(ROW_NO).try_cast("bigint"), F.lit("bad_number")
+    )
+    return Reading({spec.name: rows.withColumns(casts)}, [faults.toDF("source", ROW_NO, "fault")])

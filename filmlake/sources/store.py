@@ -9,6 +9,7 @@ a reader keeps its snapshot while others write.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import lru_cache
@@ -19,12 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmlake.operators.joins import lookup_join
-from filmlake.schemas import Tables
+from filmlake.operators.reshape import concat
+from filmlake.schemas import DERIVED_TABLES, Tables
 from filmlake.sources.concurrent import for_each_table
 from filmlake.sources.files import Folder
 from filmlake.sources.scratch import scratch_path
 
-# A table is rewritten as one part when reading it would take more joins or scans than these.
+# A table is rewritten as one part when reading it would take more scans than these.
 MAX_REMOVALS = 8
 MAX_PARTS = 64
 
@@ -96,7 +98,7 @@ class TableStore:
     def replace(self, tables: Tables) -> Snapshot:
         """Replace the given tables in one load."""
         load = self.begin()
-        for_each_table(tables, load.replace)
+        load.reload(tables)
         load.commit()
         return load
 
@@ -106,11 +108,14 @@ class Snapshot:
 
     def __init__(self, store: TableStore) -> None:
         self._store = store
-        self.version = store.folder.count_entries("manifests")
+        names = (re.fullmatch(r"(\d{10})\.json", name) for name in store.folder.names("manifests"))
+        self.version = max((int(name[1]) for name in names if name), default=0)
         manifest = {"load_id": None, "tables": {}}
         if self.version:
             manifest = json.loads(store.folder.read_text(_manifest_name(self.version)))
         self.last_load_id: str | None = manifest["load_id"]
+        #: Rises with every reload that undoes updates, so that streams know to start over.
+        self.generation: int = manifest.get("generation", 0)
         self._parts = {
             name: [Part(**part) for part in parts] for name, parts in manifest["tables"].items()
         }
@@ -124,16 +129,20 @@ class Snapshot:
             if if_absent is None:
                 raise LookupError(f"no table {name!r} in {self._store.folder.path}")
             return empty_frame(self._store.spark, if_absent)
-        first, *later = self._parts[name]
-        rows = self._read(first)
-        columns = rows.columns
-        for part in later:
-            change = self._read(part)
-            if part.removes:
-                rows = lookup_join(rows, change.select(*part.removes), part.removes, "left_anti")
-            if part.adds:
-                rows = rows.unionByName(change)
-        return rows.select(*columns)
+        parts = list(enumerate(self._parts[name]))
+        added = [self._read(p).withColumn("_added", F.lit(n)) for n, p in parts if p.adds]
+        rows = concat(added)
+        # All removals by the same columns take one join. A row goes if its key was removed later.
+        for keys in dict.fromkeys(tuple(part.removes) for _, part in parts[1:] if part.removes):
+            removals = concat(
+                self._read(part).select(*keys, F.lit(number).alias("_removed"))
+                for number, part in parts[1:]
+                if tuple(part.removes) == keys
+            )
+            latest = removals.groupBy(*keys).agg(F.max("_removed").alias("_removed"))
+            joined = lookup_join(rows, latest, keys, "left")
+            rows = joined.where(F.col("_added") >= F.zeroifnull("_removed")).drop("_removed")
+        return rows.select(*added[0].columns[:-1])
 
     def tables(self, *names: str) -> Tables:
         return {name: self.table(name) for name in names or self._parts}
@@ -170,6 +179,13 @@ class Load(Snapshot):
         """Drop a table if it exists, and recreate it without rows."""
         self.replace(name, empty_frame(self._store.spark, schema))
 
+    def reload(self, tables: Tables) -> None:
+        """Replace tables from their sources, and drop all that was derived from their old rows."""
+        stale = [derived for name in tables for derived in DERIVED_TABLES.get(name, ())]
+        if [name for name in stale if self._parts.pop(name, None)]:
+            self.generation += 1
+        for_each_table(tables, self.replace)
+
     def replace(self, name: str, rows: DataFrame, arranged: bool = False) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         self._parts.pop(name, None)
@@ -205,7 +221,7 @@ class Load(Snapshot):
                 self.replace(name, self.table(name))
         draft = f"_drafts/{uuid4().hex}.json"
         folder = self._store.folder
-        manifest = {"load_id": self.load_id, "tables": self._parts}
+        manifest = {"load_id": self.load_id, "generation": self.generation, "tables": self._parts}
         folder.write_text(draft, json.dumps(manifest, default=asdict, indent=1))
         folder.rename(draft, _manifest_name(self.version + 1))
         self.version, self.last_load_id = self.version + 1, self.load_id

@@ -38,9 +38,10 @@ def semi_join_valid_ids(spark: SparkSession, data_dir: str, source: str = "genre
     return kept.select(ROW_NO, *SOURCES[source].columns)
 
 
-def typed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned films with the columns and types of their table."""
-    return read_clean(spark, data_dir, "movies")["movies"]
+def typed_projection(spark: SparkSession, data_dir: str, source: str = "movies") -> DataFrame:
+    """A cleaned source with the columns and types of its table; a bad value is an error."""
+    names = ("movies", source) if SOURCES[source].is_child else (source,)
+    return read_clean(spark, data_dir, *names, strict=True)[source]
 
 
 def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:

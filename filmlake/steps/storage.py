@@ -9,6 +9,7 @@ from filmlake.analysis.questions import yearly_ratings
 from filmlake.functions.csv_text import header_names
 from filmlake.maintenance.tables import open_tables
 from filmlake.plans.cleaning import count_rows, read_clean
+from filmlake.schemas import EXTERNAL_SOURCES
 from filmlake.sources.collection import Collection
 from filmlake.sources.concurrent import for_each_table
 from filmlake.sources.exports import export_csv
@@ -23,18 +24,27 @@ RATINGS_BY_GENRE = """
 """
 
 
+def _external_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    if table not in EXTERNAL_SOURCES:
+        raise ValueError(
+            f"table must be one of {EXTERNAL_SOURCES}; build_tables loads the others together"
+        )
+    return read_clean(spark, data_dir, table, strict=True)[table]
+
+
 def table_replace(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "imdb"
 ) -> DataFrame:
     """Drop one external platform's table if present, and recreate it with its declared schema."""
-    return TableStore(spark, output_dir).replace(read_clean(spark, data_dir, table)).table(table)
+    rows = _external_table(spark, data_dir, table)
+    return TableStore(spark, output_dir).replace({table: rows}).table(table)
 
 
 def table_reload(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "rt"
 ) -> DataFrame:
     """Empty one external platform's table and fill it again; readers never see it empty."""
-    rows = read_clean(spark, data_dir, table)[table]
+    rows = _external_table(spark, data_dir, table)
     load = TableStore(spark, output_dir).begin()
     load.create(table, rows.schema)
     load.append(table, rows)
@@ -60,7 +70,7 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_query(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, text: str = RATINGS_BY_GENRE
 ) -> DataFrame:
-    """Run Spark SQL over the stored tables, which are loaded first if there are none."""
+    """Run Spark SQL over the stored tables, of which any missing ones are loaded first."""
     return open_tables(spark, data_dir, output_dir).snapshot().sql(text)
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from filmlake.functions.films import studio_tier
-from filmlake.maintenance.tables import apply_changes, films_with_change_id, open_tables
+from filmlake.maintenance.tables import applied_changes, apply_changes, open_tables
 from filmlake.plans.cleaning import as_table, first_complete_rows, in_years
-from filmlake.plans.feeds import winning_changes
+from filmlake.plans.feeds import changed_films, winning_changes
 from filmlake.plans.linking import named_credits
 from filmlake.schemas import MAJOR_FROM, ROW_NO, TABLES
 from filmlake.sources.store import Load, Snapshot, TableStore
@@ -44,12 +44,17 @@ def stream_clean_movies(
 
 
 def yearly_figures(snapshot: Snapshot) -> DataFrame:
-    """Films, mean rating and changed films per release year of the stored films."""
+    """Films, mean rating and changed films per release year of the stored films.
+
+    The applied changes carry their years, so they are counted without a join to the films.
+    """
+    changed = changed_films(applied_changes(snapshot)).select("release_year", "change_id")
     return (
-        films_with_change_id(snapshot)
+        snapshot.table("movies")
+        .unionByName(changed, allowMissingColumns=True)
         .groupBy("release_year")
         .agg(
-            F.count("*").alias("films"),
+            F.count("id").alias("films"),
             F.avg("scaled_rating").alias("avg_rating"),
             F.count("change_id").alias("changed_films"),
         )
@@ -60,9 +65,17 @@ def keep_years_current(changes: DataFrame, store: TableStore) -> DataStreamWrite
     """Apply a stream of changes to the stored ``movies``, and maintain ``yearly_figures``."""
 
     def apply(load: Load, winners: DataFrame) -> None:
-        apply_changes(load, winners)
-        # Finding the old values to subtract would scan the same columns, and sums would drift.
-        load.replace("yearly_figures", yearly_figures(load))
+        before = load.table("movies")
+        applied = apply_changes(load, winners)
+        figures = yearly_figures(load)
+        if "yearly_figures" in load:
+            # Only the study years that films leave or enter are added up again. Subtracting the
+            # old values instead would let the sums drift.
+            left = before.join(applied, "id", "left_semi").select("release_year")
+            years = materialize(left.union(changed_films(applied)[["release_year"]]).distinct())
+            load.delete(["yearly_figures"], years)
+            figures = figures.where(F.col("release_year").isin([y for (y,) in years.collect()]))
+        load.append("yearly_figures", figures)
 
     return into_store(winning_changes(changes), store, apply)
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from filmlake.session import build_session
+from filmlake.session import build_session, settings
 from tests.awkward import write_awkward_tables
-from tests.support import sample_data, settings, write_tables
+from tests.support import sample_data, write_tables
 
 
 @pytest.fixture(scope="session")

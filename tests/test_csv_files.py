@@ -10,15 +10,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from filmlake.documents import document_json_roundtrip, load_documents_lenient
-from filmlake.ingest import csv_to_tables
+from filmlake.errors import LoadRefused
+from filmlake.ingest import build_tables, clean_sources, csv_to_tables
 from filmlake.plain_sql import plain_sql
 from filmlake.plans.cleaning import read_clean
 from filmlake.schemas import SOURCES
+from filmlake.session import settings
 from filmlake.sources.csv_files import read_csv_records
 from filmlake.sources.exports import export_csv
 from filmlake.sources.inputs import read_source
 from filmlake.sources.store import TableStore
-from tests.support import assert_same_rows, rows_of, run_sql, settings
+from filmlake.steps import typed_projection
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 def records_in_order(spark, path):
@@ -76,6 +79,31 @@ def test_a_gap_in_an_undeclared_column_drops_the_row(spark, tmp_path):
     assert rows_of(read_clean(spark, str(tmp_path), "movies")["movies"]) == [(1, "B", 2001, 0.5)]
 
 
+def test_unreadable_records_refuse_the_strict_load_and_are_accounted_for(spark, tmp_path, caplog):
+    for name, spec in SOURCES.items():
+        (tmp_path / f"raw_{name}.csv").write_text(",".join(spec.columns) + "\n")
+    with open(tmp_path / "raw_movies.csv", "a") as file:
+        file.write('1,A,2000,0.5\n2,B,2000,oops\n3,Twelve 12" Single,2000,0.5\n4,D,2000,\n')
+    counts = "movies: bad_number in 1 rows; movies: malformed in 1 rows"
+
+    assert build_tables(spark, str(tmp_path)).isEmpty()
+    assert f"all tables stay empty: {counts}" in caplog.text
+    verdicts = [verdict for *_, verdict in rows_of(clean_sources(spark, str(tmp_path)))]
+    assert verdicts == ["kept", "bad_number", "malformed", "incomplete"]
+    assert read_source(spark, str(tmp_path), "movies").count() == 3
+    assert f"bad numbers are null: {counts}" in caplog.text
+
+
+def test_typed_projection_takes_any_source_and_fails_on_a_bad_value(spark, folder_with, tmp_path):
+    data_dir = folder_with(raw_movies=[(1, "A", 2000.0, 0.5)], raw_studios=[(1, "S"), (2, "T")])
+    assert rows_of(typed_projection(spark, data_dir, "studios")) == [(1, "S")]
+    columns = "row_no int, id int, name string, date int, scaled_rating string"
+    texts = spark.createDataFrame([(1, 1, "A", 2000, "oops"), (2, 2, "B", 2000, None)], columns)
+    texts.write.parquet(str(tmp_path / "raw_movies.parquet"))
+    with pytest.raises(LoadRefused, match="movies: bad_number in 1 rows"):
+        typed_projection(spark, str(tmp_path))
+
+
 def test_table_columns_are_normalized_and_checked(spark, tmp_path):
     table = spark.createDataFrame([(1, 7, "A")], "row_no int, ` ID ` int, Studio string")
     for name in ("studios", "genres"):

@@ -5,9 +5,10 @@ import math
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from filmlake import documents, ingest
+from filmlake import documents, ingest, steps
+from filmlake.errors import LoadRefused
 from filmlake.ingest.database_load import copy_to_database
-from filmlake.ingest.tables import LoadRefused, load_tables
+from filmlake.ingest.tables import load_tables
 from filmlake.plans.cleaning import clean, read_clean
 from filmlake.plans.linking import link_documents
 from filmlake.schemas import TABLES
@@ -122,3 +123,10 @@ def test_a_document_load_replaces_unless_asked_to_append(spark, folder_with, tmp
     assert documents.load_documents_lenient(spark, data_dir, output_dir, append=True).count() == 2
     assert "'documents': 2, 'with_letterboxd': 2, 'with_imdb': 0" in caplog.text
     assert documents.load_documents_lenient(spark, folder_with(), output_dir).isEmpty()
+
+
+@pytest.mark.parametrize("job", [steps.table_replace, steps.table_reload])
+@pytest.mark.parametrize("table", ["movies", "genres", "unknown"])
+def test_only_external_tables_are_replaced_on_their_own(spark, job, table):
+    with pytest.raises(ValueError, match="imdb"):
+        job(spark, "not read", table=table)

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from filmlake import analysis
 from filmlake.catalog import JOBS
 from filmlake.operators.joins import lookup_join
-from tests.support import executed_plan, settings
+from filmlake.plans.linking import link_strictly
+from filmlake.session import settings
+from filmlake.sources.inputs import read_sources
+from tests.support import executed_plan
 
 # Thresholds at which a few thousand rows behave like a large table.
 AS_IF_LARGE = {
@@ -59,3 +62,16 @@ def test_nothing_is_broadcast_or_windowed_on_large_data(spark, tiny, job):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = executed_plan(JOBS[job](spark, tiny))
     assert not re.search("Broadcast|Cartesian|Python|Window", plan)
+
+
+def shuffles(spark, build):
+    unadapted = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, unadapted):
+        plan = build()._jdf.queryExecution().executedPlan().toString()
+    return len(re.findall(r"- Exchange", plan))
+
+
+def test_the_main_jobs_need_few_shuffles(spark, tiny):
+    linking = shuffles(spark, lambda: link_strictly(read_sources(spark, tiny)))
+    tiers = shuffles(spark, lambda: analysis.studio_tier_ratings(spark, tiny))
+    assert linking <= 15 and tiers <= 12, (linking, tiers)

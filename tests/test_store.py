@@ -6,12 +6,13 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from filmlake.session import settings
 from filmlake.sources import store as store_module
 from filmlake.sources.collection import Collection
 from filmlake.sources.inputs import read_input
 from filmlake.sources.scratch import materialize, shared_folder
 from filmlake.sources.store import TableStore
-from tests.support import assert_same_rows, executed_plan, rows_of, settings
+from tests.support import assert_same_rows, executed_plan, rows_of
 
 
 @pytest.fixture
@@ -122,3 +123,23 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_stray_and_archived_manifests_do_no_harm(spark, store, tmp_path):
+    for label in ("old", "new"):
+        store.replace({"t": numbers(spark, 0, 1, label)})
+    (tmp_path / "manifests" / "0000000001.json").rename(tmp_path / "archived.json")
+    for name in ("notes.txt", "0000000009.json.bak"):
+        (tmp_path / "manifests" / name).write_text("")
+    assert rows_of(store.table("t")) == [(0, "new")]
+    assert store.replace({"t": numbers(spark, 0, 1)}).version == 3
+
+
+def test_many_updates_are_read_through_one_join(spark, store):
+    load = store.begin()
+    load.replace("t", numbers(spark, 0, 4))
+    load.delete(["t"], spark.range(3))
+    load.upsert("t", numbers(spark, 1, 3, "b"), ["id"])
+    load.delete(["t"], spark.range(2, 3))
+    assert rows_of(load.table("t")) == [(1, "b"), (3, "a")]
+    assert executed_plan(load.table("t")).count("Join") == 1
