@@ -13,14 +13,7 @@ from filmlake.functions.text import match_key
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.ordered import last_before, scan_slices, slice_by_range
 from filmlake.plans.cleaning import read_clean
-from filmlake.plans.feeds import (
-    ON_TIME_HOURS,
-    hours,
-    keyed_ratings,
-    latest_ratings,
-    timeliness,
-    usable_ratings,
-)
+from filmlake.plans.feeds import hours, keyed_ratings, latest_ratings, timeliness, usable_ratings
 from filmlake.sources.scratch import materialize
 from filmlake.sources.store import Load, TableStore
 from filmlake.streaming.runtime import consume, first_deliveries, into_store
@@ -42,9 +35,18 @@ _GAPS_SCHEMA = (
 )
 
 
-def _once_in_log_order(feed: DataFrame) -> DataFrame:
-    """Drop repeated deliveries. Copies share their log time, so old state can be let go."""
-    return first_deliveries(feed.withWatermark("logged_at", f"{ON_TIME_HOURS} hours"))
+def _record_new(load: Load, table: str, updates: DataFrame) -> DataFrame:
+    """Add to a table the updates that it lacks, once each, and return those.
+
+    Copies share their log time, so only the stored rows of the batch's own time span are read. A
+    watermark would need no table, but it would drop the rows of a file that comes late.
+    """
+    logged = F.unix_micros("logged_at")
+    span = updates.agg(F.min(logged), F.max(logged)).first()
+    stored = load.table(table, if_absent=updates.schema).where(
+        F.col("logged_at").between(*[F.timestamp_micros(F.lit(end or 0)) for end in span])
+    )
+    return load.append(table, updates.distinct().join(stored, "update_id", "left_anti"))
 
 
 def keep_latest_ratings(feed: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -75,7 +77,8 @@ def keep_daily_ratings(feed: DataFrame, store: TableStore) -> DataStreamWriter:
     utc_day = F.date_from_unix_date(((seen - F.pmod(seen, hours(24))) / hours(24)).cast("int"))
     on_time, rating = F.col("reason") == "on_time", nan_as_null("rating")
 
-    def apply(load: Load, updates: DataFrame) -> None:
+    def apply(load: Load, batch: DataFrame) -> None:
+        updates = _record_new(load, "updates", batch).withColumn("reason", timeliness())
         load.append("set_aside", updates.where(~on_time))
         added = (
             updates.where(on_time)
@@ -88,7 +91,7 @@ def keep_daily_ratings(feed: DataFrame, store: TableStore) -> DataStreamWriter:
         days = added.join(stored, key, "left").select("platform", "day", *totals)
         load.upsert("daily_ratings", days, key)
 
-    return into_store(_once_in_log_order(feed).withColumn("reason", timeliness()), store, apply)
+    return into_store(feed, store, apply)
 
 
 def stream_daily_ratings(
@@ -96,8 +99,8 @@ def stream_daily_ratings(
 ) -> DataFrame:
     """Summarize the feed per platform and UTC day of observation.
 
-    An update is late by its own two times, not by a watermark, so batch boundaries never decide
-    what counts.
+    An update is late by its own two times, not by a watermark, so neither batch boundaries nor
+    delayed files decide what counts.
     """
     store = TableStore(spark, output_dir)
     latest = consume(data_dir, "rating_feed", store, keep_daily_ratings, follow)
@@ -173,11 +176,11 @@ def keep_platform_gaps(imdb: DataFrame, rt: DataFrame, store: TableStore) -> Dat
     """
     seen_at = F.col("seen_at")
 
-    def apply(load: Load, updates: DataFrame) -> None:
+    def apply(load: Load, batch: DataFrame) -> None:
+        updates = _record_new(load, "sightings", batch)
         earliest = updates.agg(F.min(F.unix_micros(seen_at))).first()[0]
         if earliest is None:
             return
-        load.append("sightings", updates)
         recent = load.table("sightings").where(
             seen_at >= F.timestamp_micros(earliest - hours(PAIRING_HOURS))
         )
@@ -187,7 +190,7 @@ def keep_platform_gaps(imdb: DataFrame, rt: DataFrame, store: TableStore) -> Dat
         load.upsert("platform_gaps", pairs, ["rt_update_id"])
 
     on_time = usable_ratings(imdb.unionByName(rt)).where(timeliness() == "on_time")
-    return into_store(_once_in_log_order(on_time.drop("title", "year")), store, apply)
+    return into_store(on_time.drop("title", "year"), store, apply)
 
 
 def stream_platform_gaps(

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from filmlake.schemas import INPUTS, ROW_NO
-from filmlake.session import is_local
+from filmlake.session import is_local, settings
 from filmlake.sources.inputs import read_input
 from filmlake.sources.scratch import materialize
 from filmlake.sources.store import Load, Snapshot, TableStore
 
 BATCHES = 3
+# A batch takes files up to this size in all, and further batches take the rest.
+BATCH_BYTES = 8 << 30
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Turns a stream into the writer that keeps tables of the store current.
 Maintainer = Callable[[DataFrame, TableStore], DataStreamWriter]
@@ -31,7 +34,7 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that first brings it.
 
     Unlike ``dropDuplicates`` on a stream, an aggregation merges the copies of a row before the
-    shuffle. A watermark on one of the columns lets it forget old rows.
+    shuffle.
     """
     seen = with_batch_time(stream).groupBy(*stream.columns)
     is_new = (F.min("batch") == F.max("batch")).alias("is_new")
@@ -44,7 +47,8 @@ def into_store(
     """A writer that applies each batch to the store exactly once, as one load.
 
     The load is named after the batch. A batch that Spark repeats after a stop therefore resumes
-    its load, or is skipped if that had been committed. The stream must be the store's only writer.
+    its load, or is skipped if that had been committed. The stream must be the store's only writer
+    while it runs. After a reload has undone its updates, it starts again from the first row.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -57,7 +61,9 @@ def into_store(
             load.commit()
 
     writer = updates.writeStream.outputMode("update").foreachBatch(write_batch)
-    return writer.option("checkpointLocation", f"{store.folder.path}/checkpoint")
+    generation = store.snapshot().generation
+    checkpoint = f"checkpoint-{generation}" if generation else "checkpoint"
+    return writer.option("checkpointLocation", f"{store.folder.path}/{checkpoint}")
 
 
 def consume(
@@ -69,8 +75,7 @@ def consume(
     ones. Without, it is a finished table, which is replayed in the order in which it was logged.
     """
     if follow:
-        arriving = store.spark.readStream.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
-        catch_up(arriving, store, maintain)
+        catch_up(f"{data_dir}/{name}.parquet", INPUTS[name], store, maintain)
     else:
         log = read_input(store.spark, data_dir, name)
         arrival = F.col(ROW_NO) if ROW_NO in log.columns else F.unix_micros("logged_at")
@@ -78,9 +83,11 @@ def consume(
     return store.snapshot()
 
 
-def catch_up(stream: DataFrame, store: TableStore, maintain: Maintainer) -> None:
-    """Start a stream from its checkpoint, process all that has arrived, and stop."""
-    with _stream_defaults(store.spark):
+def catch_up(path: str, schema: str | StructType, store: TableStore, maintain: Maintainer) -> None:
+    """Start a stream of Parquet files from its checkpoint, process all that is there, and stop."""
+    spark = store.spark
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
+    with settings(spark, _stream_defaults(spark)):
         query = maintain(stream, store).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -91,10 +98,11 @@ def replay(
     """Backfill a stream from a table, in about equally large batches along a numeric ``order``.
 
     The batches arrive one by one in ``inbox``, and the stream stops and resumes between them.
-    A store is backfilled once: calling this again only finishes a replay that was interrupted.
+    Calling this again finishes a replay that was interrupted, and adds the rows that are new.
     """
     folder = store.folder
-    if not folder.exists("backlog"):
+    inbox, is_repeat = f"{folder.path}/inbox/*", folder.exists("backlog")
+    if not is_repeat:
         shares = [step / batches for step in range(1, batches + 1)]
         *bounds, _ = log.agg(F.percentile_approx(order, shares)).first()[0] or [None]
         batch = sum(((order > bound).cast("int") for bound in bounds), F.lit(0))
@@ -104,24 +112,26 @@ def replay(
     for number in range(batches):
         if folder.exists(f"backlog/batch={number}"):
             folder.rename(f"backlog/batch={number}", f"inbox/{number}")
-        if folder.exists(f"inbox/{number}"):
-            inbox = store.spark.readStream.schema(log.schema).parquet(f"{folder.path}/inbox/*")
-            catch_up(inbox, store, maintain)
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+            catch_up(inbox, log.schema, store, maintain)
+    if is_repeat:
+        if folder.names("inbox"):
+            log = log.exceptAll(store.spark.read.schema(log.schema).parquet(inbox))
+        if not log.isEmpty():
+            name = uuid4().hex
+            log.write.parquet(f"{folder.path}/_drafts/{name}")
+            folder.rename(f"_drafts/{name}", f"inbox/{name}")
+        if folder.names("inbox"):
+            catch_up(inbox, log.schema, store, maintain)
+
+
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
     """Settings that a stream copies when it starts; the session's own choices take precedence."""
-    # The next batch drops expired state anyway, so an extra batch just for that is wasted.
-    defaults = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    defaults = {
+        # The state has an entry per film, credit or update, which must not fill the heap.
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
     if is_local(spark):
         # State partitions are never coalesced, and 200 of them are too many for one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

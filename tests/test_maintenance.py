@@ -2,7 +2,7 @@
 
 import pytest
 
-from filmlake import ingest, maintenance
+from filmlake import ingest, maintenance, streaming
 from filmlake.plain_sql import plain_sql
 from filmlake.schemas import BASE_SOURCES
 from filmlake.sources.collection import Collection, studio_entries
@@ -62,3 +62,36 @@ def test_refreshing_ratings_leaves_the_other_fields_alone(spark, awkward, tmp_pa
         " WHERE source_flags.has_letterboxd"
     )
     assert_same_rows(base.drop("doc_id", "ratings", "source_flags"), run_sql(awkward, before))
+
+
+TWO_FILMS = {
+    "raw_movies": [(1, "A", 2000.0, 0.5), (2, "B", 2000.0, 0.5)],
+    "raw_studios": [(1, "S"), (2, "S")],
+    "movie_changes": [
+        (5, 1, False, "New", 2001.0, 1.0, at(9), at(9)),
+        (6, 2, False, "Too old", 1950.0, 1.0, at(9), at(9)),
+    ],
+}
+
+
+@pytest.mark.parametrize(
+    ("update", "expected"),
+    [
+        (maintenance.merge_movie_changes, [(1, "New", 2001, 1.0, 5)]),
+        (streaming.stream_yearly_ratings, [(2001, 1, 1.0, 1)]),
+    ],
+)
+def test_changes_apply_again_after_a_reload(spark, folder_with, tmp_path, update, expected):
+    data_dir = folder_with(**TWO_FILMS)
+    for _ in range(2):
+        ingest.build_tables(spark, data_dir, str(tmp_path))
+        assert rows_of(update(spark, data_dir, str(tmp_path))) == expected
+
+
+def test_missing_tables_are_loaded_without_the_children_of_removed_films(
+    spark, folder_with, tmp_path
+):
+    data_dir = folder_with(**TWO_FILMS)
+    maintenance.merge_movie_changes(spark, data_dir, str(tmp_path))
+    remaining = maintenance.cascade_delete(spark, data_dir, str(tmp_path))
+    assert rows_of(remaining) == [("movies", 1, "New"), ("studios", 1, "S")]

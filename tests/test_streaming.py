@@ -9,6 +9,7 @@ from filmlake.plain_sql import plain_sql
 from filmlake.schemas import INPUTS
 from filmlake.sources.inputs import read_input
 from filmlake.sources.store import Load, TableStore
+from filmlake.streaming import runtime
 from filmlake.streaming.films import keep_movies_clean, keep_tiers_current
 from filmlake.streaming.ratings import keep_latest_ratings
 from filmlake.streaming.runtime import replay
@@ -90,3 +91,31 @@ def test_following_a_folder_takes_only_the_new_files(spark, tmp_path):
 
     assert deliver((5, 1, "A", 2000.0, 0.5), (6, 2, "B", 2000.0, 0.5)) == [(1, "A"), (2, "B")]
     assert deliver((1, 1, "Old", 1950.0, 0.5), (2, 2, "First", 2000.0, 0.5)) == [(2, "First")]
+
+
+def test_a_file_that_is_delayed_by_a_week_counts_once(spark, tmp_path):
+    def deliver(*times):
+        rows = [(hour, "rt", "A", 2000, 0.5, at(hour), at(hour + 1)) for hour in times]
+        arrived = spark.createDataFrame(rows, INPUTS["rating_feed"]).coalesce(1)
+        arrived.write.parquet(str(tmp_path / "rating_feed.parquet"), mode="append")
+        days = streaming.stream_daily_ratings(spark, str(tmp_path), str(tmp_path / "out"), True)
+        return rows_of(days.select(F.day("day"), "updates"))
+
+    assert deliver(0, 170) == [(1, 1), (8, 1)]
+    assert deliver(171) == [(1, 1), (8, 2)]
+    assert deliver(0, 2, 2) == [(1, 2), (8, 2)]
+
+
+def test_replaying_a_grown_table_takes_the_new_rows(spark, folder_with, tmp_path):
+    films = [(1, "A", 2000.0, 0.5), (2, "B", 2000.0, 0.5)]
+    for count in (1, 2):
+        data_dir = folder_with(raw_movies=films[:count])
+        assert streaming.stream_clean_movies(spark, data_dir, str(tmp_path)).count() == count
+
+
+def test_batches_are_bounded_and_state_is_kept_off_the_heap(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "BATCH_BYTES", 1)
+    rows = spark.createDataFrame([(n, n, "A", 2000.0, 0.5) for n in (1, 2)], INPUTS["raw_movies"])
+    rows.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/raw_movies.parquet")
+    assert streaming.stream_clean_movies(spark, str(tmp_path), f"{tmp_path}/out", True).count() == 2
+    assert runtime.ROCKSDB_STATE in (tmp_path / "out/checkpoint/offsets/1").read_text()
