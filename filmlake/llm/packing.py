@@ -26,12 +26,13 @@ SEQUENCE_TOKENS = 2048
 PARTNERS = 4
 # A sequence id is made of its partition, the number of the exchange and its bin.
 _BIN_BITS, _EXCHANGE_BITS = 24, 6
+_PIECE = ["doc_id", "piece"]
 _STATE = {
     "sequence_id": "long",
     "offset": "long",
-    "_sequences": "long",
-    "_lower_bound": "long",
-    "_offered": "boolean",
+    "sequences": "long",
+    "lower_bound": "long",
+    "offered": "boolean",
 }
 
 
@@ -68,38 +69,39 @@ def pack(
 ) -> Packing:
     """Give each ``doc_id, piece, length`` a ``sequence_id`` and its ``offset``, gapless from 0.
 
-    Other columns travel along; ones with these two names are replaced. Equal lengths are taken in
-    the order of ``doc_id, piece``, so the result does not depend on how the input is partitioned.
-    No pieces give no rows. A task holds about ``partition_pieces`` rows at once.
+    ``doc_id, piece`` must be unique. Other columns stay, but ones with the two new names are
+    replaced. Equal lengths are taken in the order of ``doc_id, piece``, so the result does not
+    depend on how the input is partitioned. No pieces give no rows. A task holds the lengths of about
+    ``partition_pieces`` pieces at once.
     """
     if not PARTNERS <= partition_pieces <= 1 << (_BIN_BITS - 2):
         raise ValueError(f"partition_pieces must be from {PARTNERS} to {1 << (_BIN_BITS - 2)}")
-    pieces, total = store_and_count(pieces.drop("_partition", *_STATE))
+    pieces, total = store_and_count(pieces.drop("sequence_id", "offset"))
     partitions = max(1, -(-total // partition_pieces))
-    waiting = pieces.withColumn(
-        "_partition", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(partitions))
-    ).withColumns({name: F.lit(None).cast(kind) for name, kind in _STATE.items()})
+    waiting = pieces.select(
+        *_PIECE,
+        "length",
+        F.pmod(F.xxhash64(*_PIECE), F.lit(partitions)).alias("partition"),
+        *[F.lit(None).cast(kind).alias(name) for name, kind in _STATE.items()],
+    )
 
     results = []
     for exchange in count():
         offer = partition_pieces // PARTNERS if partitions > 1 else 0
         packed, found = store_and_measure(
-            _pack_partitions(waiting, capacity, exchange, offer), offered=F.count_if("_offered")
+            _pack_partitions(waiting, capacity, exchange, offer), offered=F.count_if("offered")
         )
-        results.append(packed.withColumn("_exchange", F.lit(exchange)))
+        results.append(packed.withColumn("exchange", F.lit(exchange)))
         if not found["offered"]:
             break
         partitions = -(-partitions // PARTNERS)
-        waiting = packed.where("_offered").withColumn(
-            "_partition", F.floor(F.col("_partition") / PARTNERS)
-        )
+        pooled = F.floor(F.col("partition") / PARTNERS)
+        waiting = packed.where("offered").withColumn("partition", pooled)
 
     rows = concat(results)
-    figures = ["exchange", "partition", "sequences", "lower_bound"]
-    return Packing(
-        rows.where(~F.col("_offered")).select(*pieces.columns, "sequence_id", "offset"),
-        rows.select(*[F.col(f"_{name}").alias(name) for name in figures]).distinct(),
-    )
+    places = rows.where(~F.col("offered")).select(*_PIECE, "sequence_id", "offset")
+    certificates = rows.select("exchange", "partition", "sequences", "lower_bound").distinct()
+    return Packing(pieces.join(places, _PIECE), certificates)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -129,17 +131,17 @@ def _pack_partitions(rows: DataFrame, capacity: int, exchange: int, offer: int)
             if before.max() <= bins.max():
                 bins, offsets = before, table["offset"].to_numpy()
         sequences, bound = bins.max() + 1, lower_bound(lengths, capacity)
-        origin = table["_partition"][0].as_py() << _EXCHANGE_BITS | exchange
+        origin = table["partition"][0].as_py() << _EXCHANGE_BITS | exchange
         state = {
             "sequence_id": origin << _BIN_BITS | bins,
             "offset": offsets,
-            "_sequences": np.full(len(bins), sequences),
-            "_lower_bound": np.full(len(bins), bound),
-            "_offered": _in_emptiest(bins, lengths, capacity, offer if sequences > bound else 0),
+            "sequences": np.full(len(bins), sequences),
+            "lower_bound": np.full(len(bins), bound),
+            "offered": _in_emptiest(bins, lengths, capacity, offer if sequences > bound else 0),
         }
         return pa.table({name: state.get(name, table[name]) for name in table.column_names})
 
-    return rows.groupBy("_partition").applyInArrow(pack_one, rows.schema)
+    return rows.groupBy("partition").applyInArrow(pack_one, rows.schema)
 
 
 def _in_emptiest(bins: np.ndarray, lengths: np.ndarray, capacity: int, limit: int) -> np.ndarray:
