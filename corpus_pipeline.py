@@ -63,11 +63,11 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document, with its ``sequence_id``, its ``offset`` and its ``ids_crc32``.
+    """Each piece of each document, with its token ``ids``, its ``sequence_id`` and its ``offset``.
 
-    A null or empty text is a piece of one token.
+    A null or empty text is a piece of one token. ``assemble_sequences`` joins the pieces up.
     """
-    return pack(cut_documents(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")).pieces
+    return pack(cut_documents(docs)).pieces
 
 
 STAGES = [
