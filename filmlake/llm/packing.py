@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from filmlake.llm.bins import best_fit_decreasing, lower_bound
 from filmlake.llm.corpus import store_and_count, store_and_measure, texts_of
+from filmlake.llm.selection import broadcast_if_few
 from filmlake.llm.tokens import ID_BYTES, tokenize
 from filmlake.operators.reshape import concat, ordered_list
 
@@ -101,7 +102,7 @@ def pack(
     rows = concat(results)
     places = rows.where(~F.col("offered")).select(*_PIECE, "sequence_id", "offset")
     certificates = rows.select("exchange", "partition", "sequences", "lower_bound").distinct()
-    return Packing(pieces.join(places, _PIECE), certificates)
+    return Packing(pieces.join(broadcast_if_few(places, 4 * total), _PIECE), certificates)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

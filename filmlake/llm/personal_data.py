@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from filmlake.llm.corpus import store, store_and_count, texts_of
 from filmlake.llm.mentions import IDENTIFIER, all_phrases, find_mentions
+from filmlake.llm.selection import BROADCAST_NUMBERS, broadcast_if_few
 from filmlake.operators.joins import lookup_join
 
-#: Up to this many 64-bit phrase keys are broadcast. Beyond it, all phrases are counted.
-BROADCAST_PHRASES = 2_000_000
 _PATTERN = ["phrase", "side"]
+_NUMBERS_PER_SPAN = 8
 
 
 @dataclass(frozen=True)
@@ -65,6 +65,7 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     Overlapping spans become one placeholder, named after the first. Other texts stay as they are.
     """
+    spans, count = store_and_count(spans.select("doc_id", "kind", "start_byte", "end_byte"))
     earlier = (
         Window.partitionBy("doc_id")
         .orderBy("start_byte", F.desc("end_byte"), "kind")
@@ -89,7 +90,7 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
     rewritten = F.transform(F.array(F.col("text").cast("binary")), rewrite)[0]
     return (
         docs.drop("_edit")
-        .join(edits, "doc_id", "left")
+        .join(broadcast_if_few(edits, _NUMBERS_PER_SPAN * count), "doc_id", "left")
         .withColumn("text", F.when(F.isnull("_edit"), F.col("text")).otherwise(rewritten))
         .drop("_edit")
     )
@@ -109,7 +110,7 @@ def _graph(mentions: DataFrame, texts: DataFrame, rules: Bootstrap) -> DataFrame
     )
     # Wherever else a pattern's words occur, an ordinary word fills its slot.
     phrases = all_phrases(texts)
-    if count <= BROADCAST_PHRASES:
+    if count <= BROADCAST_NUMBERS:
         phrases = phrases.join(F.broadcast(patterns.select("phrase")), "phrase", "left_semi")
     ordinary = F.greatest(F.col("count") - F.col("filled"), F.lit(0))
     at_best = rules.confidence(F.col("instances"), F.lit(0), F.col("ordinary"))
