@@ -17,6 +17,7 @@ from filmlake.llm.mixing import mix
 from filmlake.llm.near_duplicates import Similarity, near_duplicate_groups
 from filmlake.llm.packing import cut_documents, pack
 from filmlake.llm.personal_data import find_personal_data, redact
+from filmlake.llm.selection import keep_documents
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.8
@@ -39,8 +40,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates. Texts without words all stay."""
     docs = one_per_id(docs, *COLUMNS)
-    kept = near_duplicate_groups(docs, NEAR_DUPLICATES).where("kept")
-    return docs.join(kept, "doc_id", "left_semi")
+    return keep_documents(docs, near_duplicate_groups(docs, NEAR_DUPLICATES).where("kept"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     docs = one_per_id(docs, *COLUMNS)
     counted, total = count_tokens(docs)
     chosen = mix(counted, DEFAULT_RECIPE, int(MIXTURE_SHARE * total), max_epochs=1)
-    return docs.join(chosen, "doc_id", "left_semi")
+    return keep_documents(docs, chosen)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
