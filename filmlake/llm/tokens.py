@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from itertools import chain
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -12,16 +14,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from filmlake.llm.arrays import from_bytes, small_batches, to_bytes, to_lists
+from filmlake.llm.arrays import from_bytes, offsets_of, small_batches, to_bytes, to_lists
 from filmlake.llm.corpus import or_empty
+from filmlake.llm.words import hash_spans
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
-CACHED_WORDS = 600_000
-_TEXT_BYTES_AT_ONCE = 2 << 20
-_WORDS_AT_ONCE = 512
+CACHE_BYTES = 40 << 20
+_SLOT_BITS = 22
+_TEXT_BYTES_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = 64
 
 
 def default_tokenizer() -> str:
@@ -30,60 +35,113 @@ def default_tokenizer() -> str:
 
 
 class Encoder:
-    """Encodes batches of texts, and asks the tokenizer about each distinct word only once.
+    """Encodes batches of texts, and asks the tokenizer only about the words that are new to it.
 
-    A byte-level BPE never merges a visible character with white space after it, so a text cut at
-    those places has the same ids. Texts for any other kind of tokenizer are left whole.
+    A byte-level BPE never merges a visible character with white space after it, or a letter with
+    punctuation. A text cut at those places therefore has the same ids. Texts for any other kind of
+    tokenizer are left whole.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self.end = np.array(end_id, ID_TYPE).tobytes()
-        self.known: dict[str, bytes] = {}
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self.by_words = (
-            isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and tokenizer.normalizer is None
-            and not any(t.lstrip or t.rstrip or t.content.split() != [t.content] for t in added)
-        )
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.by_words = _is_plain_byte_level(self.tokenizer)
+        self._end = np.array(end_id, ID_TYPE).tobytes()
+        self._token_bytes = _token_bytes(self.tokenizer)
+        self._forget()
+
+    @property
+    def cached_bytes(self) -> int:
+        return self._words.nbytes + self._ids.nbytes
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids, followed by the end id."""
-        words, offsets = self._cut(texts)
-        words = words.dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = self._look_up(distinct).take(words.indices)
-        joined = pc.binary_join(to_lists(ids, offsets), b"")
-        return pc.binary_join_element_wise(joined, self.end, b"")
-
-    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        if not self.by_words:
+            ids = [np.array(self._ask(text), ID_TYPE) for text in texts.to_pylist()]
+            return pa.array([own.tobytes() + self._end for own in ids], pa.binary())
         data, text_offsets = to_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self.by_words:
-            is_cut[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
-            # White space beyond ASCII starts with the byte C2, or with one of E1 to E3.
-            is_cut[2:-1] &= data[:-2] != 0xC2
-            is_cut[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+        is_cut = _sure_boundaries(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        return from_bytes(data, cuts, pa.string()), np.searchsorted(cuts, text_offsets)
+        entries = self._look_up(data, cuts)
+        ids = to_lists(self._ids.take(entries), np.searchsorted(cuts, text_offsets))
+        return pc.binary_join_element_wise(pc.binary_join(ids, b""), self._end, b"")
+
+    def _ask(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _forget(self) -> None:
+        # A slot names the latest word that was hashed to it, at first the empty word.
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+
+    def _look_up(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """The entry of each word in the cache. Hashes find an entry, and the bytes confirm it."""
+        if self.cached_bytes > CACHE_BYTES:
+            self._forget()
+        words = from_bytes(data, cuts, pa.string())
+        slots = (hash_spans(data, cuts[:-1], cuts[1:]) >> (64 - _SLOT_BITS)).view(np.int64)
+        entries = self._slots[slots]
+        missed = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
+        new = words.take(missed).dictionary_encode()
+        entries[missed] = self._slots[slots[missed]] = len(self._words) + new.indices.to_numpy()
+        self._words = pa.concat_arrays([self._words, new.dictionary])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new.dictionary)])
+        return entries
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Words that cannot merge share a call, which halves its cost."""
+        data, offsets = to_bytes(words)
+        is_break = ~_sure_boundaries(data)[offsets]
+        is_break[::_WORDS_AT_ONCE] = True
+        calls = from_bytes(data, offsets[is_break], pa.string()).to_pylist()
+        ids = np.fromiter(chain.from_iterable(map(self._ask, calls)), ID_TYPE)
+        firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return from_bytes(ids, firsts * ID_BYTES, pa.binary())
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether the tokens spell out a text's bytes exactly, within the usual word boundaries."""
+    model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.dropout)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and not any(
+            token.lstrip or token.rstrip or token.single_word or set(token.content) & set(" \n,.")
+            for token in tokenizer.get_added_tokens_decoder().values()
+        )
+    )
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text that each id stands for. A byte-level vocabulary has a character for each."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return sizes
+
 
-    def _look_up(self, words: list[str]) -> pa.Array:
-        known = self.known
-        if len(known) > CACHED_WORDS or not self.by_words:
-            known.clear()
-        new = [word for word in words if word not in known]
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            some = new[start : start + _WORDS_AT_ONCE]
-            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            known.update(zip(some, [np.array(each.ids, ID_TYPE).tobytes() for each in encoded]))
-        return pa.array([known[word] for word in words], pa.binary())
+def _sure_boundaries(data: np.ndarray) -> np.ndarray:
+    """For each place between two bytes of UTF-8 text, whether it is certain that no token spans it."""
+    before, after = data[:-1], data[1:]
+    sure = np.zeros(len(data) + 1, bool)
+    sure[1:-1] = ((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))
+    # White space beyond ASCII starts with the byte C2, or with one of E1 to E3.
+    sure[2:-1] &= data[:-2] != 0xC2
+    sure[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    after_letter = (before >= ord("a")) & (before <= ord("z"))
+    sure[1:-1] |= after_letter & ((after == ord(",")) | (after == ord(".")))
+    return sure
 
 
 def tokenize(
@@ -98,14 +156,15 @@ def tokenize(
     it. Every text ends with ``end_id``, which is all that a null or empty text has. Partitions and
     the order of their rows stay as they are.
     """
-    text = Path(tokenizer_file or default_tokenizer()).read_text(encoding="utf-8")
-    definition = docs.sparkSession.sparkContext.broadcast(text)
+    definition = Path(tokenizer_file or default_tokenizer()).read_text(encoding="utf-8")
+    # A Python worker keeps its copy of a broadcast from task to task, and with it the word cache.
+    shared = docs.sparkSession.sparkContext.broadcast(SimpleNamespace(text=definition, encoder=None))
 
     def encode(batches):
-        encoder = None
+        local = shared.value
         for batch in small_batches(batches, "text", _TEXT_BYTES_AT_ONCE):
-            encoder = encoder or Encoder(definition.value, end_id)
-            ids = encoder.encode(batch["text"])
+            local.encoder = local.encoder or Encoder(local.text, end_id)
+            ids = local.encoder.encode(batch["text"])
             counts = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_BYTES
             kept = batch.drop_columns("text")
             yield kept.append_column("ids", ids).append_column("n_tokens", pa.array(counts))

@@ -11,6 +11,25 @@ from filmlake.llm.arrays import from_bytes, offsets_of, ranges, runs_of, scrambl
 _FACTOR = 0x9E3779B97F4A7C15
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each whole, non-empty span of bytes, which is read eight bytes at a time."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    from_byte = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+    def chunk(first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        surplus = np.maximum(first + 8 - end, 0).view(np.uint64)
+        return scramble(from_byte[first] << 8 * surplus)
+
+    lengths = ends - starts
+    hashes = chunk(starts, ends) + lengths.view(np.uint64)
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    span, place = np.repeat(long, further), ranges(1, further)
+    rest = chunk(starts[span] + 8 * place, ends[span])
+    np.add.at(hashes, span, scramble(rest + place.view(np.uint64)))
+    return hashes
+
+
 class Words:
     """The byte at which each word ``starts`` and ``ends``; ``offsets`` delimit each text's words."""
 
@@ -26,24 +45,6 @@ class Words:
         offsets = offsets_of(self.ends - self.starts)
         return from_bytes(self.data[self._inside], offsets, pa.string())
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each whole word, which is read eight bytes at a time."""
-        padded = np.append(self.data, np.zeros(8, np.uint8))
-        from_byte = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
-
-        def chunk(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-            surplus = np.maximum(starts + 8 - ends, 0).view(np.uint64)
-            return scramble(from_byte[starts] << 8 * surplus)
-
-        lengths = self.ends - self.starts
-        hashes = chunk(self.starts, self.ends) + lengths.view(np.uint64)
-        long = np.flatnonzero(lengths > 8)
-        further = (lengths[long] - 1) // 8
-        word, place = np.repeat(long, further), ranges(1, further)
-        rest = chunk(self.starts[word] + 8 * place, self.ends[word])
-        np.add.at(hashes, word, scramble(rest + place.view(np.uint64)))
-        return hashes
-
     def grams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The 64-bit hashes of all runs of ``size`` words, and their offsets per text.
 
@@ -51,7 +52,7 @@ class Words:
         """
         offsets = offsets_of(self.counts + size - 1)
         spaced = np.zeros(offsets[-1] + size, np.uint64)
-        spaced[ranges(offsets[:-1], self.counts)] = self.hashes()
+        spaced[ranges(offsets[:-1], self.counts)] = hash_spans(self.data, self.starts, self.ends)
         grams = np.zeros(offsets[-1], np.uint64)
         for place in range(size):
             grams *= _FACTOR

@@ -12,7 +12,7 @@ from filmlake.llm import tokens
 from filmlake.llm.tokens import Encoder, default_tokenizer
 from tests.llm.support import ODD_TEXTS, as_bytes, prose, token_ids
 
-PARTS = [*" \n\t\r\x0b\x1c\x85\xa0   　'sé€漢😀a1.", "'ll", "<|endoftext|>"]
+PARTS = [*" \n\t\r\x0b\x1c\x85\xa0   　'sé€漢😀a1.,", "'ll", "<|endoftext|>"]
 
 
 @cache
@@ -28,10 +28,10 @@ def test_cuts_never_change_the_ids(texts):
 
 
 def test_a_full_cache_is_emptied_without_changing_the_ids(monkeypatch):
-    monkeypatch.setattr(tokens, "CACHED_WORDS", 50)
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 50)
     for text in (prose(seed, 100) for seed in range(3)):
         assert encoder().encode(pa.array([text])).to_pylist() == [as_bytes(token_ids(text))]
-        assert len(encoder().known) <= 150
+        assert encoder().cached_bytes <= 4000
 
 
 def test_other_tokenizers_get_whole_texts():
