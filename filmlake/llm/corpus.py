@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from filmlake.session import settings
 from filmlake.sources.scratch import materialize_and_measure
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STORING = {
     # A shuffle is as large as the corpus, and nothing reads it again once its result is stored.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -17,8 +18,18 @@ _STORING = {
 }
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python 4 MB at a time, unless it has made a choice of its own.
+
+    By default, a batch of long texts takes 64 MB in the JVM and again in Python.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def store_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Write rows to shared scratch space, with aggregates that are taken during the write."""
+    use_small_batches(rows.sparkSession)
     with settings(rows.sparkSession, _STORING):
         return materialize_and_measure(rows, **measures)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from xxhash import xxh3_128_digest, xxh32_intdigest
 
-from filmlake.llm.corpus import or_empty
+from filmlake.llm.corpus import or_empty, use_small_batches
 
 FINGERPRINT_HASHES = 128
 
@@ -45,6 +45,7 @@ def with_fingerprints(rows: DataFrame, size: int = FINGERPRINT_HASHES, **texts:
     parsed once per batch. Every row stays, repeated ones too; columns with the new names are
     replaced.
     """
+    use_small_batches(rows.sparkSession)
     names = list(texts)
 
     def compute(*columns):
