@@ -23,6 +23,8 @@ from filmlake.llm.corpus import or_empty
 UNDETERMINED = "und"
 #: The most entries that the matrix may have, which bounds what is collected and broadcast.
 MAX_MODEL_ENTRIES = 1 << 25
+#: A score tells how sure an average stretch of this length would make the model.
+SCORE_CHARACTERS = 10
 _TEXT_BYTES_AT_ONCE = 1 << 16
 # 2**32 divided by the golden ratio, the usual factor of multiplicative hashing.
 _FACTOR = 0x9E3779B1
@@ -89,10 +91,12 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row with the ``lang_pred`` of its whole ``text`` and a ``score`` from 0 to 1.
 
-    The score is the posterior probability, with each character counted once although it is part
-    of several n-grams. Ties go to the first language in code point order. A text that is null or
-    has no letter gets ``und`` and 0, as all do if the model knows no language. Rows are judged
-    one by one, repeated ones too. Other columns stay, but ones with these two names are replaced.
+    The score is the posterior probability, with the evidence of a long text scaled down to that of
+    ``SCORE_CHARACTERS``. It would otherwise be 1 even for an even mix of two languages.
+
+    Ties go to the first language in code point order. A text that is null or has no letter gets
+    ``und`` and 0, as all do if the model knows no language. Rows are judged one by one, repeated
+    ones and those without an id too. Other columns stay, but ones with the new names are replaced.
     """
     # The added column of zeros belongs to the places where no n-gram ends.
     matrix = np.pad(model.log_probabilities, [(0, 0), (0, 1)])
@@ -105,8 +109,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         judged = np.flatnonzero(np.asarray(_has_letter(texts)) & (len(priors) > 0))
         for first, end in portions(pc.binary_length(texts).to_numpy()[judged], _TEXT_BYTES_AT_ONCE):
             rows = judged[first:end]
-            evidence = _log_likelihoods(texts.take(rows), shared.value, max_order, bucket_bits)
-            logs = evidence / max_order + priors
+            some = texts.take(rows)
+            evidence = _log_likelihoods(some, shared.value, max_order, bucket_bits)
+            scale = np.minimum(SCORE_CHARACTERS / pc.utf8_length(some).to_numpy(), 1)
+            # Each character is part of an n-gram of every order, but counts once.
+            logs = (evidence / max_order + priors) * scale[:, None]
             best[rows] = logs.argmax(axis=1)
             scores[rows] = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
         columns = [pa.array(names).take(best), pa.array(scores)]

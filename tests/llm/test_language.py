@@ -57,6 +57,14 @@ def test_odd_rows(spark, model):
     assert [row[2] for row in rows[:3]] == [0, 0, 0] and rows[3][2] < 0.8 < rows[4][2] <= 1
 
 
+def test_an_even_mix_scores_low_however_long_it_is(spark):
+    lessons = [("abc " * 50, "x"), ("uvw " * 50, "y")]
+    model = train_language_model(frame(spark, lessons, "text string, lang string"))
+    texts = ["abc " * 900, "abc " * 460 + "uvw " * 450]
+    pure, mixed = rows_of(identify_languages(documents(spark, texts), model).drop("text"))
+    assert pure[1] == mixed[1] == "x" and mixed[2] < 0.8 and pure[2] > 0.99
+
+
 def test_ties_go_to_the_first_language(spark):
     tied = train_language_model(frame(spark, [("a", "y"), ("a", "x")], "text string, lang string"))
     assert rows_of(identify_languages(documents(spark, ["a"]), tied)) == [(0, "a", "x", 0.5)]
