@@ -65,7 +65,7 @@ def pack_documents(
     capacity: int = SEQUENCE_TOKENS,
     tokenizer_file: str | None = None,
 ) -> DataFrame:
-    """Pack all documents into as few training sequences as possible, and say where each piece is."""
+    """Pack all documents into as few training sequences as possible, and locate each piece."""
     pieces = cut_documents(read_table(spark, data_dir), capacity, tokenizer_file)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity).pieces
 
@@ -162,7 +162,7 @@ def mix_sources(
 ) -> DataFrame:
     """Select a mixture at the recipe's weights, with ``share`` times the tokens of the corpus.
 
-    ``recipe_file`` is a JSON object with the ``domains``, ``languages`` and ``sources`` of a recipe.
+    ``recipe_file`` is a JSON object with a recipe's ``domains``, ``languages`` and ``sources``.
     """
     recipe = Recipe(**json.loads(Path(recipe_file).read_text())) if recipe_file else DEFAULT_RECIPE
     counted, total = count_tokens(read_table(spark, data_dir), tokenizer_file)

@@ -139,7 +139,7 @@ def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _ngram_buckets(
     codes: np.ndarray, offsets: np.ndarray, max_order: int, bits: int
 ) -> Iterator[np.ndarray]:
-    """For each order, the bucket of the n-gram that ends at each place; ``2**bits`` if none does."""
+    """For each order, the bucket of the n-gram that ends at each place, or else ``2**bits``."""
     hashes = np.zeros_like(codes)
     for order in range(max_order):
         hashes = ((np.roll(hashes, 1) >> 3) ^ codes) * np.uint32(_FACTOR)

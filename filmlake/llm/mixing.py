@@ -87,8 +87,8 @@ def mix(
     """Select ``budget`` tokens from rows of ``doc_id, lang, source, n_tokens``.
 
     The result has a row per use of a document: its leaf, its ``epoch`` from 0, the ``position`` of
-    its first token in the leaf's stream, ``n_tokens`` and ``tokens_taken``. The last two differ only
-    for the document at which a leaf's budget ends. No leaf is used over ``max_epochs`` times.
+    its first token in the leaf's stream, ``n_tokens`` and ``tokens_taken``. The last two differ
+    only for the document at which a leaf's budget ends. No leaf is used over ``max_epochs`` times.
 
     Rows without a ``doc_id`` or without tokens are left out, rows that share an id count once,
     other columns are ignored, and no documents give no rows. Only ``seed`` and the ids decide the

@@ -72,8 +72,8 @@ def pack(
 
     ``doc_id, piece`` must be unique. Other columns stay, but ones with the two new names are
     replaced. Equal lengths are taken in the order of ``doc_id, piece``, so the result does not
-    depend on how the input is partitioned. No pieces give no rows. A task holds the lengths of about
-    ``partition_pieces`` pieces at once.
+    depend on how the input is partitioned. No pieces give no rows. A task holds the lengths of
+    about ``partition_pieces`` pieces at once.
     """
     if not PARTNERS <= partition_pieces <= 1 << (_BIN_BITS - 2):
         raise ValueError(f"partition_pieces must be from {PARTNERS} to {1 << (_BIN_BITS - 2)}")

@@ -13,7 +13,7 @@ _SHINGLES_AT_ONCE = 2048
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes of each text's runs of ``size`` words, A to Z folded, and their offsets."""
+    """The distinct hashes of each text's runs of ``size`` words, A to Z folded, with offsets."""
     hashes, offsets = Words(pc.ascii_lower(texts)).grams(size)
     for own in np.split(hashes, offsets[1:-1]):
         own.sort()

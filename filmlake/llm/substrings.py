@@ -106,7 +106,7 @@ def _anchored_passages(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _route(passages: DataFrame, crowd: int) -> tuple[DataFrame, int]:
-    """The passages whose anchor occurs again, with their ``route``, and the total of their words."""
+    """The passages whose anchor occurs again, with their ``route``, and their total of words."""
     anchors = passages.groupBy("anchor").agg(F.sum("holds").alias("uses")).where("uses > 1")
     salt = F.pmod(F.xxhash64("doc_id", "start"), F.ceil(F.col("uses") / crowd))
     routed = lookup_join(passages, anchors, "anchor").select(

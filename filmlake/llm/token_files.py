@@ -32,7 +32,9 @@ from filmlake.llm.tokens import ID_BYTES, ID_TYPE, tokenize
 MAGIC = b"TOKHUFF1"
 _TRAILER = "<5q8s"
 _NUMBER = np.dtype("<i8")
-_MANIFEST = "name string, start long, n_tokens long, first_doc_id long, last_doc_id long, bytes long"
+_MANIFEST = (
+    "name string, start long, n_tokens long, first_doc_id long, last_doc_id long, bytes long"
+)
 _IDS_AT_ONCE = 1 << 21
 
 

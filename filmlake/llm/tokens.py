@@ -122,7 +122,7 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
 
 
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
-    """The bytes of text that each id stands for. A byte-level vocabulary has a character for each."""
+    """The bytes of text that each id stands for: one per character of a byte-level token."""
     vocabulary = tokenizer.get_vocab()
     sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     sizes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -132,7 +132,7 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
 
 
 def _sure_boundaries(data: np.ndarray) -> np.ndarray:
-    """For each place between two bytes of UTF-8 text, whether it is certain that no token spans it."""
+    """For each place between two bytes of UTF-8 text, whether surely no token spans it."""
     before, after = data[:-1], data[1:]
     sure = np.zeros(len(data) + 1, bool)
     sure[1:-1] = ((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))
@@ -156,9 +156,9 @@ def tokenize(
     it. Every text ends with ``end_id``, which is all that a null or empty text has. Partitions and
     the order of their rows stay as they are.
     """
-    definition = Path(tokenizer_file or default_tokenizer()).read_text(encoding="utf-8")
+    text = Path(tokenizer_file or default_tokenizer()).read_text(encoding="utf-8")
     # A Python worker keeps its copy of a broadcast from task to task, and with it the word cache.
-    shared = docs.sparkSession.sparkContext.broadcast(SimpleNamespace(text=definition, encoder=None))
+    shared = docs.sparkSession.sparkContext.broadcast(SimpleNamespace(text=text, encoder=None))
 
     def encode(batches):
         local = shared.value

@@ -27,7 +27,9 @@ from filmlake.operators.joins import lookup_join
 from filmlake.operators.ordered import scan_slices, slice_by_range, total_before
 
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
-_MANIFEST = "name string, records long, first_page_id long, last_page_id long, bytes long, sha256 string"
+_MANIFEST = (
+    "name string, records long, first_page_id long, last_page_id long, bytes long, sha256 string"
+)
 _RECORD = """page_id long, url string, record_type string, record_id string,
     refers_to_record string, payload_bytes long, payload_digest string, payload binary,
     file string, offset long"""
@@ -87,7 +89,7 @@ def write_warc(
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The responses and revisits that ``write_warc`` committed, each with its ``file`` and ``offset``.
+    """The responses and revisits that ``write_warc`` committed, with their ``file`` and ``offset``.
 
     A revisit has a null ``payload``, and names its response in ``refers_to_record``. A record that
     is cut off or does not match its digests fails the read.

@@ -31,7 +31,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 
 class Words:
-    """The byte at which each word ``starts`` and ``ends``; ``offsets`` delimit each text's words."""
+    """The byte at which each word ``starts`` and ``ends``; ``offsets`` delimit the texts."""
 
     def __init__(self, texts: pa.Array) -> None:
         self.data, self.text_offsets = to_bytes(texts)

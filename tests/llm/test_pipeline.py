@@ -1,4 +1,4 @@
-"""The stages of the corpus pipeline. The texts and the address in them are made up for the tests."""
+"""The stages of the corpus pipeline. Its texts and the address are made up for the tests."""
 
 import pytest
 from pyspark.sql import functions as F
