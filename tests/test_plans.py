@@ -65,8 +65,8 @@ def test_nothing_is_broadcast_or_windowed_on_large_data(spark, tiny, job):
 
 
 def shuffles(spark, build):
-    unadapted = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    with settings(spark, unadapted):
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, plain):
         plan = build()._jdf.queryExecution().executedPlan().toString()
     return len(re.findall(r"- Exchange", plan))
 

@@ -25,7 +25,8 @@ def document(doc_id, **changes):
 
 def test_a_stopped_and_a_refused_reload_show_nothing(spark, folder_with):
     films = [(1, "A", 2005.0, 0.5), (2, "B", 2005.5, 0.5), (3, "x" * 201, 1997.0, 0.5)]
-    found = ingest.reload_tables_restart(spark, folder_with(raw_movies=films, raw_studios=[(2, "S")]))
+    data_dir = folder_with(raw_movies=films, raw_studios=[(2, "S")])
+    found = ingest.reload_tables_restart(spark, data_dir)
     assert rows_of(found.where("table_name IN ('movies', 'studios')")) == [
         ("run_1", "movies", "loaded", 1),
         ("run_1", "studios", "loaded", 0),
@@ -94,7 +95,8 @@ def test_the_nearest_then_the_earlier_year_then_the_lowest_id_is_linked(spark, f
 
 
 def test_equal_ratings_share_a_standing_and_half_the_field_is_divisive(spark, folder_with):
-    ratings = {"A": (0.1, 0.5, 0.1), "B": (0.2, 0.5, 0.2), "C": (0.3, 0.5, 0.3), "D": (0.4, 9.0, 0.3)}
+    ratings = {"A": (0.1, 0.5, 0.1), "B": (0.2, 0.5, 0.2), "C": (0.3, 0.5, 0.3)}
+    ratings["D"] = (0.4, 9.0, 0.3)
     data_dir = folder_with(
         raw_movies=[(n, t, 2000.0, ratings.get(t, [0.0])[0]) for n, t in enumerate("ABCDE")],
         raw_imdb=[(0.0, title, own[1], "G", 2000, "S") for title, own in ratings.items()],
@@ -124,7 +126,7 @@ def test_similar_films_come_from_small_studios_and_tie_by_id(spark, folder_with)
     data_dir = folder_with(
         raw_movies=[(film, "F", 2000.0, 0.5) for film in range(20)],
         raw_genres=[(0, 0.0, "Small"), (6, 0.0, "Small"), (1, 0.0, "War")],
-        raw_studios=[(n, name) for name, size in (("Major", 20), ("Small", 7)) for n in range(size)],
+        raw_studios=[(n, "Major") for n in range(20)] + [(n, "Small") for n in range(7)],
     )
     found = rows_of(analysis.similar_films(spark, data_dir))
     assert {film for film, *_ in found} == set(range(7))
