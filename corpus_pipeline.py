@@ -28,8 +28,8 @@ MIXTURE_SHARE = 0.75
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language is unclear, and fill in a missing ``lang``.
 
-    The model learns from the labelled documents among these. It rejects null texts and texts
-    without a letter, and it rejects everything if no document has a label.
+    The model learns from the labelled documents among these. It rejects null texts, texts without
+    a letter and even mixes of languages, and it rejects everything if no document has a label.
     """
     docs = one_per_id(docs, *COLUMNS)
     judged = identify_languages(docs, train_language_model(docs))
