@@ -11,15 +11,22 @@ from filmlake.operators.reshape import stack
 from filmlake.plans.cleaning import as_table, clean_but_orphans, drop_orphans, table_rows
 from filmlake.plans.delivery import loaded_tables, triage_records
 from filmlake.plans.feeds import change_order, changed_films, is_usable_change, winning_changes
-from filmlake.schemas import BASE_SOURCES, CHILD_SOURCES, INPUTS, ROLE_TYPES, TABLES, Tables
+from filmlake.schemas import (
+    APPLIED_CHANGES,
+    BASE_SOURCES,
+    CHILD_SOURCES,
+    INPUTS,
+    REJECTED_CHANGES,
+    ROLE_TYPES,
+    TABLES,
+    YEARLY_FIGURES,
+    Tables,
+)
 from filmlake.sources.concurrent import for_each_table
 from filmlake.sources.inputs import read_delivery, read_input, read_sources
 from filmlake.sources.scratch import materialize
 from filmlake.sources.store import Load, Snapshot, TableStore
 
-# The latest change applied to each film, deleted ones included.
-APPLIED_CHANGES = "applied_changes"
-
 
 def open_tables(spark: SparkSession, data_dir: str, folder: str | None, *names: str) -> TableStore:
     """The store in ``folder``, with the named tables or by default all five.
@@ -37,10 +44,20 @@ def open_tables(spark: SparkSession, data_dir: str, folder: str | None, *names:
     return store
 
 
+def begin_update(store: TableStore) -> Load:
+    """Start a change to the films. The figures that a stream keeps of them go, to be made anew."""
+    load = store.begin()
+    load.drop(YEARLY_FIGURES)
+    return load
+
+
 def delete_films(store: TableStore, ids: DataFrame) -> Snapshot:
     """Remove films with their genres and studios, after checking that no orphan would remain."""
-    load = store.begin()
-    load.delete(BASE_SOURCES, ids.select("id").where(F.col("id").isNotNull()).distinct())
+    load, ids = begin_update(store), ids.select("id").dropna().distinct()
+    load.delete(BASE_SOURCES, ids)
+    if APPLIED_CHANGES in load:
+        overruled = applied_changes(load).join(ids, "id", "left_semi")
+        load.upsert(APPLIED_CHANGES, overruled.withColumn("deleted", F.lit(True)), ["id"])
     commit_if_valid(load, *BASE_SOURCES, rules=["orphan"])
     return load
 
@@ -94,8 +111,8 @@ def merge_movie_changes(
     Changes without an id, a time or their values go to the table ``rejected_changes``.
     """
     changes = read_input(spark, data_dir, "movie_changes")
-    load = open_tables(spark, data_dir, output_dir, "movies").begin()
-    load.upsert("rejected_changes", changes.where(~is_usable_change()).distinct(), ["change_id"])
+    load = begin_update(open_tables(spark, data_dir, output_dir, "movies"))
+    load.upsert(REJECTED_CHANGES, changes.where(~is_usable_change()).distinct(), ["change_id"])
     apply_changes(load, winning_changes(changes))
     load.commit()
     return films_with_change_id(load)
@@ -126,7 +143,7 @@ def compare_delivery(stored: Tables, delivered: Tables) -> DataFrame:
 
 def upsert_films(store: TableStore, delivered: Tables) -> DataFrame:
     """Insert or replace the films that differ, children included, and return each one's action."""
-    load = store.begin()
+    load = begin_update(store)
     actions = materialize(compare_delivery(load.tables(*BASE_SOURCES), delivered))
     differing = actions.where(F.col("action") != "unchanged").select("id")
     load.delete(BASE_SOURCES, differing)

@@ -137,8 +137,11 @@ TABLES = {
     ),
 }
 
-# What updates leave beside a stored table. A reload of that table makes these void.
-DERIVED_TABLES = {"movies": ("applied_changes", "rejected_changes", "yearly_figures")}
+# What updates leave beside the stored films. A reload of the films makes these void.
+APPLIED_CHANGES = "applied_changes"
+REJECTED_CHANGES = "rejected_changes"
+YEARLY_FIGURES = "yearly_figures"
+DERIVED_TABLES = {"movies": (APPLIED_CHANGES, REJECTED_CHANGES, YEARLY_FIGURES)}
 
 GENRE_TYPE = "struct<name: string, genre_score: int>"
 

@@ -179,16 +179,22 @@ class Load(Snapshot):
         """Drop a table if it exists, and recreate it without rows."""
         self.replace(name, empty_frame(self._store.spark, schema))
 
+    def drop(self, *names: str) -> None:
+        """Let the named tables cease to exist, if they do."""
+        for name in names:
+            self._parts.pop(name, None)
+
     def reload(self, tables: Tables) -> None:
         """Replace tables from their sources, and drop all that was derived from their old rows."""
         stale = [derived for name in tables for derived in DERIVED_TABLES.get(name, ())]
-        if [name for name in stale if self._parts.pop(name, None)]:
+        if any(name in self for name in stale):
+            self.drop(*stale)
             self.generation += 1
         for_each_table(tables, self.replace)
 
     def replace(self, name: str, rows: DataFrame, arranged: bool = False) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        self._parts.pop(name, None)
+        self.drop(name)
         return self.append(name, rows, arranged)
 
     def append(self, name: str, rows: DataFrame, arranged: bool = False) -> DataFrame:

@@ -11,7 +11,8 @@ from filmlake.maintenance.tables import applied_changes, apply_changes, open_tab
 from filmlake.plans.cleaning import as_table, first_complete_rows, in_years
 from filmlake.plans.feeds import changed_films, winning_changes
 from filmlake.plans.linking import named_credits
-from filmlake.schemas import MAJOR_FROM, ROW_NO, TABLES
+from filmlake.schemas import MAJOR_FROM, ROW_NO, TABLES, YEARLY_FIGURES
+from filmlake.sources.scratch import materialize
 from filmlake.sources.store import Load, Snapshot, TableStore
 from filmlake.streaming.runtime import consume, into_store, with_batch_time
 
@@ -68,14 +69,14 @@ def keep_years_current(changes: DataFrame, store: TableStore) -> DataStreamWrite
         before = load.table("movies")
         applied = apply_changes(load, winners)
         figures = yearly_figures(load)
-        if "yearly_figures" in load:
+        if YEARLY_FIGURES in load:
             # Only the study years that films leave or enter are added up again. Subtracting the
             # old values instead would let the sums drift.
             left = before.join(applied, "id", "left_semi").select("release_year")
             years = materialize(left.union(changed_films(applied)[["release_year"]]).distinct())
-            load.delete(["yearly_figures"], years)
+            load.delete([YEARLY_FIGURES], years)
             figures = figures.where(F.col("release_year").isin([y for (y,) in years.collect()]))
-        load.append("yearly_figures", figures)
+        load.append(YEARLY_FIGURES, figures)
 
     return into_store(winning_changes(changes), store, apply)
 
@@ -89,7 +90,7 @@ def stream_yearly_ratings(
     """
     store = open_tables(spark, data_dir, output_dir, "movies")
     latest = consume(data_dir, "movie_changes", store, keep_years_current, follow)
-    return latest.table("yearly_figures") if "yearly_figures" in latest else yearly_figures(latest)
+    return latest.table(YEARLY_FIGURES) if YEARLY_FIGURES in latest else yearly_figures(latest)
 
 
 def _updated_tiers(stored: DataFrame, credits: DataFrame, major_from: int) -> DataFrame:

@@ -95,3 +95,11 @@ def test_missing_tables_are_loaded_without_the_children_of_removed_films(
     maintenance.merge_movie_changes(spark, data_dir, str(tmp_path))
     remaining = maintenance.cascade_delete(spark, data_dir, str(tmp_path))
     assert rows_of(remaining) == [("movies", 1, "New"), ("studios", 1, "S")]
+
+
+def test_streamed_figures_follow_a_deletion_by_another_job(spark, folder_with, tmp_path):
+    data_dir = folder_with(**TWO_FILMS)
+    streaming.stream_yearly_ratings(spark, data_dir, str(tmp_path))
+    withdrawal = folder_with(movie_changes=[(7, 1, True, None, None, None, at(1), at(1))])
+    maintenance.cascade_delete(spark, withdrawal, str(tmp_path))
+    assert streaming.stream_yearly_ratings(spark, data_dir, str(tmp_path)).isEmpty()
