@@ -27,6 +27,7 @@ from xxhash import xxh3_128_digest
 
 from filmlake.llm.arrays import small_batches, to_lists
 from filmlake.llm.corpus import store, store_and_count, texts_of
+from filmlake.llm.selection import keep_documents
 from filmlake.llm.shingles import band_buckets, min_max_signatures, overlaps, shingle_sets
 from filmlake.operators.graphs import connected_components, lowest_connected
 from filmlake.operators.joins import lookup_join
@@ -82,7 +83,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     followers = store(_followers(distinct))
     involved = followers.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
-    sets = store(_sets(texts.join(involved, "doc_id", "left_semi"), similarity))
+    sets = store(_sets(keep_documents(texts, involved), similarity))
     labels = store(connected_components(_links_to_leaders(followers, sets, similarity)))
 
     unsettled, left = store_and_count(_unsettled(followers, labels))
