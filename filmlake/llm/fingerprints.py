@@ -41,9 +41,9 @@ def fingerprint(text: str, size: int = FINGERPRINT_HASHES) -> np.ndarray:
 def with_fingerprints(rows: DataFrame, size: int = FINGERPRINT_HASHES, **texts: str) -> DataFrame:
     """Add a fingerprint column for each keyword, from the text column that it names.
 
-    A null text is empty and has an empty fingerprint. Equal texts have equal fingerprints, and are
-    parsed once per batch. Every row stays, repeated ones too; columns with the new names are
-    replaced.
+    Texts of any length are parsed whole; a null or empty one has an empty fingerprint. Equal texts
+    have equal fingerprints, and are parsed once per batch. Every row stays, repeated ones and those
+    without an id too, and no rows give no rows. Columns with the new names are replaced.
     """
     use_small_batches(rows.sparkSession)
     names = list(texts)

@@ -9,7 +9,7 @@
    quote a common passage. The others are compared in tiles of bounded size, which return spanning
    links and no pairs.
 
-The groups are thus those that comparing all pairs of every bucket would give, and nothing is capped.
+The groups are thus those that comparing all pairs of every bucket would give, without any cap.
 """
 
 from __future__ import annotations
@@ -72,9 +72,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     lower case, reaches the threshold. Shingles are compared by 64-bit hashes. ``component_id`` is
     the smallest ``doc_id`` that links lead to, and that document is the one ``kept``.
 
-    A text shorter than a shingle is one shingle. A null text or one without words links to nothing.
-    Rows without a ``doc_id`` are left out, rows that share one count once, other columns are
-    ignored, and no documents give no rows.
+    Texts of any length are read whole. One shorter than a shingle is one shingle, and a null text
+    or one without words links to nothing. Rows without a ``doc_id`` are left out, rows that share
+    one count once, other columns are ignored, and no documents give no rows.
     """
     texts = texts_of(docs)
     signed = store(_sign(texts, similarity))
@@ -182,9 +182,9 @@ def _is_mixed() -> Column:
 
 
 def _unsettled(followers: DataFrame, labels: DataFrame) -> DataFrame:
-    """The followers in buckets that may hide a link. Buckets led by one component form a ``circle``.
+    """The followers in buckets that may hide a link, by ``circle``: the component of the leader.
 
-    Pooling them means that a large group of near copies is compared once, and not once per band.
+    Pooling buckets so means that a large group of near copies is compared once, not once per band.
     """
     placed = store(_with_component(followers, labels, "doc_id"))
     mixed = placed.groupBy("bucket", "leader").agg(_is_mixed()).where("mixed")

@@ -48,8 +48,9 @@ def find_personal_data(docs: DataFrame, rules: Bootstrap = Bootstrap()) -> DataF
 
     Kinds are ``email``, ``ip``, ``card`` and ``phone``, which may overlap each other, and
     ``identifier`` for discoveries. Places count from 0 and ends are exclusive. A null or empty text
-    has no span. Rows without a ``doc_id`` are left out, rows that share one count once, other
-    columns are ignored, and no documents give no rows.
+    has no span, and a very long one is searched whole, in linear time. Rows without a ``doc_id``
+    are left out, rows that share one count once, other columns are ignored, and no documents give
+    no rows.
     """
     texts = texts_of(docs)
     mentions = store(find_mentions(texts))

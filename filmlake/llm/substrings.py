@@ -40,10 +40,10 @@ def remove_repeats(
     A word goes, with the white space after it, if a repeated window covers it. Windows are judged
     on the input. ``removed`` lists the runs of removed words as ``start, end``, the end exclusive.
 
-    A null text is empty, and a text shorter than a window stays whole. Rows without a ``doc_id``
-    are left out, rows that share one count once, other columns are ignored, and no documents give
-    no rows. A shard holds about ``shard_words`` words and about ``crowd`` passages of one anchor at
-    most; neither affects the result.
+    A null text is empty, one shorter than a window stays whole, and a very long one is spread over
+    many shards. Rows without a ``doc_id`` are left out, rows that share one count once, other
+    columns are ignored, and no documents give no rows. A shard holds about ``shard_words`` words
+    and about ``crowd`` passages of one anchor at most; neither affects the result.
     """
     if window < 1 or crowd < 2:
         raise ValueError("window must be at least 1 and crowd at least 2")
