@@ -28,6 +28,23 @@ def at(hours: float) -> datetime:
     return datetime(2025, 1, 1, tzinfo=UTC) + timedelta(hours=hours)
 
 
+def document(doc_id: int, **changes) -> dict:
+    """A sound base document with the given fields changed."""
+    flags = {"has_letterboxd": True, "has_imdb_movies": False, "has_rotten_tomatoes": False}
+    sound = {
+        "doc_id": doc_id,
+        "letterboxd_id": doc_id,
+        "title": "Salt & Pepper",
+        "release_year": 2000,
+        "match_key": "salt and pepper_2000",
+        "ratings": {"letterboxd": {"scaled_rating": None}},
+        "genre_summary": {"category": "neutral"},
+        "studios": [],
+        "source_flags": flags,
+    }
+    return sound | changes
+
+
 def write_tables(folder: Path, **tables: list) -> str:
     """Write a data folder in which the tables that are not given are empty.
 

@@ -3,24 +3,7 @@
 import math
 
 from filmlake import analysis, ingest, maintenance, matching, quality
-from tests.support import assert_same_rows, rows_of
-
-
-def document(doc_id, **changes):
-    """A sound base document with the given fields changed."""
-    flags = {"has_letterboxd": True, "has_imdb_movies": False, "has_rotten_tomatoes": False}
-    sound = {
-        "doc_id": doc_id,
-        "letterboxd_id": doc_id,
-        "title": "Salt & Pepper",
-        "release_year": 2000,
-        "match_key": "salt and pepper_2000",
-        "ratings": {"letterboxd": {"scaled_rating": None}},
-        "genre_summary": {"category": "neutral"},
-        "studios": [],
-        "source_flags": flags,
-    }
-    return sound | changes
+from tests.support import assert_same_rows, document, rows_of
 
 
 def test_a_stopped_and_a_refused_reload_show_nothing(spark, folder_with):
