@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Sequence
 from itertools import chain
 from pathlib import Path
@@ -23,9 +24,9 @@ from filmlake.llm.words import hash_spans
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
-CACHE_BYTES = 40 << 20
-_SLOT_BITS = 22
-_TEXT_BYTES_AT_ONCE = 1 << 20
+CACHE_BYTES = 32 << 20
+_SLOT_BITS = 21
+_TEXT_BYTES_AT_ONCE = 1 << 18
 _WORDS_AT_ONCE = 64
 
 
@@ -34,6 +35,29 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+class _Shelf:
+    """Strings or binary values, at first only the empty one, in buffers that grow in place."""
+
+    def __init__(self, kind: pa.DataType) -> None:
+        self._kind, self._data, self._offsets = kind, bytearray(), array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + self._offsets.itemsize * len(self)
+
+    def extend(self, values: pa.Array) -> None:
+        data, offsets = to_bytes(values)
+        self._offsets.frombytes((offsets[1:] + len(self._data)).astype(np.int32).tobytes())
+        self._data += data.tobytes()
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(self._kind, len(self), buffers).take(entries)
+
+
 class Encoder:
     """Encodes batches of texts, and asks the tokenizer only about the words that are new to it.
 
@@ -76,7 +100,7 @@ class Encoder:
     def _forget(self) -> None:
         # A slot names the latest word that was hashed to it, at first the empty word.
         self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
-        self._words, self._ids = pa.array([""]), pa.array([b""])
+        self._words, self._ids = _Shelf(pa.string()), _Shelf(pa.binary())
 
     def _look_up(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         """The entry of each word in the cache. Hashes find an entry, and the bytes confirm it."""
@@ -88,8 +112,8 @@ class Encoder:
         missed = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
         new = words.take(missed).dictionary_encode()
         entries[missed] = self._slots[slots[missed]] = len(self._words) + new.indices.to_numpy()
-        self._words = pa.concat_arrays([self._words, new.dictionary])
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(new.dictionary)])
+        self._words.extend(new.dictionary)
+        self._ids.extend(self._encode_words(new.dictionary))
         return entries
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
