@@ -172,7 +172,10 @@ def _search_shards(passages: DataFrame, shards: int, window: int) -> DataFrame:
             }
         )
 
-    sharded = passages.withColumn("route", F.pmod("route", F.lit(shards))).groupBy("route")
+    # Shards are equally large, so dealing them out in turn loads the tasks more evenly than a hash.
+    tasks = min(shards, int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    numbered = passages.withColumn("route", F.pmod("route", F.lit(shards)).cast("int"))
+    sharded = numbered.repartitionById(tasks, "route").groupBy("route")
     return sharded.applyInArrow(search, "doc_id long, start long, words long, text string")
 
 
