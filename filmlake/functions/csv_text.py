@@ -36,8 +36,8 @@ MISSING_TOKENS = (
 )
 _RAW_TOKENS = [*MISSING_TOKENS, *(f'"{token}"' for token in MISSING_TOKENS)]
 
-_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
+QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{QUOTED_TEXT}"|[^",\r\n]*+)'
 
 
 def is_record(text: Column) -> Column:
@@ -47,7 +47,7 @@ def is_record(text: Column) -> Column:
 
 def ends_inside_quotes(text: Column) -> Column:
     """Whether text is the sound start of a record that stops within a quoted field."""
-    return text.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+    return text.rlike(rf'\A(?:{_FIELD},)*+"{QUOTED_TEXT}\z')
 
 
 def raw_fields(text: Column) -> Column:

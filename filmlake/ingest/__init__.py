@@ -2,6 +2,7 @@
 
 from filmlake.ingest.csv_jobs import csv_coerce_values, csv_header_audit, csv_scan
 from filmlake.ingest.database_load import database_roundtrip
+from filmlake.ingest.deliveries import load_or_refuse_delivery
 from filmlake.ingest.tables import build_tables, clean_sources, csv_to_tables, reload_tables_restart
 
 __all__ = [
@@ -12,5 +13,6 @@ __all__ = [
     "csv_scan",
     "csv_to_tables",
     "database_roundtrip",
+    "load_or_refuse_delivery",
     "reload_tables_restart",
 ]

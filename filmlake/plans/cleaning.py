@@ -129,6 +129,16 @@ def table_rows(tables: Tables) -> DataFrame:
     return stack({name: by_role(rows, TABLES[name]) for name, rows in tables.items()}, "table_name")
 
 
+def split_tables(rows: DataFrame, label: str) -> Tables:
+    """The five typed tables from rows by role, each of which names its table in ``label``."""
+    return {
+        name: rows.where(F.col(label) == name).select(
+            *[F.col(field.role).cast(field.type).alias(field.name) for field in spec.fields]
+        )
+        for name, spec in TABLES.items()
+    }
+
+
 def count_rows(tables: Tables) -> DataFrame:
     """``table_name, row_count``, with a row for an empty table too."""
     counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}

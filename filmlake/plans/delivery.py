@@ -45,6 +45,22 @@ def loaded_tables(triaged: DataFrame, names: Sequence[str] = tuple(SOURCES)) ->
     return {name: as_table(source_rows(loaded, SOURCES[name]), name) for name in names}
 
 
+def is_too_long(spec: TableSpec) -> Column:
+    """Whether a row of one table, given by role, has text over its limit."""
+    over = [F.octet_length(f.role) > f.max_bytes for f in spec.fields if f.is_text]
+    return F.greatest(F.lit(False), *over)
+
+
+def too_long_by_role() -> Column:
+    """``is_too_long`` for rows of any ``source``."""
+    return per_source({name: is_too_long(spec) for name, spec in SOURCES.items()})
+
+
+def key_by_role() -> list[Column]:
+    """``key_number, key_text`` for rows of any ``source``, so that they can share one shuffle."""
+    return [_key_part(is_text=False).alias("key_number"), _key_part(is_text=True).alias("key_text")]
+
+
 def _screen(records: DataFrame) -> DataFrame:
     """Add the ``fault`` that a record shows on its own, if any."""
     parsed = parse_records(records).withColumn("filled", has_declared_values() & ~F.col("has_gap"))
@@ -63,11 +79,6 @@ def _keys_are_whole(spec: TableSpec) -> Column:
     return F.least(F.lit(True), *whole)
 
 
-def _is_too_long(spec: TableSpec) -> Column:
-    over = [F.octet_length(f.role) > f.max_bytes for f in spec.fields if f.is_text]
-    return F.greatest(F.lit(False), *over)
-
-
 def _key_part(is_text: bool) -> Column:
     return per_source(
         {
@@ -83,12 +94,11 @@ def _outcomes_of_first_rows(sound: DataFrame, years: Years) -> DataFrame:
     """``row_no, outcome`` for the first sound record of each key."""
     candidates = sound.select(
         "source",
-        _key_part(is_text=False).alias("key_number"),
-        _key_part(is_text=True).alias("key_text"),
+        *key_by_role(),
         ROW_NO,
         F.col("id").cast("bigint"),
         F.col("year").between(*years).alias("in_range"),
-        per_source({name: _is_too_long(spec) for name, spec in SOURCES.items()}).alias("long"),
+        too_long_by_role().alias("long"),
     )
     first = keep_first(candidates, ["source", "key_number", "key_text"], ROW_NO)
     films = first.where((F.col("source") == "movies") & F.col("in_range"))

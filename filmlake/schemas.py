@@ -184,6 +184,7 @@ INPUTS = {
     **{f"raw_{name}": f"{ROW_NO} bigint, {spec.ddl}" for name, spec in SOURCES.items()},
     "film_docs": STORED_DOCUMENT,
     "csv_records": "row_no bigint, source string, file_name string, header string, record string",
+    "csv_files": "file_no bigint, delivery string, source string, file_name string, content string",
     "movie_changes": (
         "change_id bigint, id bigint, deleted boolean, name string, date double,"
         " scaled_rating double, changed_at timestamp, logged_at timestamp"

@@ -24,19 +24,20 @@ def per_source(values: dict[str, Column]) -> Column:
     return chosen
 
 
-def _header_layouts(records: DataFrame) -> DataFrame:
-    """Per known source and header, its ``width`` and the place of each role, -1 if it has none."""
+def role_place(names: str, role: str) -> Column:
+    """A role's place among header names, from 0: -1 if absent, null if not the source's."""
+    own_names = {name: F.lit(spec.roles.get(role)) for name, spec in SOURCES.items()}
+    return F.array_position(names, per_source(own_names)).cast("int") - 1
 
-    def place(role: str) -> Column:
-        own_names = {name: F.lit(spec.roles.get(role)) for name, spec in SOURCES.items()}
-        return F.array_position("names", per_source(own_names)).cast("int") - 1
 
+def _header_layouts(records: DataFrame) -> DataFrame:
+    """Per known source and header, its ``width`` and the place of each role."""
     headers = records.select("source", "header").where(F.col("source").isin(*SOURCES)).distinct()
     return headers.withColumn("names", header_names(F.col("header"))).select(
         "source",
         "header",
         F.array_size("names").alias("width"),
-        *[place(role).alias(f"{role}_at") for role in ROLE_TYPES],
+        *[role_place("names", role).alias(f"{role}_at") for role in ROLE_TYPES],
     )
 
 

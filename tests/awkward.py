@@ -166,7 +166,7 @@ class Awkward:
 
 
 def write_awkward_tables(folder: Path, seed: int = 0) -> str:
-    """Write all ten inputs."""
+    """Write all inputs. Whole CSV files have tests of their own, and that table stays empty."""
     make = Awkward(seed)
     sizes = {"movies": 300, "genres": 500, "studios": 700, "imdb": 250, "rt": 400}
     return write_tables(
