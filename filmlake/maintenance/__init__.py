@@ -6,11 +6,13 @@ from filmlake.maintenance.documents import (
     relink_changed_films,
 )
 from filmlake.maintenance.history import movie_history
+from filmlake.maintenance.migration import documents_to_tables
 from filmlake.maintenance.tables import cascade_delete, merge_csv_delivery, merge_movie_changes
 
 __all__ = [
     "cascade_delete",
     "compact_documents",
+    "documents_to_tables",
     "merge_csv_delivery",
     "merge_movie_changes",
     "movie_history",

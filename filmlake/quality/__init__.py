@@ -2,6 +2,7 @@
 
 from filmlake.quality.documents import check_documents
 from filmlake.quality.sources import check_columns, check_foreign_keys, check_primary_keys
+from filmlake.quality.stores import reconcile_stores
 from filmlake.quality.values import check_conflicts, check_rating_scale, cleaning_losses
 
 __all__ = [
@@ -12,4 +13,5 @@ __all__ = [
     "check_primary_keys",
     "check_rating_scale",
     "cleaning_losses",
+    "reconcile_stores",
 ]
