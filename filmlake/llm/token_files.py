@@ -22,12 +22,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from filmlake.llm.arrays import from_bytes, offsets_of, portions, small_batches, to_bytes
 from filmlake.llm.corpus import store, texts_of
 from filmlake.llm.huffman import HuffmanCode, code_lengths
 from filmlake.llm.shards import ShardFolder
-from filmlake.llm.tokens import ID_BYTES, ID_TYPE, tokenize
+from filmlake.llm.tokens import ID_BYTES, ID_TYPE, batch_tokenizer, narrowest_id_type
 
 MAGIC = b"TOKHUFF1"
 _TRAILER = "<5q8s"
@@ -35,6 +37,7 @@ _NUMBER = np.dtype("<i8")
 _MANIFEST = (
     "name string, start long, n_tokens long, first_doc_id long, last_doc_id long, bytes long"
 )
+_STAGED = "doc_id long, ids binary, n_tokens long, inside long, uses array<long>"
 _IDS_AT_ONCE = 1 << 21
 
 
@@ -57,15 +60,17 @@ def write_token_files(
     folder = ShardFolder(docs.sparkSession, path)
     folder.require_uncommitted(docs.sparkSession)
     ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    tokens = _with_starts(tokenize(ordered, tokenizer_file))
-    lengths = code_lengths(count_ids(tokens), max_bits)
+    id_type = narrowest_id_type(tokenizer_file)
+    staged = store(_tokenize_and_count(ordered, tokenizer_file, id_type))
+    tokens, lengths = _with_starts(staged), code_lengths(_total_uses(staged), max_bits)
 
     def write(batches):
         code = HuffmanCode(lengths)
         for start, parts in groupby(_by_file(batches, file_tokens), itemgetter(0)):
             name = f"tokens-{start:018d}.huff"
+            own = map(itemgetter(1), parts)
             with folder.create(name) as stream:
-                entry = _write_file(stream, map(itemgetter(1), parts), code, start, block_tokens)
+                entry = _write_file(stream, own, id_type, code, start, block_tokens)
             yield pa.RecordBatch.from_pylist([{"name": name, **entry}])
 
     return folder.commit(tokens.mapInArrow(write, _MANIFEST))
@@ -84,25 +89,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return folder.reading_tasks(spark).mapInArrow(read, schema)
 
 
-def count_ids(tokens: DataFrame) -> np.ndarray:
-    """How often each id occurs. Tasks send one histogram each, so the vocabulary bounds the sum."""
-
-    def histogram(batches):
-        total = np.zeros(0, np.int64)
-        for batch in small_batches(batches, "ids", 1 << 21):
-            counts = np.bincount(_ids(batch), minlength=len(total))
-            counts[: len(total)] += total
-            total = counts
-        yield pa.record_batch({"id": np.flatnonzero(total), "uses": total[total > 0]})
-
-    partial = tokens.select("ids").mapInArrow(histogram, "id long, uses long")
-    found = partial.groupBy("id").agg(F.sum("uses").alias("uses")).toArrow()
-    ids = found["id"].to_numpy()
-    counts = np.zeros(ids.max(initial=0) + 1, np.int64)
-    counts[ids] = found["uses"].to_numpy()
-    return counts
-
-
 class TokenFile:
     """One file, opened for random access. Training code can use this without Spark."""
 
@@ -149,22 +135,46 @@ class TokenFile:
             )
 
 
-def _ids(batch: pa.RecordBatch) -> np.ndarray:
-    return to_bytes(batch["ids"])[0].view(ID_TYPE).astype(np.int64)
-
+def _tokenize_and_count(
+    ordered: DataFrame, tokenizer_file: str | None, id_type: np.dtype
+) -> DataFrame:
+    """Sorted documents with their ids, and the number of ids before each ``inside`` its ``range``.
 
-def _with_starts(ordered: DataFrame) -> DataFrame:
-    """Store range-partitioned, sorted documents, and add the number of ids before each."""
+    Each range ends with a row that has no document, but the ``uses`` of every id. Counting in the
+    same pass means that the ids are read again only to be coded.
+    """
+    encode = batch_tokenizer(ordered.sparkSession, tokenizer_file)
+    schema = to_arrow_schema(StructType.fromDDL(_STAGED))
+
+    def stage(batches):
+        done, uses = 0, np.zeros(0, np.int64)
+        for batch in encode(batches):
+            ids = to_bytes(batch["ids"])[0].view(ID_TYPE)
+            offsets = offsets_of(batch["n_tokens"].to_numpy())
+            narrow = from_bytes(ids.astype(id_type), offsets * id_type.itemsize, pa.binary())
+            columns = [batch["doc_id"], narrow, batch["n_tokens"], done + offsets[:-1]]
+            yield pa.record_batch([*columns, pa.nulls(len(batch), schema[-1].type)], schema=schema)
+            counts = np.bincount(ids, minlength=len(uses))
+            counts[: len(uses)] += uses
+            done, uses = done + offsets[-1], counts
+        yield pa.RecordBatch.from_pylist([{"uses": uses}], schema)
+
+    return ordered.mapInArrow(stage, _STAGED).withColumn("range", F.spark_partition_id())
+
+
+def _total_uses(staged: DataFrame) -> np.ndarray:
+    """How often each id occurs in the corpus. One number per id of the vocabulary is collected."""
+    partial = staged.select(F.posexplode("uses").alias("id", "uses")).where("uses > 0")
+    found = partial.groupBy("id").agg(F.sum("uses").alias("uses")).toArrow()
+    ids = found["id"].to_numpy()
+    counts = np.zeros(ids.max(initial=0) + 1, np.int64)
+    counts[ids] = found["uses"].to_numpy()
+    return counts
 
-    def count_up(batches):
-        done = 0
-        for batch in batches:
-            offsets = done + offsets_of(batch["n_tokens"].to_numpy())
-            done = offsets[-1]
-            yield batch.append_column("inside", pa.array(offsets[:-1]))
 
-    counted = ordered.mapInArrow(count_up, "doc_id long, ids binary, n_tokens long, inside long")
-    tokens = store(counted.withColumn("range", F.spark_partition_id()))
+def _with_starts(staged: DataFrame) -> DataFrame:
+    """The staged documents with the number of ids before each in the whole corpus."""
+    tokens = staged.where(F.isnotnull("doc_id"))
     # One number per partition is collected and broadcast.
     sizes = dict(sorted(tokens.groupBy("range").sum("n_tokens").collect()))
     before = {"range": list(sizes), "before": list(accumulate(sizes.values(), initial=0))[:-1]}
@@ -176,7 +186,7 @@ def _with_starts(ordered: DataFrame) -> DataFrame:
 def _by_file(batches: Iterable[pa.RecordBatch], file_tokens: int) -> Iterator[tuple]:
     """Runs of documents, each with the start of its file. A file ends where the ids jump."""
     file_start = expected = last_start = -1
-    for batch in small_batches(batches, "ids", 1 << 18):
+    for batch in small_batches(batches, "ids", 1 << 17):
         starts = batch["start"].to_numpy()
         ends = starts + batch["n_tokens"].to_numpy()
         opens = starts != np.append(expected, ends[:-1])
@@ -190,13 +200,14 @@ def _by_file(batches: Iterable[pa.RecordBatch], file_tokens: int) -> Iterator[tu
 def _write_file(
     stream: pa.NativeFile,
     parts: Iterable[pa.RecordBatch],
+    id_type: np.dtype,
     code: HuffmanCode,
     start: int,
     block_tokens: int,
 ) -> dict:
     documents, checkpoints = [], []
     for part in parts:
-        data, bits = code.encode(_ids(part))
+        data, bits = code.encode(to_bytes(part["ids"])[0].view(id_type).astype(np.int64))
         firsts = np.arange(0, len(bits), block_tokens)
         checkpoints.append([8 * stream.tell() + bits[firsts], np.diff(firsts, append=len(bits))])
         documents.append(np.stack([part["doc_id"], part["n_tokens"]]))

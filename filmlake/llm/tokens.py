@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,7 +12,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
@@ -25,8 +25,12 @@ from filmlake.llm.words import hash_spans
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 CACHE_BYTES = 32 << 20
-_SLOT_BITS = 21
-_TEXT_BYTES_AT_ONCE = 1 << 18
+_SLOT_BITS = 22
+_PROBES = 3
+# What an entry's two offsets take.
+_ENTRY_BYTES = 8
+_ENTRIES_AT_ONCE = 1 << 16
+_TEXT_BYTES_AT_ONCE = 1 << 19
 _WORDS_AT_ONCE = 64
 
 
@@ -90,30 +94,55 @@ class Encoder:
         is_cut = _sure_boundaries(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        entries = self._look_up(data, cuts)
-        ids = to_lists(self._ids.take(entries), np.searchsorted(cuts, text_offsets))
+        words = from_bytes(data, cuts, pa.string()).dictionary_encode()
+        entries = self._look_up(words.dictionary)
+        word_ids = self._ids.take(entries).take(words.indices)
+        ids = to_lists(word_ids, np.searchsorted(cuts, text_offsets))
         return pc.binary_join_element_wise(pc.binary_join(ids, b""), self._end, b"")
 
     def _ask(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _forget(self) -> None:
-        # A slot names the latest word that was hashed to it, at first the empty word.
-        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        # A slot names the entry of a word, or 0 while it is free.
+        self._slots = np.zeros((1 << _SLOT_BITS) + _PROBES, np.int32)
         self._words, self._ids = _Shelf(pa.string()), _Shelf(pa.binary())
+        self._reused = bytearray(1)
+
+    def _make_room(self) -> None:
+        """Keep only words that were asked for again, in half of the cache at most."""
+        reused = np.flatnonzero(np.frombuffer(self._reused, bool))
+        words, ids = self._words.take(reused), self._ids.take(reused)
+        sizes = pc.add(pc.binary_length(words), pc.binary_length(ids)).to_numpy() + _ENTRY_BYTES
+        kept = np.searchsorted(np.cumsum(sizes), CACHE_BYTES // 2)
+        self._forget()
+        for start in range(0, kept, _ENTRIES_AT_ONCE):
+            some = slice(start, min(start + _ENTRIES_AT_ONCE, kept))
+            self._remember(words[some], ids[some], _first_slots(words[some]))
+
+    def _remember(self, words: pa.Array, ids: pa.Array, slots: np.ndarray) -> np.ndarray:
+        self._slots[slots] = entries = len(self._words) + np.arange(len(words))
+        self._words.extend(words)
+        self._ids.extend(ids)
+        self._reused += bytes(len(words))
+        return entries
 
-    def _look_up(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-        """The entry of each word in the cache. Hashes find an entry, and the bytes confirm it."""
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """The cache entry of each distinct word. Hashes find an entry, and the bytes confirm it."""
         if self.cached_bytes > CACHE_BYTES:
-            self._forget()
-        words = from_bytes(data, cuts, pa.string())
-        slots = (hash_spans(data, cuts[:-1], cuts[1:]) >> (64 - _SLOT_BITS)).view(np.int64)
-        entries = self._slots[slots]
-        missed = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
-        new = words.take(missed).dictionary_encode()
-        entries[missed] = self._slots[slots[missed]] = len(self._words) + new.indices.to_numpy()
-        self._words.extend(new.dictionary)
-        self._ids.extend(self._encode_words(new.dictionary))
+            self._make_room()
+        slots, entries = _first_slots(words) - 1, np.zeros(len(words), np.int64)
+        searching = np.arange(len(words))
+        for _ in range(_PROBES):
+            slots[searching] += 1
+            found = self._slots[slots[searching]]
+            same = np.asarray(pc.equal(self._words.take(found), words.take(searching)))
+            entries[searching[same]] = found[same]
+            searching = searching[~same & (found > 0)]
+        np.frombuffer(self._reused, bool)[entries] = entries > 0
+        missed = np.flatnonzero(entries == 0)
+        new = words.take(missed)
+        entries[missed] = self._remember(new, self._encode_words(new), slots[missed])
         return entries
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
@@ -127,6 +156,11 @@ class Encoder:
         return from_bytes(ids, firsts * ID_BYTES, pa.binary())
 
 
+def _first_slots(words: pa.Array) -> np.ndarray:
+    data, offsets = to_bytes(words)
+    return (hash_spans(data, offsets[:-1], offsets[1:]) >> (64 - _SLOT_BITS)).view(np.int64)
+
+
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     """Whether the tokens spell out a text's bytes exactly, within the usual word boundaries."""
     model, splitter = tokenizer.model, tokenizer.pre_tokenizer
@@ -168,21 +202,19 @@ def _sure_boundaries(data: np.ndarray) -> np.ndarray:
     return sure
 
 
-def tokenize(
-    docs: DataFrame,
-    tokenizer_file: str | None = None,
-    end_id: int = 0,
-    keep: Sequence[str] = ("doc_id",),
-) -> DataFrame:
-    """The columns ``keep`` of every row, with the ``ids`` of its whole text and their ``n_tokens``.
+def narrowest_id_type(tokenizer_file: str | None = None) -> np.dtype:
+    """The smallest unsigned type that holds every id of a tokenizer."""
+    vocabulary = Tokenizer.from_file(str(tokenizer_file or default_tokenizer())).get_vocab()
+    return np.min_scalar_type(max(vocabulary.values())).newbyteorder("<")
 
-    ``tokenizer_file`` is a JSON file of the tokenizers library; only the submitting machine needs
-    it. Every text ends with ``end_id``, which is all that a null or empty text has. Partitions and
-    the order of their rows stay as they are.
-    """
+
+def batch_tokenizer(
+    spark: SparkSession, tokenizer_file: str | None = None, end_id: int = 0
+) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for tasks that replaces the non-null ``text`` of batches by ``ids, n_tokens``."""
     text = Path(tokenizer_file or default_tokenizer()).read_text(encoding="utf-8")
     # A Python worker keeps its copy of a broadcast from task to task, and with it the word cache.
-    shared = docs.sparkSession.sparkContext.broadcast(SimpleNamespace(text=text, encoder=None))
+    shared = spark.sparkContext.broadcast(SimpleNamespace(text=text, encoder=None))
 
     def encode(batches):
         local = shared.value
@@ -193,6 +225,22 @@ def tokenize(
             kept = batch.drop_columns("text")
             yield kept.append_column("ids", ids).append_column("n_tokens", pa.array(counts))
 
+    return encode
+
+
+def tokenize(
+    docs: DataFrame,
+    tokenizer_file: str | None = None,
+    end_id: int = 0,
+    keep: Sequence[str] = ("doc_id",),
+) -> DataFrame:
+    """The columns ``keep`` of every row, with the ``ids`` of its whole text and their ``n_tokens``.
+
+    ``tokenizer_file`` is a JSON file of the tokenizers library; only the submitting machine needs
+    it. Every text ends with ``end_id``, which is all that a null or empty text has. Partitions and
+    the order of their rows stay as they are.
+    """
+    encode = batch_tokenizer(docs.sparkSession, tokenizer_file, end_id)
     schema = StructType(docs.select(*keep).schema.fields[:])
     schema = schema.add("ids", "binary").add("n_tokens", "long")
     return docs.select(*keep, or_empty("text").alias("text")).mapInArrow(encode, schema)

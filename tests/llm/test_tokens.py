@@ -34,6 +34,24 @@ def test_a_full_cache_is_emptied_without_changing_the_ids(monkeypatch):
         assert encoder().cached_bytes <= 4000
 
 
+def test_a_full_cache_keeps_the_words_that_came_again(monkeypatch):
+    own, asked = Encoder(Path(default_tokenizer()).read_text(), end_id=0), []
+    for text in (" often seldom", " often", "".join(f" w{number}" for number in range(100))):
+        own.encode(pa.array([text]))
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 500)
+    monkeypatch.setattr(own, "_ask", lambda text: asked.append(text) or token_ids(text)[:-1])
+    text = " often seldom"
+    assert own.encode(pa.array([text])).to_pylist() == [as_bytes(token_ids(text))]
+    assert asked == [" seldom"]
+
+
+def test_words_that_compete_for_slots_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "_SLOT_BITS", 2)
+    own = Encoder(Path(default_tokenizer()).read_text(), end_id=0)
+    for text in (prose(seed % 3, 100) for seed in range(9)):
+        assert own.encode(pa.array([text])).to_pylist() == [as_bytes(token_ids(text))]
+
+
 def test_other_tokenizers_get_whole_texts():
     other = Encoder(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(), end_id=7)
     texts = ODD_TEXTS[1:-1]
