@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 
@@ -154,17 +155,28 @@ def _tokenize_and_count(
             narrow = from_bytes(ids.astype(id_type), offsets * id_type.itemsize, pa.binary())
             columns = [batch["doc_id"], narrow, batch["n_tokens"], done + offsets[:-1]]
             yield pa.record_batch([*columns, pa.nulls(len(batch), schema[-1].type)], schema=schema)
-            counts = np.bincount(ids, minlength=len(uses))
-            counts[: len(uses)] += uses
-            done, uses = done + offsets[-1], counts
+            done, uses = done + offsets[-1], _add_counts(uses, np.bincount(ids))
         yield pa.RecordBatch.from_pylist([{"uses": uses}], schema)
 
     return ordered.mapInArrow(stage, _STAGED).withColumn("range", F.spark_partition_id())
 
 
+def _add_counts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    total = np.zeros(max(len(a), len(b)), np.int64)
+    total[: len(a)] += a
+    total[: len(b)] += b
+    return total
+
+
 def _total_uses(staged: DataFrame) -> np.ndarray:
     """How often each id occurs in the corpus. One number per id of the vocabulary is collected."""
-    partial = staged.select(F.posexplode("uses").alias("id", "uses")).where("uses > 0")
+
+    def add_up(batches):
+        histograms = (uses.values.to_numpy() for batch in batches for uses in batch["uses"])
+        total = reduce(_add_counts, histograms, np.zeros(0, np.int64))
+        yield pa.record_batch({"id": np.flatnonzero(total), "uses": total[total > 0]})
+
+    partial = staged.select("uses").dropna().mapInArrow(add_up, "id long, uses long")
     found = partial.groupBy("id").agg(F.sum("uses").alias("uses")).toArrow()
     ids = found["id"].to_numpy()
     counts = np.zeros(ids.max(initial=0) + 1, np.int64)
