@@ -7,23 +7,29 @@ can be compared and audited. The operators return the texts, spans and sequences
 from __future__ import annotations
 
 import json
+import logging
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmlake.llm.clustering import cluster_vectors
 from filmlake.llm.corpus import store, store_and_measure
 from filmlake.llm.fingerprints import FINGERPRINT_HASHES, with_fingerprints
+from filmlake.llm.hard_negatives import Mining, hard_negatives
 from filmlake.llm.language import identify_languages, train_language_model
 from filmlake.llm.mentions import IDENTIFIER, KINDS
 from filmlake.llm.mixing import OTHER, Recipe, mix
 from filmlake.llm.near_duplicates import Similarity, near_duplicate_groups
-from filmlake.llm.neighbours import quantize, top_k
+from filmlake.llm.neighbours import top_k
 from filmlake.llm.packing import SEQUENCE_TOKENS, cut_documents, pack
 from filmlake.llm.personal_data import find_personal_data
+from filmlake.llm.quality import MAX_EXAMPLES, judge_quality, learn_quality_rules
 from filmlake.llm.substrings import WINDOW_WORDS, remove_repeats
+from filmlake.llm.text_statistics import text_statistics
 from filmlake.llm.token_files import read_token_files, write_token_files
 from filmlake.llm.tokens import tokenize
+from filmlake.llm.vectors import quantize
 from filmlake.llm.warc import UNKNOWN_DATE, read_warc, write_warc
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.reshape import ordered_list
@@ -31,9 +37,12 @@ from filmlake.sources.scratch import scratch_path
 
 __all__ = [
     "archive_pages",
+    "cluster_embeddings",
     "encode_documents",
     "fingerprint_documents",
     "group_near_duplicates",
+    "judge_documents",
+    "mine_hard_negatives",
     "mix_sources",
     "nearest_embeddings",
     "pack_documents",
@@ -42,6 +51,8 @@ __all__ = [
     "report_personal_data",
 ]
 
+log = logging.getLogger(__name__)
+
 # The mixture unless a file names another: the bulk source is held back in favour of the rest.
 DEFAULT_RECIPE = Recipe(
     domains={"bulk": 0.25, "general": 0.35, "curated": 0.4},
@@ -55,7 +66,7 @@ DEFAULT_RECIPE = Recipe(
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Open ``documents``, ``embeddings`` or ``pages``."""
+    """Open ``documents``, ``labels``, ``embeddings`` or ``pages``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -187,3 +198,65 @@ def fingerprint_documents(
     """Give each document its Lempel-Ziv phrase fingerprint."""
     docs = read_table(spark, data_dir).select("doc_id", "text")
     return with_fingerprints(docs, size, fingerprint="text").drop("text")
+
+
+def mine_hard_negatives(
+    spark: SparkSession,
+    data_dir: str,
+    anchor_every: int = 100,
+    positives: int = 5,
+    negatives: int = 5,
+    lowest_percent: int = 80,
+    highest_percent: int = 100,
+) -> DataFrame:
+    """Find rows of other labels that score nearly as high with an anchor as its positives do."""
+    mining = Mining(positives, negatives, lowest_percent, highest_percent)
+    return training_triplets(read_table(spark, data_dir, "embeddings"), anchor_every, mining)
+
+
+def training_triplets(
+    embeddings: DataFrame, anchor_every: int = 100, mining: Mining = Mining(), scale: int = 256
+) -> DataFrame:
+    """The ``hard_negatives`` of each labelled embedding whose id ``anchor_every`` divides."""
+    vectors = quantize(embeddings.where(F.isnotnull("label")), scale, keep=["label"])
+    return hard_negatives(vectors.where(F.col("vec_id") % anchor_every == 0), vectors, mining)
+
+
+def cluster_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    clusters: int = 40,
+    iterations: int = 5,
+    seed: int = 2,
+    components: int = 64,
+    scale: int = 256,
+) -> DataFrame:
+    """Cluster the embeddings that have that many ``components``, and tell how tightly they lie.
+
+    ``cluster_inertia`` and ``inertia`` add up the squared distances of a cluster and of all.
+    ``centroid_sha256`` digests the centroid's components, joined by commas.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings").where(F.size("embedding") == components)
+    found = cluster_vectors(quantize(embeddings, scale), clusters, iterations, seed)
+    figures = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(found.clusters.agg(F.sum("inertia")).first()[0]).cast("long").alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    # There is one row per cluster, and their number is bounded.
+    joined = found.members.join(F.broadcast(figures), "cluster")
+    return joined.select(*found.members.columns, *figures.columns[1:])
+
+
+def judge_documents(
+    spark: SparkSession, data_dir: str, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
+    """Measure every document, and keep or reject it by fixed rules and by ones learned from labels.
+
+    The rules are learned from at most ``max_examples`` labelled documents, and are logged as SQL.
+    """
+    statistics = store(text_statistics(read_table(spark, data_dir)))
+    rules = learn_quality_rules(statistics, read_table(spark, data_dir, "labels"), max_examples)
+    log.info("documents that pass the fixed rules are kept by\n%s", rules)
+    return judge_quality(statistics, rules)

@@ -1,7 +1,8 @@
-"""Joining narrow results back to the corpus, without moving the texts where that is safe."""
+"""Choosing rows: a bounded sample, or the documents that a narrow result names."""
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,3 +21,11 @@ def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is among the chosen."""
     ids, count = store_and_count(chosen.select("doc_id"))
     return docs.join(broadcast_if_few(ids, count), "doc_id", "left_semi")
+
+
+def draw_sample(rows: DataFrame, key: str, size: int, total: int) -> pa.Table:
+    """Collect at most ``size`` of the ``total`` rows, chosen and ordered by a hash of ``key``."""
+    draw = F.xxhash64(key)
+    # Thinning first keeps the tasks from each sending a full sample.
+    thinned = rows.where(F.pmod(draw, F.lit(max(total, 1))) < 2 * size)
+    return thinned.orderBy(draw, key).limit(size).toArrow()
