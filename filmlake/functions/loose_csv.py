@@ -1,8 +1,7 @@
-"""CSV as exporters really write it, as column expressions over the whole text of a file.
+"""The fields of CSV records as exporters really write them, as column expressions.
 
 This dialect forgives what RFC 4180 does not. A quote is special only at the start of a field, so
 ``Twelve 12" Single`` is plain text, and what follows a closing quote still belongs to its field.
-Lines may end in LF, CRLF or CR. Only a quote that is never closed makes a file unreadable.
 Quantifiers are possessive, so matching takes linear time and constant stack.
 """
 
@@ -14,24 +13,6 @@ from pyspark.sql import functions as F
 from filmlake.functions.csv_text import QUOTED_TEXT
 
 _FIELD = rf'(?:"{QUOTED_TEXT}")?+(?!")[^,\r\n]*+'
-_BYTE_ORDER_MARK = r"(?:\A﻿)?+"
-_BLANK_LINES = r"(?:[ \t]*+(?:[\r\n]|\z))*+"
-_NEXT_RECORD = rf"\G{_BYTE_ORDER_MARK}{_BLANK_LINES}(?!\z)({_FIELD}(?:,{_FIELD})*+)"
-
-
-def closes_its_quotes(content: Column) -> Column:
-    """Whether every quoted field of a file comes to an end."""
-    return content.rlike(rf"\A{_BYTE_ORDER_MARK}(?:{_FIELD}[,\r\n])*+{_FIELD}\z")
-
-
-def first_record(content: Column) -> Column:
-    """The header of a file, or empty text if it has nothing but blank lines."""
-    return F.regexp_extract(content, _NEXT_RECORD, 1)
-
-
-def all_records(content: Column) -> Column:
-    """The header and the records of a file that closes its quotes, without the blank lines."""
-    return F.regexp_extract_all(content, F.lit(_NEXT_RECORD), 1)
 
 
 def fields(record: Column) -> Column:

@@ -2,17 +2,19 @@
 
 from filmlake.ingest.csv_jobs import csv_coerce_values, csv_header_audit, csv_scan
 from filmlake.ingest.database_load import database_roundtrip
-from filmlake.ingest.deliveries import load_or_refuse_delivery
+from filmlake.ingest.deliveries import csv_files_to_tables, load_or_refuse_delivery, read_csv_files
 from filmlake.ingest.tables import build_tables, clean_sources, csv_to_tables, reload_tables_restart
 
 __all__ = [
     "build_tables",
     "clean_sources",
     "csv_coerce_values",
+    "csv_files_to_tables",
     "csv_header_audit",
     "csv_scan",
     "csv_to_tables",
     "database_roundtrip",
     "load_or_refuse_delivery",
+    "read_csv_files",
     "reload_tables_restart",
 ]

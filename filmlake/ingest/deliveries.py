@@ -1,29 +1,70 @@
-"""Strict loads of CSV deliveries: a single fault in any source keeps the whole delivery out."""
+"""Deliveries of whole CSV files: reading them, loading each strictly, or pooling what is usable."""
 
 from __future__ import annotations
 
 import logging
+from itertools import islice
 from urllib.parse import quote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.errors import LoadRefused, describe
+from filmlake.errors import LoadRefused, Violations, describe
 from filmlake.ingest.tables import empty_tables, load_tables
-from filmlake.operators.reshape import concat
-from filmlake.plans.cleaning import count_rows
+from filmlake.plans.cleaning import as_table, clean_but_orphans, count_rows, drop_orphans, table_rows
+from filmlake.plans.constraints import has_long_text
 from filmlake.plans.inspection import COUNTS, inspect_deliveries
-from filmlake.schemas import STUDY_YEARS, TABLES, Years
+from filmlake.schemas import CHILD_SOURCES, ROLE_TYPES, SOURCES, STUDY_YEARS, TABLES, Years
 from filmlake.sources.concurrent import for_each
-from filmlake.sources.delivered_files import read_delivery_folder
+from filmlake.sources.delivered_files import (
+    open_deliveries,
+    open_delivery_folder,
+    read_source_records,
+)
 from filmlake.sources.files import Folder
-from filmlake.sources.inputs import read_input
+from filmlake.sources.inputs import read_listed_files
 from filmlake.sources.scratch import scratch_path
-from filmlake.sources.store import Snapshot, TableStore, empty_frame
+from filmlake.sources.store import Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
 _OUTCOME = "delivery string, status string, source string, stored_rows bigint"
+_LOADS_AT_ONCE = 8
+
+
+def read_csv_files(spark: SparkSession, data_dir: str, split_bytes: int | None = None) -> DataFrame:
+    """Read delivered CSV files of any size as numbered records, and flag what cannot be read.
+
+    The files are those of ``csv_files.parquet``, or else those in ``delivery/<source>/``. They are
+    read in splits of ``split_bytes``, by the rules of the table and document loads. A quote is
+    special only at the start of a field, lines may end in LF, CRLF or CR, and blank lines and a
+    leading byte order mark are skipped.
+
+    A record is ``complete``, ``incomplete``, or ``malformed`` if it has surplus fields. A file
+    without a header, or with a quote that is never closed, is one ``unreadable`` record 0.
+    """
+    records = read_source_records(open_deliveries(spark, data_dir).files, split_bytes)
+    shown = records.where((F.col("record_no") > 0) | F.isnotnull("file_fault"))
+    return shown.select("file_no", "record_no", "status", *ROLE_TYPES)
+
+
+def csv_files_to_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, years: Years = STUDY_YEARS
+) -> DataFrame:
+    """Pool the CSV files of all deliveries into one set of five tables, and return their rows.
+
+    The files are cleaned as one delivery, so the earliest row of a key wins. Nothing refuses this
+    load. Broken input is logged and left out, and rows with over-long text go with their
+    children. ``load_or_refuse_delivery`` counts those faults per delivery.
+    """
+    files = open_deliveries(spark, data_dir).files.withColumn("delivery", F.lit(""))
+    tables = {
+        name: as_table(rows.where(~has_long_text(SOURCES[name])), name)
+        for name, rows in clean_but_orphans(read_listed_files(files).logged(), years).items()
+    }
+    tables |= {name: drop_orphans(tables[name], tables["movies"]) for name in CHILD_SOURCES}
+    return table_rows(load_tables(TableStore(spark, output_dir), tables).tables(*TABLES))
 
 
 def load_delivery(store: TableStore, folder: str, years: Years = STUDY_YEARS) -> Snapshot:
@@ -31,9 +72,8 @@ def load_delivery(store: TableStore, folder: str, years: Years = STUDY_YEARS) ->
 
     Any fault raises ``LoadRefused`` with the counts per source, and the store stays as it was.
     """
-    inspection = inspect_deliveries(read_delivery_folder(store.spark, folder), years)
-    no_files = {(name, "no_files"): 1 for name in TABLES}
-    label, faults = next(iter(inspection.faults().items()), (None, no_files))
+    inspection = inspect_deliveries(open_delivery_folder(store.spark, folder), years)
+    ((label, faults),) = inspection.faults()
     if faults:
         raise LoadRefused(faults)
     return load_tables(store, inspection.tables(label))
@@ -57,32 +97,30 @@ def load_or_refuse_delivery(
     those in ``delivery/<source>/``. There is one row per delivery and source. A delivery is
     ``refused``, and its tables are left empty, if a source has no files or has any of these:
 
-    - ``bad_files``: a quote is never closed, or the header lacks a declared column;
+    - ``bad_files``: the file is unreadable, or its header lacks a declared column;
     - ``malformed``: a record has more fields than the header;
     - ``bad_numbers``: in the id or year of a complete record, or anywhere in one to be stored;
     - ``too_long``: a record to be stored has text over its column's limit.
     """
-    if Folder(spark, data_dir).exists("csv_files.parquet"):
-        files = read_input(spark, data_dir, "csv_files")
-    else:
-        files = read_delivery_folder(spark, f"{data_dir}/delivery")
-    if delivery is not None:
-        files = files.where(F.col("delivery") == delivery)
-    inspection = inspect_deliveries(files, years)
-    faults = inspection.faults()
+    inspection = inspect_deliveries(open_deliveries(spark, data_dir, delivery), years)
     root = output_dir or scratch_path(spark, "deliveries")
-    no_outcome = empty_frame(spark, _OUTCOME)
+    # Each load adds its counts to one folder, so the report's plan does not grow with their number.
+    outcomes = Folder(spark, scratch_path(spark, "report")).make_temporary("outcomes")
 
-    def load(label: str) -> DataFrame:
+    def load(label: str, faults: Violations) -> None:
         store = delivery_store(spark, root, label)
-        if faults[label]:
-            log.error("delivery %s refused: %s", label, describe(faults[label]))
+        if faults:
+            log.error("delivery %s refused: %s", label, describe(faults))
             status, stored = "refused", store.replace(empty_tables(spark))
         else:
             status, stored = "loaded", load_tables(store, inspection.tables(label))
-        counted = count_rows(stored.tables(*TABLES))
-        return counted.select(F.lit(label), F.lit(status), "*").toDF(*no_outcome.columns)
-
-    outcomes = concat([no_outcome, *for_each(spark, faults, load).values()])
-    report = inspection.counts.join(outcomes, ["delivery", "source"])
+        counted = count_rows(stored.tables(*TABLES)).toDF("source", "stored_rows")
+        labelled = counted.withColumns({"delivery": F.lit(label), "status": F.lit(status)})
+        labelled.write.parquet(f"{outcomes}/{uuid4().hex}")
+
+    waiting = inspection.faults()
+    while some := dict(islice(waiting, _LOADS_AT_ONCE)):
+        for_each(spark, some, lambda label: load(label, some[label]))
+    loaded = spark.read.schema(_OUTCOME).parquet(outcomes, recursiveFileLookup=True)
+    report = inspection.counts.join(loaded, ["delivery", "source"])
     return report.select("delivery", "source", "status", *COUNTS, "stored_rows")

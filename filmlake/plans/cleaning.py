@@ -1,18 +1,24 @@
 """Strict cleaning: drop incomplete rows, then repeated keys, then other years, then orphans.
 
 The order matters. A film whose first complete row is out of range is lost, even if a later row of
-it is in range.
+it is in range. Ratings and scores come last: one that is no number is a fault only in a row that
+would otherwise be kept.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.operators.dedup import drop_incomplete, is_complete, keep_first
+from filmlake.errors import LoadRefused
+from filmlake.operators.dedup import is_complete, keep_first
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.reshape import stack
 from filmlake.schemas import (
+    FILLED,
     ROLE_TYPES,
     ROW_NO,
     SOURCES,
@@ -22,14 +28,23 @@ from filmlake.schemas import (
     TableSpec,
     Years,
 )
-from filmlake.sources.inputs import read_sources
+from filmlake.sources.concurrent import for_each_table
+from filmlake.sources.inputs import Reading, read_with_faults
+
+KEPT, BAD_NUMBER = "kept", "bad_number"
+
+
+def _has_all_fields(rows: DataFrame) -> Column:
+    return F.isnotnull(FILLED) if FILLED in rows.columns else is_complete(rows)
+
 
-KEPT = "kept"
+def _has_all_numbers(complete_rows: DataFrame) -> Column:
+    return is_complete(complete_rows) if FILLED in complete_rows.columns else F.lit(True)
 
 
 def first_complete_rows(rows: DataFrame, source: str) -> DataFrame:
     """Per key of the source, its first row without a missing value."""
-    return keep_first(drop_incomplete(rows), SOURCES[source].key, ROW_NO)
+    return keep_first(rows.where(_has_all_fields(rows)), SOURCES[source].key, ROW_NO)
 
 
 def in_years(source: str, years: Years = STUDY_YEARS) -> Column:
@@ -45,9 +60,10 @@ def drop_orphans(children: DataFrame, movies: DataFrame) -> DataFrame:
 def clean_but_orphans(sources: Tables, years: Years = STUDY_YEARS) -> Tables:
     """Cleaning without its last step, for plans that join the children to their films anyway."""
     first = {name: first_complete_rows(rows, name) for name, rows in sources.items()}
+    usable = {name: rows.where(_has_all_numbers(rows)) for name, rows in first.items()}
     return {
         name: rows if SOURCES[name].is_child else rows.where(in_years(name, years))
-        for name, rows in first.items()
+        for name, rows in usable.items()
     }
 
 
@@ -79,26 +95,73 @@ def read_clean(
     years: Years = STUDY_YEARS,
     strict: bool = False,
 ) -> Tables:
-    """Read the named sources, by default all five, as cleaned tables in the order given."""
-    return clean_tables(read_sources(spark, data_dir, *names, strict=strict), years)
+    """Read the named sources, by default all five, as cleaned tables in the order given.
 
+    Faults are logged, or if ``strict`` raise ``LoadRefused`` as ``refuse_faults`` does.
+    """
+    reading = read_with_faults(spark, data_dir, *names)
+    if strict:
+        refuse_faults(reading, years)
+    return clean_tables(reading.sources if strict else reading.logged(), years)
 
-def verdicts(sources: Tables, years: Years = STUDY_YEARS) -> DataFrame:
-    """``source, row_no, verdict`` for every input row: ``kept``, or why cleaning drops it."""
-    first = {name: first_complete_rows(rows, name) for name, rows in sources.items()}
 
-    def decide(name: str, rows: DataFrame) -> DataFrame:
+def refuse_faults(reading: Reading, years: Years = STUDY_YEARS) -> None:
+    """Raise ``LoadRefused`` for broken files and records, and for the bad numbers that matter.
+
+    Those are a bad id or year in a complete row, and a bad rating or score in a row to be kept.
+    """
+    if not reading.fault_counts():
+        return
+    found = Counter(reading.fault_counts(only_fatal=True))
+    judged = _stacked_verdicts(judge_first_rows(reading.sources, years))
+    spoiled = judged.where(F.col("verdict") == BAD_NUMBER).groupBy("source").count()
+    found.update({(source, BAD_NUMBER): rows for source, rows in spoiled.collect()})
+    if found:
+        raise LoadRefused(dict(found))
+
+
+def judge_first_rows(
+    sources: Tables,
+    years: Years = STUDY_YEARS,
+    hold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Tables:
+    """The first complete row of each key, with its ``verdict``.
+
+    ``hold`` may store each result, so that the films are cleaned once for all who need them.
+    """
+    judged: Tables = {}
+
+    def judge(name: str, rows: DataFrame) -> DataFrame:
+        first = first_complete_rows(rows, name)
         if SOURCES[name].is_child:
-            films = first["movies"].where(in_years("movies", years))
-            rows = lookup_join(rows, films.select("id", F.lit(KEPT).alias("film")), "id", "left")
-            verdict = F.coalesce("film", F.lit("orphan"))
+            films = kept_rows(judged["movies"]).select("id", F.lit(True).alias("has_film"))
+            placed = lookup_join(first, films, "id", "left")
+            dropped = F.when(F.isnull("has_film"), "orphan")
         else:
-            verdict = F.when(in_years(name, years), KEPT).otherwise("out_of_range")
-        return rows.select(ROW_NO, verdict.alias("verdict"))
+            placed, dropped = first, F.when(~in_years(name, years), "out_of_range")
+        verdict = dropped.when(_has_all_numbers(first), KEPT).otherwise(BAD_NUMBER)
+        return hold(placed.select(ROW_NO, *SOURCES[name].columns, verdict.alias("verdict")))
+
+    for children in (False, True):
+        due = {name: rows for name, rows in sources.items() if SOURCES[name].is_child == children}
+        judged |= for_each_table(due, judge)
+    return {name: judged[name] for name in sources}
+
+
+def kept_rows(judged: DataFrame) -> DataFrame:
+    """The rows of ``judge_first_rows`` that survive cleaning."""
+    return judged.where(F.col("verdict") == KEPT)
+
+
+def _stacked_verdicts(judged: Tables) -> DataFrame:
+    return stack({name: rows.select(ROW_NO, "verdict") for name, rows in judged.items()}, "source")
+
 
-    decided = stack({name: decide(name, rows) for name, rows in first.items()}, "source")
+def verdicts(sources: Tables, judged: Tables) -> DataFrame:
+    """``source, row_no, verdict`` for every input row, given ``judge_first_rows`` of them."""
+    decided = _stacked_verdicts(judged)
     everything = stack(
-        {name: t.select(ROW_NO, is_complete(t).alias("complete")) for name, t in sources.items()},
+        {n: t.select(ROW_NO, _has_all_fields(t).alias("complete")) for n, t in sources.items()},
         "source",
     )
     not_first = F.when(F.col("complete"), "duplicate").otherwise("incomplete")

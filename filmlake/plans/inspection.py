@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.errors import Violations
-from filmlake.functions.numbers import parse_number, whole_bigint
-from filmlake.functions.text import trimmed
 from filmlake.operators.dedup import keep_first
 from filmlake.operators.joins import lookup_join
 from filmlake.plans.cleaning import split_tables
 from filmlake.plans.delivery import key_by_role, too_long_by_role
-from filmlake.schemas import CHILD_SOURCES, ROLE_TYPES, SOURCES, STUDY_YEARS, Tables, Years
-from filmlake.sources.csv_records import NUMERIC_ROLES, per_source
-from filmlake.sources.delivered_files import split_files
+from filmlake.schemas import CHILD_SOURCES, ROLE_TYPES, ROW_NO, SOURCES, STUDY_YEARS, Tables, Years
+from filmlake.sources.csv_records import has_declared_values, parse_numbers, per_source
+from filmlake.sources.delivered_files import (
+    COMPLETE,
+    MALFORMED,
+    Deliveries,
+    has_usable_key,
+    read_source_records,
+)
 from filmlake.sources.scratch import materialize
 
 COUNTS = ("files", "bad_files", "records", "malformed", "bad_numbers", "too_long")
@@ -30,78 +35,59 @@ class Inspection(NamedTuple):
     counts: DataFrame
     kept: DataFrame
 
-    def faults(self) -> dict[str, Violations]:
-        """For every delivery, what refuses it. This collects five rows per delivery."""
-        found: dict[str, Violations] = {}
-        for row in self.counts.collect():
-            counts = {"no_files": int(row.files == 0), **{name: row[name] for name in _FAULTS}}
-            own = found.setdefault(row.delivery, {})
-            own.update({(row.source, name): count for name, count in counts.items() if count})
-        return found
+    def faults(self) -> Iterator[tuple[str, Violations]]:
+        """One delivery after the other, with what refuses it."""
+        counts = F.struct("source", (F.col("files") == 0).cast("int").alias("no_files"), *_FAULTS)
+        per_delivery = self.counts.groupBy("delivery").agg(F.collect_list(counts))
+        for label, rows in per_delivery.toLocalIterator():
+            names = ("no_files", *_FAULTS)
+            yield label, {(row.source, n): row[n] for row in rows for n in names if row[n]}
 
     def tables(self, delivery: str) -> Tables:
         """The five typed tables of one delivery."""
         return split_tables(self.kept.where(F.col("delivery") == delivery), "source")
 
 
-def inspect_deliveries(files: DataFrame, years: Years = STUDY_YEARS) -> Inspection:
-    """Read and clean rows of ``file_no, delivery, source, content``, each delivery on its own.
+def inspect_deliveries(deliveries: Deliveries, years: Years = STUDY_YEARS) -> Inspection:
+    """Read and clean the files, each delivery on its own.
 
-    The text is read once, and all deliveries and sources go through the same shuffles. A bad id or
-    year always counts as a fault, since cleaning needs it. A bad rating or score, like over-long
+    The text is parsed once, and all deliveries and sources go through the same shuffles. A bad id
+    or year always counts as a fault, since cleaning needs it. A bad rating or score, like over-long
     text, counts only in a record that would be stored.
     """
-    rows = materialize(_with_numbers(split_files(files)))
-    is_record = F.col("record_no") > 0
-    is_complete = is_record & ~F.col("malformed") & ~F.col("has_gap")
-    has_bad_key = _lacks_any("id", "year")
-    kept = _clean(rows.where(is_complete & ~has_bad_key), years)
+    rows = materialize(parse_numbers(read_source_records(deliveries.files)))
+    is_file, is_sound = F.col("record_no") == 0, F.col("has_columns")
+    is_complete = is_sound & (F.col("status") == COMPLETE)
+    has_key = per_source({name: has_usable_key(spec) for name, spec in SOURCES.items()})
+    kept = _clean(rows.where(is_complete & has_key), years)
     # In this order, the Parquet statistics let the write of each table skip the other rows.
     kept = materialize(kept.sortWithinPartitions(*_GROUP))
 
     read = rows.groupBy(*_GROUP).agg(
-        F.count_if(~is_record).alias("files"),
-        F.count_if(~F.col("is_sound")).alias("bad_files"),
-        F.count_if(is_record).alias("records"),
-        F.count_if(is_record & F.col("malformed")).alias("malformed"),
-        F.count_if(is_complete & has_bad_key).alias("bad_numbers"),
+        F.count_if(is_file).alias("files"),
+        F.count_if(is_file & ~is_sound).alias("bad_files"),
+        F.count_if(~is_file & is_sound).alias("records"),
+        F.count_if(is_sound & (F.col("status") == MALFORMED)).alias("malformed"),
+        F.count_if(is_complete & ~has_key).alias("bad_numbers"),
     )
     cleaned = kept.groupBy(*_GROUP).agg(
-        F.count_if(_lacks_any("rating", "genre_score")).alias("bad_numbers"),
+        F.count_if(~has_declared_values()).alias("bad_numbers"),
         F.count_if(too_long_by_role()).alias("too_long"),
     )
-    expected = files.select("delivery", F.explode(F.lit(list(SOURCES))).alias("source"))
     counts = (
-        expected.unionByName(read, allowMissingColumns=True)
+        deliveries.labels.withColumn("source", F.explode(F.lit(list(SOURCES))))
+        .unionByName(read, allowMissingColumns=True)
         .unionByName(cleaned, allowMissingColumns=True)
-        .where(F.col("source").isin(*SOURCES))
         .groupBy(*_GROUP)
         .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in COUNTS])
     )
     return Inspection(materialize(counts), kept)
 
 
-def _with_numbers(records: DataFrame) -> DataFrame:
-    """Parse the numeric roles. Ids and years must be whole, but not the date of a base film."""
-    year = F.when(F.col("source") == "movies", F.col("year")).otherwise(whole_bigint("year"))
-    parsed = records.withColumns({role: parse_number(trimmed(role)) for role in NUMERIC_ROLES})
-    return parsed.withColumns({"id": whole_bigint("id"), "year": year})
-
-
-def _lacks_any(*roles: str) -> Column:
-    """Whether one of the roles is null although the row's source has it."""
-    return per_source(
-        {
-            name: F.greatest(*[F.isnull(role) & F.lit(role in spec.roles) for role in roles])
-            for name, spec in SOURCES.items()
-        }
-    )
-
-
 def _clean(records: DataFrame, years: Years) -> DataFrame:
-    place = F.struct("file_no", "record_no").alias("place")
-    keyed = records.select(*_GROUP, *key_by_role(), place, *ROLE_TYPES)
-    first = keep_first(keyed, [*_GROUP, "key_number", "key_text"], "place")
+    keyed = records.select(*_GROUP, *key_by_role(), ROW_NO, *ROLE_TYPES)
+    keyed = keyed.withColumn("id", F.col("id").cast("bigint"))
+    first = keep_first(keyed, [*_GROUP, "key_number", "key_text"], ROW_NO)
     is_child = F.col("source").isin(*CHILD_SOURCES)
     titled = first.where(~is_child & F.col("year").between(*years))
     films = titled.where(F.col("source") == "movies").select("id", "delivery")

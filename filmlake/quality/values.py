@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filmlake.functions.numbers import nan_as_null
 from filmlake.operators.dedup import drop_incomplete
 from filmlake.operators.reshape import stack
-from filmlake.plans.cleaning import source_rows_by_role, verdicts
+from filmlake.plans.cleaning import judge_first_rows, source_rows_by_role, verdicts
 from filmlake.schemas import ROW_NO, SOURCES, TITLED_SOURCES, TableSpec
 from filmlake.sources.inputs import read_sources
 
@@ -64,7 +64,7 @@ def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled = F.when(F.col("rating").between(0, 1), F.col("rating"))
     all_rows = F.sum("row_count").over(Window.partitionBy("source"))
     return (
-        verdicts(sources)
+        verdicts(sources, judge_first_rows(sources))
         .join(source_rows_by_role(sources), ["source", ROW_NO])
         .groupBy("source", "verdict")
         .agg(F.count("*").alias("row_count"), F.avg(scaled).alias("avg_rating"))

@@ -29,6 +29,13 @@ ROLE_TYPES = {
     "studio": "string",
 }
 
+# The numbers that cleaning itself needs. Ratings and scores matter only in the rows that it keeps.
+KEY_ROLES = ("id", "year")
+
+# Rows that were read from text have this column. It is true if no field was missing and the id and
+# year are usable, and otherwise null. A null rating or score beside true was no number.
+FILLED = "all_fields_filled"
+
 
 @dataclass(frozen=True)
 class Field:

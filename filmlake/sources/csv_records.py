@@ -87,17 +87,18 @@ def _value(field: Field) -> Column:
     return to_bigint(field.role) if field.type == "bigint" else F.col(field.role)
 
 
-def has_bad_number() -> Column:
+def has_bad_number(spec: TableSpec) -> Column:
     """Whether, after ``parse_numbers``, some numeric field held text that its column cannot."""
+    numbers = sum(_value(f).isNotNull().cast("int") for f in spec.fields if not f.is_text)
+    return numbers < F.col("numeric_fields")
 
-    def numbers(spec: TableSpec) -> Column:
-        return sum(_value(f).isNotNull().cast("int") for f in spec.fields if not f.is_text)
 
-    return per_source({n: numbers(spec) for n, spec in SOURCES.items()}) < F.col("numeric_fields")
+def source_columns(spec: TableSpec) -> list[Column]:
+    """The roles of one source, after ``parse_numbers``, under its own names and types."""
+    return [_value(field).alias(field.name) for field in spec.fields]
 
 
 def source_rows(numbered: DataFrame, spec: TableSpec, *extra: Column) -> DataFrame:
-    """One source's sound records, after ``parse_numbers``, under its own names and types."""
-    columns = [_value(field).alias(field.name) for field in spec.fields]
+    """One source's sound records, after ``parse_numbers``, with its own columns."""
     own = numbered.where((F.col("source") == spec.name) & ~F.col("malformed"))
-    return own.select(ROW_NO, *columns, *extra)
+    return own.select(ROW_NO, *source_columns(spec), *extra)

@@ -1,76 +1,125 @@
-"""Deliveries that come as many whole CSV files, each with its own header and line ends.
+"""The five sources as headered CSV files, each with its own column order and line ends.
 
-A file is one row and is split by one task, so its records get their column order without a join.
-For single files too large for that, ``csv_files`` reads in splits.
+A list of files has the columns ``delivery, source, file_no, path, size``. It comes from folders, or
+from unpacking a table that holds whole files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.functions import loose_csv
 from filmlake.functions.csv_text import MISSING_TOKENS
+from filmlake.functions.numbers import whole_bigint
 from filmlake.functions.text import trimmed
-from filmlake.operators.reshape import stack
-from filmlake.schemas import ROLE_TYPES, SOURCES
+from filmlake.operators.reshape import literal_rows
+from filmlake.schemas import INPUTS, KEY_ROLES, ROLE_TYPES, ROW_NO, SOURCES, TableSpec
 from filmlake.sources.csv_records import role_place
+from filmlake.sources.csv_splits import read_blocks
 from filmlake.sources.files import Folder
+from filmlake.sources.scratch import materialize, scratch_path
+from filmlake.sources.task_files import list_files, write_files
 
+UNREADABLE, HEADER = "unreadable", "header"
+MALFORMED, INCOMPLETE, COMPLETE = "malformed", "incomplete", "complete"
 
-def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
-    """``file_no, delivery, source, content`` of the files in ``<path>/<source>/``, by their names.
 
-    The delivery is labelled with the name of the folder.
-    """
+class Deliveries(NamedTuple):
+    """The distinct ``delivery`` labels, and the list of their files that belong to a source."""
+
+    labels: DataFrame
+    files: DataFrame
+
+
+def list_source_files(spark: SparkSession, paths: Mapping[str, str], label: str = "") -> DataFrame:
+    """The list for one file or folder per source. Files go in the order of their names."""
+    places = [(label, source, Folder(spark, path).uri()) for source, path in paths.items()]
+    return list_files(literal_rows(spark, ["delivery", "source", "path"], places))
+
+
+def open_delivery_folder(spark: SparkSession, path: str) -> Deliveries:
+    """The one delivery in ``<path>/<source>/``, which is labelled with the name of the folder."""
     folder = Folder(spark, path)
-    texts = {
-        source: spark.read.text(f"{folder.path}/{source}", wholetext=True)
-        for source in SOURCES
-        if folder.exists(source)
-    }
-    if not texts:
+    paths = {source: f"{folder.path}/{source}" for source in SOURCES if folder.exists(source)}
+    if not paths:
         raise FileNotFoundError(f"{path} has a folder for none of {', '.join(SOURCES)}")
-    # A scan skips empty files, but they have to be counted.
-    listed = [(source, name) for source in texts for name in sorted(texts[source].inputFiles())]
-    files = spark.createDataFrame(
-        [(number, folder.path.rsplit("/", 1)[-1], *file) for number, file in enumerate(listed)],
-        "file_no bigint, delivery string, source string, file_name string",
-    )
-    named = {source: rows.select(F.input_file_name(), "value") for source, rows in texts.items()}
-    contents = stack(named, "source").toDF("source", "file_name", "content")
-    return files.join(contents, ["source", "file_name"], "left")
+    label = folder.path.rsplit("/", 1)[-1]
+    labels = literal_rows(spark, ["delivery"], [(label,)])
+    return Deliveries(labels, list_source_files(spark, paths, label))
 
 
-def split_files(files: DataFrame) -> DataFrame:
-    """One row per record, with a text column per role, and one with ``record_no`` 0 per file.
+def open_deliveries(spark: SparkSession, data_dir: str, label: str | None = None) -> Deliveries:
+    """The deliveries in ``csv_files.parquet``, or else the one in ``delivery/<source>/``.
 
-    A file ``is_sound`` if it closes its quotes and its header has all columns of its source; other
-    files give no records. A record is ``malformed`` if it has more fields than the header, and
-    ``has_gap`` if any field under the header, declared or not, is absent or a missing value.
+    With a ``label``, only that delivery counts. The table's files are written to scratch space byte
+    for byte, so that many tasks can share the work on a large one.
+    """
+    wanted = F.lit(True) if label is None else F.col("delivery") == label
+    if not Folder(spark, data_dir).exists("csv_files.parquet"):
+        found = open_delivery_folder(spark, f"{data_dir}/delivery")
+        return Deliveries(*(rows.where(wanted) for rows in found))
+    table = spark.read.schema(INPUTS["csv_files"]).parquet(f"{data_dir}/csv_files.parquet")
+    known = table.where(wanted & F.col("source").isin(*SOURCES)).drop("file_name")
+    name = F.format_string("%s/%d.csv", "source", "file_no")
+    files = materialize(write_files(known, scratch_path(spark, "delivered"), name))
+    return Deliveries(table.where(wanted).select("delivery").distinct(), files)
+
+
+def read_source_records(files: DataFrame, split_bytes: int | None = None) -> DataFrame:
+    """One row per record of the listed files, with its ``status`` and a text column per role.
+
+    Each file also has a row with ``record_no`` 0, which is ``header`` or ``unreadable``. A record
+    is ``malformed`` with more fields than the header, and then has no values. It is ``incomplete``
+    if any field under the header, declared or not, is absent or a missing value. ``has_columns``
+    tells whether the header names all columns of the source. ``row_no`` counts the records of a
+    delivery's source from 1, through all its files.
     """
-    content, values = F.coalesce("content", F.lit("")), F.col("values")
-    names = F.transform(loose_csv.fields(F.lower(loose_csv.first_record(content))), trimmed)
     places = {f"{role}_at": role_place("names", role) for role in ROLE_TYPES}
-    has_columns = F.coalesce(F.least(*places) >= 0, F.lit(False))
-    records = F.when(F.col("is_sound"), loose_csv.all_records(content)).otherwise(F.lit([""]))
+    values, record_no = F.col("values"), F.col("record_no") + F.col("place")
+    surplus = F.size(values) - F.col("width")
+    status = (
+        F.when(F.isnotnull("file_fault"), UNREADABLE)
+        .when(record_no == 0, HEADER)
+        .when(surplus > 0, MALFORMED)
+        .when((surplus < 0) | F.exists(values, _is_missing), INCOMPLETE)
+        .otherwise(COMPLETE)
+    )
+
+    def text_of(role: str) -> Column:
+        text = F.get(values, f"{role}_at")
+        return F.when((record_no > 0) & (surplus <= 0) & ~_is_missing(text), text).alias(role)
+
     return (
-        files.withColumn("names", names)
+        read_blocks(files, ["delivery", "source"], split_bytes)
+        # The header is taken apart once per block, not once per record.
+        .withColumn("names", F.transform(loose_csv.fields(F.lower("header")), trimmed))
         .withColumns({"width": F.size("names"), **places})
-        .withColumn("is_sound", has_columns & loose_csv.closes_its_quotes(content))
-        .select("*", F.posexplode(records).alias("record_no", "record"))
+        .select("*", F.posexplode("records").alias("place", "record"))
         .withColumn("values", loose_csv.fields(F.col("record")))
         .select(
             "delivery",
             "source",
             "file_no",
-            "record_no",
-            "is_sound",
-            (F.size(values) > F.col("width")).alias("malformed"),
-            (
-                (F.size(values) < F.col("width"))
-                | F.exists(values, lambda value: value.isin(*MISSING_TOKENS))
-            ).alias("has_gap"),
-            *[F.get(values, f"{role}_at").alias(role) for role in ROLE_TYPES],
+            record_no.alias("record_no"),
+            F.when(record_no > 0, F.col("earlier_records") + record_no).alias(ROW_NO),
+            status.alias("status"),
+            "file_fault",
+            F.coalesce(F.least(*places) >= 0, F.lit(False)).alias("has_columns"),
+            *map(text_of, ROLE_TYPES),
         )
     )
+
+
+def has_usable_key(spec: TableSpec) -> Column:
+    """Whether the parsed id and year are whole numbers. The date of a base film need not be."""
+    keys = [field for field in spec.fields if field.role in KEY_ROLES]
+    numbers = [whole_bigint(f.role) if f.type == "bigint" else F.col(f.role) for f in keys]
+    return F.least(F.lit(True), *[number.isNotNull() for number in numbers])
+
+
+def _is_missing(text: Column) -> Column:
+    return text.isin(*MISSING_TOKENS)

@@ -3,45 +3,62 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.errors import LoadRefused, Violations, describe
+from filmlake.operators.dedup import is_complete
 from filmlake.operators.reshape import concat
-from filmlake.schemas import INPUTS, ROW_NO, SOURCES, Tables, TableSpec
+from filmlake.schemas import FILLED, INPUTS, KEY_ROLES, ROW_NO, SOURCES, Tables, TableSpec
 from filmlake.sources.concurrent import for_each
 from filmlake.sources.csv_files import read_csv_records
-from filmlake.sources.csv_records import (
-    has_bad_number,
-    parse_numbers,
-    parse_records,
-    source_rows,
+from filmlake.sources.csv_records import has_bad_number, parse_numbers, source_columns
+from filmlake.sources.delivered_files import (
+    COMPLETE,
+    HEADER,
+    INCOMPLETE,
+    MALFORMED,
+    has_usable_key,
+    list_source_files,
+    read_source_records,
 )
 from filmlake.sources.files import Folder
-from filmlake.sources.scratch import materialize
+from filmlake.sources.scratch import materialize_and_measure
 
 log = logging.getLogger(__name__)
 
 
 class Reading(NamedTuple):
-    """Sources as read, and ``source, row_no, fault`` of the records that could not be read whole.
+    """Sources as read, and ``source, row_no, fault, fatal`` of what could not be read whole.
 
-    A ``malformed`` record has no row in its source, and a ``bad_number`` is null there. Tables that
-    already have the declared types cannot have a fault, and add no frame to ``faults``.
+    A ``malformed`` record has no row in its source, and a ``bad_number`` is null there. A fault of
+    a whole file has no ``row_no``: ``no_header``, ``unclosed_quote`` and ``not_utf8`` leave the file
+    out, and a ``missing_column`` is null. A fault is ``fatal`` if it refuses a strict load whatever
+    cleaning keeps. Tables that already have the declared types add no frame to ``faults``.
     """
 
     sources: Tables
     faults: list[DataFrame]
 
-    def fault_counts(self) -> Violations:
-        """The records per source and fault."""
+    def fault_counts(self, only_fatal: bool = False) -> Violations:
+        """The records or files per source and fault."""
         if not self.faults:
             return {}
-        found = concat(self.faults).groupBy("source", "fault").count().collect()
+        faults = concat(self.faults).where(F.col("fatal") | F.lit(not only_fatal))
+        found = faults.groupBy("source", "fault").count().collect()
         return {(source, fault): records for source, fault, records in found}
 
+    def logged(self) -> Tables:
+        """The sources, after a warning about any faults."""
+        if found := self.fault_counts():
+            log.warning("broken input is left out and bad numbers are null: %s", describe(found))
+        return self.sources
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, such as the document collection or a feed, exactly as declared."""
@@ -63,28 +80,36 @@ def read_with_faults(spark: SparkSession, data_dir: str, *names: str) -> Reading
     """Read the named sources, by default all five.
 
     A source is the table ``raw_<name>.parquet``, which has a ``row_no``, or else the headered CSV
-    file or folder ``raw_<name>.csv``.
+    file or folder ``raw_<name>.csv``. One without any readable file raises ``LoadRefused``.
     """
     folder, names = Folder(spark, data_dir), names or tuple(SOURCES)
-    as_tables = [name for name in names if folder.exists(f"raw_{name}.parquet")]
-    as_text = [name for name in names if name not in as_tables]
-    for name in as_text:
+
+    def read(name: str) -> Reading:
+        if folder.exists(f"raw_{name}.parquet"):
+            return _read_table(spark, data_dir, SOURCES[name])
         if not folder.exists(f"raw_{name}.csv"):
             raise FileNotFoundError(f"neither raw_{name}.parquet nor raw_{name}.csv in {data_dir}")
-    tables = for_each(spark, as_tables, lambda name: _read_table(spark, data_dir, SOURCES[name]))
-    parts = [*tables.values(), *([_read_csv_sources(spark, data_dir, as_text)] if as_text else [])]
-    sources = {name: rows for part in parts for name, rows in part.sources.items()}
-    return Reading({name: sources[name] for name in names}, [f for p in parts for f in p.faults])
+        files = list_source_files(spark, {name: f"{data_dir}/raw_{name}.csv"})
+        reading, readable_files = _read_files(files, SOURCES[name])
+        if not readable_files:
+            raise LoadRefused(reading.fault_counts() or {(name, "no_files"): 1})
+        return reading
+
+    return _together(for_each(spark, names, read))
+
+
+def read_listed_files(files: DataFrame) -> Reading:
+    """Read the five sources from a list of the CSV files of one delivery."""
+
+    def read(name: str) -> Reading:
+        return _read_files(files.where(F.col("source") == name), SOURCES[name])[0]
+
+    return _together(for_each(files.sparkSession, SOURCES, read))
 
 
-def read_sources(spark: SparkSession, data_dir: str, *names: str, strict: bool = False) -> Tables:
-    """The sources of ``read_with_faults``. Faults are logged, or if ``strict`` refuse the read."""
-    reading = read_with_faults(spark, data_dir, *names)
-    if found := reading.fault_counts():
-        if strict:
-            raise LoadRefused(found)
-        log.warning("malformed records are left out and bad numbers are null: %s", describe(found))
-    return reading.sources
+def read_sources(spark: SparkSession, data_dir: str, *names: str) -> Tables:
+    """The sources of ``read_with_faults``. Their faults are logged."""
+    return read_with_faults(spark, data_dir, *names).logged()
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -97,14 +122,36 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*[name.strip().lower() for name in rows.columns])
 
 
-def _read_csv_sources(spark: SparkSession, data_dir: str, names: list[str]) -> Reading:
-    records = read_csv_records(spark, {name: f"{data_dir}/raw_{name}.csv" for name in names})
-    typed = materialize(parse_numbers(parse_records(records)).drop("file_name", "header", "record"))
-    # Strict cleaning also drops a row for a gap in a column that is never loaded.
-    filled = F.when(~F.col("has_gap"), True).alias("all_fields_filled")
-    sources = {name: source_rows(typed, SOURCES[name], filled) for name in names}
-    fault = F.when(F.col("malformed"), "malformed").when(has_bad_number(), "bad_number")
-    return Reading(sources, [typed.select("source", ROW_NO, fault.alias("fault")).dropna()])
+def _together(readings: dict[str, Reading]) -> Reading:
+    sources = {name: reading.sources[name] for name, reading in readings.items()}
+    return Reading(sources, [faults for own in readings.values() for faults in own.faults])
+
+
+def _read_files(files: DataFrame, spec: TableSpec) -> tuple[Reading, int]:
+    """One source, whose text is parsed once, and the number of its readable files."""
+    status = F.col("status")
+    has_fields = (status == COMPLETE) & F.col("has_columns")
+    fatal_fault = F.coalesce(
+        "file_fault",
+        F.when((status == HEADER) & ~F.col("has_columns"), "missing_column")
+        .when(status == MALFORMED, MALFORMED)
+        .when(has_fields & ~has_usable_key(spec), "bad_number"),
+    )
+    typed, found = materialize_and_measure(
+        parse_numbers(read_source_records(files)).select(
+            ROW_NO,
+            *source_columns(spec),
+            F.when(has_fields & has_usable_key(spec), True).alias(FILLED),
+            "source",
+            "status",
+            F.coalesce(fatal_fault, F.when(has_bad_number(spec), "bad_number")).alias("fault"),
+            fatal_fault.isNotNull().alias("fatal"),
+        ),
+        readable=F.count_if(status == HEADER),
+    )
+    rows = typed.where(status.isin(COMPLETE, INCOMPLETE)).select(ROW_NO, *spec.columns, FILLED)
+    faults = typed.where(F.isnotnull("fault")).select("source", ROW_NO, "fault", "fatal")
+    return Reading({spec.name: rows}, [faults]), found["readable"]
 
 
 def _read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> Reading:
@@ -118,8 +165,22 @@ def _read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> Reading:
     }
     if not casts:
         return Reading({spec.name: rows}, [])
-    failed = [F.isnotnull(name) & cast.isNull() for name, cast in casts.items()]
-    faults = rows.where(F.greatest(F.lit(False), *failed)).select(
-        F.lit(spec.name), F.col(ROW_NO).try_cast("bigint"), F.lit("bad_number")
+
+    keys = [ROW_NO, *(field.name for field in spec.fields if field.role in KEY_ROLES)]
+    failed = {name: F.isnotnull(name) & cast.isNull() for name, cast in casts.items()}
+    spelled_nan = [F.isnan(cast) for name, cast in casts.items() if declared[name] == "double"]
+    has_fields = is_complete(rows) & ~_any(spelled_nan)
+    has_bad_key = _any(failed[name] for name in keys if name in failed)
+    faults = rows.where(_any(failed.values())).select(
+        F.lit(spec.name).alias("source"),
+        F.col(ROW_NO).try_cast("bigint").alias(ROW_NO),
+        F.lit("bad_number").alias("fault"),
+        (has_fields & has_bad_key).alias("fatal"),
     )
-    return Reading({spec.name: rows.withColumns(casts)}, [faults.toDF("source", ROW_NO, "fault")])
+    if set(casts) - set(keys):
+        casts[FILLED] = F.when(has_fields & ~has_bad_key, True)
+    return Reading({spec.name: rows.withColumns(casts)}, [faults])
+
+
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))

@@ -9,18 +9,19 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from filmlake.documents import document_json_roundtrip, load_documents_lenient
+from filmlake.documents import document_json_roundtrip, load_documents_lenient, load_documents_strict
 from filmlake.errors import LoadRefused
 from filmlake.ingest import build_tables, clean_sources, csv_to_tables
 from filmlake.plain_sql import plain_sql
 from filmlake.plans.cleaning import read_clean
 from filmlake.schemas import SOURCES
 from filmlake.session import settings
+from filmlake.sources import csv_splits
 from filmlake.sources.csv_files import read_csv_records
 from filmlake.sources.exports import export_csv
 from filmlake.sources.inputs import read_source
 from filmlake.sources.store import TableStore
-from filmlake.steps import typed_projection
+from filmlake.steps import table_replace, typed_projection
 from tests.support import assert_same_rows, rows_of, run_sql
 
 
@@ -79,19 +80,62 @@ def test_a_gap_in_an_undeclared_column_drops_the_row(spark, tmp_path):
     assert rows_of(read_clean(spark, str(tmp_path), "movies")["movies"]) == [(1, "B", 2001, 0.5)]
 
 
-def test_unreadable_records_refuse_the_strict_load_and_are_accounted_for(spark, tmp_path, caplog):
+def csv_sources(folder, **records):
+    """A data folder with one headered file per source."""
     for name, spec in SOURCES.items():
-        (tmp_path / f"raw_{name}.csv").write_text(",".join(spec.columns) + "\n")
-    with open(tmp_path / "raw_movies.csv", "a") as file:
-        file.write('1,A,2000,0.5\n2,B,2000,oops\n3,Twelve 12" Single,2000,0.5\n4,D,2000,\n')
-    counts = "movies: bad_number in 1 rows; movies: malformed in 1 rows"
+        text = ",".join(spec.columns) + "\n" + records.get(name, "")
+        (folder / f"raw_{name}.csv").write_bytes(text.encode())
+    return str(folder)
+
+
+def test_every_loader_reads_the_loose_dialect_in_tiny_splits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_splits, "SPLIT_BYTES", 5)
+    titles = [(1, 'Twelve 12" Single'), (2, "Salt, Pepper II"), (3, "Two\r\n\rLines"), (4, "C:\\")]
+    movies = '1,Twelve 12" Single,2001,0.4\r2,"Salt, Pepper" II,2002,.5\r\n \t\n'
+    data_dir = csv_sources(tmp_path, movies=movies + '3,"Two\r\n\rLines",2003,1\r4,"C:\\",2004,0')
+    assert rows_of(build_tables(spark, data_dir).select("id", "title")) == titles
+    assert rows_of(clean_sources(spark, data_dir)) == [("movies", n, "kept") for n, _ in titles]
+    for load in (load_documents_lenient, load_documents_strict):
+        assert rows_of(load(spark, data_dir).select("letterboxd_id", "title")) == titles
+
+
+def test_a_bad_rating_or_score_does_no_harm_in_a_row_that_cleaning_drops(spark, tmp_path):
+    # The old row of film 3 is complete, so it still hides the later one.
+    movies = "1,A,2000,0.5\n3,Old,1950,oops\n3,Hidden,2000,0.5\n1,Again,2000,oops\nx,,y,oops"
+    data_dir = csv_sources(tmp_path, movies=movies, genres="1,1,War\n1,oops,War\n3,oops,War")
+    assert rows_of(build_tables(spark, data_dir)) == [
+        ("genres", 1, None, None, None, "War", 1.0, None),
+        ("movies", 1, "A", 2000, 0.5, None, None, None),
+    ]
+
 
-    assert build_tables(spark, str(tmp_path)).isEmpty()
-    assert f"all tables stay empty: {counts}" in caplog.text
-    verdicts = [verdict for *_, verdict in rows_of(clean_sources(spark, str(tmp_path)))]
-    assert verdicts == ["kept", "bad_number", "malformed", "incomplete"]
-    assert read_source(spark, str(tmp_path), "movies").count() == 3
-    assert f"bad numbers are null: {counts}" in caplog.text
+def test_unreadable_records_refuse_the_strict_load_and_are_accounted_for(spark, tmp_path, caplog):
+    movies = "1,A,2000,0.5\n2,B,2000,oops\n3,C,2000,0.5,surplus\n4,D,2000,\n5,E,old,0.5\n6,F,1950,x"
+    data_dir = csv_sources(tmp_path, movies=movies, studios="2,S")
+
+    assert build_tables(spark, data_dir).isEmpty()
+    counts = "movies: bad_number in {} rows; movies: malformed in 1 rows"
+    assert f"all tables stay empty: {counts.format(2)}" in caplog.text
+    verdicts = [row[2] for row in rows_of(clean_sources(spark, data_dir, f"{data_dir}/out"))]
+    assert verdicts[:4] == ["kept", "bad_number", "malformed", "incomplete"]
+    assert verdicts[4:] == ["bad_number", "out_of_range", "orphan"]
+    assert rows_of(TableStore(spark, f"{data_dir}/out").table("movies")) == [(1, "A", 2000, 0.5)]
+    assert read_source(spark, data_dir, "movies").count() == 5
+    assert f"bad numbers are null: {counts.format(3)}" in caplog.text
+
+
+def test_broken_files_refuse_a_strict_load_and_any_load_that_has_no_others(spark, tmp_path):
+    folder = tmp_path / "raw_imdb.csv"
+    folder.mkdir()
+    with pytest.raises(LoadRefused, match="imdb: no_files"):
+        read_source(spark, str(tmp_path), "imdb")
+    (folder / "a.csv").write_text('name,year\n"Open,2000')
+    with pytest.raises(LoadRefused, match="imdb: unclosed_quote"):
+        read_source(spark, str(tmp_path), "imdb")
+    (folder / "b.csv").write_text("name,year\nA,2000")
+    assert rows_of(read_source(spark, str(tmp_path), "imdb").select("name")) == [("A",)]
+    with pytest.raises(LoadRefused, match="imdb: missing_column.*imdb: unclosed_quote"):
+        table_replace(spark, str(tmp_path))
 
 
 def test_typed_projection_takes_any_source_and_fails_on_a_bad_value(spark, folder_with, tmp_path):
@@ -104,6 +148,14 @@ def test_typed_projection_takes_any_source_and_fails_on_a_bad_value(spark, folde
         typed_projection(spark, str(tmp_path))
 
 
+def test_typed_projection_passes_over_bad_values_in_dropped_rows(spark, tmp_path):
+    columns = "row_no int, id string, name string, date int, scaled_rating string"
+    rows = [(1, "1", "Old", 1950, "oops"), (2, "1", "Hidden", 2000, "1"), (3, "x", None, 2000, "1")]
+    rows += [(4, "2", "Gap", 2000, "NaN"), (5, "2", "B", 2000, ".5"), (6, "2", "C", 2000, "oops")]
+    spark.createDataFrame(rows, columns).write.parquet(str(tmp_path / "raw_movies.parquet"))
+    assert rows_of(typed_projection(spark, str(tmp_path))) == [(2, "B", 2000, 0.5)]
+
+
 def test_table_columns_are_normalized_and_checked(spark, tmp_path):
     table = spark.createDataFrame([(1, 7, "A")], "row_no int, ` ID ` int, Studio string")
     for name in ("studios", "genres"):

@@ -1,24 +1,18 @@
 """Strict loads of whole CSV files. All CSV text here, broken or not, is made up for the tests."""
 
-import csv
-import io
-import math
-import random
-import re
 from collections import Counter
 
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from filmlake.errors import LoadRefused
-from filmlake.functions import loose_csv
 from filmlake.functions.csv_text import MISSING_TOKENS
+from filmlake.ingest import build_tables, csv_files_to_tables
 from filmlake.ingest.deliveries import delivery_store, load_delivery, load_or_refuse_delivery
-from filmlake.schemas import SOURCES, TABLES
+from filmlake.schemas import ROLE_TYPES, SOURCES, TABLES
 from filmlake.sources.store import TableStore
-from tests.support import rows_of
+from tests import plain_csv
+from tests.support import assert_same_rows, rows_of
 
 SOUND = {
     "movies": '﻿ID, Name ,date,scaled_rating\r\n\r\n1,Twelve 12" Single,2000.5,.5\r',
@@ -31,18 +25,11 @@ SOUND = {
 FAULTS = ["bad_files", "malformed", "bad_numbers", "too_long"]
 
 
-def parse(content):
-    """The header and records by Python's reader, or None if a quote is never closed."""
-    *rows, last = csv.reader(io.StringIO(content.removeprefix("﻿") + "\nend", newline=""))
-    return [row for row in rows if row] if last == ["end"] else None
-
-
 def number(field, text):
-    text = text.strip()
-    is_number = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text, re.ASCII)
-    value = float(text) if is_number else math.inf
-    fits = value.is_integer() and -(2**63) <= value < 2**63 if field.type == "bigint" else True
-    return value if math.isfinite(value) and fits else None
+    value = plain_csv.number(text)
+    if value is None or field.type != "bigint":
+        return value
+    return value if value.is_integer() and -(2**63) <= value < 2**63 else None
 
 
 def first_rows(contents, spec, counts):
@@ -50,7 +37,7 @@ def first_rows(contents, spec, counts):
     first = {}
     for content in contents:
         counts["files"] += 1
-        rows = [row for row in parse(content) or [] if len(row) > 1 or row[0].strip(" \t")]
+        rows = plain_csv.parse(content)
         names = [name.strip().lower() for name in rows[0]] if rows else []
         if not set(spec.columns) <= set(names):
             counts["bad_files"] += 1
@@ -97,25 +84,34 @@ def write_delivery(folder, **further):
     return str(folder)
 
 
-def test_random_text_is_split_as_by_python_and_pandas(spark):
-    draw = random.Random(0)
-    pieces = ['"', '"', ",", ",", "\n", "\r\n", "\r", "a", "é", "\\", "\x85"]
-    texts = list({"".join(draw.choices(pieces, k=draw.randrange(14))) for _ in range(4000)})
-    records = F.transform(loose_csv.all_records(F.col("text")), loose_csv.fields)
-    frame = spark.createDataFrame(zip(texts), "text string")
-    found = dict(
-        frame.select("text", F.when(loose_csv.closes_its_quotes(F.col("text")), records)).collect()
-    )
-    assert found == {text: parse(text) for text in texts}
-    for text in [text for text in texts if found[text] and "\r" not in text]:
-        table = pd.read_csv(io.StringIO(text), names=range(15), dtype=str, na_filter=False)
-        assert table.values.tolist() == [row + [""] * (15 - len(row)) for row in found[text]]
+def pool_by_hand(files):
+    stored, films = [], set()
+    for name, spec in SOURCES.items():
+        own = [file["content"] for file in files if file["source"] == name]
+        for row in first_rows(own, spec, Counter()):
+            fits = all(len(row[f.role].encode()) <= f.max_bytes for f in spec.fields if f.is_text)
+            kept = row["id"] in films if spec.is_child else 1998 <= row["year"] <= 2013
+            if kept and fits and None not in row.values():
+                films.add(row.get("id"))
+                row |= {role: int(row[role]) for role in ("id", "year") if role in row}
+                stored.append((name, *map(row.get, ROLE_TYPES)))
+    return stored
 
 
-def test_a_long_file_needs_no_stack(spark):
-    text = F.concat(F.repeat(F.lit('a,"b""c"\n\n'), 200_000), F.repeat(F.lit('"",'), 200_000))
-    figures = [loose_csv.closes_its_quotes(text), F.size(loose_csv.all_records(text))]
-    assert tuple(spark.range(1).select(*figures).first()) == (True, 200_001)
+def test_pooling_all_deliveries_equals_a_plain_load(spark, sample):
+    files = pq.read_table(f"{sample}/csv_files.parquet").sort_by("file_no").to_pylist()
+    assert_same_rows(csv_files_to_tables(spark, sample), pool_by_hand(files))
+
+
+def test_the_table_load_reads_a_sound_delivery_from_folders_alike(spark, sample, tmp_path):
+    files = pq.read_table(f"{sample}/csv_files.parquet").sort_by("file_no").to_pylist()
+    label = min(row[0] for row in load_by_hand(files) if row[2] == "loaded")
+    files = [file for file in files if file["delivery"] == label]
+    for file in files:
+        path = tmp_path / f"raw_{file['source']}.csv" / f"{file['file_no']:09d}.csv"
+        path.parent.mkdir(exist_ok=True)
+        path.write_bytes(file["content"].encode())
+    assert_same_rows(build_tables(spark, str(tmp_path)), pool_by_hand(files))
 
 
 def test_the_sample_deliveries_equal_a_plain_load(spark, sample):

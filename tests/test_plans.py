@@ -64,6 +64,10 @@ def test_nothing_is_broadcast_or_windowed_on_large_data(spark, tiny, job):
     assert not re.search("Broadcast|Cartesian|Python|Window", plan)
 
 
+def test_verdicts_do_not_deduplicate_the_sources_again(spark, tiny):
+    assert "Aggregate" not in executed_plan(JOBS["clean_sources"](spark, tiny))
+
+
 def shuffles(spark, build):
     plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with settings(spark, plain):
