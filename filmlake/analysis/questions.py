@@ -87,9 +87,11 @@ def moods_from_tables(tables: Tables) -> DataFrame:
     return _means_by_mood(film_moods(tables["genres"]).join(tables["movies"], "id"))
 
 
-def tiers_from_tables(tables: Tables, major_from: int = MAJOR_FROM) -> DataFrame:
+def tiers_from_tables(
+    tables: Tables, major_from: int = MAJOR_FROM, bucketed: bool = False
+) -> DataFrame:
     """Rating level and spread over each tier's credits, and its distinct films; always two rows."""
-    credits = with_film(tables["studios"], tables["movies"])
+    credits = with_film(tables["studios"], tables["movies"], bucketed)
     # Cleaned films all have a rating. Counting it makes both uses of the credits share shuffles.
     labelled = _with_tier(credits, F.count("scaled_rating"), major_from)
     # A credit of nulls keeps an empty tier in the result and changes no figure.

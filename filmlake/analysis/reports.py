@@ -21,12 +21,12 @@ from filmlake.sources.store import TableStore
 FILMS_PER_UNIT = 10_000
 
 
-def table_answers(tables: Tables) -> Tables:
-    """The three answers from the tables."""
+def table_answers(tables: Tables, bucketed: bool = False) -> Tables:
+    """The three answers from the tables, of which films and studios may be ``bucketed`` alike."""
     return {
         "a": questions.yearly_from_tables(tables),
         "b": questions.moods_from_tables(tables),
-        "c": questions.tiers_from_tables(tables),
+        "c": questions.tiers_from_tables(tables, bucketed=bucketed),
     }
 
 
@@ -45,9 +45,10 @@ def _all_figures(results: Tables, label: str) -> DataFrame:
 
 def report_on_tables(store: TableStore, export_dir: str) -> DataFrame:
     """Count the stored tables, export the three answers as CSV, and list every figure."""
-    tables = store.snapshot().tables(*TABLES)
+    stored = store.snapshot()
+    tables = stored.tables(*TABLES)
     exported = for_each_table(
-        table_answers(tables),
+        table_answers(tables, bucketed=bool(stored.buckets("movies", "studios"))),
         lambda question, answer: export_csv(answer, export_dir, f"query_{question}_results"),
     )
     return _all_figures({"counts": count_rows(tables), **exported}, "section")

@@ -20,9 +20,11 @@ from filmlake.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 
-def store_documents(documents: DataFrame, folder: str | None, append: bool = False) -> Collection:
+def store_documents(
+    documents: DataFrame, folder: str | None, append: bool = False, year_folders: bool | None = None
+) -> Collection:
     """Replace the collection in ``folder``, or add to it, and log what it then holds."""
-    collection = Collection(documents.sparkSession, folder)
+    collection = Collection(documents.sparkSession, folder, year_folders)
     if append:
         collection.append(documents)
     else:
@@ -32,15 +34,19 @@ def store_documents(documents: DataFrame, folder: str | None, append: bool = Fal
 
 
 def load_documents_lenient(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, append: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    append: bool = False,
+    year_folders: bool | None = None,
 ) -> DataFrame:
     """Link the uncleaned sources of all years into film documents, and store them.
 
     Every base row gives a document, even with a missing or repeated id. So does every match key
-    that only the external platforms have.
+    that only the external platforms have. ``year_folders`` speed up lookups in a large collection.
     """
     documents = link_documents(read_sources(spark, data_dir))
-    return store_documents(documents, output_dir, append).documents().drop("doc_id")
+    return store_documents(documents, output_dir, append, year_folders).documents().drop("doc_id")
 
 
 def load_documents_strict(
@@ -49,10 +55,11 @@ def load_documents_strict(
     output_dir: str | None = None,
     append: bool = False,
     years: Years = STUDY_YEARS,
+    year_folders: bool | None = None,
 ) -> DataFrame:
     """Clean the sources as for the tables, link them into film documents, and store them."""
     documents = link_strictly(read_sources(spark, data_dir), years)
-    return store_documents(documents, output_dir, append).documents().drop("doc_id")
+    return store_documents(documents, output_dir, append, year_folders).documents().drop("doc_id")
 
 
 def csv_to_documents(

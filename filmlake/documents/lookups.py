@@ -20,11 +20,13 @@ def document_layout(
     year: int = 2005,
     category: str = FEARFUL,
     flags: tuple[bool, bool, bool] = (False, True, True),
+    studio: str | None = None,
 ) -> DataFrame:
     """Store the collection with a folder per year, and look up by id, key, year, mood and flags.
 
     ``flags`` are those of the base platform, imdb and rt. The id defaults to the greatest in the
-    collection and the key to the smallest.
+    collection and the key to the smallest. Naming a ``studio`` adds a lookup by it. Lookups by id,
+    key, year and studio open only the years that hold a match.
     """
     documents = read_input(spark, data_dir, "film_docs")
     collection = Collection(spark, output_dir, year_folders=True)
@@ -43,6 +45,8 @@ def document_layout(
             has_letterboxd=on_base, has_imdb_movies=on_imdb, has_rotten_tomatoes=on_rt
         ),
     }
+    if studio is not None:
+        found["by_studio"] = collection.find(studio=studio)
     shown = ["lookup", "doc_id", "letterboxd_id", "title", "release_year"]
     return stack(found, "lookup").select(*shown)
 
@@ -50,7 +54,10 @@ def document_layout(
 def studio_film_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the collection, and return its lookup from each studio to the documents listing it."""
-    collection = Collection(spark, output_dir)
+    """Store the collection, and return its lookup from each studio to the documents listing it.
+
+    The collection gets year folders, so ``Collection.find`` opens only the years of a studio.
+    """
+    collection = Collection(spark, output_dir, year_folders=True)
     collection.replace(read_input(spark, data_dir, "film_docs"))
     return collection.studio_lookup()

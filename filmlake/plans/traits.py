@@ -13,9 +13,13 @@ from filmlake.schemas import MAJOR_FROM, Tables
 from filmlake.sources.inputs import read_sources
 
 
-def with_film(children: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add the film's ``release_year`` and ``scaled_rating`` to each of its rows."""
-    return lookup_join(children, movies.select("id", "release_year", "scaled_rating"), "id")
+def with_film(children: DataFrame, movies: DataFrame, bucketed: bool = False) -> DataFrame:
+    """Add the film's ``release_year`` and ``scaled_rating`` to each of its rows.
+
+    Stored tables that are ``bucketed`` alike have no hot film, and are joined where they lie.
+    """
+    films = movies.select("id", "release_year", "scaled_rating")
+    return children.join(films, "id") if bucketed else lookup_join(children, films, "id")
 
 
 def read_with_orphans(spark: SparkSession, data_dir: str, *children: str) -> Tables:

@@ -4,6 +4,10 @@ The file layout takes the place of indexes. Documents are clustered by year and
 source flags and id, so that Parquet statistics skip the rest; ids and match keys also have Bloom
 filters. A filter on a list element cannot be pushed down, so studios have a table of their own,
 which changes together with the documents.
+
+Statistics still cost a look into every file. A collection can therefore keep a folder per year, and
+with it a ``locator``. Lookups then join the folders that the locator names, and dynamic partition
+pruning keeps the scan out of all others.
 """
 
 from __future__ import annotations
@@ -15,12 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.functions.films import has_source
-from filmlake.schemas import DOCUMENT_TYPES
+from filmlake.schemas import DOCUMENT_TYPES, Tables
+from filmlake.sources.concurrent import for_each_table
+from filmlake.sources.locator import (
+    LOCATED_FIELDS,
+    YEAR_FOLDER,
+    folders_holding,
+    locator_entries,
+    year_folder,
+)
 from filmlake.sources.store import Layout, Load, TableStore
 
 log = logging.getLogger(__name__)
 
-FILMS, STUDIO_FILMS = "films", "studio_films"
+FILMS, STUDIO_FILMS, LOCATOR = "films", "studio_films", "locator"
 
 _LOOKUP_FIELDS = {
     "letterboxd_id": "letterboxd_id",
@@ -40,7 +52,11 @@ _FILMS_LAYOUT = Layout(
         "parquet.bloom.filter.adaptive.enabled": "true",
     },
 )
-_STUDIO_LAYOUT = Layout(cluster_by=["studio"], sort_by=["doc_id"])
+_FOLDERS_LAYOUT = replace(_FILMS_LAYOUT, cluster_by=[YEAR_FOLDER], as_folders=True)
+_LOOKUP_LAYOUTS = {
+    STUDIO_FILMS: Layout(cluster_by=["studio"], sort_by=["doc_id"]),
+    LOCATOR: Layout(bucket_by="digest"),
+}
 
 
 def studio_entries(documents: DataFrame) -> DataFrame:
@@ -74,21 +90,22 @@ def count_documents(documents: DataFrame) -> DataFrame:
 class Collection:
     """Film documents under ``folder``.
 
-    With ``year_folders``, writes put each year into a folder of its own, so that a lookup by year
-    does not even open other files. That costs at least one file per year and write.
+    With ``year_folders``, a lookup by year, id, key or studio opens only the years that hold a
+    match. That costs the locator, and at least one file per year and write. The choice takes effect
+    when the collection is replaced. By default, it stays as it is stored.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, year_folders: bool = False
+        self, spark: SparkSession, folder: str | None = None, year_folders: bool | None = None
     ) -> None:
-        films_layout = replace(_FILMS_LAYOUT, as_folders=year_folders)
-        self._store = TableStore(spark, folder, {FILMS: films_layout, STUDIO_FILMS: _STUDIO_LAYOUT})
+        self._store = TableStore(spark, folder, _LOOKUP_LAYOUTS)
+        self._year_folders = year_folders
 
     def exists(self) -> bool:
         return FILMS in self._store.snapshot()
 
     def documents(self) -> DataFrame:
-        return self._store.table(FILMS)
+        return self._store.table(FILMS).drop(YEAR_FOLDER)
 
     def studio_lookup(self) -> DataFrame:
         return self._store.table(STUDIO_FILMS)
@@ -106,16 +123,24 @@ class Collection:
         found = snapshot.table(FILMS)
         for name, value in wanted.items():
             found = found.where(F.col(_LOOKUP_FIELDS[name]) == F.lit(value))
+        located = {name: wanted[name] for name in LOCATED_FIELDS if name in wanted}
         if studio is not None:
-            listed = snapshot.table(STUDIO_FILMS).where(F.col("studio") == studio)
-            found = found.join(listed, "doc_id", "left_semi")
-        return found
+            found, located["studio"] = found.where(F.array_contains("studios", studio)), studio
+        if LOCATOR in snapshot and "release_year" in wanted:
+            found = found.where(F.col(YEAR_FOLDER) == year_folder(F.lit(wanted["release_year"])))
+        if LOCATOR in snapshot and located:
+            # There are only a few hundred possible folders, however large the collection is.
+            folders = F.broadcast(folders_holding(snapshot.table(LOCATOR), located))
+            found = found.join(folders, YEAR_FOLDER, "left_semi")
+        return found.drop(YEAR_FOLDER)
 
     def replace(self, documents: DataFrame) -> None:
         """Drop the collection and store only these documents."""
         load = self._store.begin()
-        written = load.replace(FILMS, _numbered(documents, after=0), arranged=True)
-        load.replace(STUDIO_FILMS, studio_entries(written))
+        in_folders = LOCATOR in load if self._year_folders is None else self._year_folders
+        load.drop(FILMS, LOCATOR)
+        written = _add_documents(load, documents, after=0, in_folders=in_folders)
+        for_each_table(_lookup_rows(written), load.replace)
         load.commit()
 
     def append(self, documents: DataFrame) -> None:
@@ -124,12 +149,11 @@ class Collection:
             self.replace(documents)
             return
         load = self._store.begin()
-        new = _numbered(documents.drop("doc_id"), after=_last_id(load))
-        written = load.append(FILMS, new, arranged=True)
+        written = _add_documents(load, documents.drop("doc_id"), _last_id(load), LOCATOR in load)
         if written.isEmpty():
             log.info("no documents to insert")
             return
-        load.append(STUDIO_FILMS, studio_entries(written))
+        for_each_table(_lookup_rows(written), load.append)
         load.commit()
 
     def update(self, removed: DataFrame, added: DataFrame) -> None:
@@ -137,10 +161,11 @@ class Collection:
 
         An added document keeps its ``doc_id`` if it has one, which must be among the removed.
         """
-        load = self._store.begin()
-        added = _numbered(added, after=_last_id(load))
-        load.delete([FILMS, STUDIO_FILMS], removed.select("doc_id"))
-        load.append(STUDIO_FILMS, studio_entries(load.append(FILMS, added, arranged=True)))
+        load, ids = self._store.begin(), removed.select("doc_id")
+        after, gone = _last_id(load), load.table(FILMS).join(ids, "doc_id", "left_semi")
+        load.delete([FILMS, STUDIO_FILMS], ids)
+        written = _add_documents(load, added, after, LOCATOR in load)
+        for_each_table(_lookup_rows(written, gone), load.append)
         load.commit()
 
 
@@ -148,12 +173,24 @@ def _last_id(load: Load) -> int:
     return load.table(FILMS).agg(F.max("doc_id")).first()[0] or 0
 
 
-def _numbered(documents: DataFrame, after: int) -> DataFrame:
-    """Documents in file order, each with a ``doc_id``.
+def _add_documents(load: Load, documents: DataFrame, after: int, in_folders: bool) -> DataFrame:
+    """Write documents, each with a ``doc_id``, and return them as written.
 
     New ids are handed out by the task that writes them, so a retry cannot repeat one.
     """
     doc_id = F.monotonically_increasing_id() + (after + 1)
     if "doc_id" in documents.columns:
         doc_id = F.coalesce("doc_id", doc_id)
-    return _FILMS_LAYOUT.arrange(documents).select(doc_id.alias("doc_id"), *DOCUMENT_TYPES)
+    layout = _FOLDERS_LAYOUT if in_folders else _FILMS_LAYOUT
+    folder = {YEAR_FOLDER: year_folder(F.col("release_year"))} if in_folders else {}
+    arranged = layout.arrange(documents.withColumns(folder))
+    numbered = arranged.select(doc_id.alias("doc_id"), *DOCUMENT_TYPES, *folder)
+    return load.append(FILMS, numbered, arranged_by=layout)
+
+
+def _lookup_rows(written: DataFrame, gone: DataFrame | None = None) -> Tables:
+    """What the tables beside the documents get when these are written, and those are gone."""
+    rows = {STUDIO_FILMS: studio_entries(written)}
+    if YEAR_FOLDER in written.columns:
+        rows[LOCATOR] = locator_entries(written, gone)
+    return rows

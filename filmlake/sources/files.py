@@ -22,6 +22,10 @@ class Folder:
         """The folder's full address, which means the same on every machine."""
         return self._at("").toUri().toString()
 
+    def full_path(self, name: str) -> str:
+        """A path with its file system, as the catalog needs it. Unlike ``uri``, it is not escaped."""
+        return self._at(name).toString()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
@@ -30,6 +34,11 @@ class Folder:
         entries = self._fs.listStatus(self._at(name)) if self.exists(name) else []
         return [entry.getPath().getName() for entry in entries]
 
+    def sizes(self, name: str) -> dict[str, int]:
+        """The bytes of each file in a subfolder."""
+        entries = self._fs.listStatus(self._at(name))
+        return {entry.getPath().getName(): entry.getLen() for entry in entries}
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:

@@ -4,6 +4,8 @@ A load writes new Parquet folders and then publishes one numbered manifest, whic
 of every table. Readers go by the latest manifest, so a stopped load never shows. An update adds
 parts with the new rows and the removed keys instead of rewriting the table. Nothing is deleted:
 a reader keeps its snapshot while others write.
+
+Films, genres and studios are bucketed alike by film id, so they join without a shuffle.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import lru_cache
 from uuid import uuid4
 
@@ -21,7 +23,8 @@ from pyspark.sql.types import StructType
 
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.reshape import concat
-from filmlake.schemas import DERIVED_TABLES, Tables
+from filmlake.schemas import BASE_SOURCES, DERIVED_TABLES, Tables
+from filmlake.sources.buckets import Buckets
 from filmlake.sources.concurrent import for_each_table
 from filmlake.sources.files import Folder
 from filmlake.sources.scratch import scratch_path
@@ -33,8 +36,13 @@ MAX_PARTS = 64
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's files are arranged, so that filters skip most of them."""
+    """How a table's files are arranged, so that filters skip most of them.
+
+    ``bucket_by`` applies when a table is written whole. Updates would give a tiny file per bucket,
+    so they are written as they come.
+    """
 
+    bucket_by: str | None = None
     cluster_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     as_folders: bool = False
@@ -57,31 +65,50 @@ class Part:
     """One Parquet folder of a table.
 
     Earlier rows that equal one of its rows in the columns ``removes`` are gone. If it ``adds``, its
-    own rows belong to the table.
+    own rows belong to the table. The ``headroom`` of a table's parts adds up to the bytes that its
+    fullest bucket could still take, if all later rows fell into that one.
     """
 
     path: str
     schema: str
     adds: bool
     removes: Sequence[str]
+    bucket_by: str | None = None
+    bucket_count: int = 0
+    headroom: int = 0
+
+    @property
+    def buckets(self) -> Buckets | None:
+        return Buckets(self.bucket_by, self.bucket_count) if self.bucket_by else None
+
+
+FILM_LAYOUTS = dict.fromkeys(BASE_SOURCES, Layout(bucket_by="id"))
 
 
 class TableStore:
-    """Named tables under ``folder``; without one, under scratch space of this application."""
+    """Named tables under ``folder``; without one, under scratch space of this application.
+
+    A table gets as many buckets as the stored ones with the same key. If there are none, as in a
+    full reload, it gets ``buckets``, by default the session's number of shuffle partitions.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str | None = None,
-        layouts: Mapping[str, Layout] | None = None,
+        layouts: Mapping[str, Layout] = FILM_LAYOUTS,
+        buckets: int | None = None,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, folder or scratch_path(spark, "store"))
-        self.layouts = layouts or {}
+        self.layouts = layouts
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         # Parts never change, so their file listings can be used again.
         self.read_part = lru_cache(MAX_PARTS)(self._read_part)
 
-    def _read_part(self, path: str, schema: str) -> DataFrame:
+    def _read_part(self, path: str, schema: str, buckets: Buckets | None) -> DataFrame:
+        if buckets:
+            return buckets.read(self.spark, self.folder.full_path(path), schema)
         return self.spark.read.schema(schema).parquet(f"{self.folder.path}/{path}")
 
     def snapshot(self) -> Snapshot:
@@ -130,8 +157,10 @@ class Snapshot:
                 raise LookupError(f"no table {name!r} in {self._store.folder.path}")
             return empty_frame(self._store.spark, if_absent)
         parts = list(enumerate(self._parts[name]))
-        added = [self._read(p).withColumn("_added", F.lit(n)) for n, p in parts if p.adds]
-        rows = concat(added)
+        buckets = self.buckets(name)
+        added = [self._read(p, buckets).withColumn("_added", F.lit(n)) for n, p in parts if p.adds]
+        base, *later = added
+        rows = base.unionByName(buckets.align(concat(later))) if buckets and later else concat(added)
         # All removals by the same columns take one join. A row goes if its key was removed later.
         for keys in dict.fromkeys(tuple(part.removes) for _, part in parts[1:] if part.removes):
             removals = concat(
@@ -140,10 +169,25 @@ class Snapshot:
                 if tuple(part.removes) == keys
             )
             latest = removals.groupBy(*keys).agg(F.max("_removed").alias("_removed"))
-            joined = lookup_join(rows, latest, keys, "left")
+            if buckets and keys == (buckets.key,):
+                joined = rows.join(latest, buckets.key, "left")
+            else:
+                joined = lookup_join(rows, latest, keys, "left")
             rows = joined.where(F.col("_added") >= F.zeroifnull("_removed")).drop("_removed")
         return rows.select(*added[0].columns[:-1])
 
+    def buckets(self, *names: str) -> Buckets | None:
+        """The buckets in which all these tables are read, so that a plain join needs no shuffle.
+
+        There are none if a key is too hot for one task, or if the updates might hold such a key.
+        Those tables are read in ordinary splits and should be joined by ``lookup_join``.
+        """
+        found = {
+            parts[0].buckets if sum(part.headroom for part in parts) >= 0 else None
+            for parts in (self._parts[name] for name in names)
+        }
+        return found.pop() if len(found) == 1 else None
+
     def tables(self, *names: str) -> Tables:
         return {name: self.table(name) for name in names or self._parts}
 
@@ -158,8 +202,8 @@ class Snapshot:
         root = self._store.folder.path
         return {f"{root}/{part.path}" for parts in self._parts.values() for part in parts}
 
-    def _read(self, part: Part) -> DataFrame:
-        return self._store.read_part(part.path, part.schema)
+    def _read(self, part: Part, buckets: Buckets | None = None) -> DataFrame:
+        return self._store.read_part(part.path, part.schema, buckets and part.buckets)
 
 
 class Load(Snapshot):
@@ -177,7 +221,8 @@ class Load(Snapshot):
 
     def create(self, name: str, schema: str | StructType) -> None:
         """Drop a table if it exists, and recreate it without rows."""
-        self.replace(name, empty_frame(self._store.spark, schema))
+        self.drop(name)
+        self.append(name, empty_frame(self._store.spark, schema))
 
     def drop(self, *names: str) -> None:
         """Let the named tables cease to exist, if they do."""
@@ -190,20 +235,26 @@ class Load(Snapshot):
         if any(name in self for name in stale):
             self.drop(*stale)
             self.generation += 1
+        self.drop(*tables)
         for_each_table(tables, self.replace)
 
-    def replace(self, name: str, rows: DataFrame, arranged: bool = False) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         self.drop(name)
-        return self.append(name, rows, arranged)
-
-    def append(self, name: str, rows: DataFrame, arranged: bool = False) -> DataFrame:
+        key = self._store.layouts.get(name, Layout()).bucket_by
+        if key is None:
+            return self.append(name, rows)
+        stored = [part for parts in list(self._parts.values()) for part in parts[:1]]
+        alike = [part.buckets for part in stored if part.bucket_by == key]
+        return self._add_part(name, rows, buckets=min(alike or [Buckets(key, self._store.buckets)]))
+
+    def append(self, name: str, rows: DataFrame, arranged_by: Layout | None = None) -> DataFrame:
         """Add rows, creating the table if need be, and return them as written.
 
-        ``arranged`` says that the caller has already applied the table's layout.
+        ``arranged_by`` is a layout that the caller has already applied, in place of the table's.
         """
-        layout = self._store.layouts.get(name, Layout())
-        return self._add_part(name, rows if arranged else layout.arrange(rows), layout=layout)
+        layout = arranged_by or self._store.layouts.get(name, Layout())
+        return self._add_part(name, rows if arranged_by else layout.arrange(rows), layout=layout)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add rows in place of all stored rows that have the same ``keys``."""
@@ -239,22 +290,30 @@ class Load(Snapshot):
         adds: bool = True,
         removes: Sequence[str] = (),
         layout: Layout = Layout(),
+        buckets: Buckets | None = None,
     ) -> DataFrame:
-        part = Part(self._write_once(name, rows, layout), rows.schema.toDDL(), adds, removes)
+        path, folder = self._write_once(name, rows, buckets or layout), self._store.folder
+        part = Part(path, rows.schema.toDDL(), adds, removes, *(buckets or ()))
+        if buckets:
+            part = replace(part, headroom=buckets.headroom(folder.sizes(path)))
+        elif adds and name in self and self.buckets(name):
+            part = replace(part, headroom=-sum(folder.sizes(path).values()))
         self._parts.setdefault(name, []).append(part)
-        return self._read(part)
+        return self._read(part, self.buckets(name))
 
-    def _write_once(self, name: str, rows: DataFrame, layout: Layout) -> str:
+    def _write_once(self, name: str, rows: DataFrame, layout: Layout | Buckets) -> str:
         """Write a part, unless an earlier attempt of this load finished it."""
         folder = self._store.folder
         step = self._writes[name] = self._writes.get(name, 0) + 1
         # The version ties a part to the snapshot that it was computed from.
         stem, attempt = f"{name}/v{self.version + 1}-{self.load_id}-{step}", 1
+        if isinstance(layout, Buckets):
+            stem += f"-in{layout.count}"
         while folder.exists(path := f"{stem}-{attempt}"):
             if folder.exists(f"{path}/_SUCCESS"):
                 return path
             attempt += 1
-        layout.write(rows, f"{folder.path}/{path}")
+        layout.write(rows, folder.full_path(path))
         return path
 
 

@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 from filmlake.analysis.questions import exact_matches
 from filmlake.functions.films import studio_tier
 from filmlake.functions.numbers import spread
+from filmlake.maintenance.tables import open_tables
 from filmlake.operators.joins import lookup_join
 from filmlake.plans.cleaning import read_clean, table_rows
-from filmlake.plans.traits import film_moods, read_with_film, read_with_orphans, studio_sizes
+from filmlake.plans.traits import (
+    film_moods,
+    read_with_film,
+    read_with_orphans,
+    studio_sizes,
+    with_film,
+)
 from filmlake.schemas import MAJOR_FROM, TITLED_SOURCES
 
 
@@ -31,9 +38,16 @@ def join_derived_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return film_moods(genres).join(movies, "id").select("id", "scaled_rating", "genre_category")
 
 
-def join_parent_child(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credits behind ``studio_tier_ratings``: each film once per studio."""
-    return read_with_film(spark, data_dir, "studios")
+def join_parent_child(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, child: str = "studios"
+) -> DataFrame:
+    """The credits behind ``studio_tier_ratings``: each stored film once per studio, or per genre.
+
+    Tables that ``output_dir`` lacks are loaded first. They are joined bucket by bucket.
+    """
+    stored = open_tables(spark, data_dir, output_dir, "movies", child).snapshot()
+    bucketed = bool(stored.buckets("movies", child))
+    return with_film(stored.table(child), stored.table("movies"), bucketed)
 
 
 def threshold_label(spark: SparkSession, data_dir: str, major_from: int = MAJOR_FROM) -> DataFrame:

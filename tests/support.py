@@ -125,3 +125,23 @@ def executed_plan(result: DataFrame) -> str:
     """The physical plan after adaptive execution has run it."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def folders_read(result: DataFrame) -> int:
+    """Run a query, and add up the partition folders that the metrics of its scans report."""
+    result.collect()
+    total, waiting = 0, [result._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec" and node.metrics().contains("numPartitions"):
+            total += node.metrics().apply("numPartitions").value()
+        elif kind == "AdaptiveSparkPlanExec":
+            waiting.append(node.executedPlan())
+        elif kind == "ReusedExchangeExec":
+            waiting.append(node.child())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(node.plan())
+        else:
+            waiting += [node.children().apply(place) for place in range(node.children().size())]
+    return total
