@@ -5,7 +5,7 @@ from filmlake.maintenance.documents import (
     refresh_document_ratings,
     relink_changed_films,
 )
-from filmlake.maintenance.history import movie_history
+from filmlake.maintenance.history import movie_history, ratings_as_of
 from filmlake.maintenance.migration import documents_to_tables
 from filmlake.maintenance.tables import cascade_delete, merge_csv_delivery, merge_movie_changes
 
@@ -16,6 +16,7 @@ __all__ = [
     "merge_csv_delivery",
     "merge_movie_changes",
     "movie_history",
+    "ratings_as_of",
     "refresh_document_ratings",
     "relink_changed_films",
 ]

@@ -1,4 +1,4 @@
-"""The versions that each film went through."""
+"""The versions that each film went through, and which of them held at a given time."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.functions.numbers import nan_as_null
+from filmlake.functions.text import match_key
 from filmlake.operators.dedup import keep_last
+from filmlake.operators.intervals import covering_intervals
 from filmlake.operators.ordered import (
     last_before,
     next_value,
@@ -14,6 +16,8 @@ from filmlake.operators.ordered import (
     slice_by_range,
     total_before,
 )
+from filmlake.plans.cleaning import read_clean
+from filmlake.plans.feeds import usable_ratings
 from filmlake.sources.inputs import read_input
 from filmlake.sources.scratch import materialize
 from filmlake.sources.store import TableStore
@@ -62,3 +66,46 @@ def movie_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     versions = film_versions(read_input(spark, data_dir, "movie_changes"))
     return TableStore(spark, output_dir).replace({"movie_history": versions}).table("movie_history")
+
+
+def all_versions(movies: DataFrame, changes: DataFrame) -> DataFrame:
+    """``film_versions``, and each stored film as a version 0 that lasts until its first change."""
+    first_changes = changes.groupBy("id").agg(F.min("changed_at").alias("valid_to"))
+    loaded = movies.withColumnRenamed("release_year", "date").withColumn("version", F.lit(0))
+    initial = loaded.join(first_changes, "id", "left")
+    return film_versions(changes).unionByName(initial, allowMissingColumns=True)
+
+
+def ratings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each external rating against the base film as it stood when that rating was seen.
+
+    Updates without a time, a rating or a match key are left out, and a repeated one counts once.
+    ``candidates`` counts the films that had the update's key at that time. The one with the lowest
+    ``id`` supplies ``version`` and ``base_rating``, and ``gap`` is the rating minus that. No later
+    change alters a row, so comparisons of the platforms use no hindsight.
+    """
+    movies = read_clean(spark, data_dir, "movies")["movies"]
+    versions = all_versions(movies, read_input(spark, data_dir, "movie_changes")).select(
+        match_key("name", "date").alias("match_key"),
+        "id",
+        "version",
+        "scaled_rating",
+        F.unix_micros("valid_from").alias("start"),
+        F.unix_micros("valid_to").alias("end"),
+    )
+    shown = ["update_id", "platform", "match_key", "seen_at", "rating"]
+    updates = usable_ratings(read_input(spark, data_dir, "rating_feed")).select(*shown).distinct()
+    return covering_intervals(
+        updates.withColumn("time", F.unix_micros("seen_at")),
+        versions.where(F.isnotnull("match_key")),
+        key="match_key",
+        point_id="update_id",
+        interval_id=["id", "version"],
+    ).select(
+        *shown,
+        F.col("covering").alias("candidates"),
+        "first.id",
+        "first.version",
+        F.col("first.scaled_rating").alias("base_rating"),
+        (F.col("rating") - F.col("first.scaled_rating")).alias("gap"),
+    )

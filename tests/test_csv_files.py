@@ -19,7 +19,7 @@ from filmlake.session import settings
 from filmlake.sources import csv_splits
 from filmlake.sources.csv_files import read_csv_records
 from filmlake.sources.exports import export_csv
-from filmlake.sources.inputs import read_source
+from filmlake.sources.inputs import read_source, read_sources
 from filmlake.sources.store import TableStore
 from filmlake.steps import table_replace, typed_projection
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -69,6 +69,12 @@ def test_csv_sources_link_like_tables(spark, tiny, tmp_path):
     assert_same_rows(load_documents_lenient(spark, str(tmp_path)), expected)
 
 
+def test_exported_sources_load_like_tables(spark, tiny, tmp_path):
+    for name, rows in read_sources(spark, tiny).items():
+        export_csv(rows.orderBy("row_no").drop("row_no"), str(tmp_path), f"raw_{name}.csv")
+    assert_same_rows(build_tables(spark, str(tmp_path)), run_sql(tiny, plain_sql("build_tables")))
+
+
 def test_a_gap_in_an_undeclared_column_drops_the_row(spark, tmp_path):
     lines = [
         "id,minutes,name,date,scaled_rating",

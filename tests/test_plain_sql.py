@@ -13,6 +13,7 @@ MAIN_JOBS = [
     "run_analysis",
     "document_report",
     "link_fuzzy_titles",
+    "ratings_as_of",
     "studio_partnerships",
 ]
 WITH_FIXED_ROWS = [
