@@ -1,9 +1,10 @@
 """Exact top-k search by inner product, as a Voronoi k-nearest-neighbour join.
 
-Queries and data are assigned to their nearest pivots. Summaries of the cells bound how far each
-group of queries has to look, and a data row is copied only to the groups that it can matter to.
-Each group is solved locally, in tiles of bounded size, so a crowded cell is spread over many tasks.
-The pivots affect how much is copied, and never the result.
+Queries and data are assigned to their nearest pivots. Summaries of the cells give each query a
+score that its best rows must reach, and so each group of queries a bound for every cell. A data row
+is copied only to the groups that it can matter to. Each group is solved locally, in tiles of
+bounded size, so a crowded cell is spread over many tasks. The pivots affect how much is copied, and
+never the result.
 """
 
 from __future__ import annotations
@@ -16,38 +17,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmlake.llm.corpus import one_per_id, store, store_and_measure
+from filmlake.llm.corpus import store, store_and_measure
+from filmlake.llm.selection import draw_sample
+from filmlake.llm.vectors import as_matrix, inner_products, norm
 from filmlake.llm.voronoi import (
     Cells,
     choose_pivots,
-    distances,
+    directions,
     group_cells,
-    needed_from,
-    onto_sphere,
+    nearest_pivots,
+    needed_lengths,
 )
 
-MAX_PIVOTS = 1024
+#: These bound the routes from cells to groups, and the summaries, both of which are broadcast.
+MAX_PIVOTS, MAX_GROUPS, MAX_SUMMARY_NUMBERS = 4096, 256, 1 << 22
 SAMPLE_PER_PIVOT = 16
-_SCORES_AT_ONCE = 1 << 20
+_QUERIES_AT_ONCE = 256
 _RESULT = "query_id long, rank int, vec_id long, score long"
 
 
-def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
-    """``vec_id, vector``, where each component x of ``embedding`` becomes ``floor(scale * x)``.
-
-    A vector that is null, or holds a null or a number that is not finite, is left out. So are rows
-    without a ``vec_id``; rows that share one count once, and other columns are ignored.
-    """
-    usable = embeddings.where(F.forall("embedding", lambda x: F.abs(x) < math.inf))
-    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    return one_per_id(usable, "vec_id", "embedding").select("vec_id", vector.alias("vector"))
-
-
 def top_k(
     queries: DataFrame,
     data: DataFrame,
     k: int = 10,
-    pivots: int = 256,
+    pivots: int | None = None,
     tile_queries: int = 8192,
     tile_rows: int = 32_768,
 ) -> DataFrame:
@@ -55,8 +48,11 @@ def top_k(
 
     Both inputs are as ``quantize`` returns them. The row with a query's own id is no candidate for
     it. Ties go to the smaller ``vec_id``, a query with fewer candidates gets them all, and an empty
-    input gives no rows. Shorter vectors are filled up with zeros. The pivots are fitted on at most
-    ``SAMPLE_PER_PIVOT * pivots`` rows.
+    input gives no rows. Shorter vectors are filled up with zeros. Raises ``OverflowError`` if
+    scores might not fit 64 bits.
+
+    By default, the ``pivots`` grow with the square root of the rows, up to ``MAX_PIVOTS``. They are
+    fitted on at most ``SAMPLE_PER_PIVOT`` rows each.
     """
     tiles = assign_tiles(queries, data, k, pivots, tile_queries, tile_rows)
     if tiles is None:
@@ -74,25 +70,35 @@ def top_k(
 
 
 def assign_tiles(
-    queries: DataFrame, data: DataFrame, k: int, pivots: int, tile_queries: int, tile_rows: int
+    queries: DataFrame,
+    data: DataFrame,
+    k: int,
+    pivots: int | None,
+    tile_queries: int,
+    tile_rows: int,
 ) -> DataFrame | None:
     """The queries and the necessary data by ``group, block, slice``; None if either is empty."""
-    if k < 1 or not 1 <= pivots <= MAX_PIVOTS:
+    if k < 1 or not (pivots is None or 1 <= pivots <= MAX_PIVOTS):
         raise ValueError(f"k must be positive and pivots from 1 to {MAX_PIVOTS}")
     rows, facts = _gather(queries, data)
     if not facts["queries"] or not facts["data"]:
         return None
     if facts["longest"] * facts["longest_query"] >= 2**63:
         raise OverflowError("inner products of these vectors may not fit 64 bits")
-    centres = _fit_pivots(rows, facts, pivots)
-    placed = store(_place(rows, centres, facts["longest"]))
+    # A query's own row may be among its best, so the bounds allow for one more.
+    wanted, width = k + 1, facts["width"] or 1
+    most = min(MAX_PIVOTS, max(1, MAX_SUMMARY_NUMBERS // (wanted * width)))
+    pivots = min(pivots or math.isqrt(facts["data"]), most)
+    offered = rows.where("NOT is_query")
+    sample = draw_sample(offered, "vec_id", SAMPLE_PER_PIVOT * pivots, facts["data"])
+    centres = choose_pivots(as_matrix(sample["vector"], width), pivots)
+    placed = store(_place(rows, centres))
 
     # Small inputs get smaller tiles, so that all cores have work.
     side = math.isqrt(4 * rows.sparkSession.sparkContext.defaultParallelism)
     tile_queries = min(tile_queries, -(-facts["queries"] // side))
     tile_rows = min(tile_rows, -(-facts["data"] // side))
-    # A query's own row may be among its nearest, so the bounds allow for one more.
-    homes, routes = _plan(placed, centres, k + 1, tile_queries, tile_rows)
+    homes, routes = _plan(placed, centres, wanted, tile_queries, tile_rows)
     asking = _deal(placed.where("is_query"), homes, own="block", every="slice")
     return asking.union(_deal(placed.where("NOT is_query"), routes, own="slice", every="block"))
 
@@ -100,8 +106,7 @@ def assign_tiles(
 def _gather(queries: DataFrame, data: DataFrame) -> tuple[DataFrame, dict]:
     rows = queries.select("vec_id", "vector", F.lit(True).alias("is_query"))
     rows = rows.union(data.select("vec_id", "vector", F.lit(False)))
-    is_query = F.col("is_query")
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
+    is_query, length = F.col("is_query"), norm()
     return store_and_measure(
         rows,
         queries=F.count_if(is_query),
@@ -112,74 +117,87 @@ def _gather(queries: DataFrame, data: DataFrame) -> tuple[DataFrame, dict]:
     )
 
 
-def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten()
-    return matrix
+def _place(rows: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add each row's ``cell``, its ``angle`` to that cell's pivot, and its ``length``."""
+    shared = rows.sparkSession.sparkContext.broadcast(centres)
 
+    def place(batches):
+        for batch in batches:
+            vectors = as_matrix(batch["vector"], shared.value.shape[1])
+            cells, angles = nearest_pivots(directions(vectors), shared.value)
+            found = {"cell": cells, "angle": angles, "length": np.linalg.norm(vectors, axis=1)}
+            yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | found)
 
-def _fit_pivots(rows: DataFrame, facts: dict, pivots: int) -> np.ndarray:
-    size, draw = SAMPLE_PER_PIVOT * pivots, F.xxhash64("vec_id")
-    # Thinning first keeps the tasks from each sending a full sample.
-    thinned = rows.where(~F.col("is_query") & (F.pmod(draw, F.lit(facts["data"])) < 2 * size))
-    sample = thinned.orderBy(draw).limit(size).toArrow()["vector"].combine_chunks()
-    points = onto_sphere(_matrix(sample, facts["width"]), False, facts["longest"])
-    return choose_pivots(points, pivots)
-
+    schema = f"{rows.schema.toDDL()}, cell long, angle double, length double"
+    return rows.mapInArrow(place, schema)
 
-def _place(rows: DataFrame, centres: np.ndarray, longest: float) -> DataFrame:
-    """Add each row's ``cell`` and its ``distance`` from that cell's pivot."""
-    shared, width = rows.sparkSession.sparkContext.broadcast(centres), centres.shape[1] - 1
 
-    def place(batches):
+def _summarize(placed: DataFrame, centres: np.ndarray, wanted: int) -> tuple[Cells, np.ndarray]:
+    """The data of each cell and the number of its queries, from ``wanted + 2`` rows per pivot."""
+    count, width = centres.shape
+    cells = Cells(centres, np.zeros(count, int), np.zeros(count), np.zeros((count, wanted, width)))
+    queries = np.zeros(count, int)
+    sizes = placed.groupBy("is_query", "cell").agg(F.count("*"), F.max("angle"))
+    for is_query, cell, rows, radius in sizes.collect():
+        if is_query:
+            queries[cell] = rows
+        else:
+            cells.counts[cell], cells.radii[cell] = rows, radius
+    by_length = F.row_number().over(Window.partitionBy("cell").orderBy(F.desc("length"), "vec_id"))
+    ranked = placed.where("NOT is_query").select("cell", "vector", by_length.alias("place"))
+    found = ranked.where(F.col("place") <= wanted).toArrow()
+    places = found["cell"].to_numpy(), found["place"].to_numpy() - 1
+    cells.longest[places] = as_matrix(found["vector"], width)
+    return cells, queries
+
+
+def _bounds(queries: DataFrame, cells: Cells, groups: np.ndarray) -> DataFrame:
+    """``group, cell, needed``: the length from which a row of the cell can matter to the group."""
+    shared = queries.sparkSession.sparkContext.broadcast(cells)
+    count, width = cells.pivots.shape
+
+    def bound(batches):
+        needed = np.full((groups.max() + 1, count), np.inf)
         for batch in batches:
-            is_query = np.asarray(batch["is_query"])
-            points = onto_sphere(_matrix(batch["vector"], width), is_query, longest)
-            apart = distances(points, shared.value)
-            batch = batch.append_column("cell", pa.array(apart.argmin(axis=1)))
-            yield batch.append_column("distance", pa.array(apart.min(axis=1)))
+            for start in range(0, batch.num_rows, _QUERIES_AT_ONCE):
+                some = batch.slice(start, _QUERIES_AT_ONCE)
+                own = needed_lengths(as_matrix(some["vector"], width), shared.value)
+                np.minimum.at(needed, groups[some["cell"].to_numpy()], own)
+        group, cell = np.nonzero(np.isfinite(needed))
+        yield pa.record_batch({"group": group, "cell": cell, "needed": needed[group, cell]})
 
-    schema = "vec_id long, vector array<long>, is_query boolean, cell long, distance double"
-    return rows.mapInArrow(place, schema)
+    found = queries.mapInArrow(bound, "group long, cell long, needed double")
+    return found.groupBy("group", "cell").agg(F.min("needed").alias("needed"))
 
 
 def _plan(
-    placed: DataFrame, centres: np.ndarray, k: int, tile_queries: int, tile_rows: int
-) -> tuple[pa.Table, pa.Table]:
-    """The group of each query cell, and the groups of each data cell with the distance ``needed``.
+    placed: DataFrame, centres: np.ndarray, wanted: int, tile_queries: int, tile_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The group of each query cell, and the groups of each data cell with the length ``needed``."""
+    cells, queries = _summarize(placed, centres, wanted)
+    groups = group_cells(centres, queries, max(tile_queries, -(-queries.sum() // MAX_GROUPS)))
+    routes = store(_bounds(placed.where("is_query"), cells, groups))
+
+    blocks = F.lit(np.maximum(np.bincount(groups, queries) // tile_queries, 1).astype(int).tolist())
+    tiling = store(
+        _routed(placed.where("NOT is_query"), routes)
+        .groupBy("group")
+        .agg(F.ceil(F.count("*") / tile_rows).alias("slices"))
+        .withColumn("blocks", blocks[F.col("group")])
+    )
+    group_of = F.posexplode(F.lit(groups.tolist()).cast("array<long>")).alias("cell", "group")
+    homes = placed.sparkSession.range(1).select(group_of, F.lit(0.0).alias("needed"))
+    return homes.join(tiling, "group"), routes.join(tiling, "group")
 
-    The summaries that are collected hold at most ``k + 2`` rows per pivot.
-    """
-    data, queries = (Cells(np.zeros(len(centres), int), np.zeros(len(centres))) for _ in range(2))
-    sizes = placed.groupBy("is_query", "cell").agg(F.count("*"), F.max("distance"))
-    for is_query, cell, count, radius in sizes.collect():
-        cells = queries if is_query else data
-        cells.counts[cell], cells.radii[cell] = count, radius
-    closeness = F.row_number().over(Window.partitionBy("cell").orderBy("distance"))
-    ranked = placed.where("NOT is_query").select("cell", "distance", closeness.alias("place"))
-    near = ranked.where(F.col("place") <= k).toArrow()
-    bounds = needed_from(centres, queries, near["cell"].to_numpy(), near["distance"].to_numpy(), k)
-
-    homes, routes = [], []
-    for group, own in enumerate(group_cells(centres, queries, tile_queries)):
-        needed = bounds[own].min(axis=0)
-        sources = np.flatnonzero((data.counts > 0) & (data.radii >= needed))
-        tiling = {
-            "group": group,
-            "blocks": max(1, queries.counts[own].sum() // tile_queries),
-            "slices": -(-data.counts[sources].sum() // tile_rows),
-        }
-        homes += [{"cell": cell, "needed": 0.0, **tiling} for cell in own]
-        routes += [{"cell": cell, "needed": needed[cell], **tiling} for cell in sources]
-    return pa.Table.from_pylist(homes), pa.Table.from_pylist(routes)
-
-
-def _deal(rows: DataFrame, routes: pa.Table, own: str, every: str) -> DataFrame:
+
+def _routed(rows: DataFrame, routes: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(routes), "cell").where(F.col("length") >= F.col("needed"))
+
+
+def _deal(rows: DataFrame, routes: DataFrame, own: str, every: str) -> DataFrame:
     """Copy rows to their groups, and there to one part of one side and every part of the other."""
-    # There is at most one route for each pair of pivots.
-    routed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(routes)), "cell")
     return (
-        routed.where(F.col("distance") >= F.col("needed"))
+        _routed(rows, routes)
         .withColumn(own, F.pmod(F.xxhash64("vec_id"), f"{own}s"))
         .withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)))
         .select("group", "block", "slice", "is_query", "vec_id", "vector")
@@ -189,21 +207,13 @@ def _deal(rows: DataFrame, routes: pa.Table, own: str, every: str) -> DataFrame:
 def _best_in_tile(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     """Each query's best ``k`` or ``k + 1`` of ``rows``, which are in the order of their ids."""
     found = [np.zeros((3, 0), np.int64)]
-    if queries.num_rows and rows.num_rows:
-        sides = [side["vector"].combine_chunks() for side in (queries, rows)]
-        width = max(side.value_lengths().to_numpy().max() for side in sides)
-        left, right = (_matrix(side, width) for side in sides)
-        # Doubles multiply much faster, and are exact below 2**53.
-        if np.linalg.norm(left, axis=1).max() * np.linalg.norm(right, axis=1).max() < 2**52:
-            left, right = left.astype(float), right.astype(float)
-        query_ids, ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
-        wanted, step = min(k + 1, len(ids)), max(1, _SCORES_AT_ONCE // len(ids))
-        for start in range(0, len(left), step):
-            scores = left[start : start + step] @ right.T
-            lowest = np.partition(scores, -wanted, axis=1)[:, [-wanted]]
-            above, tied = scores > lowest, scores == lowest
-            room = wanted - above.sum(axis=1, keepdims=True)
-            a, b = np.nonzero(above | tied & (tied.cumsum(axis=1) <= room))
-            found.append(np.stack([query_ids[start + a], ids[b], scores[a, b].astype(np.int64)]))
+    query_ids, ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
+    wanted = min(k + 1, len(ids))
+    for some, scores in inner_products(queries["vector"], rows["vector"]):
+        lowest = np.partition(scores, -wanted, axis=1)[:, [-wanted]]
+        above, tied = scores > lowest, scores == lowest
+        room = wanted - above.sum(axis=1, keepdims=True)
+        a, b = np.nonzero(above | tied & (tied.cumsum(axis=1) <= room))
+        found.append(np.stack([query_ids[some][a], ids[b], scores[a, b]]))
     best = np.hstack(found)
     return pa.table(list(best[:, best[0] != best[1]]), names=["query_id", "vec_id", "score"])

@@ -1,8 +1,10 @@
-"""The geometry of a Voronoi join: pivots, cells, and which data a group of queries can need.
+"""The geometry of a Voronoi join: pivots, cells, and which data a query can need.
 
-Inner products become distances on the unit sphere. Data vectors are scaled by the longest and get
-one more component that fills their length up to 1; queries are scaled to length 1 and get a 0
-there. A higher inner product then means a smaller distance (Neyshabur and Srebro, 2015).
+Pivots are directions, and the distance to one is an angle. By the triangle inequality, a query is
+at least its angle to a pivot, less the radius of that cell, away from every row in it (Lu, Shen,
+Chen and Ooi, 2012). An inner product is two lengths times the cosine of their angle, so a row must
+have a certain length to reach a given score from there. Each row is held to that length on its own,
+and a few very long rows loosen no bound of the others.
 """
 
 from __future__ import annotations
@@ -13,63 +15,80 @@ import numpy as np
 
 from filmlake.llm.arrays import portions
 
-# Far more than the error of a computed distance, so that a bound never excludes a tie.
+# Far more than the error of a computed angle or score, so that a bound never excludes a tie.
 _SLACK = 1e-6
 _REFINEMENTS = 5
+_HOME_CELLS = 4
 
 
 class Cells(NamedTuple):
-    """For each pivot, the number of rows nearest to it and the largest distance among them."""
+    """The summaries of the data. Each pivot has the largest angle of a row in its cell.
 
+    It also has its ``longest`` rows as vectors, of which the first ``counts`` exist.
+    """
+
+    pivots: np.ndarray
     counts: np.ndarray
     radii: np.ndarray
+    longest: np.ndarray
+
+
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at length 1. One of length 0 stays as it is."""
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / np.where(lengths > 0, lengths, 1)
 
 
-def onto_sphere(vectors: np.ndarray, is_query: np.ndarray | bool, longest: float) -> np.ndarray:
-    """The points of queries and of data vectors, of which none is longer than ``longest``."""
-    scales = np.where(is_query, np.linalg.norm(vectors, axis=1), longest)
-    scaled = vectors / np.where(scales > 0, scales, 1)[:, None]
-    rest = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))
-    return np.column_stack([scaled, np.where(is_query, 0, rest)])
+def angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
 
 
-def distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """A row per point and a column per pivot."""
-    squares = (points**2).sum(axis=1)[:, None] + (pivots**2).sum(axis=1) - 2 * points @ pivots.T
-    return np.sqrt(np.maximum(squares, 0))
+def nearest_pivots(points: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of each direction, and its angle to that cell's pivot."""
+    parts = np.array_split(points, 1 + len(points) * len(pivots) // (1 << 20))
+    cells = np.concatenate([(part @ pivots.T).argmax(axis=1) for part in parts])
+    # A vector of length 0 scores 0 at any angle, so it need not widen its cell.
+    return cells, angles((points * pivots[cells]).sum(axis=1)) * points.any(axis=1)
 
 
 def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
-    """At most ``count`` centres, after a few k-means steps over a sample in random order."""
-    pivots = np.unique(sample[:count], axis=0)
+    """At most ``count`` directions, after a few k-means steps over a sample in random order."""
+    points = directions(sample)
+    pivots = np.unique(points[:count], axis=0)
     for _ in range(_REFINEMENTS):
-        cells = distances(sample, pivots).argmin(axis=1)
-        pivots = np.stack([sample[cells == cell].mean(axis=0) for cell in np.unique(cells)])
+        cells, sums = nearest_pivots(points, pivots)[0], np.zeros_like(pivots)
+        np.add.at(sums, cells, points)
+        pivots = directions(sums[np.unique(cells)])
     return pivots
 
 
-def group_cells(pivots: np.ndarray, queries: Cells, group_size: int) -> list[np.ndarray]:
-    """The cells that hold queries, in groups of neighbours with about ``group_size`` queries."""
-    apart = distances(pivots, pivots)
-    waiting, chain = queries.counts > 0, []
+def group_cells(pivots: np.ndarray, queries: np.ndarray, group_size: int) -> np.ndarray:
+    """The group of each cell that has ``queries``: neighbours with about ``group_size`` in all."""
+    waiting, chain = queries > 0, []
     while waiting.any():
-        chain.append(np.where(waiting, apart[chain[-1] if chain else 0], np.inf).argmin())
+        closeness = pivots @ pivots[chain[-1] if chain else 0]
+        chain.append(np.where(waiting, closeness, -np.inf).argmax())
         waiting[chain[-1]] = False
-    return [np.array(chain[a:b]) for a, b in portions(queries.counts[chain], group_size)]
+    groups = np.zeros(len(pivots), np.int64)
+    for group, (start, stop) in enumerate(portions(queries[chain], group_size)):
+        groups[chain[start:stop]] = group
+    return groups
 
 
-def needed_from(
-    pivots: np.ndarray, queries: Cells, near_cells: np.ndarray, near_distances: np.ndarray, k: int
-) -> np.ndarray:
-    """For each query cell and data cell, how far from its own pivot a row must be to matter.
+def needed_lengths(queries: np.ndarray, cells: Cells) -> np.ndarray:
+    """For each query and cell, how long a row must be to be among the query's best.
 
-    ``near_cells`` and ``near_distances`` describe the data rows closest to each pivot. By the
-    triangle inequality they bound how far a query of the cell is from its ``k``-th neighbour. A row
-    close to a distant pivot lies beyond that bound (Lu, Shen, Chen and Ooi, 2012).
+    The longest rows of a few promising cells are scored first. They are real rows, so the best
+    ones that are sought cannot fall below the scores that these reach.
     """
-    apart = distances(pivots, pivots)
-    if len(near_cells) < k:
-        return np.full(apart.shape, -np.inf)
-    kth = [np.partition(row[near_cells] + near_distances, k - 1)[k - 1] for row in apart]
-    reach = queries.radii + kth
-    return apart - (queries.radii + reach)[:, None] - _SLACK
+    points, wanted = directions(queries), cells.longest.shape[1]
+    cosines = points @ cells.pivots.T
+    lengths = np.linalg.norm(cells.longest, axis=2)
+    homes = np.argsort(-cosines * np.median(lengths, axis=1), axis=1)[:, :_HOME_CELLS]
+    scores = np.einsum("qhrc,qc->qhr", cells.longest[homes], points) - _SLACK * lengths[homes]
+    scores[np.arange(wanted) >= cells.counts[homes][:, :, None]] = -np.inf
+    floors = np.sort(scores.reshape(len(points), -1), axis=1)[:, [-wanted]]
+
+    at_best = np.cos(np.maximum(angles(cosines) - cells.radii - _SLACK, 0))
+    needed = np.divide(floors, at_best, out=np.full(at_best.shape, np.inf), where=at_best > 0)
+    return np.where(floors > 0, needed, 0)

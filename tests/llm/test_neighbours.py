@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmlake.llm.jobs import nearest_embeddings
-from filmlake.llm.neighbours import assign_tiles, quantize, top_k
+from filmlake.llm.neighbours import assign_tiles, top_k
+from filmlake.llm.vectors import quantize
 from tests.llm.support import frame, stated, untidy
 from tests.support import assert_same_rows, rows_of
 
@@ -41,6 +42,23 @@ def test_clustered_data_is_pruned_and_still_exact(spark):
     assert len(groups) < 0.3 * len(set(groups)) * len(vectors)
 
 
+@pytest.mark.parametrize(("longest", "tile_queries"), [(1, 12), (10, 12), (10, 8192)])
+def test_lengths_and_an_outlier_do_not_spoil_the_bounds(spark, longest, tile_queries):
+    draw = np.random.default_rng(3)
+    centres = draw.permutation(np.repeat(draw.normal(0, 0.125, (16, 64)), 150, axis=0))
+    vectors = (centres + draw.normal(0, 0.02, centres.shape)) * draw.uniform(1, longest, (2400, 1))
+    vectors[7] *= 100
+    data = quantize(embeddings(spark, vectors.tolist()))
+    queries = data.where(F.col("vec_id") % 20 == 0)
+    found = top_k(queries, data, tile_queries=tile_queries)
+    assert rows_of(found) == list(by_all_scores(vectors.tolist(), 20, 10))
+
+    tiles = assign_tiles(queries, data, 10, None, tile_queries, 100)
+    scored = F.count_if("is_query") * F.count_if(~F.col("is_query"))
+    pairs = tiles.groupBy("group", "block", "slice").agg(scored)
+    assert sum(row[-1] for row in pairs.collect()) < 0.2 * 120 * 2400
+
+
 def test_ties_odd_vectors_and_a_crowded_cell(spark):
     draw = np.random.default_rng(2)
     vectors = [[0.0] * 3, None, [1.0, None, 0.0], [math.nan] * 3, [math.inf] * 3, [], [-0.0001]]
