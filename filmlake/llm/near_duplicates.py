@@ -6,10 +6,11 @@
    nearly all of even the largest group of near copies.
 3. A bucket whose other members still lie in several components may hide a link. Members that share
    too little with other components cannot have one, which disposes of the documents that merely
-   quote a common passage. The others are compared in tiles of bounded size, which return spanning
-   links and no pairs.
+   quote a common passage.
+4. A ``prefix_tree`` narrows the others down to pairs, each of which is verified once. The dense
+   groups that it cannot split are compared in tiles of bounded size, which return spanning links.
 
-The groups are thus those that comparing all pairs of every bucket would give, without any cap.
+No link is lost that comparing all pairs of every bucket would find, and nothing is capped.
 """
 
 from __future__ import annotations
@@ -27,12 +28,16 @@ from xxhash import xxh3_128_digest
 
 from filmlake.llm.arrays import small_batches, to_lists
 from filmlake.llm.corpus import store, store_and_count, texts_of
+from filmlake.llm.prefix_tree import narrow_groups, token_of_shingle
 from filmlake.llm.selection import keep_documents
 from filmlake.llm.shingles import band_buckets, min_max_signatures, overlaps, shingle_sets
 from filmlake.operators.graphs import connected_components, lowest_connected
 from filmlake.operators.joins import lookup_join
+from filmlake.operators.reshape import fan_out
 
 TILE_DOCUMENTS, TILE_SHINGLES = 1000, 250_000
+# A group too small to fill this many tiles gets lighter ones, so that several tasks share it.
+_LIGHT_TILES = 8
 # A document is an outsider or an insider of the component that leads its bucket, and it is either
 # common or peculiar (see ``_rivals``). A link needs an outsider and a common document, so the kinds
 # 0 peculiar outsider, 1 common outsider, 2 peculiar insider and 3 common insider meet these kinds:
@@ -90,7 +95,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     groups = _with_component(distinct.select("digest", "doc_id"), labels, "doc_id")
     if left:
         rivals = store(_rivals(unsettled, sets, similarity))
-        merged = connected_components(_links_in_tiles(rivals, similarity))
+        pairs, dense = narrow_groups(rivals, similarity.reached)
+        tiled = dense.toDF("circle", "doc_id").join(rivals.drop("groups", "tokens"), "doc_id")
+        links = _verified(pairs, sets, similarity).union(_links_in_tiles(store(tiled), similarity))
+        merged = connected_components(links)
         groups = _with_component(groups.withColumnRenamed("component", "part"), merged, "part")
 
     groups = store(groups)
@@ -156,15 +164,20 @@ def _followers(signed: DataFrame) -> DataFrame:
 def _links_to_leaders(followers: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     sizes = ["n_shingles", "leader_shingles"]
     possible = followers.where(similarity.reached(F.least(*sizes), F.greatest(*sizes)))
-    pairs = possible.drop("bucket").distinct().join(sets, "doc_id")
+    pairs = possible.select("doc_id", F.col("leader").alias("other")).distinct()
+    return _verified(pairs.selectExpr("*", "doc_id AS src", "other AS dst"), sets, similarity)
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``src, dst`` of those ``doc_id, other`` pairs whose full sets are alike."""
     common = F.array(F.size(F.array_intersect("shingles", "others")).cast("long"))
-    union = F.col("n_shingles") + F.col("leader_shingles") - F.col("common")
+    union = F.size("shingles") - F.col("common") + F.size("others")
     return (
-        lookup_join(pairs, sets.toDF("leader", "others"), "leader")
+        lookup_join(pairs.join(sets, "doc_id"), sets.toDF("other", "others"), "other")
         # The generator keeps Spark from intersecting the sets once per use of the result.
         .withColumn("common", F.explode(common))
         .where(similarity.reached(F.col("common"), union))
-        .select(F.col("doc_id").alias("src"), F.col("leader").alias("dst"))
+        .select("src", "dst")
     )
 
 
@@ -182,7 +195,7 @@ def _is_mixed() -> Column:
 
 
 def _unsettled(followers: DataFrame, labels: DataFrame) -> DataFrame:
-    """The followers in buckets that may hide a link, by ``circle``: the component of the leader.
+    """The followers in buckets that may hide a link, with the leaders' components as ``groups``.
 
     Pooling buckets so means that a large group of near copies is compared once, not once per band.
     """
@@ -191,7 +204,7 @@ def _unsettled(followers: DataFrame, labels: DataFrame) -> DataFrame:
     circles = _with_component(mixed, labels, "leader", "circle").select("bucket", "circle")
     members = lookup_join(placed, circles, "bucket")
     return members.groupBy("doc_id", "component", "n_shingles").agg(
-        F.collect_set("circle").alias("circles")
+        F.collect_set("circle").alias("groups")
     )
 
 
@@ -205,18 +218,19 @@ def _rivals(unsettled: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
     shingles = sets.join(unsettled, "doc_id").select(
         "doc_id", "component", F.explode("shingles").alias("shingle")
     )
-    crossing = shingles.groupBy("shingle").agg(_is_mixed()).where("mixed")
-    shared = lookup_join(shingles, crossing, "shingle", "left_semi").groupBy("doc_id")
+    crossing = shingles.groupBy("shingle").agg(_is_mixed(), token_of_shingle().alias("token"))
+    shared = lookup_join(shingles, crossing.where("mixed"), "shingle").groupBy("doc_id")
+    lists = [F.collect_list("shingle").alias("shared"), F.collect_list("token").alias("tokens")]
     size, total = F.size("shared").cast("long"), F.col("n_shingles")
     return (
-        unsettled.join(shared.agg(F.collect_list("shingle").alias("shared")), "doc_id")
+        unsettled.join(shared.agg(*lists), "doc_id")
         .where(similarity.reached(size, total))
         .withColumn("common", similarity.reached(size, 2 * total - size))
     )
 
 
 def _links_in_tiles(rivals: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between components, from comparing the rivals of each circle tile against tile."""
+    """Links between components, from comparing the rivals of each ``circle`` tile against tile."""
 
     def compare(key, table):
         left, right = (table.filter(pc.equal(table["tile"], tile)) for tile in key[1:])
@@ -231,18 +245,18 @@ def _links_in_tiles(rivals: DataFrame, similarity: Similarity) -> DataFrame:
     meetings = _meetings(rivals).withColumns(
         {"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}
     )
-    return meetings.groupBy("circle", "low", "high").applyInArrow(compare, "src long, dst long")
+    keys = ("circle", "low", "high")
+    return fan_out(meetings, *keys).groupBy(*keys).applyInArrow(compare, "src long, dst long")
 
 
 def _meetings(rivals: DataFrame) -> DataFrame:
     """Each rival with its own ``tile``, once for every ``other`` tile that it has to meet."""
     kinds, kind = len(_MEETS), F.col("kind")
     inside = F.col("circle") == F.col("component")
-    members = rivals.withColumn("circle", F.explode("circles")).withColumn(
-        "kind", 2 * inside.cast("int") + F.col("common").cast("int")
-    )
+    members = rivals.withColumn("kind", 2 * inside.cast("int") + F.col("common").cast("int"))
     share = F.greatest(F.size("shared") / TILE_SHINGLES, F.lit(1 / TILE_DOCUMENTS))
-    counts = [F.ceil(F.sum(F.when(kind == k, share).otherwise(0))) for k in range(kinds)]
+    loads = [F.sum(F.when(kind == k, share).otherwise(0)) for k in range(kinds)]
+    counts = [F.ceil(F.greatest(load, F.least(load, F.lit(1)) * _LIGHT_TILES)) for load in loads]
     circles = members.groupBy("circle").agg(F.array(*counts).alias("tiles"), _is_mixed())
     own_tiles, met_tiles = F.col("tiles")[kind], F.col("tiles")[F.col("met")]
     return (

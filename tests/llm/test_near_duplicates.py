@@ -7,13 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from filmlake.llm import near_duplicates
+from filmlake.llm import near_duplicates, prefix_tree
 from filmlake.llm.jobs import group_near_duplicates
 from filmlake.llm.near_duplicates import Similarity, near_duplicate_groups
 from filmlake.llm.shingles import min_max_signatures, overlaps, shingle_sets
 from tests import brute_force
 from tests.llm.support import ODD_TEXTS, documents, prose, stated, untidy, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 
 def shingles_of(text):
@@ -83,6 +83,53 @@ def test_links_that_miss_every_leader_are_found_in_tiles(spark, monkeypatch):
     assert_same_rows(near_duplicate_groups(documents(spark, texts)), groups_by_all_pairs(texts, 80))
 
 
+def form_letters(count, values=20, longest=1):
+    """One text of 200 words with 8 slots, each filled by one of some values of a few words."""
+    draw, words = random.Random(count), prose(5, 200).split()
+    for _ in range(count):
+        for slot in range(8):
+            value = draw.randrange(values)
+            words[12 + 24 * slot] = " ".join(f"v{value}.{n}" for n in range(1 + value % longest))
+        yield " ".join(words)
+
+
+@pytest.fixture
+def comparisons(monkeypatch):
+    """For each run, the pairs that it verifies after the leaders and those in its dense groups."""
+    seen = []
+
+    def watch(*arguments):
+        narrowed = prefix_tree.narrow_groups(*arguments)
+        pairs, sizes = rows_of(narrowed.pairs), rows_of(narrowed.dense.groupBy("group").count())
+        assert len({frozenset(pair[:2]) for pair in pairs}) == len(pairs)
+        seen.append(len(pairs) + sum(size * (size - 1) // 2 for _, size in sizes))
+        return narrowed
+
+    monkeypatch.setattr(near_duplicates, "narrow_groups", watch)
+    return seen
+
+
+def test_form_letters_take_about_linear_work_and_lose_no_link(spark, comparisons):
+    for count in (2000, 4000):
+        texts = list(form_letters(count))
+        slots = np.array([text.split()[12::24] for text in texts])
+        # Three different slots leave a similarity of 0.858, and four leave 0.815.
+        agreeing = sum(own[:, None] == own for own in np.unique(slots, return_inverse=True)[1].T)
+        groups = brute_force.components(np.argwhere(agreeing >= 5).tolist())
+        found = near_duplicate_groups(documents(spark, texts), Similarity(0.85))
+        expected = [(number, min(group)) for group in groups for number in group]
+        assert_same_rows(found.select("doc_id", "component_id"), expected)
+    assert comparisons[0] < 50_000 and comparisons[1] < 2.5 * comparisons[0]
+
+
+@pytest.mark.parametrize(("values", "leaf"), [(3, 16), (12, 2)])
+def test_form_letters_of_varying_length_equal_all_pairs(spark, monkeypatch, values, leaf):
+    monkeypatch.setattr(prefix_tree, "LEAF_DOCUMENTS", leaf)
+    texts = list(form_letters(300, values, longest=4))
+    found = near_duplicate_groups(documents(spark, texts), Similarity(0.85))
+    assert_same_rows(found, groups_by_all_pairs(texts, 85))
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
