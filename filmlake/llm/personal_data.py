@@ -14,9 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmlake.llm.bloom import maybe_among
 from filmlake.llm.corpus import store, store_and_count, texts_of
 from filmlake.llm.mentions import IDENTIFIER, all_phrases, find_mentions
-from filmlake.llm.selection import BROADCAST_NUMBERS, broadcast_if_few
+from filmlake.llm.selection import broadcast_if_few
 from filmlake.operators.joins import lookup_join
 
 _PATTERN = ["phrase", "side"]
@@ -110,9 +111,7 @@ def _graph(mentions: DataFrame, texts: DataFrame, rules: Bootstrap) -> DataFrame
         .where(F.col("instances") >= rules.min_support)
     )
     # Wherever else a pattern's words occur, an ordinary word fills its slot.
-    phrases = all_phrases(texts)
-    if count <= BROADCAST_NUMBERS:
-        phrases = phrases.join(F.broadcast(patterns.select("phrase")), "phrase", "left_semi")
+    phrases = maybe_among(all_phrases(texts), patterns, "phrase", count)
     ordinary = F.greatest(F.col("count") - F.col("filled"), F.lit(0))
     at_best = rules.confidence(F.col("instances"), F.lit(0), F.col("ordinary"))
     promising = (

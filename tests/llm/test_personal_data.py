@@ -2,14 +2,18 @@
 
 import random
 import re
+from collections import Counter, defaultdict
 from hashlib import sha256
 
+import pytest
+
+from filmlake.llm import bloom
 from filmlake.llm.corpus import texts_of
-from filmlake.llm.jobs import report_personal_data
+from filmlake.llm.jobs import read_table, report_personal_data
 from filmlake.llm.mentions import all_phrases, find_mentions
 from filmlake.llm.personal_data import find_personal_data, redact
 from tests.llm.support import ODD_TEXTS, documents, prose, untidy
-from tests.support import executed_plan, rows_of
+from tests.support import assert_same_rows, executed_plan, rows_of
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -77,6 +81,67 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers_and_on_to_more(spark):
     ]
 
 
+def plain_bootstrap(pairs):
+    """The confidence of each instance, for texts that are a cue word and one word after it."""
+    slots, mentions = defaultdict(Counter), Counter(value for _, value in pairs)
+    for cue, value in pairs:
+        slots[cue][value] += 1
+    known = seeds = {value: 1.0 for value in mentions if "@" in value}
+    for _ in range(4):
+        votes = dict(seeds)
+        for uses in slots.values():
+            instances = set(uses) - {"plain"}
+            support = instances & set(known)
+            weight = sum(known[value] for value in support)
+            trust = weight / (weight + 0.1 * len(instances - support) + 0.5 * uses["plain"] + 1)
+            for value in instances:
+                if len(support) >= 3 and trust >= 0.6 and uses[value] >= 0.1 * mentions[value]:
+                    votes[value] = max(votes.get(value, 0), trust)
+        known, before = votes, known
+        if len(known) == len(before):
+            break
+    return known
+
+
+def test_confidences_equal_a_plain_bootstrap_on_a_random_graph(spark):
+    draw = random.Random(3)
+    values = [f"user{n}@mail.example" for n in range(15)] + [f"handle_{n}" for n in range(150)]
+    pairs = [
+        ("cue" + "x" * n, "plain" if draw.random() < 0.07 else values[5 * n + draw.randrange(25)])
+        for n in draw.choices(range(28), k=500)
+    ]
+    known = plain_bootstrap(pairs)
+    expected = [(number, known[value]) for number, (_, value) in enumerate(pairs) if value in known]
+    assert 30 < len(known) < 120 and len(set(known.values())) > 4
+    found = find_personal_data(documents(spark, list(map(" ".join, pairs))))
+    assert_same_rows(found.select("doc_id", "confidence"), expected)
+
+
+def test_identifiers_planted_in_the_sample_prose_are_discovered(spark, sample):
+    draw, texts, planted = random.Random(1), [], set()
+    cues = ["contact me at", "customer account", "signed in as", "my reference is", "billed to"]
+    for number, (text,) in enumerate(rows_of(read_table(spark, sample).select("text"))):
+        head, space, tail = text.partition(" ")
+        shapes = [f"ZX-{number:05d}", f"fox_{number}_den", f"@hare{number}x", f"{number}K77Q1"]
+        cue = draw.choice(cues) if number % 4 else draw.choice(["engine type", "see figure"])
+        value = f"user{number}@mail.example" if number % 4 == 1 else draw.choice(shapes)
+        texts.append(f"{head} {cue} {value}{space}{tail}")
+        if number % 4 > 1:
+            planted.add((number, len(head) + len(cue) + 2))
+    spans = find_personal_data(documents(spark, texts)).where("kind = 'identifier'")
+    found = set(rows_of(spans.select("doc_id", "start")))
+    assert len(found & planted) >= 0.9 * max(len(planted), len(found))
+
+
+@pytest.mark.parametrize(("words", "most_others"), [(1 << 21, 20), (125, 5000), (1, 99_000)])
+def test_the_bloom_filter_loses_nothing_however_full_it_is(spark, monkeypatch, words, most_others):
+    monkeypatch.setattr(bloom, "MAX_WORDS", words)
+    rows = spark.range(100_000).selectExpr("id < 1000 AS wanted", "xxhash64(id) AS phrase")
+    thinned = bloom.maybe_among(rows, rows.where("wanted"), "phrase", 1000)
+    passed = Counter(wanted for wanted, _ in rows_of(thinned))
+    assert passed[True] == 1000 and passed[False] <= most_others
+
+
 def test_no_documents_give_no_spans(spark):
     assert find_personal_data(documents(spark, [])).isEmpty()
 
