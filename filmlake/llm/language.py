@@ -4,6 +4,9 @@ Training counts the n-grams of all labelled texts. The model is a matrix of log-
 a row per language and a column per hash bucket, so its size does not depend on the corpus. It is
 broadcast, and a batch of texts is scored as a sparse matrix: the entries that its n-grams touch
 are gathered and summed per text.
+
+A text is judged on its full evidence. Whether it mixes languages is a separate question, which is
+answered by scoring it stretch by stretch.
 """
 
 from __future__ import annotations
@@ -17,14 +20,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.llm.arrays import offsets_of, portions, small_batches
+from filmlake.llm.arrays import offsets_of, portions, ranges, small_batches
 from filmlake.llm.corpus import or_empty
 
 UNDETERMINED = "und"
 #: The most entries that the matrix may have, which bounds what is collected and broadcast.
-MAX_MODEL_ENTRIES = 1 << 25
-#: A score tells how sure an average stretch of this length would make the model.
-SCORE_CHARACTERS = 10
+MAX_MODEL_ENTRIES = 1 << 24
+MAX_LANGUAGES = 1 << 12
+STRETCH_CHARACTERS = 64
+#: A stretch is in a language if it leads every other by this share of the usual lead, less a
+#: tolerance in nats per character. Close variants have almost no lead, so they pass for each other.
+MIN_LEAD, LEAD_TOLERANCE = 0.3, 0.3
+_COUNTS_PER_TASK = 1 << 22
 _TEXT_BYTES_AT_ONCE = 1 << 16
 # 2**32 divided by the golden ratio, the usual factor of multiplicative hashing.
 _FACTOR = 0x9E3779B1
@@ -40,6 +47,12 @@ class LanguageModel:
     max_order: int
     bucket_bits: int
 
+    def usual_leads(self) -> np.ndarray:
+        """The nats per character by which text in each language favours it over each other."""
+        logs = self.log_probabilities
+        expected = (np.exp(logs) * (logs < 0)) @ logs.T
+        return expected.diagonal()[:, None] - expected
+
 
 def train_language_model(
     docs: DataFrame, max_order: int = 4, bucket_bits: int = 17, smoothing: float = 0.1
@@ -47,81 +60,104 @@ def train_language_model(
     """Learn from the whole ``text`` and the ``lang`` of every row, by n-grams up to ``max_order``.
 
     Rows with a null in either column, or without a letter, teach nothing. A repeated row counts
-    again. Without any row to learn from, the model knows no language.
+    again. Without any row to learn from, the model knows no language. Many languages get fewer
+    than ``bucket_bits``, and more than ``MAX_LANGUAGES`` raise ``ValueError``.
     """
     labelled = docs.select(F.col("lang").cast("string"), or_empty("text").alias("text"))
     labelled = labelled.where(F.isnotnull("lang"))
-    buckets = 1 << bucket_bits
-    most = MAX_MODEL_ENTRIES // buckets
-    names = sorted(row.lang for row in labelled.select("lang").distinct().take(most + 1))
-    if len(names) > most:
-        raise ValueError(f"more than {most} languages need fewer than {bucket_bits} bucket_bits")
+    names = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
+    if len(names) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    bucket_bits = min(bucket_bits, (MAX_MODEL_ENTRIES // max(len(names), 1)).bit_length() - 1)
+    buckets, numbers = 1 << bucket_bits, {name: number for number, name in enumerate(names)}
+    rows_held = max(1, _COUNTS_PER_TASK // buckets)
+    if len(names) > rows_held:
+        # A task then finishes one language after the other, and hands on each row only once.
+        labelled = labelled.sortWithinPartitions("lang")
 
     def count_ngrams(batches):
-        # The last column counts the documents.
-        counts = np.zeros((len(names), buckets + 1), np.int64)
+        held = {}
+
+        def release(number):
+            row = held.pop(number)
+            entries = number * len(row) + np.flatnonzero(row)
+            return pa.record_batch({"entry": entries, "uses": row[row > 0]})
+
         for batch in small_batches(batches, "text", 16 * _TEXT_BYTES_AT_ONCE):
             batch = batch.filter(_has_letter(batch["text"]))
             for name in batch["lang"].unique():
+                if (number := numbers[name.as_py()]) not in held:
+                    if len(held) == rows_held:
+                        yield release(next(iter(held)))
+                    # The last column counts the documents.
+                    held[number] = np.zeros(buckets + 1, np.int64)
                 texts = batch["text"].filter(pc.equal(batch["lang"], name))
-                row = counts[names.index(name.as_py())]
                 for found in _ngram_buckets(*_characters(texts), max_order, bucket_bits):
-                    row[:-1] += np.bincount(found, minlength=buckets + 1)[:-1]
-                row[-1] += len(texts)
-        yield pa.record_batch({"entry": np.flatnonzero(counts), "uses": counts[counts > 0]})
+                    held[number][:-1] += np.bincount(found, minlength=buckets + 1)[:-1]
+                held[number][-1] += len(texts)
+        yield from map(release, list(held))
 
     partial = labelled.mapInArrow(count_ngrams, "entry long, uses long")
     totals = partial.groupBy("entry").agg(F.sum("uses").alias("uses")).toArrow()
-    counts = np.zeros((len(names), buckets + 1))
+    counts = np.zeros((len(names), buckets + 1), np.float32)
     counts.flat[totals["entry"].to_numpy()] = totals["uses"].to_numpy()
     learned = counts[:, -1] > 0
-    documents, ngrams = counts[learned, -1], counts[learned, :-1]
+    documents, ngrams = counts[learned, -1].astype(float), counts[learned, :-1]
     smoothed = ngrams + smoothing
     logs = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
     return LanguageModel(
         [name for name, known in zip(names, learned) if known],
         np.log(documents / documents.sum()),
         # An n-gram that no language has shown would only favour the one with the least text.
-        (logs * ngrams.any(axis=0)).astype(np.float32),
+        logs * ngrams.any(axis=0),
         max_order,
         bucket_bits,
     )
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Every row with the ``lang_pred`` of its whole ``text`` and a ``score`` from 0 to 1.
+    """Every row with the ``lang_pred`` of its whole ``text``, a ``score`` and its ``purity``.
 
-    The score is the posterior probability, with the evidence of a long text scaled down to that of
-    ``SCORE_CHARACTERS``. It would otherwise be 1 even for an even mix of two languages.
+    The purity is the share of the text that reads as that language or as a close variant of it. An
+    even mix of two languages has about 0.5, however long it is. The score is the posterior
+    probability times the purity, so it is also low where two variants cannot be told apart.
 
     Ties go to the first language in code point order. A text that is null or has no letter gets
-    ``und`` and 0, as all do if the model knows no language. Rows are judged one by one, repeated
-    ones and those without an id too. Other columns stay, but ones with the new names are replaced.
+    ``und`` and zeros, as all do if the model knows no language. Rows are judged one by one,
+    repeated ones and those without an id too. Other columns stay, unless they have the new names.
     """
     # The added column of zeros belongs to the places where no n-gram ends.
     matrix = np.pad(model.log_probabilities, [(0, 0), (0, 1)])
-    shared = docs.sparkSession.sparkContext.broadcast(matrix)
+    needed_leads = MIN_LEAD * model.usual_leads() - LEAD_TOLERANCE
+    shared = docs.sparkSession.sparkContext.broadcast((matrix, needed_leads))
     names, priors = [*model.languages, UNDETERMINED], model.log_priors
     max_order, bucket_bits = model.max_order, model.bucket_bits
 
+    def judge(texts):
+        matrix, needed_leads = shared.value
+        evidence, lengths, offsets = _stretches(texts, matrix, max_order, bucket_bits)
+        logs = np.add.reduceat(evidence, offsets[:-1], dtype=float) + priors
+        best = logs.argmax(axis=1)
+        posteriors = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
+        own = np.repeat(best, np.diff(offsets))
+        leads = np.take_along_axis(evidence, own[:, None], axis=1) - evidence
+        agrees = (leads >= needed_leads[own] * lengths[:, None]).all(axis=1)
+        purities = np.diff(offsets_of(agrees)[offsets]) / np.diff(offsets)
+        return best, posteriors * purities, purities
+
     def predict(texts):
-        best, scores = np.full(len(texts), len(priors)), np.zeros(len(texts))
+        best, (scores, purities) = np.full(len(texts), len(priors)), np.zeros((2, len(texts)))
         judged = np.flatnonzero(np.asarray(_has_letter(texts)) & (len(priors) > 0))
         for first, end in portions(pc.binary_length(texts).to_numpy()[judged], _TEXT_BYTES_AT_ONCE):
             rows = judged[first:end]
-            some = texts.take(rows)
-            evidence = _log_likelihoods(some, shared.value, max_order, bucket_bits)
-            scale = np.minimum(SCORE_CHARACTERS / pc.utf8_length(some).to_numpy(), 1)
-            # Each character is part of an n-gram of every order, but counts once.
-            logs = (evidence / max_order + priors) * scale[:, None]
-            best[rows] = logs.argmax(axis=1)
-            scores[rows] = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
-        columns = [pa.array(names).take(best), pa.array(scores)]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
-
-    verdict = F.arrow_udf(predict, "lang_pred string, score double")(or_empty("text"))
+            best[rows], scores[rows], purities[rows] = judge(texts.take(rows))
+        columns = [pa.array(names).take(best), pa.array(scores), pa.array(purities)]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "purity"])
+
+    schema = "lang_pred string, score double, purity double"
+    verdict = F.arrow_udf(predict, schema)(or_empty("text"))
     # Behind a generator, a later filter on the verdict cannot make Spark compute it twice.
-    return docs.drop("lang_pred", "score").select("*", F.inline(F.array(verdict)))
+    return docs.drop("lang_pred", "score", "purity").select("*", F.inline(F.array(verdict)))
 
 
 def _has_letter(texts: pa.Array) -> pa.Array:
@@ -149,11 +185,17 @@ def _ngram_buckets(
         yield found
 
 
-def _log_likelihoods(texts: pa.Array, matrix: np.ndarray, max_order: int, bits: int) -> np.ndarray:
-    """A row per text and a column per language."""
+def _stretches(
+    texts: pa.Array, matrix: np.ndarray, max_order: int, bits: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut each text evenly: log-likelihoods per stretch and language, lengths, and offsets."""
     codes, offsets = _characters(texts)
-    totals = np.zeros((len(matrix), len(texts)))
+    counts = np.maximum(np.diff(offsets) // STRETCH_CHARACTERS, 1)
+    firsts, sizes, parts = np.repeat([offsets[:-1], np.diff(offsets), counts], counts, axis=1)
+    starts = firsts + ranges(0, counts) * sizes // parts
+    totals = np.zeros((len(matrix), len(starts)), np.float32)
     for found in _ngram_buckets(codes, offsets, max_order, bits):
         for total, logs in zip(totals, matrix):
-            total += np.add.reduceat(logs.take(found, mode="clip"), offsets[:-1])
-    return totals.T
+            total += np.add.reduceat(logs.take(found, mode="clip"), starts)
+    # Each character is part of an n-gram of every order, but counts once.
+    return totals.T / max_order, np.diff(starts, append=len(codes)), offsets_of(counts)

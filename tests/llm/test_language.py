@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from filmlake.llm import language
 from filmlake.llm.jobs import predict_languages, read_table
 from filmlake.llm.language import identify_languages, train_language_model
 from tests.llm.support import documents, frame
@@ -37,7 +38,7 @@ def test_scores_equal_plain_naive_bayes(spark, model):
         for lang in ("de", "en")
     }
     texts = ["The", "und", "hat", "ß"]
-    for _, text, predicted, score in rows_of(identify_languages(documents(spark, texts), model)):
+    for _, text, predicted, score, _ in rows_of(identify_languages(documents(spark, texts), model)):
         odds = {"de": 1 / 3, "en": 2 / 3}
         for gram in (g for g in ngrams(text) if counts["de"][g] or counts["en"][g]):
             for lang, own in counts.items():
@@ -52,7 +53,7 @@ def test_odd_rows(spark, model):
     judged = identify_languages(docs.withColumn("score", F.lit("clash")), model)
     rows = rows_of(judged.select("doc_id", "lang_pred", "score"))
     assert model.languages == ["de", "en"]
-    assert judged.columns == ["doc_id", "text", "lang_pred", "score"]
+    assert judged.columns == ["doc_id", "text", "lang_pred", "score", "purity"]
     assert [row[1] for row in rows] == ["und", "und", "und", "en", "de", "en", "en"]
     assert [row[2] for row in rows[:3]] == [0, 0, 0] and rows[3][2] < 0.8 < rows[4][2] <= 1
 
@@ -65,14 +66,25 @@ def test_an_even_mix_scores_low_however_long_it_is(spark):
     assert pure[1] == mixed[1] == "x" and mixed[2] < 0.8 and pure[2] > 0.99
 
 
+def test_hundreds_of_languages_train_within_the_bounds(spark, monkeypatch):
+    lessons = [(chr(0x4E00 + n % 300) * 9, f"l{n % 300}") for n in range(900)]
+    docs = frame(spark, lessons, "text string, lang string")
+    many = train_language_model(docs)
+    assert many.log_probabilities.size <= language.MAX_MODEL_ENTRIES
+    assert identify_languages(docs, many).where("lang = lang_pred").count() == 900
+    monkeypatch.setattr(language, "MAX_LANGUAGES", 299)
+    with pytest.raises(ValueError, match="more than 299"):
+        train_language_model(docs)
+
+
 def test_ties_go_to_the_first_language(spark):
     tied = train_language_model(frame(spark, [("a", "y"), ("a", "x")], "text string, lang string"))
-    assert rows_of(identify_languages(documents(spark, ["a"]), tied)) == [(0, "a", "x", 0.5)]
+    assert rows_of(identify_languages(documents(spark, ["a"]), tied)) == [(0, "a", "x", 0.5, 1)]
 
 
 def test_without_lessons_nothing_is_determined(spark):
     blank = train_language_model(frame(spark, [], "text string, lang string"))
-    assert rows_of(identify_languages(documents(spark, ["a"]), blank)) == [(0, "a", "und", 0.0)]
+    assert rows_of(identify_languages(documents(spark, ["a"]), blank)) == [(0, "a", "und", 0, 0)]
     assert identify_languages(documents(spark, []), blank).isEmpty()
 
 
