@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from xxhash import xxh3_128_digest, xxh32_intdigest
 
-from filmlake.llm.corpus import or_empty, use_small_batches
+from filmlake.llm.corpus import or_empty, range_number, texts_of, use_small_batches
 
 FINGERPRINT_HASHES = 128
 
@@ -74,3 +74,47 @@ def likeness(a: Column | str, b: Column | str, size: int = FINGERPRINT_HASHES) -
     smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, size)
     shared = F.array_intersect(smallest, F.array_intersect(a, b))
     return F.coalesce(F.try_divide(F.size(shared), F.size(smallest)), F.lit(1.0))
+
+
+def compare_texts(rows: DataFrame, size: int = FINGERPRINT_HASHES, **others: str) -> DataFrame:
+    """Add the ``fingerprint`` of each ``text``, and hold it against other text columns of its row.
+
+    Each keyword adds ``<keyword>_fingerprint`` and the likeness ``near_<keyword>`` for the column
+    that it names. Odd texts and rows are treated as in ``with_fingerprints``.
+    """
+    named = {f"{name}_fingerprint": column for name, column in others.items()}
+    near = {f"near_{name}": likeness("fingerprint", f"{name}_fingerprint", size) for name in others}
+    return with_fingerprints(rows, size, fingerprint="text", **named).withColumns(near)
+
+
+def with_next_text(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, next_text``: the next document has the next smaller id, or else the largest.
+
+    Comparing neighbours shows how alike unrelated texts are. A null text is empty, and a single
+    document follows itself. Rows without a ``doc_id`` are left out, rows that share one count once,
+    other columns are ignored, and no documents give no rows.
+
+    The ids are cut into ranges, and the top document of each is also a guest in the range above.
+    That gives every text, of any length, its neighbour in a single shuffle.
+    """
+    texts = texts_of(docs)
+    spark = texts.sparkSession
+    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = [number / count for number in range(1, count + 1)]
+    quantiles = F.percentile_approx("doc_id", shares, 20 * count)
+    tops, largest = texts.agg(quantiles, F.max("doc_id")).first()
+    if largest is None:
+        return texts.withColumn("next_text", F.col("text"))
+    tops = np.unique([*tops, largest])
+
+    is_top = F.col("doc_id").isin(tops.tolist())
+    visits = F.explode(F.sequence(F.lit(0), is_top.cast("int")))
+    downwards = Window.partitionBy("range").orderBy("guest", F.desc("doc_id"))
+    return (
+        texts.withColumn("guest", visits)
+        .withColumn("range", (range_number(spark, "doc_id", tops) + F.col("guest")) % len(tops))
+        .repartitionById(len(tops), "range")
+        .withColumn("next_text", F.lead("text").over(downwards))
+        .where(F.col("guest") == 0)
+        .select("doc_id", "text", "next_text")
+    )

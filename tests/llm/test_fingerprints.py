@@ -2,10 +2,17 @@
 
 import pytest
 from pyspark.sql import functions as F
-
-from filmlake.llm.fingerprints import fingerprint, likeness, phrases, with_fingerprints
+from xxhash import xxh32_digest
+
+from filmlake.llm.fingerprints import (
+    compare_texts,
+    likeness,
+    phrases,
+    with_fingerprints,
+    with_next_text,
+)
 from filmlake.llm.jobs import fingerprint_documents, read_table
-from tests.llm.support import ODD_TEXTS, frame, prose
+from tests.llm.support import ODD_TEXTS, frame, prose, untidy
 from tests.support import executed_plan, rows_of
 
 
@@ -20,6 +27,19 @@ def jaccard(a, b):
     return len(a & b) / len(a | b) if a | b else 1
 
 
+def plain_fingerprint(text):
+    """The smallest hashes of the phrases, which are found by walking down a trie."""
+    root = node = {}
+    start, hashes = 0, set()
+    for end, character in enumerate(text, 1):
+        if character in node:
+            node = node[character]
+        else:
+            hashes.add(int.from_bytes(xxh32_digest(text[start:end].encode()), signed=True))
+            node[character], node, start = {}, root, end
+    return sorted(hashes)[:128]
+
+
 def test_each_phrase_is_the_shortest_new_one():
     assert phrases("abababaabé😀😀aa") == {"a", "b", "ab", "aba", "abé", "😀", "😀a"}
 
@@ -41,7 +61,21 @@ def test_all_columns_are_parsed_in_one_step(spark):
     assert compared(spark, []).isEmpty()
 
 
+@pytest.mark.parametrize("count", [0, 1, 3, 42])
+def test_each_document_is_compared_with_the_next_across_ranges_and_around_the_ends(spark, count):
+    texts = [*ODD_TEXTS, "same", "same", *(prose(n, 10 * n) for n in range(1, 31))][:count]
+    docs = frame(spark, [(7 * n - 20, t) for n, t in enumerate(texts)], "doc_id long, text string")
+    paired = with_next_text(untidy(docs, "next_text", "range", "guest", "fingerprint"))
+    expected = []
+    for number in range(count):
+        own, following = texts[number] or "", texts[number - 1] or ""
+        a, b = plain_fingerprint(own), plain_fingerprint(following)
+        shared = [value in a and value in b for value in sorted({*a, *b})[:128]] or [True]
+        expected.append((7 * number - 20, own, following, a, b, sum(shared) / len(shared)))
+    assert rows_of(compare_texts(paired, next="next_text")) == expected
+
+
 def test_the_job_fingerprints_every_document(spark, tiny):
     docs = rows_of(read_table(spark, tiny).select("doc_id", "text"))
-    expected = [(doc_id, fingerprint(text).tolist()) for doc_id, text in docs]
+    expected = [(doc_id, plain_fingerprint(text)) for doc_id, text in docs]
     assert rows_of(fingerprint_documents(spark, tiny)) == expected
