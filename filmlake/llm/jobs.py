@@ -76,9 +76,13 @@ def pack_documents(
     capacity: int = SEQUENCE_TOKENS,
     tokenizer_file: str | None = None,
 ) -> DataFrame:
-    """Pack all documents into as few training sequences as possible, and locate each piece."""
+    """Pack all documents into as few training sequences as possible, and locate each piece.
+
+    Where ``sequences`` equals ``lower_bound``, the piece's partition is packed optimally.
+    """
     pieces = cut_documents(read_table(spark, data_dir), capacity, tokenizer_file)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity).pieces
+    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack(digested, capacity).certified_pieces()
 
 
 def remove_repeated_substrings(

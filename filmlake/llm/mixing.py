@@ -8,12 +8,14 @@ of its token stream, which consists of its documents in a new seeded order for e
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 from filmlake.llm.corpus import one_per_id
 from filmlake.operators.ordered import scan_slices, slice_by_range, total_before
 
+log = logging.getLogger(__name__)
+
 #: Stands for a null, and for every language or source that a recipe does not name.
 OTHER = "other"
 Leaf = tuple[str, str, str]
@@ -81,6 +85,23 @@ def allocate(recipe: Recipe, capacities: Mapping[Leaf, int], budget: int) -> dic
     return divide(0, {leaf: room for leaf, room in capacities.items() if is_wanted(leaf)}, budget)
 
 
+class Share(NamedTuple):
+    """A leaf's tokens: its ``target`` by weight, its ``supply`` per epoch, and its ``budget``."""
+
+    target: int
+    supply: int
+    budget: int
+
+
+def share_out(
+    recipe: Recipe, supplies: Mapping[Leaf, int], budget: int, max_epochs: float
+) -> dict[Leaf, Share]:
+    """What each leaf gets, beside what it would get if none of the supplied ones ran short."""
+    targets = allocate(recipe, dict.fromkeys(supplies, budget), budget)
+    budgets = allocate(recipe, {leaf: int(max_epochs * n) for leaf, n in supplies.items()}, budget)
+    return {leaf: Share(targets[leaf], supplies[leaf], budgets[leaf]) for leaf in sorted(budgets)}
+
+
 def mix(
     docs: DataFrame, recipe: Recipe, budget: int, max_epochs: float = 4, seed: int = 0
 ) -> DataFrame:
@@ -89,6 +110,7 @@ def mix(
     The result has a row per use of a document: its leaf, its ``epoch`` from 0, the ``position`` of
     its first token in the leaf's stream, ``n_tokens`` and ``tokens_taken``. The last two differ
     only for the document at which a leaf's budget ends. No leaf is used over ``max_epochs`` times.
+    Every leaf's ``Share`` is logged, as a warning if any of them misses its target.
 
     Rows without a ``doc_id`` or without tokens are left out, rows that share an id count once,
     other columns are ignored, and no documents give no rows. Only ``seed`` and the ids decide the
@@ -106,10 +128,13 @@ def mix(
         for lang, source, tokens in rows.groupBy("lang", "source").sum("n_tokens").collect()
         if source in domain_of
     }
-    shares = allocate(recipe, {leaf: int(max_epochs * n) for leaf, n in sizes.items()}, budget)
+    shares = share_out(recipe, sizes, budget, max_epochs)
+    short = sum(max_epochs * share.supply < share.target for share in shares.values())
+    lines = "".join(f"\n{'/'.join(leaf)}: {share}" for leaf, share in shares.items())
+    log.log(logging.WARNING if short else logging.INFO, "%d leaves run short%s", short, lines)
     plan = {level: [leaf[depth] for leaf in shares] for depth, level in enumerate(_LEVELS)}
-    plan["budget"] = list(shares.values())
-    plan["epochs"] = [-(-share // sizes[leaf]) for leaf, share in shares.items()]
+    plan["budget"] = [share.budget for share in shares.values()]
+    plan["epochs"] = [-(-share.budget // share.supply) for share in shares.values()]
     schema = "domain string, lang string, source string, budget long, epochs int"
     leaves = docs.sparkSession.createDataFrame(pa.table(plan), schema).where("budget > 0")
     uses = (

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.llm.bins import best_fit_decreasing, lower_bound
-from filmlake.llm.corpus import store_and_count, store_and_measure, texts_of
+from filmlake.llm.corpus import store, store_and_count, store_and_measure, texts_of
 from filmlake.llm.selection import broadcast_if_few
 from filmlake.llm.tokens import ID_BYTES, tokenize
 from filmlake.operators.reshape import concat, ordered_list
@@ -43,6 +43,14 @@ class Packing(NamedTuple):
     pieces: DataFrame
     certificates: DataFrame
 
+    def certified_pieces(self) -> DataFrame:
+        """The pieces, with the ``sequences`` and ``lower_bound`` of their last partition."""
+        origin = F.shiftleft("partition", _EXCHANGE_BITS) + F.col("exchange")
+        figures = self.certificates.select(origin.alias("_origin"), "sequences", "lower_bound")
+        pieces = self.pieces.drop(*figures.columns)
+        located = pieces.withColumn("_origin", F.shiftright("sequence_id", _BIN_BITS))
+        return located.join(store(figures), "_origin").drop("_origin")
+
 
 def cut_documents(
     docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer_file: str | None = None

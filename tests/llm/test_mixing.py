@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from filmlake.llm.jobs import mix_sources, read_table
 from filmlake.llm.mixing import OTHER, Recipe, allocate, mix
@@ -45,6 +46,42 @@ def test_whole_tokens_add_up_to_the_budget():
         assert all(0 <= shares[leaf] <= capacities[leaf] for leaf in shares)
 
 
+def token_by_token(capacities, budget):
+    """Each token walks down the tree, always to the child with room that is furthest behind."""
+    given = Counter()
+    for _ in range(min(budget, sum(capacities.values()))):
+        path = ()
+        for depth in (1, 2, 3):
+            roomy = [leaf for leaf in capacities if given[leaf] < capacities[leaf]]
+            children = [leaf[:depth] for leaf in roomy if leaf[: depth - 1] == path]
+            path = min(children, key=lambda child: (given[child] + 0.5) / RECIPE.weight(child))
+            given[path] += 1
+    return {leaf: given[leaf] for leaf in capacities}
+
+
+def test_budgets_equal_dealing_out_token_by_token_but_for_rounding():
+    draw = random.Random(2)
+    for _ in range(40):
+        capacities, budget = {leaf: draw.randrange(400) for leaf in LEAVES}, draw.randrange(1000)
+        expected = token_by_token(capacities, budget)
+        assert allocate(RECIPE, capacities, budget) == pytest.approx(expected, abs=2)
+
+
+def test_the_selection_equals_a_walk_along_each_stream_and_shortages_are_told(spark, caplog):
+    rows = [(n, "en", "crawl" if n > 3 else "forum", 1 + n % 9) for n in range(100)]
+    docs, expected = frame(spark, rows, SCHEMA), []
+    uses = docs.withColumn("epoch", F.explode(F.lit([0, 1, 2])))
+    draw = F.xxhash64(F.lit(5).cast("long"), "epoch", "doc_id")
+    drawn = uses.select("epoch", draw, *docs.columns)
+    budgets, taken = {"crawl": 570, "forum": 30}, Counter()
+    for epoch, _, doc_id, lang, source, tokens in rows_of(drawn):
+        if used := min(tokens, budgets[source] - taken[source]):
+            expected.append((doc_id, "web", lang, source, epoch, taken[source], tokens, used))
+            taken[source] += used
+    assert rows_of(mix(docs, RECIPE, 600, max_epochs=3, seed=5)) == sorted(expected)
+    assert "web/en/forum: Share(target=300, supply=10, budget=30)" in caplog.text
+
+
 def test_bad_recipes_are_refused():
     with pytest.raises(ValueError, match="one domain"):
         Recipe({}, {}, {"a": {"s": 1}, "b": {"s": 1}})

@@ -81,6 +81,9 @@ def test_partitions_with_a_gap_exchange_pieces_and_need_fewer_sequences(spark, m
     assert all(bound <= sequences for *_, sequences, bound in certificates)
     alone = sum(sequences for exchange, _, sequences, _ in certificates if exchange == 0)
     assert len(loads_of(packing.pieces, 100)) < alone
+    certified = rows_of(packing.certified_pieces())
+    assert [row[:-2] for row in certified] == rows_of(packing.pieces)
+    assert {row[-2:] for row in certified} == {row[-2:] for row in certificates}
 
 
 def test_certified_partitions_exchange_nothing(spark):

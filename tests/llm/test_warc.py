@@ -67,8 +67,13 @@ def test_damage_is_noticed():
         list(members(pa.BufferReader(record + record[:-3])))
 
 
-def test_the_job_equals_its_plain_sql(spark, tmp_path):
+def test_the_job_equals_its_plain_sql_and_a_comparison_of_all_pages(spark, tmp_path):
     frame(spark, PAGES, SCHEMA).write.parquet(str(tmp_path / "pages.parquet"))
     expected = stated(str(tmp_path), "archive_pages")
     assert expected["record_type"].to_pylist().count("revisit") == 2
-    assert_same_rows(archive_pages(spark, str(tmp_path)), expected)
+    archived = archive_pages(spark, str(tmp_path))
+    assert_same_rows(archived, expected)
+    for (page_id, _, html), (*_, kind, target) in zip(PAGES, rows_of(archived), strict=True):
+        last = max(other for other, _, same in PAGES if same == html)
+        revisits = len((html or "").encode()) >= 1000 and last != page_id
+        assert (kind, target) == (("revisit", last) if revisits else ("response", None))
