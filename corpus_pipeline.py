@@ -2,38 +2,48 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return ``COLUMNS`` and drop any others. In every stage, rows without a ``doc_id`` go,
-rows that share one count once, and no documents give no rows.
+rows that share one count once, texts of any length are read whole, and no documents give no rows.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.llm.corpus import one_per_id, store
+from filmlake.llm.corpus import one_per_id, store, trust_ids
 from filmlake.llm.jobs import DEFAULT_RECIPE, count_tokens, read_table
-from filmlake.llm.language import identify_languages, train_language_model
-from filmlake.llm.mixing import mix
+from filmlake.llm.language import LanguageModel, identify_languages, train_language_model
+from filmlake.llm.mixing import Recipe, mix
 from filmlake.llm.near_duplicates import Similarity, near_duplicate_groups
 from filmlake.llm.packing import cut_documents, pack
 from filmlake.llm.personal_data import find_personal_data, redact
 from filmlake.llm.selection import keep_documents
 
+log = logging.getLogger(__name__)
+
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-MIN_LANGUAGE_SCORE = 0.8
+MIN_PURITY = 0.55
 NEAR_DUPLICATES = Similarity(threshold=0.8, shingle_words=5)
 MIXTURE_SHARE = 0.75
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language is unclear, and fill in a missing ``lang``.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the documents that are not mostly in one known language, and fill in a missing ``lang``.
 
-    The model learns from the labelled documents among these. It rejects null texts, texts without
-    a letter and even mixes of languages, and it rejects everything if no document has a label.
+    Null texts, texts without a letter and even mixes of languages go. A text stays even if it is
+    unclear which variant of its language it is in. Without a ``model``, one is learned from the
+    labelled documents. If there are none, that is logged, and every text with a letter stays.
     """
     docs = one_per_id(docs, *COLUMNS)
-    judged = identify_languages(docs, train_language_model(docs))
-    accepted = judged.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    model = model or train_language_model(docs)
+    if not model.languages:
+        log.warning("languages are not checked: no document has a label, and no model was given")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    accepted = identify_languages(docs, model).where(F.col("purity") >= MIN_PURITY)
     return accepted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
 
@@ -50,7 +60,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mix_to_target_weights(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, recipe: Recipe = DEFAULT_RECIPE
+) -> DataFrame:
     """Keep ``MIXTURE_SHARE`` of the tokens, as close to the recipe's weights as the sources allow.
 
     No document is repeated, and the one at which a budget ends stays whole. A null language or
@@ -58,7 +70,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     docs = one_per_id(docs, *COLUMNS)
     counted, total = count_tokens(docs)
-    chosen = mix(counted, DEFAULT_RECIPE, int(MIXTURE_SHARE * total), max_epochs=1)
+    chosen = mix(trust_ids(counted), recipe, int(MIXTURE_SHARE * total), max_epochs=1)
     return keep_documents(docs, chosen)
 
 
@@ -79,9 +91,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    model: LanguageModel | None = None,
+    recipe: Recipe = DEFAULT_RECIPE,
+) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    options = {"language_id": {"model": model}, "mixing": {"recipe": recipe}}
+    docs = one_per_id(read_table(spark, sf_dir), *COLUMNS)
+    for name, stage in STAGES:
+        # No stage repeats a document, so the ids need no further check.
+        docs = store(stage(spark, trust_ids(docs), sf_dir, **options.get(name, {})))
     return docs

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +19,9 @@ _STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+# The id column of each frame that is known to have one row per id. Derived frames inherit nothing.
+_UNIQUE_IDS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def use_small_batches(spark: SparkSession) -> None:
     """Have the session send Python 4 MB at a time, unless it has made a choice of its own.
@@ -50,12 +55,20 @@ def one_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
 
     Rows without an id are left out, since no result could name them. Rows that share an id count
     once: the greatest in the order of ``columns`` stands for them. Only the ids are shuffled to
-    learn whether there are any.
+    learn whether there are any, and not even those for a frame that has been here before.
     """
+    is_known = _UNIQUE_IDS.get(rows) == key
     rows = rows.select(F.col(key).cast("long").alias(key), *columns).where(F.isnotnull(key))
-    if not rows.groupBy(key).count().where(F.col("count") > 1).count():
-        return rows
-    return rows.groupBy(key).agg(F.max(F.struct(*columns)).alias("row")).select(key, "row.*")
+    if not is_known and rows.groupBy(key).count().where(F.col("count") > 1).count():
+        greatest = rows.groupBy(key).agg(F.max(F.struct(*columns)).alias("row"))
+        rows = store(greatest.select(key, "row.*"))
+    return trust_ids(rows, key)
+
+
+def trust_ids(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Vouch that this very frame has one row per id, which spares ``one_per_id`` its check."""
+    _UNIQUE_IDS[rows] = key
+    return rows
 
 
 def or_empty(text: str) -> Column:

@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from corpus_pipeline import COLUMNS, STAGES
 from filmlake.cli import build_parser
+from filmlake.llm import bloom, selection
 from filmlake.llm.__main__ import JOBS
+from filmlake.llm.corpus import one_per_id
 from filmlake.llm.jobs import read_table
+from filmlake.llm.language import train_language_model
+from filmlake.session import settings
 from tests.llm.support import as_bytes, frame, prose, token_ids, untidy
 from tests.support import rows_of
 
@@ -36,6 +40,49 @@ def test_unclear_languages_go_and_missing_ones_are_filled_in(spark):
     assert rows_of(kept) == [*ROWS[:3], filled, ROWS[7]]
 
 
+def test_two_labels_for_one_language_lose_nothing_but_even_mixes_go(spark, sample):
+    british = (F.col("lang") == "en") & (F.col("doc_id") % 2 == 0)
+    docs = read_table(spark, sample)
+    docs = docs.withColumn("lang", F.when(british, "en-GB").otherwise(F.col("lang")))
+    english, german = (
+        [row.text for row in docs.where(f"lang = '{lang}' AND n_chars > 2000").take(5)]
+        for lang in ("en", "de")
+    )
+    texts = [f"{a[:2000]} {b[:2000]}" for a, b in zip(english, german)]
+    mixes = frame(spark, [(-n, text, None, None, 0) for n, text in enumerate(texts, 1)], SCHEMA)
+    kept = corpus_pipeline.keep_known_languages(spark, docs.union(mixes), "not read")
+    counts = [F.count_if(F.col("lang").startswith("en")), F.count_if(F.col("doc_id") < 0)]
+    stayed, mixed = kept.agg(*counts).first()
+    assert stayed >= 0.99 * docs.agg(*counts).first()[0] and (len(texts), mixed) == (5, 0)
+
+
+def test_without_labels_texts_stay_unless_a_model_is_given(spark, caplog):
+    labelled = frame(spark, ROWS[:7], SCHEMA)
+    docs = labelled.withColumn("lang", F.lit(None).cast("string"))
+    unchecked = corpus_pipeline.keep_known_languages(spark, docs, "not read")
+    assert rows_of(unchecked.select("doc_id", "lang")) == [(n, None) for n in range(4)]
+    assert "languages are not checked" in caplog.text
+    checked = corpus_pipeline.keep_known_languages(spark, docs, "", train_language_model(labelled))
+    assert [row[2] for row in rows_of(checked)] == ["en", "en", "de", "de"]
+
+
+def test_ids_are_checked_once_but_again_in_a_derived_frame(spark):
+    docs, context = one_per_id(frame(spark, ROWS, SCHEMA), *COLUMNS), spark.sparkContext
+    before = context.statusTracker().getJobIdsForGroup()
+    one_per_id(docs, "doc_id", "text")
+    assert max(context.statusTracker().getJobIdsForGroup()) == max(before)
+    assert one_per_id(docs.union(docs), "doc_id", "text").count() == len(ROWS)
+
+
+@pytest.mark.parametrize(("name", "stage"), STAGES[1:])
+def test_a_stage_gives_the_same_rows_beyond_every_size_bound(spark, tiny, monkeypatch, name, stage):
+    expected = rows_of(stage(spark, read_table(spark, tiny), tiny))
+    monkeypatch.setattr(selection, "BROADCAST_NUMBERS", -1)
+    monkeypatch.setattr(bloom, "MAX_WORDS", 1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_of(stage(spark, read_table(spark, tiny), tiny)) == expected
+
+
 def test_one_of_each_group_of_near_duplicates_stays(spark):
     assert rows_of(staged(spark, corpus_pipeline.drop_near_duplicates)) == [ROWS[0], *ROWS[2:]]
 
