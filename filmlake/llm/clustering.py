@@ -26,7 +26,7 @@ _PAIRS_AT_ONCE = 1 << 14
 
 
 class Clustering(NamedTuple):
-    """``vec_id, cluster, distance`` per vector; ``cluster, centroid, size, inertia`` per cluster."""
+    """Rows of ``vec_id, cluster, distance``, and of ``cluster, centroid, size, inertia``."""
 
     members: DataFrame
     clusters: DataFrame
@@ -53,7 +53,7 @@ def cluster_vectors(
         mass=F.zeroifnull(F.sum(F.greatest(*extremes))),
     )
     if not 1 <= clusters <= MAX_COMPONENTS // max(facts["width"], 1):
-        raise ValueError(f"there must be a centroid, and at most {MAX_COMPONENTS} components in all")
+        raise ValueError(f"the centroids must have from 1 to {MAX_COMPONENTS} components in all")
     if facts["mass"] >= 2**63:
         raise OverflowError("the sums of these vectors may not fit 64 bits")
 
@@ -127,8 +127,8 @@ def _means(vectors: DataFrame, centroids: np.ndarray) -> np.ndarray:
 
 
 def _describe(members: DataFrame, centroids: np.ndarray) -> DataFrame:
-    table = {"cluster": list(range(len(centroids))), "centroid": centroids.tolist()}
-    named = members.sparkSession.createDataFrame(pa.table(table), "cluster int, centroid array<long>")
+    table = pa.table({"cluster": list(range(len(centroids))), "centroid": centroids.tolist()})
+    named = members.sparkSession.createDataFrame(table, "cluster int, centroid array<long>")
     figures = members.groupBy("cluster").agg(
         F.count("*").alias("size"), F.sum("distance").alias("inertia")
     )

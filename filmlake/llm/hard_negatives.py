@@ -58,9 +58,9 @@ def hard_negatives(
     in its window, ranked from 1. Ties go to the smaller ``vec_id``.
 
     Rows with a null label take no part. A positive with an empty window gives no row, and so does
-    one whose score is negative, since that reverses the window. An empty input gives no rows. Raises
-    ``OverflowError`` if scores might not fit 64 bits. A task holds about ``tile_side`` anchors and
-    as many rows.
+    one whose score is negative, since that reverses the window. An empty input gives no rows.
+    Raises ``OverflowError`` if scores might not fit 64 bits. A task holds about ``tile_side``
+    anchors and as many rows.
     """
     (anchors, asking), (rows, offered) = _labelled(anchors), _labelled(rows)
     if asking["longest"] * offered["longest"] * max(mining.highest_percent / 100, 1) >= 2**63:
@@ -70,12 +70,14 @@ def hard_negatives(
     slice_rows = min(tile_side, offered["total"] // (2 * cores) + 1)
 
     def tiling(anchor_count: Column, row_count: Column) -> dict[str, Column]:
-        return {"blocks": F.ceil(anchor_count / tile_side), "slices": F.ceil(row_count / slice_rows)}
+        blocks, slices = F.ceil(anchor_count / tile_side), F.ceil(row_count / slice_rows)
+        return {"blocks": blocks, "slices": slices}
 
     sizes = [side.groupBy("label").count() for side in (anchors, rows)]
     per_label = sizes[0].toDF("label", "anchors").join(sizes[1], "label")
     per_label = store(per_label.withColumns(tiling(F.col("anchors"), F.col("count"))))
-    windows = store(_windows(*(lookup_join(s, per_label, "label") for s in (anchors, rows)), mining))
+    by_label = [lookup_join(side, per_label, "label") for side in (anchors, rows)]
+    windows = store(_windows(*by_label, mining))
 
     overall = tiling(F.lit(asking["total"]), F.lit(offered["total"]))
     limits = windows.select(F.col("anchor_id").alias("vec_id"), "windows.lower", "windows.upper")
@@ -146,7 +148,7 @@ def _merge_suffixes(windows: DataFrame, slots: DataFrame, count: int) -> DataFra
     return (
         windows.join(slots, "anchor_id")
         .select("anchor_id", "kept", F.posexplode("windows").alias("slot", "window"))
-        .select("anchor_id", "window", F.posexplode(F.slice(suffix, 1, count)).alias("place", "row"))
+        .select("*", F.posexplode(F.slice(suffix, 1, count)).alias("place", "row"))
         .select(
             "anchor_id",
             "window.positive_id",

@@ -89,8 +89,9 @@ def test_no_vectors_give_no_rows(spark, tmp_path):
 
 
 def test_clusters_are_described_and_short_vectors_are_filled_up(spark):
-    vectors = frame(spark, [(1, [9]), (2, [9, 0]), (3, [-2, 5])], "vec_id long, vector array<long>")
+    schema = "vec_id long, vector array<long>"
+    vectors = frame(spark, [(1, [9]), (2, [9, 0]), (3, [-2, 5])], schema)
     described = cluster_vectors(vectors).clusters.select("centroid", "size", "inertia")
     assert rows_of(described) == [([-2, 5], 1, 0), ([9, 0], 0, 0), ([9, 0], 2, 0)]
     with pytest.raises(OverflowError):
-        cluster_vectors(frame(spark, [(1, [2**62]), (2, [2**62])], "vec_id long, vector array<long>"))
+        cluster_vectors(frame(spark, [(1, [2**62]), (2, [2**62])], schema))

@@ -53,10 +53,11 @@ def test_odd_rows(spark):
     rows += [([0.9, 0.0], None), (None, "a"), ([0.9, None], "b"), ([math.nan], "b")]
     rows += [([math.inf], "a"), ([], "a"), ([0.0, 1.0], "b"), ([-1.0], "a"), ([-0.9], "b")]
     rows += [([0.85], "alone")]
-    embeddings = untidy(labelled(spark, rows, "string"), "vector", "slot", "score", "block", "upper")
+    embeddings = untidy(labelled(spark, rows, "string"), "vector", "slot", "score", "upper")
     found = rows_of(training_triplets(embeddings, anchor_every=1))
     assert found == by_every_window(rows, 1)
-    assert found[:3] == [(0, 1, 1, 13, 58880, 55552), (0, 1, 2, 2, 58880, 52224), (0, 9, 1, 10, 0, 0)]
+    assert found[:2] == [(0, 1, 1, 13, 58880, 55552), (0, 1, 2, 2, 58880, 52224)]
+    assert found[2] == (0, 9, 1, 10, 0, 0)
 
 
 def test_the_ends_of_a_window_are_exact_beyond_doubles(spark):
