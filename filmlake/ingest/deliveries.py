@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from filmlake.errors import LoadRefused, Violations, describe
 from filmlake.ingest.tables import empty_tables, load_tables
-from filmlake.plans.cleaning import as_table, clean_but_orphans, count_rows, drop_orphans, table_rows
+from filmlake.plans.cleaning import (
+    as_table,
+    clean_but_orphans,
+    count_rows,
+    drop_orphans,
+    table_rows,
+)
 from filmlake.plans.constraints import has_long_text
 from filmlake.plans.inspection import COUNTS, inspect_deliveries
 from filmlake.schemas import CHILD_SOURCES, ROLE_TYPES, SOURCES, STUDY_YEARS, TABLES, Years

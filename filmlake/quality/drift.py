@@ -63,7 +63,9 @@ def measure_drift(deliveries: Deliveries, baseline: Tables) -> DataFrame:
     counts = materialize(values.groupBy(*values.columns).agg(F.count("*").alias("equal")))
 
     present = F.when(F.isnotnull("number") | F.isnotnull("text"), F.col("equal")).otherwise(0)
-    totals = counts.groupBy(*_SIDE).agg(F.sum("equal").alias("rows"), F.sum(present).alias("present"))
+    totals = counts.groupBy(*_SIDE).agg(
+        F.sum("equal").alias("rows"), F.sum(present).alias("present")
+    )
     delivered, known = _apart(totals, "rows", "present")
     measures = [F.struct(F.lit(name), F.lit(role)) for name in SOURCES for role in _MEASURES[name]]
     groups = materialize(

@@ -23,7 +23,7 @@ class Folder:
         return self._at("").toUri().toString()
 
     def full_path(self, name: str) -> str:
-        """A path with its file system, as the catalog needs it. Unlike ``uri``, it is not escaped."""
+        """A path with its file system, as the catalog needs it. It is not escaped."""
         return self._at(name).toString()
 
     def exists(self, name: str) -> bool:

@@ -37,8 +37,8 @@ class Reading(NamedTuple):
     """Sources as read, and ``source, row_no, fault, fatal`` of what could not be read whole.
 
     A ``malformed`` record has no row in its source, and a ``bad_number`` is null there. A fault of
-    a whole file has no ``row_no``: ``no_header``, ``unclosed_quote`` and ``not_utf8`` leave the file
-    out, and a ``missing_column`` is null. A fault is ``fatal`` if it refuses a strict load whatever
+    a whole file has no ``row_no``: ``no_header``, ``unclosed_quote`` and ``not_utf8`` leave it out,
+    and a ``missing_column`` is null. A fault is ``fatal`` if it refuses a strict load whatever
     cleaning keeps. Tables that already have the declared types add no frame to ``faults``.
     """
 

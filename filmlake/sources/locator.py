@@ -40,7 +40,9 @@ def locator_entries(added: DataFrame, removed: DataFrame | None = None) -> DataF
             F.lit(sign).alias("documents"),
         )
 
-    changes = entries(added, 1) if removed is None else entries(added, 1).union(entries(removed, -1))
+    changes = entries(added, 1)
+    if removed is not None:
+        changes = changes.union(entries(removed, -1))
     return _net(changes).where(F.col("documents") != 0)
 
 

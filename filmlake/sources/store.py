@@ -160,7 +160,7 @@ class Snapshot:
         buckets = self.buckets(name)
         added = [self._read(p, buckets).withColumn("_added", F.lit(n)) for n, p in parts if p.adds]
         base, *later = added
-        rows = base.unionByName(buckets.align(concat(later))) if buckets and later else concat(added)
+        rows = concat([base, buckets.align(concat(later))] if buckets and later else added)
         # All removals by the same columns take one join. A row goes if its key was removed later.
         for keys in dict.fromkeys(tuple(part.removes) for _, part in parts[1:] if part.removes):
             removals = concat(

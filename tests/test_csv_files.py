@@ -9,7 +9,11 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from filmlake.documents import document_json_roundtrip, load_documents_lenient, load_documents_strict
+from filmlake.documents import (
+    document_json_roundtrip,
+    load_documents_lenient,
+    load_documents_strict,
+)
 from filmlake.errors import LoadRefused
 from filmlake.ingest import build_tables, clean_sources, csv_to_tables
 from filmlake.plain_sql import plain_sql

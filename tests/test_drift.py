@@ -43,7 +43,7 @@ def plain_drift(data_dir):
             for role in (NUMBERS | TEXTS) & set(spec.roles):
                 sides = [[record[role] for record in records], table[spec.roles[role]]]
                 values = [present(role, side) for side in sides]
-                missing = [1 - len(v) / len(side) if side else None for v, side in zip(values, sides)]
+                missing = [1 - len(v) / len(s) if s else None for v, s in zip(values, sides)]
                 apart = distance(role, *values) if all(values) else None
                 rows.append((label, source, role, len(records), *missing, apart))
     return rows
@@ -62,7 +62,7 @@ def test_rescaled_ratings_lost_columns_and_empty_sides(spark, folder_with):
         ("none", "other", "id\n1"),
     ]
     data_dir = folder_with(
-        csv_files=[(no, label, source, "f", text) for no, (label, source, text) in enumerate(files)],
+        csv_files=[(no, *place, "f", text) for no, (*place, text) in enumerate(files)],
         raw_movies=[(1, "A", 2000.5, 0.5), (2, "B", None, math.nan)],
         raw_studios=[(1, "A"), (1, "B\xa0"), (1, " "), (1, None)],
         raw_genres=[(1, 0.0, "War")],

@@ -69,8 +69,9 @@ def test_a_lookup_opens_only_the_years_that_hold_a_match(spark, collection, want
         assert looked_up(collection, **wanted) == (ids, folders)
 
 
-def test_a_lookup_opens_one_bucket_of_the_locator(collection):
-    assert "SelectedBucketsCount: 1 out of 4" in executed_plan(collection.find(letterboxd_id=3))
+def test_a_lookup_opens_one_bucket_of_the_locator(collection, capsys):
+    collection.find(letterboxd_id=3).explain()
+    assert "SelectedBucketsCount: 1 out of 4" in capsys.readouterr().out
 
 
 def test_the_locator_follows_updates_by_those_who_do_not_know_of_it(spark, films, tmp_path):
@@ -141,7 +142,7 @@ def test_after_an_update_only_the_changes_are_shuffled(spark, tmp_path):
 
 
 @pytest.mark.parametrize("appended", [False, True])
-def test_a_film_too_hot_for_one_bucket_is_split_by_a_shuffle(spark, tmp_path, monkeypatch, appended):
+def test_a_film_too_hot_for_a_bucket_is_split_by_a_shuffle(spark, tmp_path, monkeypatch, appended):
     monkeypatch.setattr(buckets, "SMALL_BYTES", 50_000)
     store = TableStore(spark, str(tmp_path), buckets=16)
     hot = film_tables(spark, 60_000, film="if(id % 3 = 0, 0, id % 500)")["studios"]
