@@ -3,6 +3,9 @@
 Spark reads quoted line breaks only with ``multiLine``, which puts each file into one task and
 assumes one header for all. Here files are read as lines, in splits. Only the lines of multi-line
 records are shuffled, to be put together again.
+
+This is the RFC 4180 reader behind the jobs that quarantine single records. Whole files in the
+looser dialect of the loads are read by ``csv_splits``.
 """
 
 from __future__ import annotations
