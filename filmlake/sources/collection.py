@@ -181,11 +181,11 @@ def _add_documents(load: Load, documents: DataFrame, after: int, in_folders: boo
     doc_id = F.monotonically_increasing_id() + (after + 1)
     if "doc_id" in documents.columns:
         doc_id = F.coalesce("doc_id", doc_id)
-    layout = _FOLDERS_LAYOUT if in_folders else _FILMS_LAYOUT
+    layout = load.layouts[FILMS] = _FOLDERS_LAYOUT if in_folders else _FILMS_LAYOUT
     folder = {YEAR_FOLDER: year_folder(F.col("release_year"))} if in_folders else {}
     arranged = layout.arrange(documents.withColumns(folder))
     numbered = arranged.select(doc_id.alias("doc_id"), *DOCUMENT_TYPES, *folder)
-    return load.append(FILMS, numbered, arranged_by=layout)
+    return load.append(FILMS, numbered, arranged=True)
 
 
 def _lookup_rows(written: DataFrame, gone: DataFrame | None = None) -> Tables:

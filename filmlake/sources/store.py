@@ -212,6 +212,7 @@ class Load(Snapshot):
     def __init__(self, store: TableStore, load_id: str | None) -> None:
         super().__init__(store)
         self.load_id = load_id or uuid4().hex
+        self.layouts = dict(store.layouts)
         self._writes: dict[str, int] = {}
 
     @property
@@ -241,20 +242,20 @@ class Load(Snapshot):
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         self.drop(name)
-        key = self._store.layouts.get(name, Layout()).bucket_by
+        key = self.layouts.get(name, Layout()).bucket_by
         if key is None:
             return self.append(name, rows)
         stored = [part for parts in list(self._parts.values()) for part in parts[:1]]
         alike = [part.buckets for part in stored if part.bucket_by == key]
         return self._add_part(name, rows, buckets=min(alike or [Buckets(key, self._store.buckets)]))
 
-    def append(self, name: str, rows: DataFrame, arranged_by: Layout | None = None) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, arranged: bool = False) -> DataFrame:
         """Add rows, creating the table if need be, and return them as written.
 
-        ``arranged_by`` is a layout that the caller has already applied, in place of the table's.
+        ``arranged`` says that the caller has already applied the table's layout.
         """
-        layout = arranged_by or self._store.layouts.get(name, Layout())
-        return self._add_part(name, rows if arranged_by else layout.arrange(rows), layout=layout)
+        layout = self.layouts.get(name, Layout())
+        return self._add_part(name, rows if arranged else layout.arrange(rows), layout=layout)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add rows in place of all stored rows that have the same ``keys``."""

@@ -92,6 +92,17 @@ def test_the_locator_follows_updates_by_those_who_do_not_know_of_it(spark, films
     assert looked_up(collection, studio="Own 3") == ([3], 0)
 
 
+def test_a_collection_keeps_its_folders_when_its_parts_are_folded(spark, films, monkeypatch):
+    monkeypatch.setattr("filmlake.sources.store.MAX_PARTS", 1)
+    collection = Collection(spark, year_folders=True)
+    collection.replace(read_input(spark, films, "film_docs"))
+    before = collection.documents()
+    moved = before.where("doc_id = 3").withColumn("release_year", F.lit(1950))
+    collection.update(removed=moved, added=moved)
+    assert not set(before.inputFiles()) & set(collection.documents().inputFiles())
+    assert looked_up(collection, studio="Own 3") == ([3], 1)
+
+
 def test_a_document_load_can_ask_for_year_folders(spark, folder_with, tmp_path):
     data_dir = folder_with(raw_movies=[(1, "A", 2000.0, 0.5), (2, "B", None, 0.5)])
     stored = load_documents_lenient(spark, data_dir, str(tmp_path), year_folders=True)
