@@ -33,7 +33,6 @@ from filmlake.llm.selection import keep_documents
 from filmlake.llm.shingles import band_buckets, min_max_signatures, overlaps, shingle_sets
 from filmlake.operators.graphs import connected_components, lowest_connected
 from filmlake.operators.joins import lookup_join
-from filmlake.operators.reshape import fan_out
 
 TILE_DOCUMENTS, TILE_SHINGLES = 1000, 250_000
 # A group too small to fill this many tiles gets lighter ones, so that several tasks share it.
@@ -233,7 +232,7 @@ def _links_in_tiles(rivals: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between components, from comparing the rivals of each ``circle`` tile against tile."""
 
     def compare(key, table):
-        left, right = (table.filter(pc.equal(table["tile"], tile)) for tile in key[1:])
+        left, right = (table.filter(pc.equal(table["tile"], tile)) for tile in key[-2:])
         common = overlaps(left["shared"].combine_chunks(), right["shared"].combine_chunks())
         totals = left["n_shingles"].to_numpy()[:, None] + right["n_shingles"].to_numpy()
         a, b = np.nonzero(similarity.reached(common, totals - common))
@@ -245,8 +244,15 @@ def _links_in_tiles(rivals: DataFrame, similarity: Similarity) -> DataFrame:
     meetings = _meetings(rivals).withColumns(
         {"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}
     )
-    keys = ("circle", "low", "high")
-    return fan_out(meetings, *keys).groupBy(*keys).applyInArrow(compare, "src long, dst long")
+    # The meetings of a circle go to the tasks in turn. By hash, several would land in one.
+    tasks, high = int(rivals.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.col("high")
+    turn = F.hash("circle") + F.shiftright(high * (high + 1), 1) + F.col("low")
+    return (
+        meetings.withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "circle", "low", "high")
+        .applyInArrow(compare, "src long, dst long")
+    )
 
 
 def _meetings(rivals: DataFrame) -> DataFrame:
@@ -259,6 +265,10 @@ def _meetings(rivals: DataFrame) -> DataFrame:
     counts = [F.ceil(F.greatest(load, F.least(load, F.lit(1)) * _LIGHT_TILES)) for load in loads]
     circles = members.groupBy("circle").agg(F.array(*counts).alias("tiles"), _is_mixed())
     own_tiles, met_tiles = F.col("tiles")[kind], F.col("tiles")[F.col("met")]
+
+    def first_tile(of_kind: Column) -> Column:
+        return sum(F.when(of_kind > k, F.col("tiles")[k]).otherwise(0) for k in range(kinds - 1))
+
     return (
         lookup_join(members, circles.where("mixed"), "circle")
         .withColumn("met", F.explode(F.lit(_MEETS)[kind]))
@@ -269,7 +279,7 @@ def _meetings(rivals: DataFrame) -> DataFrame:
             "component",
             "n_shingles",
             "shared",
-            (F.pmod(F.xxhash64("doc_id"), own_tiles) * kinds + kind).alias("tile"),
-            (F.col("number") * kinds + F.col("met")).alias("other"),
+            (first_tile(kind) + F.pmod(F.xxhash64("doc_id"), own_tiles)).alias("tile"),
+            (first_tile(F.col("met")) + F.col("number")).alias("other"),
         )
     )
