@@ -16,13 +16,15 @@ from filmlake.functions import loose_csv
 from filmlake.functions.csv_text import MISSING_TOKENS
 from filmlake.functions.numbers import whole_bigint
 from filmlake.functions.text import trimmed
-from filmlake.operators.reshape import literal_rows
+from filmlake.operators.reshape import literal_rows, stack
 from filmlake.schemas import INPUTS, KEY_ROLES, ROLE_TYPES, ROW_NO, SOURCES, TableSpec
+from filmlake.sources.concurrent import for_each
 from filmlake.sources.csv_records import role_place
 from filmlake.sources.csv_splits import read_blocks
 from filmlake.sources.files import Folder
 from filmlake.sources.scratch import materialize, scratch_path
-from filmlake.sources.task_files import list_files, write_files
+from filmlake.sources.staging import stage_files
+from filmlake.sources.task_files import can_reach, list_files, write_files
 
 UNREADABLE, HEADER = "unreadable", "header"
 MALFORMED, INCOMPLETE, COMPLETE = "malformed", "incomplete", "complete"
@@ -36,9 +38,15 @@ class Deliveries(NamedTuple):
 
 
 def list_source_files(spark: SparkSession, paths: Mapping[str, str], label: str = "") -> DataFrame:
-    """The list for one file or folder per source. Files go in the order of their names."""
+    """The list for one file or folder per source. Files go in the order of their names.
+
+    If they lie on storage that only Spark can read, the list names copies in scratch space.
+    """
     places = [(label, source, Folder(spark, path).uri()) for source, path in paths.items()]
-    return list_files(literal_rows(spark, ["delivery", "source", "path"], places))
+    if all(can_reach(address) for *_, address in places):
+        return list_files(literal_rows(spark, ["delivery", "source", "path"], places))
+    staged = for_each(spark, paths, lambda source: stage_files(spark, paths[source]))
+    return stack(staged, "source").select(F.lit(label).alias("delivery"), "*")
 
 
 def open_delivery_folder(spark: SparkSession, path: str) -> Deliveries:

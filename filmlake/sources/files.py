@@ -39,6 +39,11 @@ class Folder:
         entries = self._fs.listStatus(self._at(name))
         return {entry.getPath().getName(): entry.getLen() for entry in entries}
 
+    def files(self) -> dict[str, int]:
+        """The bytes of each file by its full address. A path that names a file has just that."""
+        entries = (entry for entry in self._fs.listStatus(self._at("")) if entry.isFile())
+        return {entry.getPath().toUri().toString(): entry.getLen() for entry in entries}
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:

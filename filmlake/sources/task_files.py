@@ -1,26 +1,33 @@
 """Listing, writing and opening files inside tasks, on storage that Arrow can reach.
 
 Spark's own readers skip empty files and cannot return a range of bytes. Here a file is a row with
-its ``path``, which is a full address, and its ``size``.
+its ``path``, which is a full address, and its ``size``. A path that ends in a slash names a folder
+of pieces, which make up one file in the order of their names.
 """
 
 from __future__ import annotations
 
 import re
 import shutil
+from bisect import bisect_right
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from functools import lru_cache
+from itertools import accumulate
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmlake.sources.files import Folder
 
-_COMPRESSED = r"\.(gz|bz2|zst)$"
+COMPRESSED = r"\.(gz|bz2|zst)$"
+#: Files whose names start like this hold no data.
+HIDDEN = ("_", ".")
 # Hadoop's schemes for S3, which Arrow knows as plain s3.
 _S3_SCHEMES = r"^s3[an]:"
 
@@ -36,23 +43,72 @@ def _locate(path: str) -> tuple[FileSystem, str]:
     return files, f"{root.rstrip('/')}/{unquote(name)}"
 
 
-def open_file(path: str) -> pa.NativeFile:
+def _visible_files(files: FileSystem, folder: str) -> list[FileInfo]:
+    entries = sorted(files.get_file_info(FileSelector(folder)), key=lambda entry: entry.base_name)
+    return [entry for entry in entries if entry.is_file and not entry.base_name.startswith(HIDDEN)]
+
+
+def can_reach(path: str) -> bool:
+    """Whether Arrow knows the storage of a file or folder, is let in, and finds it there."""
+    try:
+        files, location = _locate(path)
+        return files.get_file_info(location).type != FileType.NotFound
+    except (pa.ArrowException, OSError):
+        return False
+
+
+class Pieces:
+    """A folder of pieces, with the random access of one file."""
+
+    def __init__(self, path: str) -> None:
+        self._files, folder = _locate(path)
+        self._pieces = _visible_files(self._files, folder)
+        self._starts = list(accumulate((piece.size for piece in self._pieces), initial=0))
+
+    def size(self) -> int:
+        return self._starts[-1]
+
+    def read_at(self, count: int, offset: int) -> bytes:
+        stop, parts = min(offset + count, self.size()), []
+        while offset < stop:
+            number = bisect_right(self._starts, offset) - 1
+            start, end = self._starts[number : number + 2]
+            with self._files.open_input_file(self._pieces[number].path) as piece:
+                parts.append(piece.read_at(min(stop, end) - offset, offset - start))
+            offset = end
+        return b"".join(parts)
+
+
+@lru_cache(16)
+def _listed_pieces(path: str) -> Pieces:
+    """Pieces never change, so a worker lists them once for all its splits."""
+    return Pieces(path)
+
+
+def open_file(path: str) -> AbstractContextManager[pa.NativeFile | Pieces]:
     """Open a file for random access."""
+    if path.endswith("/"):
+        return nullcontext(_listed_pieces(path))
     files, location = _locate(path)
     return files.open_input_file(location)
 
 
-def _copy_to(path: str, content: pa.NativeFile) -> int:
+@contextmanager
+def writing(path: str) -> Iterator[pa.NativeFile]:
     """Write under a temporary name first, so that a repeated task never tears a file."""
     files, location = _locate(path)
     parent = location.rsplit("/", 1)[0]
     files.create_dir(parent)
     draft = f"{parent}/_{uuid4().hex}.tmp"
     with files.open_output_stream(draft, compression=None) as stream:
-        shutil.copyfileobj(content, stream)
-        size = stream.tell()
+        yield stream
     files.move(draft, location)
-    return size
+
+
+def _copy_to(path: str, content: pa.NativeFile) -> int:
+    with writing(path) as stream:
+        shutil.copyfileobj(content, stream)
+        return stream.tell()
 
 
 def extended(rows: DataFrame, columns: str) -> StructType:
@@ -79,11 +135,9 @@ def list_files(places: DataFrame) -> DataFrame:
                 files, location = _locate(path)
                 found = {path: files.get_file_info(location)}
                 if not found[path].is_file:
-                    entries = files.get_file_info(FileSelector(location))
                     found = {
                         f"{path.rstrip('/')}/{quote(entry.base_name)}": entry
-                        for entry in sorted(entries, key=lambda entry: entry.base_name)
-                        if entry.is_file and not entry.base_name.startswith(("_", "."))
+                        for entry in _visible_files(files, location)
                     }
                 if found:
                     yield with_values(
@@ -116,7 +170,7 @@ def write_files(contents: DataFrame, folder: str, name: Column) -> DataFrame:
 
 def is_compressed() -> Column:
     """Whether the ``path`` names a gzip, bzip2 or Zstandard file."""
-    return F.col("path").rlike(_COMPRESSED)
+    return F.col("path").rlike(COMPRESSED)
 
 
 def decompress_files(files: DataFrame, folder: str) -> DataFrame:
