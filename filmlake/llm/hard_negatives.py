@@ -12,7 +12,6 @@ id, so a frequent label or vector is spread like any other, and nothing is broad
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.llm.corpus import store, store_and_measure
+from filmlake.llm.slots import best_per_slot
 from filmlake.llm.vectors import as_matrix, inner_products, norm
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.reshape import fan_out, ordered_list
@@ -93,16 +93,6 @@ def _labelled(vectors: DataFrame) -> tuple[DataFrame, dict]:
 
 def _windows(anchors: DataFrame, rows: DataFrame, mining: Mining) -> DataFrame:
     """Each anchor's ``windows``, one per positive and highest first. Tiles hold a single label."""
-    wanted = mining.positives
-
-    def candidates(anchors, rows):
-        anchor_ids, ids = anchors["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
-        # The anchor's own row may be among its best.
-        place = -min(wanted + 1, len(ids))
-        for some, scores in inner_products(anchors["vector"], rows["vector"]):
-            enough = np.partition(scores, place, axis=1)[:, [place]]
-            anchor, row = np.nonzero((scores >= enough) & (anchor_ids[some, None] != ids))
-            yield anchor + some.start, np.zeros_like(row), row, scores[anchor, row]
 
     def share(percent: int) -> Column:
         return F.col("score").cast("decimal(20, 0)") * percent / 100
@@ -113,29 +103,14 @@ def _windows(anchors: DataFrame, rows: DataFrame, mining: Mining) -> DataFrame:
         F.ceil(share(mining.lowest_percent)).cast("long").alias("lower"),
         F.floor(share(mining.highest_percent)).cast("long").alias("upper"),
     )
-    best = _best_per_slot(anchors, rows, ["label"], candidates, wanted)
+    any_score = {"lower": F.lit([_SCORES.min]), "upper": F.lit([_SCORES.max])}
+    best = _select(anchors.withColumns(any_score), rows, ["label"], "vec_id", mining.positives)
     return best.groupBy("anchor_id").agg(ordered_list(window, "place").alias("windows"))
 
 
 def _fill_slots(anchors: DataFrame, rows: DataFrame, mining: Mining) -> DataFrame:
     """Each anchor's ``kept`` rows of other labels, by descending score and hence slot by slot."""
-
-    def candidates(anchors, rows):
-        labels = pa.chunked_array([*anchors["label"].chunks, *rows["label"].chunks])
-        codes = labels.combine_chunks().dictionary_encode().indices.to_numpy()
-        own_labels, row_labels = np.split(codes, [anchors.num_rows])
-        uppers = as_matrix(anchors["upper"], fill=_SCORES.min)
-        lowers = as_matrix(anchors["lower"], fill=_SCORES.max)
-        highest, lowest = uppers[:, :1], lowers.min(axis=1, keepdims=True)
-        for some, scores in inner_products(anchors["vector"], rows["vector"]):
-            anchor, row = np.nonzero((scores >= lowest[some]) & (scores <= highest[some]))
-            anchor, score = anchor + some.start, scores[anchor, row]
-            slot = (uppers[anchor] >= score[:, None]).sum(axis=1) - 1
-            # Of all windows that reach a slot, its own goes lowest.
-            usable = (score >= lowers[anchor, slot]) & (own_labels[anchor] != row_labels[row])
-            yield anchor[usable], slot[usable], row[usable], score[usable]
-
-    best = _best_per_slot(anchors, rows, [], candidates, mining.negatives)
+    best = _select(anchors, rows, [], "label", mining.negatives)
     kept = ordered_list(F.struct("slot", "vec_id", "score"), F.struct("slot", "place"))
     return best.groupBy("anchor_id").agg(kept.alias("kept"))
 
@@ -160,13 +135,14 @@ def _merge_suffixes(windows: DataFrame, slots: DataFrame, count: int) -> DataFra
     )
 
 
-def _best_per_slot(
-    anchors: DataFrame, rows: DataFrame, within: list[str], candidates: Callable, count: int
+def _select(
+    anchors: DataFrame, rows: DataFrame, within: list[str], differing: str, count: int
 ) -> DataFrame:
     """The best ``count`` rows of each anchor and slot, with their ``place`` from 1.
 
-    Both sides name their numbers of ``blocks`` and ``slices``. For the two tables of a tile,
-    ``candidates`` yields arrays of anchor indexes, slots, ascending row indexes and scores.
+    They equal the anchor in the columns ``within``, and not in ``differing``. Both sides name their
+    numbers of ``blocks`` and ``slices``, and anchors list the ``lower`` and ``upper`` limits of
+    their windows in descending order.
     """
     tile = [*within, "block", "slice"]
 
@@ -182,12 +158,13 @@ def _best_per_slot(
         if anchors.num_rows and rows.num_rows:
             rows = rows.sort_by("vec_id")
             anchor_ids, ids = anchors["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
-            for anchor, slot, row, score in candidates(anchors, rows):
-                order = np.lexsort((-score, slot, anchor))
-                ranked = np.stack([anchor_ids[anchor], slot, ids[row], score])[:, order]
-                leads = np.ones(len(order), bool)
-                leads[count:] = (ranked[:2, count:] != ranked[:2, :-count]).any(axis=0)
-                found.append(ranked[:, leads])
+            own, others = _number_alike(anchors[differing], rows[differing])
+            floors, ceilings = _slot_limits(anchors)
+            for some, scores in inner_products(anchors["vector"], rows["vector"]):
+                allowed = own[some, None] != others
+                best = best_per_slot(scores, allowed, floors[some], ceilings[some], count)
+                owners = anchor_ids[some][best.anchors]
+                found.append([owners, best.slots, ids[best.rows], best.scores])
         return pa.table(list(np.hstack(found)), names=_CANDIDATE)
 
     tiles = deal(anchors, "block", "slice").cogroup(deal(rows, "slice", "block"))
@@ -196,3 +173,16 @@ def _best_per_slot(
     return combined.withColumn("place", F.row_number().over(best_first)).where(
         F.col("place") <= count
     )
+
+
+def _slot_limits(anchors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A slot ends above the next one, and no lower than its own window, which goes lowest there."""
+    uppers = as_matrix(anchors["upper"], fill=_SCORES.min)
+    below = np.pad(uppers[:, 1:], [(0, 0), (0, 1)], constant_values=_SCORES.min)
+    return np.maximum(as_matrix(anchors["lower"], fill=_SCORES.max), below + 1), uppers
+
+
+def _number_alike(left: pa.ChunkedArray, right: pa.ChunkedArray) -> list[np.ndarray]:
+    """Both columns as numbers, which are equal where the values are."""
+    both = pa.concat_arrays([*left.chunks, *right.chunks])
+    return np.split(both.dictionary_encode().indices.to_numpy(), [len(left)])

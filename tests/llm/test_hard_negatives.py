@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from filmlake.llm.hard_negatives import Mining, hard_negatives
 from filmlake.llm.jobs import mine_hard_negatives, training_triplets
+from filmlake.llm.slots import best_per_slot
 from filmlake.llm.vectors import quantize
 from tests.llm.support import frame, stated, untidy
 from tests.support import assert_same_rows, rows_of
@@ -37,6 +38,40 @@ def by_every_window(rows, every, mining=Mining()):
     return sorted(found)
 
 
+@pytest.mark.parametrize(("rows", "extent", "count"), [(1, 3, 1), (700, 4, 5), (3000, 500, 40)])
+def test_the_combiner_equals_a_sort_of_every_slot(rows, extent, count):
+    draw = np.random.default_rng(rows)
+    scores, allowed = draw.integers(-extent, extent, (20, rows)), draw.random((20, rows)) < 0.8
+    scores[0].sort()
+    floors, ceilings = draw.integers(-extent, extent, (2, 20, 3))
+    expected = []
+    for anchor, slot in np.ndindex(floors.shape):
+        own, low, high = scores[anchor], floors[anchor, slot], ceilings[anchor, slot]
+        inside = [row for row in np.flatnonzero(allowed[anchor]) if low <= own[row] <= high]
+        best = sorted(inside, key=lambda row: (-own[row], row))[:count]
+        expected += [(anchor, slot, row, own[row]) for row in best]
+    *found, _ = best_per_slot(scores, allowed, floors, ceilings, count)
+    assert list(zip(*found)) == expected
+
+
+@pytest.mark.parametrize("distinct_scores", [1, 10**6])
+def test_few_rows_are_ranked_even_if_all_lie_in_one_slot(distinct_scores):
+    scores = np.random.default_rng(2).integers(0, distinct_scores, (10, 30_000))
+    floors, ceilings = np.full((10, 1), 0), np.full((10, 1), distinct_scores)
+    found = best_per_slot(scores, np.ones(scores.shape, bool), floors, ceilings, 5)
+    assert found.rows.tolist() == np.argsort(-scores, kind="stable")[:, :5].ravel().tolist()
+    assert found.ranked < 0.01 * scores.size
+
+
+def test_vectors_that_share_a_direction_and_many_copies_of_one(spark):
+    draw = np.random.default_rng(3)
+    vectors = draw.normal(1, 0.1, (6000, 4))
+    vectors[::3] = 1.15
+    rows = list(zip(vectors.tolist(), draw.integers(0, 10, 6000).tolist()))
+    expected = by_every_window(rows, 100)
+    assert len(expected) == 1500 and rows_of(training_triplets(labelled(spark, rows))) == expected
+
+
 @pytest.mark.parametrize("mining", [Mining(), Mining(8, 3, 35, 120), Mining(2, 4, 100, 100)])
 def test_overlapping_windows_ties_and_a_hot_label_in_small_tiles(spark, mining):
     draw = np.random.default_rng(1)
