@@ -3,11 +3,13 @@
 The transform only adds and subtracts, and it multiplies every squared distance by the number of
 components. A sum over some of the coefficients is therefore an exact lower bound of a distance.
 In sequency order the coarse coefficients come first, and the more the components of a vector
-resemble their neighbours, the sooner that bound rules a centroid out.
+resemble their neighbours, the sooner that bound rules a centroid out. The finer coefficients differ
+by no less than their lengths do, which tightens the bound before any of them is compared.
 """
 
 from __future__ import annotations
 
+import math
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -42,8 +44,9 @@ def walsh_transform(vectors: np.ndarray) -> np.ndarray:
 def nearest_centroids(vectors: np.ndarray, centroids: np.ndarray) -> Nearest:
     """Search by squared Euclidean distance; ties go to the smaller number.
 
-    At each check, the centroid that leads so far is measured in full. Only centroids that are
-    already strictly worse than that go, so all that could tie reach the last coefficient.
+    At each check, a centroid that has newly taken the lead is measured in full. Only centroids that
+    are sure to be strictly worse than a measured one go, so all that could tie reach the last
+    coefficient.
     """
     reach = sum(np.linalg.norm(side, axis=1).max(initial=0) for side in (vectors, centroids))
     # Python's own integers take over where the scaled distances might not fit 64 bits.
@@ -53,13 +56,24 @@ def nearest_centroids(vectors: np.ndarray, centroids: np.ndarray) -> Nearest:
 
     vector, centroid = np.divmod(np.arange(count * len(centres)), len(centres))
     sums, compared = np.zeros(len(vector), kind), 0
+    leaders, limits = np.full(count, -1), np.zeros(count, kind)
     for start, stop in pairwise(sorted({0, *(size * eighths // 8 for eighths in _CHECKS), size})):
         if start:
-            leaders = centroid[_first_minima(vector, sums, count)]
-            alive = sums <= _squared_lengths(points - centres[leaders])[vector]
-            vector, centroid, sums = vector[alive], centroid[alive], sums[alive]
-            compared += points.size
-        differences = points[vector, start:stop] - centres[centroid, start:stop]
+            rests, centre_rests = points[:, start:], centres[:, start:]
+            gaps = abs(_lengths(rests).take(vector) - _lengths(centre_rests).take(centroid))
+            # Both lengths are rounded down, which may widen their gap by up to one.
+            bounds = sums + np.maximum(gaps - 1, 0) ** 2
+            leads = _first_minima(vector, bounds, count)
+            changed = np.flatnonzero(centroid[leads] != leaders)
+            differences = rests[changed] - centre_rests[centroid[leads[changed]]]
+            whole = sums[leads[changed]] + _squared_lengths(differences)
+            is_first = leaders[changed] < 0
+            limits[changed] = np.where(is_first, whole, np.minimum(whole, limits[changed]))
+            leaders, alive = centroid[leads], np.flatnonzero(bounds <= limits.take(vector))
+            vector, centroid, sums = vector.take(alive), centroid.take(alive), sums.take(alive)
+            compared += differences.size
+        differences = points[:, start:stop].take(vector, axis=0)
+        differences -= centres[:, start:stop].take(centroid, axis=0)
         sums += _squared_lengths(differences)
         compared += differences.size
     best = _first_minima(vector, sums, count)
@@ -70,6 +84,16 @@ def _squared_lengths(rows: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", rows, rows)
 
 
+def _lengths(rows: np.ndarray) -> np.ndarray:
+    """Each row's Euclidean length, exactly rounded down."""
+    squares = _squared_lengths(rows)
+    if squares.dtype == object:
+        return np.frompyfunc(math.isqrt, 1, 1)(squares)
+    # A double may round up to the next whole root, but never falls below one.
+    roots = np.sqrt(squares).astype(np.int64)
+    return roots - (roots * roots > squares)
+
+
 def _first_minima(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     """The place of the first smallest value in each of ``count`` ascending, non-empty groups."""
     numbers = np.arange(count)

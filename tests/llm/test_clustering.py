@@ -69,6 +69,23 @@ def test_distant_centroids_go_after_a_few_coefficients():
     assert nearest_centroids(vectors, centroids).compared < 0.3 * 400 * 40 * 64
 
 
+def test_centroids_of_other_lengths_go_before_the_coefficients_that_tell_them_apart():
+    finest_wave = np.resize([1, -1], 64)
+    centroids = np.outer(np.arange(0, 400, 10), finest_wave)
+    found = nearest_centroids(centroids + finest_wave, centroids)
+    assert found.centroids.tolist() == list(range(40)) and found.compared < 0.2 * 40 * 40 * 64
+
+
+@pytest.mark.parametrize("unit", [1, 7, 10**5, 10**7])
+def test_rounded_lengths_lose_no_tie_along_a_line(unit):
+    # Along a line the bound is the distance itself, so any rounding up would show.
+    for direction in np.random.default_rng(unit).integers(-2, 3, (50, 64)) * unit:
+        vectors, centroids = np.outer(range(9), direction), np.outer([6, 4, 0, 2, 8], direction)
+        found = nearest_centroids(vectors, centroids)
+        nearest, distances = by_all_distances(vectors, centroids)
+        assert (found.centroids == nearest).all() and (found.distances == distances).all()
+
+
 def test_the_job_equals_plain_k_means(spark, sample):
     table = pq.read_table(f"{sample}/embeddings.parquet").to_pydict()
     expected = plain_clustering(zip(table["vec_id"], table["embedding"]))
