@@ -91,7 +91,7 @@ def _with_new_ratings(documents: DataFrame) -> DataFrame:
 
 def upsert_ratings(collection: Collection, ratings: DataFrame) -> DataFrame:
     """Apply ``newest_external_ratings`` and return ``match_key, action`` for each of its keys."""
-    documents = collection.documents()
+    documents = collection.candidates(ratings, "match_key")
     values = ratings.select("match_key", *_FEED_PLATFORMS)
     touched = materialize(lookup_join(documents, values, "match_key"))
     stored_keys = touched.select("match_key").distinct()
@@ -129,17 +129,17 @@ def refresh_document_ratings(
 def relink_films(collection: Collection, sources: Tables, changes: DataFrame) -> None:
     """Apply film changes to a collection that was linked from the cleaned ``sources``.
 
-    Only the match keys that a changed film leaves or enters are linked again.
+    Only the match keys that a changed film leaves or enters are linked again. With year folders,
+    their documents are sought only in the years that hold one.
     """
-    documents = collection.documents()
     winners = materialize(winning_changes(changes))
     changed_ids = winners.select(F.col("id").alias("letterboxd_id"))
     films = changed_films(winners).withColumnRenamed("release_year", "date")
 
-    outdated = lookup_join(documents, changed_ids, "letterboxd_id", "left_semi")
+    outdated = collection.find_all(changed_ids, "letterboxd_id")
     entered = films.select(match_key("name", "date").alias("match_key"))
     keys = materialize(outdated.select("match_key").union(entered).distinct())
-    with_key = lookup_join(documents, keys, "match_key", "left_semi")
+    with_key = collection.find_all(keys, "match_key")
     bystanders = lookup_join(with_key, changed_ids, "letterboxd_id", "left_anti")
 
     def external(name: str) -> DataFrame:

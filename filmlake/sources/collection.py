@@ -19,16 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.functions.films import has_source
+from filmlake.operators.joins import lookup_join
 from filmlake.schemas import DOCUMENT_TYPES, Tables
 from filmlake.sources.concurrent import for_each_table
 from filmlake.sources.locator import (
     LOCATED_FIELDS,
     YEAR_FOLDER,
     folders_holding,
+    folders_holding_any,
     locator_entries,
     year_folder,
 )
-from filmlake.sources.store import Layout, Load, TableStore
+from filmlake.sources.scratch import materialize_and_measure
+from filmlake.sources.store import Layout, Load, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -129,11 +132,26 @@ class Collection:
         if LOCATOR in snapshot and "release_year" in wanted:
             found = found.where(F.col(YEAR_FOLDER) == year_folder(F.lit(wanted["release_year"])))
         if LOCATOR in snapshot and located:
-            # There are only a few hundred possible folders, however large the collection is.
-            folders = F.broadcast(folders_holding(snapshot.table(LOCATOR), located))
-            found = found.join(folders, YEAR_FOLDER, "left_semi")
+            found = _within(found, folders_holding(snapshot.table(LOCATOR), located))
         return found.drop(YEAR_FOLDER)
 
+    def find_all(self, wanted: DataFrame, field: str) -> DataFrame:
+        """The documents that share a ``letterboxd_id``, ``match_key`` or ``studio`` with some row.
+
+        ``wanted`` may be of any size. Each document comes once, and a null value matches nothing.
+        """
+        snapshot = self._store.snapshot()
+        found = _candidates(snapshot, wanted, field)
+        wanted = wanted.select(field).distinct()
+        if field == "studio":
+            listed = lookup_join(snapshot.table(STUDIO_FILMS), wanted, field, "left_semi")
+            wanted = listed.select("doc_id").distinct()
+        return lookup_join(found, wanted, wanted.columns, "left_semi").select(found.columns)
+
+    def candidates(self, wanted: DataFrame, field: str) -> DataFrame:
+        """All documents of the years that ``find_all`` opens, for a join of the caller's own."""
+        return _candidates(self._store.snapshot(), wanted, field)
+
     def replace(self, documents: DataFrame) -> None:
         """Drop the collection and store only these documents."""
         load = self._store.begin()
@@ -159,16 +177,38 @@ class Collection:
     def update(self, removed: DataFrame, added: DataFrame) -> None:
         """Remove stored documents and add others in one step, leaving all other files alone.
 
-        An added document keeps its ``doc_id`` if it has one, which must be among the removed.
+        The removed ones are named by their stored ``doc_id`` and ``release_year``. An added
+        document keeps its ``doc_id`` if it has one, which must be among the removed.
         """
-        load, ids = self._store.begin(), removed.select("doc_id")
-        after, gone = _last_id(load), load.table(FILMS).join(ids, "doc_id", "left_semi")
-        load.delete([FILMS, STUDIO_FILMS], ids)
+        load, gone = self._store.begin(), None
+        if LOCATOR in load:
+            removed, found = materialize_and_measure(
+                removed.select("doc_id", "release_year"),
+                folders=F.collect_set(year_folder(F.col("release_year"))),
+            )
+            nearby = load.table(FILMS).where(F.col(YEAR_FOLDER).isin(list(found["folders"])))
+            gone = nearby.join(removed, "doc_id", "left_semi")
+        after = _last_id(load)
+        load.delete([FILMS, STUDIO_FILMS], removed.select("doc_id"))
         written = _add_documents(load, added, after, LOCATOR in load)
         for_each_table(_lookup_rows(written, gone), load.append)
         load.commit()
 
 
+def _within(documents: DataFrame, folders: DataFrame) -> DataFrame:
+    # There are only a few hundred possible folders, however large the collection is.
+    return documents.join(F.broadcast(folders), YEAR_FOLDER, "left_semi")
+
+
+def _candidates(snapshot: Snapshot, wanted: DataFrame, field: str) -> DataFrame:
+    if field not in LOCATED_FIELDS:
+        raise ValueError(f"documents are located by one of {LOCATED_FIELDS}, not by {field!r}")
+    found = snapshot.table(FILMS)
+    if LOCATOR in snapshot:
+        found = _within(found, folders_holding_any(snapshot.table(LOCATOR), wanted, field))
+    return found.drop(YEAR_FOLDER)
+
+
 def _last_id(load: Load) -> int:
     return load.table(FILMS).agg(F.max("doc_id")).first()[0] or 0
 

@@ -56,5 +56,15 @@ def folders_holding(locator: DataFrame, wanted: Mapping[str, object]) -> DataFra
     return held.groupBy(YEAR_FOLDER).count().where(F.col("count") == len(wanted)).drop("count")
 
 
+def folders_holding_any(locator: DataFrame, wanted: DataFrame, field: str) -> DataFrame:
+    """Each ``year_folder`` in which one of the wanted rows' values of ``field`` occurs.
+
+    However many values there are, only they are shuffled, into the locator's buckets.
+    """
+    digests = wanted.select(_digest(field, F.col(field)).alias("digest")).distinct()
+    held = _net(locator.join(digests, "digest", "left_semi")).where(F.col("documents") > 0)
+    return held.select(YEAR_FOLDER).distinct()
+
+
 def _net(entries: DataFrame) -> DataFrame:
     return entries.groupBy("digest", YEAR_FOLDER).agg(F.sum("documents").alias("documents"))

@@ -5,19 +5,35 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from filmlake.documents import document_layout, load_documents_lenient, studio_film_lookup
+from filmlake.documents import (
+    document_layout,
+    load_documents_lenient,
+    load_documents_strict,
+    studio_film_lookup,
+)
 from filmlake.errors import LoadRefused
 from filmlake.ingest import build_tables
 from filmlake.ingest.tables import load_tables
+from filmlake.maintenance import refresh_document_ratings, relink_changed_films
+from filmlake.plain_sql import plain_sql
 from filmlake.plans.constraints import violations
 from filmlake.schemas import BASE_SOURCES
 from filmlake.session import settings
 from filmlake.sources import buckets
 from filmlake.sources.collection import Collection
 from filmlake.sources.inputs import read_input
+from filmlake.sources.locator import locator_entries
 from filmlake.sources.store import TableStore
 from filmlake.steps import join_parent_child
-from tests.support import document, executed_plan, folders_read, rows_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    document,
+    executed_plan,
+    folders_read,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 from tests.test_plans import AS_IF_LARGE
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -69,6 +85,47 @@ def test_a_lookup_opens_only_the_years_that_hold_a_match(spark, collection, want
         assert looked_up(collection, **wanted) == (ids, folders)
 
 
+@pytest.mark.parametrize(
+    ("field", "values", "ids", "folders"),
+    [
+        ("letterboxd_id", [1, 1, 3, None, 99], [1, 3, 20], 3),
+        ("match_key", ["film_13", "film_14"], [13, 14], 1),
+        ("match_key", ["no such key"], [], 0),
+        ("studio", ["Own 1", "Own 6", None], [1, 6, 21], 2),
+        ("studio", ["Own 2", "Giant"], list(range(1, 15)), 13),
+    ],
+)
+def test_a_lookup_of_many_values_opens_only_their_years(
+    spark, collection, field, values, ids, folders
+):
+    wanted = spark.range(1).select(F.explode(F.lit(values)).alias(field), F.lit(0).alias("doc_id"))
+    with settings(spark, NO_BROADCAST):
+        found = collection.find_all(wanted, field)
+        assert folders_read(found) == folders
+    assert sorted(row.doc_id for row in found.collect()) == ids
+    assert found.columns == collection.documents().columns
+
+
+def test_only_located_fields_can_be_looked_up_in_bulk(collection):
+    with pytest.raises(ValueError, match="title"):
+        collection.find_all(collection.documents(), "title")
+
+
+@pytest.mark.parametrize(
+    ("load", "job"),
+    [
+        (load_documents_lenient, refresh_document_ratings),
+        (load_documents_strict, relink_changed_films),
+    ],
+)
+def test_updates_through_the_locator_miss_no_document(spark, awkward, tmp_path, load, job):
+    load(spark, awkward, str(tmp_path), year_folders=True)
+    assert_same_rows(job(spark, awkward, str(tmp_path)), run_sql(awkward, plain_sql(job.__name__)))
+    stored = TableStore(spark, str(tmp_path)).snapshot()
+    net = stored.table("locator").groupBy("digest", "year_folder").sum("documents")
+    assert_same_rows(net.where(net[2] != 0), locator_entries(stored.table("films")))
+
+
 def test_a_lookup_opens_one_bucket_of_the_locator(collection, capsys):
     collection.find(letterboxd_id=3).explain()
     assert "SelectedBucketsCount: 1 out of 4" in capsys.readouterr().out
