@@ -30,7 +30,7 @@ from filmlake.sources.locator import (
     locator_entries,
     year_folder,
 )
-from filmlake.sources.scratch import materialize_and_measure
+from filmlake.sources.scratch import materialize
 from filmlake.sources.store import Layout, Load, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
@@ -177,19 +177,14 @@ class Collection:
     def update(self, removed: DataFrame, added: DataFrame) -> None:
         """Remove stored documents and add others in one step, leaving all other files alone.
 
-        The removed ones are named by their stored ``doc_id`` and ``release_year``. An added
-        document keeps its ``doc_id`` if it has one, which must be among the removed.
+        An added document keeps its ``doc_id`` if it has one, which must be among the removed.
         """
-        load, gone = self._store.begin(), None
+        load, ids, gone = self._store.begin(), removed.select("doc_id"), None
         if LOCATOR in load:
-            removed, found = materialize_and_measure(
-                removed.select("doc_id", "release_year"),
-                folders=F.collect_set(year_folder(F.col("release_year"))),
-            )
-            nearby = load.table(FILMS).where(F.col(YEAR_FOLDER).isin(list(found["folders"])))
-            gone = nearby.join(removed, "doc_id", "left_semi")
+            ids = materialize(ids)
+            gone = _with_ids(load.table(FILMS), ids)
         after = _last_id(load)
-        load.delete([FILMS, STUDIO_FILMS], removed.select("doc_id"))
+        load.delete([FILMS, STUDIO_FILMS], ids)
         written = _add_documents(load, added, after, LOCATOR in load)
         for_each_table(_lookup_rows(written, gone), load.append)
         load.commit()
@@ -209,6 +204,13 @@ def _candidates(snapshot: Snapshot, wanted: DataFrame, field: str) -> DataFrame:
     return found.drop(YEAR_FOLDER)
 
 
+def _with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """Only ``doc_id`` is read in all years, and the other columns where one of the ids is found."""
+    found = documents.join(ids, "doc_id", "left_semi")
+    (folders,) = found.agg(F.collect_set(YEAR_FOLDER)).first()
+    return found.where(F.col(YEAR_FOLDER).isin(folders))
+
+
 def _last_id(load: Load) -> int:
     return load.table(FILMS).agg(F.max("doc_id")).first()[0] or 0
 

@@ -65,6 +65,13 @@ def looked_up(collection, **wanted):
     return sorted(row.doc_id for row in found.collect()), folders
 
 
+def assert_exact_locator(spark, folder):
+    """Its entries add up to those of the documents that are stored now."""
+    stored = TableStore(spark, str(folder)).snapshot()
+    net = stored.table("locator").groupBy("digest", "year_folder").sum("documents")
+    assert_same_rows(net.where(net[2] != 0), locator_entries(stored.table("films")))
+
+
 @pytest.mark.parametrize(
     ("wanted", "ids", "folders"),
     [
@@ -121,9 +128,7 @@ def test_only_located_fields_can_be_looked_up_in_bulk(collection):
 def test_updates_through_the_locator_miss_no_document(spark, awkward, tmp_path, load, job):
     load(spark, awkward, str(tmp_path), year_folders=True)
     assert_same_rows(job(spark, awkward, str(tmp_path)), run_sql(awkward, plain_sql(job.__name__)))
-    stored = TableStore(spark, str(tmp_path)).snapshot()
-    net = stored.table("locator").groupBy("digest", "year_folder").sum("documents")
-    assert_same_rows(net.where(net[2] != 0), locator_entries(stored.table("films")))
+    assert_exact_locator(spark, tmp_path)
 
 
 def test_a_lookup_opens_one_bucket_of_the_locator(collection, capsys):
@@ -149,14 +154,18 @@ def test_the_locator_follows_updates_by_those_who_do_not_know_of_it(spark, films
     assert looked_up(collection, studio="Own 3") == ([3], 0)
 
 
-def test_a_collection_keeps_its_folders_when_its_parts_are_folded(spark, films, monkeypatch):
+def test_a_collection_keeps_its_folders_when_its_parts_are_folded(
+    spark, films, tmp_path, monkeypatch
+):
     monkeypatch.setattr("filmlake.sources.store.MAX_PARTS", 1)
-    collection = Collection(spark, year_folders=True)
+    collection = Collection(spark, str(tmp_path), year_folders=True)
     collection.replace(read_input(spark, films, "film_docs"))
     before = collection.documents()
     moved = before.where("doc_id = 3").withColumn("release_year", F.lit(1950))
     collection.update(removed=moved, added=moved)
     assert not set(before.inputFiles()) & set(collection.documents().inputFiles())
+    assert_exact_locator(spark, tmp_path)
+    collection.update(removed=moved.limit(0), added=moved.limit(0))
     assert looked_up(collection, studio="Own 3") == ([3], 1)
 
 
