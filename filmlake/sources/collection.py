@@ -7,7 +7,8 @@ which changes together with the documents.
 
 Statistics still cost a look into every file. A collection can therefore keep a folder per year, and
 with it a ``locator``. Lookups then join the folders that the locator names, and dynamic partition
-pruning keeps the scan out of all others.
+pruning keeps the scan out of all others. Writes are as frugal: an update opens only the years that
+it removes documents from, and an append opens none, since the last id has a table of its own.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.films import has_source
 from filmlake.operators.joins import lookup_join
-from filmlake.schemas import DOCUMENT_TYPES, Tables
+from filmlake.schemas import DOCUMENT_TYPES
 from filmlake.sources.concurrent import for_each_table
 from filmlake.sources.locator import (
     LOCATED_FIELDS,
@@ -35,9 +36,10 @@ from filmlake.sources.store import Layout, Load, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
-FILMS, STUDIO_FILMS, LOCATOR = "films", "studio_films", "locator"
+FILMS, STUDIO_FILMS, LOCATOR, LAST_ID = "films", "studio_films", "locator", "last_doc_id"
 
 _LOOKUP_FIELDS = {
+    "doc_id": "doc_id",
     "letterboxd_id": "letterboxd_id",
     "match_key": "match_key",
     "release_year": "release_year",
@@ -119,8 +121,8 @@ class Collection:
     def find(self, studio: str | None = None, **wanted: object) -> DataFrame:
         """The documents that list ``studio`` and have all the other given values.
 
-        Those are ``letterboxd_id``, ``match_key``, ``release_year``, ``category`` and the three
-        source flags. A null value matches nothing.
+        Those are ``doc_id``, ``letterboxd_id``, ``match_key``, ``release_year``, ``category`` and
+        the three source flags. A null value matches nothing.
         """
         snapshot = self._store.snapshot()
         found = snapshot.table(FILMS)
@@ -136,43 +138,39 @@ class Collection:
         return found.drop(YEAR_FOLDER)
 
     def find_all(self, wanted: DataFrame, field: str) -> DataFrame:
-        """The documents that share a ``letterboxd_id``, ``match_key`` or ``studio`` with some row.
+        """The documents that share the value of ``field`` with some row of ``wanted``.
 
-        ``wanted`` may be of any size. Each document comes once, and a null value matches nothing.
+        That is ``doc_id``, ``letterboxd_id``, ``match_key`` or ``studio``, and ``wanted`` may be of
+        any size. Each document comes once, and a null value matches nothing.
         """
-        snapshot = self._store.snapshot()
-        found = _candidates(snapshot, wanted, field)
-        wanted = wanted.select(field).distinct()
-        if field == "studio":
-            listed = lookup_join(snapshot.table(STUDIO_FILMS), wanted, field, "left_semi")
-            wanted = listed.select("doc_id").distinct()
-        return lookup_join(found, wanted, wanted.columns, "left_semi").select(found.columns)
+        return _matching(self._store.snapshot(), wanted, field).drop(YEAR_FOLDER)
 
     def candidates(self, wanted: DataFrame, field: str) -> DataFrame:
         """All documents of the years that ``find_all`` opens, for a join of the caller's own."""
-        return _candidates(self._store.snapshot(), wanted, field)
+        return _candidates(self._store.snapshot(), wanted, field).drop(YEAR_FOLDER)
 
     def replace(self, documents: DataFrame) -> None:
         """Drop the collection and store only these documents."""
         load = self._store.begin()
         in_folders = LOCATOR in load if self._year_folders is None else self._year_folders
-        load.drop(FILMS, LOCATOR)
-        written = _add_documents(load, documents, after=0, in_folders=in_folders)
-        for_each_table(_lookup_rows(written), load.replace)
-        load.commit()
+        load.drop(FILMS, STUDIO_FILMS, LOCATOR)
+        _commit(load, _add_documents(load, documents, after=0, in_folders=in_folders), after=0)
 
     def append(self, documents: DataFrame) -> None:
-        """Add documents under new ids, merging nothing. An empty load is skipped."""
+        """Add documents under new ids, merging nothing. An empty load is skipped.
+
+        The id of a removed document is not given out again until the collection is replaced.
+        """
         if not self.exists():
             self.replace(documents)
             return
         load = self._store.begin()
-        written = _add_documents(load, documents.drop("doc_id"), _last_id(load), LOCATOR in load)
+        after = _last_id(load)
+        written = _add_documents(load, documents.drop("doc_id"), after, LOCATOR in load)
         if written.isEmpty():
             log.info("no documents to insert")
             return
-        for_each_table(_lookup_rows(written), load.append)
-        load.commit()
+        _commit(load, written, after)
 
     def update(self, removed: DataFrame, added: DataFrame) -> None:
         """Remove stored documents and add others in one step, leaving all other files alone.
@@ -182,12 +180,10 @@ class Collection:
         load, ids, gone = self._store.begin(), removed.select("doc_id"), None
         if LOCATOR in load:
             ids = materialize(ids)
-            gone = _with_ids(load.table(FILMS), ids)
+            gone = _matching(load, ids, "doc_id")
         after = _last_id(load)
         load.delete([FILMS, STUDIO_FILMS], ids)
-        written = _add_documents(load, added, after, LOCATOR in load)
-        for_each_table(_lookup_rows(written, gone), load.append)
-        load.commit()
+        _commit(load, _add_documents(load, added, after, LOCATOR in load), after, gone)
 
 
 def _within(documents: DataFrame, folders: DataFrame) -> DataFrame:
@@ -201,18 +197,21 @@ def _candidates(snapshot: Snapshot, wanted: DataFrame, field: str) -> DataFrame:
     found = snapshot.table(FILMS)
     if LOCATOR in snapshot:
         found = _within(found, folders_holding_any(snapshot.table(LOCATOR), wanted, field))
-    return found.drop(YEAR_FOLDER)
+    return found
 
 
-def _with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """Only ``doc_id`` is read in all years, and the other columns where one of the ids is found."""
-    found = documents.join(ids, "doc_id", "left_semi")
-    (folders,) = found.agg(F.collect_set(YEAR_FOLDER)).first()
-    return found.where(F.col(YEAR_FOLDER).isin(folders))
+def _matching(snapshot: Snapshot, wanted: DataFrame, field: str) -> DataFrame:
+    found = _candidates(snapshot, wanted, field)
+    wanted = wanted.select(field).distinct()
+    if field == "studio":
+        listed = lookup_join(snapshot.table(STUDIO_FILMS), wanted, field, "left_semi")
+        wanted = listed.select("doc_id").distinct()
+    return lookup_join(found, wanted, wanted.columns, "left_semi").select(found.columns)
 
 
 def _last_id(load: Load) -> int:
-    return load.table(FILMS).agg(F.max("doc_id")).first()[0] or 0
+    """The greatest id given out so far. A collection that has not noted it yet is scanned."""
+    return load.table(LAST_ID if LAST_ID in load else FILMS).agg(F.max("doc_id")).first()[0] or 0
 
 
 def _add_documents(load: Load, documents: DataFrame, after: int, in_folders: bool) -> DataFrame:
@@ -230,9 +229,16 @@ def _add_documents(load: Load, documents: DataFrame, after: int, in_folders: boo
     return load.append(FILMS, numbered, arranged=True)
 
 
-def _lookup_rows(written: DataFrame, gone: DataFrame | None = None) -> Tables:
-    """What the tables beside the documents get when these are written, and those are gone."""
-    rows = {STUDIO_FILMS: studio_entries(written)}
+def _commit(load: Load, written: DataFrame, after: int, gone: DataFrame | None = None) -> None:
+    """Bring the tables beside the documents up to date, and show all changes at once."""
+    last_id = F.greatest(F.max("doc_id"), F.lit(after)).alias("doc_id")
+    changes = {STUDIO_FILMS: studio_entries(written), LAST_ID: written.agg(last_id)}
     if YEAR_FOLDER in written.columns:
-        rows[LOCATOR] = locator_entries(written, gone)
-    return rows
+        changes[LOCATOR] = locator_entries(written, gone)
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        return load.append(name, rows) if name in load else load.replace(name, rows)
+
+    load.drop(LAST_ID)
+    for_each_table(changes, write)
+    load.commit()

@@ -1,4 +1,4 @@
-"""Which year folders hold the documents of a film id, a match key or a studio.
+"""Which year folders hold a document, or those of a film id, a match key or a studio.
 
 The locator has a row per value and folder, with the number of such documents. A change appends
 what it adds and, as negative numbers, what it removes, so the sums are always exact. Values are
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 YEAR_FOLDER = "year_folder"
 #: Each of these years has a folder. Missing and mistyped years share the folder 0.
 FOLDER_YEARS = (1870, 2100)
-LOCATED_FIELDS = ("letterboxd_id", "match_key", "studio")
+_OWN_FIELDS = ("doc_id", "letterboxd_id", "match_key")
+LOCATED_FIELDS = (*_OWN_FIELDS, "studio")
 
 
 def year_folder(year: Column) -> Column:
@@ -24,13 +25,13 @@ def year_folder(year: Column) -> Column:
 
 
 def _digest(field: str, value: Column) -> Column:
-    typed = value.try_cast("bigint" if field == "letterboxd_id" else "string")
+    typed = value.try_cast("bigint" if field in ("doc_id", "letterboxd_id") else "string")
     return F.when(typed.isNotNull(), F.xxhash64(F.lit(field), typed))
 
 
 def locator_entries(added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
     """``digest, year_folder, documents``. However hot a value is, it has one row per folder."""
-    own = F.array(*[_digest(name, F.col(name)) for name in ("letterboxd_id", "match_key")])
+    own = F.array(*[_digest(name, F.col(name)) for name in _OWN_FIELDS])
     studios = F.transform(F.coalesce("studios", F.array()), lambda name: _digest("studio", name))
 
     def entries(documents: DataFrame, sign: int) -> DataFrame:

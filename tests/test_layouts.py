@@ -1,6 +1,7 @@
 """Stored lookups open only the years that they need, and stored joins move no table."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from filmlake.plans.constraints import violations
 from filmlake.schemas import BASE_SOURCES
 from filmlake.session import settings
 from filmlake.sources import buckets
-from filmlake.sources.collection import Collection
+from filmlake.sources.collection import LAST_ID, Collection
 from filmlake.sources.inputs import read_input
 from filmlake.sources.locator import locator_entries
 from filmlake.sources.store import TableStore
@@ -81,6 +82,8 @@ def assert_exact_locator(spark, folder):
         ({"studio": "Own 13"}, [13], 1),
         ({"studio": "own 3"}, [], 0),
         ({"letterboxd_id": 1}, [1, 20], 2),
+        ({"doc_id": 20}, [20], 1),
+        ({"doc_id": 15}, [], 0),
         ({"match_key": "film_14"}, [14], 1),
         ({"match_key": None}, [], 0),
         ({"letterboxd_id": 1, "match_key": "film_2"}, [20], 1),
@@ -96,6 +99,7 @@ def test_a_lookup_opens_only_the_years_that_hold_a_match(spark, collection, want
     ("field", "values", "ids", "folders"),
     [
         ("letterboxd_id", [1, 1, 3, None, 99], [1, 3, 20], 3),
+        ("doc_id", [1, 21, 21, None, 99], [1, 21], 2),
         ("match_key", ["film_13", "film_14"], [13, 14], 1),
         ("match_key", ["no such key"], [], 0),
         ("studio", ["Own 1", "Own 6", None], [1, 6, 21], 2),
@@ -105,7 +109,7 @@ def test_a_lookup_opens_only_the_years_that_hold_a_match(spark, collection, want
 def test_a_lookup_of_many_values_opens_only_their_years(
     spark, collection, field, values, ids, folders
 ):
-    wanted = spark.range(1).select(F.explode(F.lit(values)).alias(field), F.lit(0).alias("doc_id"))
+    wanted = spark.range(1).toDF("doc_id").withColumn(field, F.explode(F.lit(values)))
     with settings(spark, NO_BROADCAST):
         found = collection.find_all(wanted, field)
         assert folders_read(found) == folders
@@ -154,6 +158,43 @@ def test_the_locator_follows_updates_by_those_who_do_not_know_of_it(spark, films
     assert looked_up(collection, studio="Own 3") == ([3], 0)
 
 
+def test_writes_open_only_the_years_that_lose_a_document(spark, films, tmp_path):
+    collection = Collection(spark, str(tmp_path), year_folders=True)
+    given = read_input(spark, films, "film_docs")
+    collection.replace(given)
+    others = set(tmp_path.glob("films/*/*/*.parquet")) - set(tmp_path.glob("films/*/*=1997/*"))
+    assert len(others) == 12
+    intact = dict(zip(others, map(Path.read_bytes, others)))
+    # This damage is made up for the test: any write that opens another year now fails.
+    for file, content in intact.items():
+        file.write_bytes(bytes(len(content)))
+
+    moved = given.where("doc_id = 3").withColumn("release_year", F.lit(1950))
+    with settings(spark, NO_BROADCAST):
+        collection.update(removed=moved, added=moved)
+        collection.append(moved)
+    for file, content in intact.items():
+        file.write_bytes(content)
+    assert looked_up(collection, match_key="film_3") == ([3, 22], 2)
+    assert_exact_locator(spark, tmp_path)
+
+
+def test_the_id_of_a_removed_document_is_not_given_out_again(spark, films, tmp_path):
+    collection, given = Collection(spark, str(tmp_path)), read_input(spark, films, "film_docs")
+    collection.replace(given)
+    load = TableStore(spark, str(tmp_path)).begin()
+    load.drop(LAST_ID)
+    load.commit()
+
+    newest = given.where("doc_id = 21")
+    collection.update(removed=newest, added=newest.limit(0))
+    collection.append(newest)
+    assert rows_of(collection.documents().where("doc_id >= 20").select("doc_id")) == [(20,), (22,)]
+    collection.replace(newest.limit(0))
+    collection.append(newest)
+    assert rows_of(collection.documents().select("doc_id")) == [(1,)]
+
+
 def test_a_collection_keeps_its_folders_when_its_parts_are_folded(
     spark, films, tmp_path, monkeypatch
 ):
