@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filmlake.analysis import questions
 from filmlake.documents.loading import store_documents
 from filmlake.operators.reshape import figures, stack
-from filmlake.plans.cleaning import as_table, clean, count_rows, read_clean
+from filmlake.plans.cleaning import as_table, clean, count_rows, dealt_tables
 from filmlake.plans.linking import link_documents, link_strictly
 from filmlake.schemas import TABLES, Tables
 from filmlake.sources.concurrent import for_each_table
@@ -63,7 +63,7 @@ def run_analysis(
     """
     store = TableStore(spark, output_dir)
     if load:
-        store.replace(read_clean(spark, data_dir))
+        store.replace(dealt_tables(read_sources(spark, data_dir)), dealt=True)
     return report_on_tables(store, f"{store.folder.path}/exports")
 
 

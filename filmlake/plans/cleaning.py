@@ -8,7 +8,6 @@ would otherwise be kept.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from filmlake.operators.dedup import is_complete, keep_first
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.reshape import stack
 from filmlake.schemas import (
+    CHILD_SOURCES,
     FILLED,
     ROLE_TYPES,
     ROW_NO,
@@ -30,6 +30,7 @@ from filmlake.schemas import (
 )
 from filmlake.sources.concurrent import for_each_table
 from filmlake.sources.inputs import Reading, read_with_faults
+from filmlake.sources.scratch import materialize
 
 KEPT, BAD_NUMBER = "kept", "bad_number"
 
@@ -57,6 +58,14 @@ def drop_orphans(children: DataFrame, movies: DataFrame) -> DataFrame:
     return lookup_join(children, movies.select("id"), "id", "left_semi")
 
 
+def _join_stored_films(children: DataFrame, films: DataFrame, how: str) -> DataFrame:
+    """Join by a shuffle on ``id`` alone, which leaves the result dealt as the buckets are.
+
+    Stored films come straight from that shuffle, so adaptive execution can split a hot one.
+    """
+    return children.join(films.hint("merge"), "id", how)
+
+
 def clean_but_orphans(sources: Tables, years: Years = STUDY_YEARS) -> Tables:
     """Cleaning without its last step, for plans that join the children to their films anyway."""
     first = {name: first_complete_rows(rows, name) for name, rows in sources.items()}
@@ -88,6 +97,19 @@ def clean_tables(sources: Tables, years: Years = STUDY_YEARS) -> Tables:
     return {name: as_table(rows, name) for name, rows in clean(sources, years).items()}
 
 
+def dealt_tables(sources: Tables, years: Years = STUDY_YEARS) -> Tables:
+    """``clean_tables`` for a store, with films, genres and studios last shuffled by film id.
+
+    The films are cleaned once, and the shuffle that finds the orphans also fills the buckets.
+    """
+    tables = {n: as_table(rows, n) for n, rows in clean_but_orphans(sources, years).items()}
+    films = tables["movies"] = materialize(tables["movies"])
+    return {
+        name: _join_stored_films(rows, films[["id"]], "inner") if name in CHILD_SOURCES else rows
+        for name, rows in tables.items()
+    }
+
+
 def read_clean(
     spark: SparkSession,
     data_dir: str,
@@ -110,24 +132,22 @@ def refuse_faults(reading: Reading, years: Years = STUDY_YEARS) -> None:
 
     Those are a bad id or year in a complete row, and a bad rating or score in a row to be kept.
     """
-    if not reading.fault_counts():
-        return
-    found = Counter(reading.fault_counts(only_fatal=True))
-    judged = _stacked_verdicts(judge_first_rows(reading.sources, years))
-    spoiled = judged.where(F.col("verdict") == BAD_NUMBER).groupBy("source").count()
-    found.update({(source, BAD_NUMBER): rows for source, rows in spoiled.collect()})
+    faults = Counter(reading.fault_counts())
+    found = Counter(reading.fault_counts(only_fatal=True) if faults else {})
+    # Only a source with a bad rating or score has to be cleaned to learn whether that matters.
+    if doubtful := {source for source, _ in faults - found}:
+        needed = doubtful | {"movies"} if doubtful & set(CHILD_SOURCES) else doubtful
+        judged = _stacked_verdicts(judge_first_rows({n: reading.sources[n] for n in needed}, years))
+        spoiled = judged.where(F.col("verdict") == BAD_NUMBER).groupBy("source").count()
+        found.update({(source, BAD_NUMBER): rows for source, rows in spoiled.collect()})
     if found:
         raise LoadRefused(dict(found))
 
 
-def judge_first_rows(
-    sources: Tables,
-    years: Years = STUDY_YEARS,
-    hold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> Tables:
+def judge_first_rows(sources: Tables, years: Years = STUDY_YEARS) -> Tables:
     """The first complete row of each key, with its ``verdict``.
 
-    ``hold`` may store each result, so that the films are cleaned once for all who need them.
+    Each result is stored, and those of films, genres and studios were last shuffled by film id.
     """
     judged: Tables = {}
 
@@ -135,12 +155,12 @@ def judge_first_rows(
         first = first_complete_rows(rows, name)
         if SOURCES[name].is_child:
             films = kept_rows(judged["movies"]).select("id", F.lit(True).alias("has_film"))
-            placed = lookup_join(first, films, "id", "left")
+            placed = _join_stored_films(first, films, "left")
             dropped = F.when(F.isnull("has_film"), "orphan")
         else:
             placed, dropped = first, F.when(~in_years(name, years), "out_of_range")
         verdict = dropped.when(_has_all_numbers(first), KEPT).otherwise(BAD_NUMBER)
-        return hold(placed.select(ROW_NO, *SOURCES[name].columns, verdict.alias("verdict")))
+        return materialize(placed.select(ROW_NO, *SOURCES[name].columns, verdict.alias("verdict")))
 
     for children in (False, True):
         due = {name: rows for name, rows in sources.items() if SOURCES[name].is_child == children}

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 #: A task may get this many times the bytes of a typical bucket, and in any case ``SMALL_BYTES``.
 SKEW_FACTOR = 4
 SMALL_BYTES = 64 << 20
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 class Buckets(NamedTuple):
@@ -28,9 +29,21 @@ class Buckets(NamedTuple):
     key: str
     count: int
 
-    def write(self, rows: DataFrame, path: str) -> None:
+    def arrange(self, rows: DataFrame, dealt: bool = False) -> DataFrame:
+        """Bring the rows of each bucket together, lest every task write a file to every bucket.
+
+        ``dealt`` rows were last shuffled by the key alone. They stay where they are if the session
+        shuffles into as many partitions as there are buckets.
+        """
+        conf = rows.sparkSession.conf
+        partitions = conf.get(_INITIAL_PARTITIONS, None) or conf.get("spark.sql.shuffle.partitions")
+        if dealt and int(partitions) == self.count:
+            return rows
         # Rebalancing gives most buckets one file, but lets several tasks write a hot one.
-        writer = rows.hint("rebalance", self.count, self.key).write.option("path", path)
+        return rows.hint("rebalance", self.count, self.key)
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        writer = rows.write.option("path", path)
         with _catalog_entry(rows.sparkSession) as name:
             writer.bucketBy(self.count, self.key).sortBy(self.key).saveAsTable(name, "parquet")
 

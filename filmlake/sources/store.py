@@ -14,7 +14,7 @@ import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import lru_cache
+from functools import lru_cache, partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,10 +122,10 @@ class TableStore:
         """Start a load. With the ``load_id`` of a stopped load, resume that one."""
         return Load(self, load_id)
 
-    def replace(self, tables: Tables) -> Snapshot:
+    def replace(self, tables: Tables, dealt: bool = False) -> Snapshot:
         """Replace the given tables in one load."""
         load = self.begin()
-        load.reload(tables)
+        load.reload(tables, dealt)
         load.commit()
         return load
 
@@ -230,24 +230,28 @@ class Load(Snapshot):
         for name in names:
             self._parts.pop(name, None)
 
-    def reload(self, tables: Tables) -> None:
+    def reload(self, tables: Tables, dealt: bool = False) -> None:
         """Replace tables from their sources, and drop all that was derived from their old rows."""
         stale = [derived for name in tables for derived in DERIVED_TABLES.get(name, ())]
         if any(name in self for name in stale):
             self.drop(*stale)
             self.generation += 1
         self.drop(*tables)
-        for_each_table(tables, self.replace)
+        for_each_table(tables, partial(self.replace, dealt=dealt))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as written."""
+    def replace(self, name: str, rows: DataFrame, dealt: bool = False) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as written.
+
+        ``dealt`` says that they were last shuffled by the bucket key, which saves doing so again.
+        """
         self.drop(name)
         key = self.layouts.get(name, Layout()).bucket_by
         if key is None:
             return self.append(name, rows)
         stored = [part for parts in list(self._parts.values()) for part in parts[:1]]
         alike = [part.buckets for part in stored if part.bucket_by == key]
-        return self._add_part(name, rows, buckets=min(alike or [Buckets(key, self._store.buckets)]))
+        buckets = min(alike or [Buckets(key, self._store.buckets)])
+        return self._add_part(name, buckets.arrange(rows, dealt), buckets=buckets)
 
     def append(self, name: str, rows: DataFrame, arranged: bool = False) -> DataFrame:
         """Add rows, creating the table if need be, and return them as written.

@@ -13,16 +13,17 @@ from filmlake.documents import (
     studio_film_lookup,
 )
 from filmlake.errors import LoadRefused
-from filmlake.ingest import build_tables
+from filmlake.ingest import build_tables, clean_sources
 from filmlake.ingest.tables import load_tables
 from filmlake.maintenance import refresh_document_ratings, relink_changed_films
 from filmlake.plain_sql import plain_sql
+from filmlake.plans.cleaning import clean_tables, dealt_tables
 from filmlake.plans.constraints import violations
 from filmlake.schemas import BASE_SOURCES
 from filmlake.session import settings
 from filmlake.sources import buckets
 from filmlake.sources.collection import LAST_ID, Collection
-from filmlake.sources.inputs import read_input
+from filmlake.sources.inputs import read_input, read_sources
 from filmlake.sources.locator import locator_entries
 from filmlake.sources.store import TableStore
 from filmlake.steps import join_parent_child
@@ -242,6 +243,46 @@ def test_another_session_joins_and_checks_the_stored_tables_in_place(spark, tiny
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
+def bucket_numbers(folder, name):
+    """The bucket of each file of a stored table."""
+    files = folder.glob(f"{name}/*/*.parquet")
+    return sorted(int(re.search(r"_(\d+)\.", file.name)[1]) for file in files)
+
+
+@pytest.mark.parametrize("job", [build_tables, clean_sources])
+def test_cleaning_fills_the_buckets_without_a_further_shuffle(
+    spark, tiny, tmp_path, monkeypatch, many_partitions, job
+):
+    arrange, moved = buckets.Buckets.arrange, []
+
+    def watched(self, rows, dealt=False):
+        arranged = arrange(self, rows, dealt)
+        moved.append(arranged is not rows)
+        return arranged
+
+    monkeypatch.setattr(buckets.Buckets, "arrange", watched)
+    job(spark, tiny, str(tmp_path))
+    assert moved == [False] * 3
+    assert [bucket_numbers(tmp_path, name) for name in BASE_SOURCES] == [[0, 1, 2, 3]] * 3
+
+
+def test_cleaned_rows_are_dealt_anew_for_other_buckets(spark, awkward, tmp_path, many_partitions):
+    sources = read_sources(spark, awkward, "movies", "studios")
+    stored = TableStore(spark, str(tmp_path), buckets=3).replace(dealt_tables(sources), dealt=True)
+    assert bucket_numbers(tmp_path, "studios") == [0, 1, 2]
+    assert_same_rows(stored.table("studios"), clean_tables(sources)["studios"])
+
+
+def test_the_shuffle_that_fills_the_buckets_splits_a_hot_film(spark):
+    tables = film_tables(spark, 60_000, film="if(id % 3 = 0, 0, id % 500)")
+    sources = {
+        name: rows.withColumnRenamed("release_year", "date").withColumn("row_no", F.xxhash64("*"))
+        for name, rows in tables.items()
+    }
+    with settings(spark, AS_IF_LARGE):
+        assert "skew=true" in executed_plan(dealt_tables(sources)["studios"])
+
+
 def test_after_an_update_only_the_changes_are_shuffled(spark, tmp_path):
     store, tables = TableStore(spark, str(tmp_path), buckets=5), film_tables(spark, 1000)
     store.replace(tables)
