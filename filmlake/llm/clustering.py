@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,11 @@ class Clustering(NamedTuple):
 
 
 def cluster_vectors(
-    vectors: DataFrame, clusters: int = 40, iterations: int = 5, seed: int = 2
+    vectors: DataFrame,
+    clusters: int = 40,
+    iterations: int = 5,
+    seed: int = 2,
+    start: np.ndarray | None = None,
 ) -> Clustering:
     """Cluster rows as ``quantize`` returns them, by squared Euclidean distance.
 
@@ -42,6 +47,9 @@ def cluster_vectors(
     to the mean of its vectors, rounded down, and leaves one without vectors where it is. In the end
     the vectors are assigned once more. Ties go to the smaller number, so copies stay together.
 
+    Centroids given as ``start`` take the place of ``clusters`` and ``seed``. Going on from those of
+    an earlier run keeps the cluster numbers as a corpus grows.
+
     Shorter vectors are filled up with zeros, other columns are ignored, and no vectors give no
     rows. Raises ``OverflowError`` if a sum or a distance might not fit 64 bits.
     """
@@ -52,12 +60,15 @@ def cluster_vectors(
         width=F.zeroifnull(F.max(F.size("vector"))),
         mass=F.zeroifnull(F.sum(F.greatest(*extremes))),
     )
-    if not 1 <= clusters <= MAX_COMPONENTS // max(facts["width"], 1):
-        raise ValueError(f"the centroids must have from 1 to {MAX_COMPONENTS} components in all")
     if facts["mass"] >= 2**63:
         raise OverflowError("the sums of these vectors may not fit 64 bits")
+    if start is None:
+        _check_size(clusters, facts["width"])
+        centroids = as_matrix(_seeds(vectors, facts["total"], clusters, seed), facts["width"])
+    else:
+        _check_size(len(start), max(start.shape[1], facts["width"]))
+        centroids = _filled_up(start, facts["width"])
 
-    centroids = as_matrix(_seeds(vectors, facts["total"], clusters, seed), facts["width"])
     for _ in range(iterations):
         centroids, before = _means(vectors, centroids), centroids
         if np.array_equal(centroids, before):
@@ -66,8 +77,18 @@ def cluster_vectors(
     return Clustering(members, _describe(members, centroids))
 
 
+def centroids_of(clusters: DataFrame) -> np.ndarray:
+    """The centroids of saved ``Clustering.clusters``. Their size is checked first."""
+    _check_size(*clusters.agg(F.count("*"), F.zeroifnull(F.max(F.size("centroid")))).first())
+    found = clusters.select("cluster", "centroid").toArrow()
+    return as_matrix(found.sort_by("cluster")["centroid"])
+
+
 def assign_vectors(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
-    """``vec_id, cluster, distance``: each vector's nearest row of ``centroids``."""
+    """``vec_id, cluster, distance``: each vector's nearest row of ``centroids``.
+
+    The shorter of the two is filled up with zeros. Nothing is shuffled, so this suits a stream too.
+    """
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
 
     def assign(batches):
@@ -79,10 +100,21 @@ def assign_vectors(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
     return rows.mapInArrow(assign, "vec_id long, cluster int, distance long")
 
 
+def _check_size(clusters: int, width: int) -> None:
+    if not 1 <= clusters <= MAX_COMPONENTS // max(width, 1):
+        raise ValueError(f"the centroids must have from 1 to {MAX_COMPONENTS} components in all")
+
+
+def _filled_up(centroids: np.ndarray, width: int) -> np.ndarray:
+    return np.pad(centroids, [(0, 0), (0, max(width - centroids.shape[1], 0))])
+
+
 def _search(
     batches: Iterable[pa.RecordBatch], centroids: np.ndarray
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Nearest]]:
     for batch in batches:
+        lengths = pc.list_value_length(batch["vector"]).to_numpy()
+        centroids = _filled_up(centroids, lengths.max(initial=0))
         # Enough vectors go together that transforming the centroids costs little beside them.
         step = max(_PAIRS_AT_ONCE // len(centroids), 16)
         for start in range(0, batch.num_rows, step):

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from filmlake.llm.clustering import cluster_vectors
+from filmlake.llm.clustering import assign_vectors, centroids_of, cluster_vectors
 from filmlake.llm.jobs import cluster_embeddings
 from filmlake.llm.walsh import nearest_centroids, walsh_transform
 from tests.llm.support import frame, untidy
@@ -112,3 +112,26 @@ def test_clusters_are_described_and_short_vectors_are_filled_up(spark):
     assert rows_of(described) == [([-2, 5], 1, 0), ([9, 0], 0, 0), ([9, 0], 2, 0)]
     with pytest.raises(OverflowError):
         cluster_vectors(frame(spark, [(1, [2**62]), (2, [2**62])], schema))
+
+
+def test_going_on_from_saved_centroids_equals_one_longer_run(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(3).integers(-99, 99, (400, 6)).tolist()))
+    vectors = frame(spark, rows, "vec_id long, vector array<long>")
+    cluster_vectors(vectors, 7, 1).clusters.repartition(3).write.parquet(str(tmp_path / "saved"))
+    saved = spark.read.parquet(str(tmp_path / "saved"))
+    resumed = cluster_vectors(vectors, iterations=2, start=centroids_of(saved))
+    whole = cluster_vectors(vectors, 7, 3)
+    assert rows_of(resumed.members) == rows_of(whole.members)
+    assert rows_of(resumed.clusters) == rows_of(whole.clusters) != rows_of(saved)
+    with pytest.raises(ValueError, match="components"):
+        centroids_of(saved.limit(0))
+
+
+def test_a_stream_of_vectors_of_any_length_is_assigned_to_given_centroids(spark, tmp_path):
+    schema, arrivals, out = "vec_id long, vector array<long>", f"{tmp_path}/in", f"{tmp_path}/out"
+    frame(spark, [(1, []), (2, [9]), (3, [0, 4, 3]), (4, [2, 2])], schema).write.parquet(arrivals)
+    stream = spark.readStream.schema(schema).parquet(arrivals)
+    writer = assign_vectors(stream, np.array([[0, 5], [5, 0]])).writeStream
+    query = writer.trigger(availableNow=True).start(out, checkpointLocation=f"{tmp_path}/state")
+    assert query.awaitTermination(120)
+    assert rows_of(spark.read.parquet(out)) == [(1, 0, 25), (2, 1, 16), (3, 0, 10), (4, 0, 13)]
