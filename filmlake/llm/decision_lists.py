@@ -8,6 +8,7 @@ outcomes get their rules first, and the most frequent one is the default (Fürnk
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -44,8 +45,8 @@ class Rule(NamedTuple):
 
     conditions: tuple[Condition, ...]
     outcome: Outcome
-    covered: int
-    right: int
+    covered: int = 0
+    right: int = 0
 
     def __str__(self) -> str:
         return " AND ".join(map(str, self.conditions))
@@ -58,6 +59,26 @@ class DecisionList:
     rules: tuple[Rule, ...]
     default: Outcome
 
+    def to_json(self) -> str:
+        """The list as text that can be reviewed, edited and kept under version control."""
+        rules = [
+            rule._asdict() | {"conditions": [condition._asdict() for condition in rule.conditions]}
+            for rule in self.rules
+        ]
+        return json.dumps({"rules": rules, "default": self.default}, indent=2)
+
+    @classmethod
+    def from_json(cls, text: str) -> DecisionList:
+        """Read what ``to_json`` wrote. A rule added by hand may leave out its two counts."""
+        saved = json.loads(text)
+        rules = tuple(
+            Rule(**rule | {"conditions": tuple(Condition(**own) for own in rule["conditions"])})
+            for rule in saved["rules"]
+        )
+        if not all(rule.conditions for rule in rules):
+            raise ValueError("every rule needs a condition")
+        return cls(rules, saved["default"])
+
     def verdict(self, features: Mapping[str, Column]) -> Column:
         """The outcome of each row."""
         return self._first(features, [rule.outcome for rule in self.rules], F.lit(self.default))
@@ -67,6 +88,9 @@ class DecisionList:
         return self._first(features, list(map(str, self.rules)), F.lit(None).cast("string"))
 
     def _first(self, features: Mapping[str, Column], values: list, default: Column) -> Column:
+        tested = {condition.feature for rule in self.rules for condition in rule.conditions}
+        if unknown := sorted(tested - set(features)):
+            raise ValueError(f"the rules test {unknown}, but the features are {list(features)}")
         cases = F.when(F.lit(False), default)
         for rule, value in zip(self.rules, values):
             cases = cases.when(_all_hold(rule.conditions, features), value)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from filmlake.llm.clustering import cluster_vectors
 from filmlake.llm.corpus import store, store_and_measure
+from filmlake.llm.decision_lists import DecisionList
 from filmlake.llm.fingerprints import FINGERPRINT_HASHES, with_fingerprints
 from filmlake.llm.hard_negatives import Mining, hard_negatives
 from filmlake.llm.language import identify_languages, train_language_model
@@ -24,7 +25,7 @@ from filmlake.llm.near_duplicates import Similarity, near_duplicate_groups
 from filmlake.llm.neighbours import top_k
 from filmlake.llm.packing import SEQUENCE_TOKENS, cut_documents, pack
 from filmlake.llm.personal_data import find_personal_data
-from filmlake.llm.quality import MAX_EXAMPLES, judge_quality, learn_quality_rules
+from filmlake.llm.quality import MAX_EXAMPLES, judge_quality, learn_quality_rules, rule_report
 from filmlake.llm.substrings import WINDOW_WORDS, remove_repeats
 from filmlake.llm.text_statistics import text_statistics
 from filmlake.llm.token_files import read_token_files, write_token_files
@@ -49,6 +50,7 @@ __all__ = [
     "predict_languages",
     "remove_repeated_substrings",
     "report_personal_data",
+    "review_quality_rules",
 ]
 
 log = logging.getLogger(__name__)
@@ -254,13 +256,41 @@ def cluster_embeddings(
 
 
 def judge_documents(
-    spark: SparkSession, data_dir: str, max_examples: int = MAX_EXAMPLES
+    spark: SparkSession,
+    data_dir: str,
+    max_examples: int = MAX_EXAMPLES,
+    rules_file: str | None = None,
+    new_rules_file: str | None = None,
 ) -> DataFrame:
     """Measure every document, and keep or reject it by fixed rules and by ones learned from labels.
 
     The rules are learned from at most ``max_examples`` labelled documents, and are logged as SQL.
+    They are saved as JSON in ``new_rules_file``, which must not exist yet. Given such a
+    ``rules_file``, the job applies it and needs no labels.
     """
-    statistics = store(text_statistics(read_table(spark, data_dir)))
-    rules = learn_quality_rules(statistics, read_table(spark, data_dir, "labels"), max_examples)
+    if new_rules_file and Path(new_rules_file).exists():
+        raise FileExistsError(new_rules_file)
+    statistics = text_statistics(read_table(spark, data_dir))
+    if rules_file:
+        rules = DecisionList.from_json(Path(rules_file).read_text())
+    else:
+        statistics = store(statistics)
+        rules = learn_quality_rules(statistics, read_table(spark, data_dir, "labels"), max_examples)
     log.info("documents that pass the fixed rules are kept by\n%s", rules)
+    if new_rules_file:
+        Path(new_rules_file).write_text(rules.to_json())
     return judge_quality(statistics, rules)
+
+
+def review_quality_rules(
+    spark: SparkSession,
+    data_dir: str,
+    max_examples: int = MAX_EXAMPLES,
+    rules_file: str | None = None,
+) -> DataFrame:
+    """Count the documents and words that each quality rule decides on, and how often it is right.
+
+    Without a ``rules_file``, the rules are learned here, from labels that the report counts too.
+    """
+    judged = judge_documents(spark, data_dir, max_examples, rules_file)
+    return rule_report(judged, read_table(spark, data_dir, "labels"))

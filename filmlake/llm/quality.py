@@ -44,15 +44,14 @@ def learn_quality_rules(
     chosen by a hash of the id. Labels that are null or name no document teach nothing, the highest
     of a document's labels counts, and other columns are ignored. Without examples, all is kept.
     """
-    known = one_per_id(labels.where(F.isnotnull("quality")), "doc_id", "quality")
     features = [value.alias(name) for name, value in _features().items()]
     examples, count = store_and_count(
         statistics.where(_base_fault().isNull())
         .select("doc_id", *features)
-        .join(known.select("doc_id", F.col("quality").cast("boolean").alias("kept")), "doc_id")
+        .join(_known(labels), "doc_id")
     )
     sample = draw_sample(examples, "doc_id", max_examples, count).drop_columns("doc_id")
-    return learn_decision_list(sample, "kept", covering) if sample.num_rows else KEEP_ALL
+    return learn_decision_list(sample, "good", covering) if sample.num_rows else KEEP_ALL
 
 
 def judge_quality(statistics: DataFrame, rules: DecisionList) -> DataFrame:
@@ -73,6 +72,31 @@ def judge_quality(statistics: DataFrame, rules: DecisionList) -> DataFrame:
     )
 
 
+def rule_report(judged: DataFrame, labels: DataFrame) -> DataFrame:
+    """What each rule does to the whole corpus, from the rows of ``judge_quality``.
+
+    There is a row per ``rule`` that decides anything, with its verdict ``kept``, the ``documents``
+    and ``words`` that it decides on, how many of those documents are ``labelled``, and for how many
+    it is ``right``. The default is the null rule. All labels count, read as for learning.
+    """
+    decided = judged.select("doc_id", "rule", "kept", "n_words")
+    return (
+        decided.join(_known(labels), "doc_id", "left")
+        .groupBy("rule", "kept")
+        .agg(
+            F.count("*").alias("documents"),
+            F.sum("n_words").alias("words"),
+            F.count("good").alias("labelled"),
+            F.count_if(F.col("good") == F.col("kept")).alias("right"),
+        )
+    )
+
+
+def _known(labels: DataFrame) -> DataFrame:
+    known = one_per_id(labels.where(F.isnotnull("quality")), "doc_id", "quality")
+    return known.select("doc_id", F.col("quality").cast("boolean").alias("good"))
+
+
 def _features() -> dict[str, Column]:
     ratios = {name: F.try_divide(part, whole) for name, (part, whole) in RATIOS.items()}
     return {"n_words": F.col("n_words"), **ratios}

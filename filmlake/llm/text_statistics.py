@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from filmlake.llm.arrays import offsets_of, small_batches
-from filmlake.llm.corpus import texts_of
+from filmlake.llm.corpus import texts_of, use_small_batches
 from filmlake.llm.words import Words
 
 SYMBOLS = "#*$%&|<>"
@@ -45,6 +45,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             found = _count_words(batch["text"]) | _count_lines(batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], **{n: found[n] for n in COUNTS}})
 
+    use_small_batches(docs.sparkSession)
     schema = ", ".join(f"{name} long" for name in ("doc_id", *COUNTS))
     return texts_of(docs).mapInArrow(measure, schema)
 

@@ -1,5 +1,6 @@
 """Text statistics against plain counting, and learned rules by held-out accuracy."""
 
+import json
 import random
 from collections import Counter
 
@@ -9,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmlake.llm.corpus import store
-from filmlake.llm.decision_lists import learn_decision_list
-from filmlake.llm.jobs import judge_documents, read_table
-from filmlake.llm.quality import KEEP_ALL, judge_quality, learn_quality_rules
+from filmlake.llm.decision_lists import DecisionList, learn_decision_list
+from filmlake.llm.jobs import judge_documents, read_table, review_quality_rules
+from filmlake.llm.quality import KEEP_ALL, judge_quality, learn_quality_rules, rule_report
 from filmlake.llm.text_statistics import text_statistics
 from tests.llm.support import ODD_TEXTS, documents, frame, prose, stated, untidy, words_of
 from tests.support import assert_same_rows, executed_plan, rows_of
@@ -80,6 +81,7 @@ def test_planted_conjunctions_are_recovered_from_noisy_labels(spark):
     unseen = spark.createDataFrame(table[4000:])
     assert unseen.where(verdict != F.col("truth")).count() < 20
     assert unseen.where(verdict != F.expr(str(learned))).isEmpty()
+    assert DecisionList.from_json(learned.to_json()) == learned
 
 
 def test_labels_that_are_only_noise_teach_no_rule():
@@ -120,3 +122,39 @@ def test_held_out_documents_are_judged_better_than_by_the_fixed_rules(spark, sam
 def test_the_base_figures_of_the_job_equal_their_plain_sql(spark, sample):
     expected = stated(sample, "base_quality")
     assert_same_rows(judge_documents(spark, sample).select(expected.column_names), expected)
+
+
+def test_saved_rules_judge_a_corpus_that_has_no_labels(spark, sample, tmp_path):
+    saved = str(tmp_path / "rules.json")
+    learned = judge_documents(spark, sample, new_rules_file=saved)
+    assert learned.where("NOT kept AND NOT base_failed").count()
+    read_table(spark, sample).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_same_rows(judge_documents(spark, str(tmp_path), rules_file=saved), learned)
+    review = review_quality_rules(spark, sample, rules_file=saved)
+    assert_same_rows(review.select("rule", "documents"), learned.groupBy("rule").count())
+    with pytest.raises(FileExistsError):
+        judge_documents(spark, sample, new_rules_file=saved)
+
+
+def written_by_hand(*features):
+    conditions = [{"feature": name, "above": True, "threshold": 0.5} for name in features]
+    rule = {"conditions": conditions, "outcome": False}
+    return DecisionList.from_json(json.dumps({"rules": [rule], "default": True}))
+
+
+def test_a_rule_written_by_hand_is_reported_against_odd_labels(spark):
+    texts = [None, "too short", prose(1, 30).upper(), prose(2, 40).upper(), prose(3, 50)]
+    statistics = store(text_statistics(documents(spark, texts)))
+    judged = judge_quality(statistics, written_by_hand("capital_word_share"))
+    told = labels(spark, [(0, 0), (1, None), (2, 0), (3, 0), (3, 1), (99, 1)])
+    report = rule_report(judged.withColumn("good", F.lit(0)), untidy(told, "rule", "kept"))
+    assert set(rows_of(report)) == {
+        ("n_words < 20", False, 2, 2, 1, 1),
+        ("capital_word_share > 0.5", False, 2, 70, 2, 1),
+        (None, True, 1, 50, 0, 0),
+    }
+    assert rule_report(judged.limit(0), told).isEmpty()
+    with pytest.raises(ValueError, match="capitals"):
+        judge_quality(statistics, written_by_hand("capitals"))
+    with pytest.raises(ValueError, match="condition"):
+        written_by_hand()
