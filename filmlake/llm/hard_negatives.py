@@ -28,6 +28,7 @@ from filmlake.operators.reshape import fan_out, ordered_list
 TILE_SIDE = 32_768
 _CANDIDATE = ["anchor_id", "slot", "vec_id", "score"]
 _SCORES = np.iinfo(np.int64)
+_NARROW_TYPES = {"tinyint": 2**7, "smallint": 2**15, "int": 2**31}
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,10 @@ def hard_negatives(
 
 def _labelled(vectors: DataFrame) -> tuple[DataFrame, dict]:
     rows = vectors.select("vec_id", "vector", "label").where(F.isnotnull("label"))
-    return store_and_measure(rows, total=F.count("*"), longest=F.zeroifnull(F.max(norm())))
+    rows, facts = store_and_measure(rows, total=F.count("*"), longest=F.zeroifnull(F.max(norm())))
+    # A vector is copied to many tiles, so it travels in the narrowest type that surely holds it.
+    kind = next((kind for kind, end in _NARROW_TYPES.items() if facts["longest"] < end), "bigint")
+    return rows.withColumn("vector", F.col("vector").cast(f"array<{kind}>")), facts
 
 
 def _windows(anchors: DataFrame, rows: DataFrame, mining: Mining) -> DataFrame:

@@ -105,6 +105,14 @@ def test_the_ends_of_a_window_are_exact_beyond_doubles(spark):
         training_triplets(labelled(spark, [([1e9], 0), ([1e9], 0)]))
 
 
+@pytest.mark.parametrize(("own", "other"), [(127, 2**31), (128, 2**15 - 1), (2**15, 2**31 - 1)])
+def test_components_at_the_ends_of_the_narrow_types(spark, own, other):
+    schema = "vec_id long, vector array<long>, label int"
+    anchors = frame(spark, [(0, [own], 0)], schema)
+    rows = frame(spark, [(1, [other], 0), (2, [other - 1], 1), (3, [-other], 1)], schema)
+    assert rows_of(hard_negatives(anchors, rows)) == [(0, 1, 1, 2, own * other, own * (other - 1))]
+
+
 @pytest.mark.parametrize("rows", [[], [([1.0], 0)], [(None, 0), ([1.0], 0), ([1.0], 1)]])
 def test_without_anchors_or_positives_there_are_no_rows(spark, rows):
     assert training_triplets(labelled(spark, rows)).isEmpty()
