@@ -7,24 +7,21 @@ times the targets). They return these rows, other columns included, with a ``coe
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.joins import lookup_join
-from filmlake.sources.scratch import materialize_and_measure
+from filmlake.operators.sparse import PackedDesign, Vectors
+from filmlake.sources.scratch import materialize, materialize_and_measure
 
 MAX_DIRECT_TERMS = 200
 
-
-def gram_product(design: DataFrame, vector: DataFrame) -> DataFrame:
-    """``term, product``: the transposed design times the design times ``vector`` (``term, x``).
-
-    Going through the examples keeps the work linear in the design, however wide an example is.
-    """
-    scaled = F.sum(F.col("value") * F.col("x"))
-    by_example = lookup_join(design, vector, "term").groupBy("example").agg(scaled.alias("x"))
-    return lookup_join(design, by_example, "example").groupBy("term").agg(scaled.alias("product"))
+_VECTORS = ["coefficient", "residual", "direction", "image"]
+# With these sums the next residual's norm is known in advance, so one write makes one step.
+_SUMS = ["norm", "curvature", "mixed", "image_norm"]
 
 
 def solve_ridge(
@@ -61,38 +58,105 @@ def solve_iteratively(
 ) -> DataFrame:
     """Conjugate gradients with a diagonal preconditioner. Only scalars leave the executors.
 
+    A penalized term with a single example follows exactly from that example's fit. Such terms are
+    solved for last, and until then only damp their example, which takes fewer and smaller steps.
     It stops when no coefficient would move by more than ``tolerance`` if it were fitted alone.
     """
-    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
-    diagonal = F.col("squares") + F.col("penalty")
-    # With these sums the next residual's norm is known in advance, so one write makes one step.
-    sums = {
-        "largest": F.max(F.abs(residual / diagonal)),
-        "norm": F.sum(residual * residual / diagonal),
-        "curvature": F.sum(direction * image),
-        "mixed": F.sum(image * residual / diagonal),
-        "image_norm": F.sum(image * image / diagonal),
-    }
-    state = terms.withColumns({"coefficient": F.lit(0.0), "residual": F.col("moment")})
-    state = state.withColumn("direction", residual / diagonal)
-    for _ in range(max_iterations):
-        product = gram_product(design, state.select("term", direction.alias("x")))
-        with_image = state.join(product, "term").withColumn(
-            "image", F.col("product") + F.col("penalty") * direction
+    value, penalty, moment, damping = map(F.col, ("value", "penalty", "moment", "damping"))
+    only_entry = F.when(F.count("*") == 1, F.struct(F.min("example"), F.min(value)))
+    entry_type = design.select("example", "value").schema.toNullable()
+    uses = design.groupBy("term").agg(only_entry.cast(entry_type).alias("_entry"))
+    numbered = materialize(
+        terms.join(uses, "term").withColumn("_no", F.monotonically_increasing_id())
+    )
+    is_private = F.isnotnull("_entry") & (penalty > 0)
+    private, shared = numbered.where(is_private), numbered.where(~is_private)
+
+    # An example's fit is its damping times the sum of its offset and its shared terms.
+    examples = materialize(
+        private.select("_entry.*", penalty, moment)
+        .groupBy("example")
+        .agg(
+            (1 / (1 + F.sum(value * value / penalty))).alias("damping"),
+            F.sum(value * moment / penalty).alias("offset"),
         )
-        state, found = materialize_and_measure(with_image.drop("product"), **sums)
-        if not found["norm"]:
-            return state.select(*terms.columns, "coefficient")
-        step = found["norm"] / found["curvature"]
-        next_norm = found["norm"] - 2 * step * found["mixed"] + step**2 * found["image_norm"]
-        next_residual = residual - step * image
-        state = state.withColumns(
-            {
-                "coefficient": F.col("coefficient") + step * direction,
-                "residual": next_residual,
-                "direction": next_residual / diagonal + next_norm / found["norm"] * direction,
-            }
+    )
+    entries = lookup_join(design, shared.select("term", "_no"), "term")
+    entries = entries.select("example", F.col("_no").alias("term"), value)
+    entries = materialize(lookup_join(entries, examples, "example", "left"))
+    weight = F.coalesce(damping, F.lit(1.0))
+    sums = entries.groupBy("term").agg(
+        F.sum(weight * value * value).alias("squares"),
+        F.sum(weight * value * F.zeroifnull("offset")).alias("explained"),
+    )
+    reduced = sums.join(shared.select(F.col("_no").alias("term"), penalty, moment), "term").select(
+        "term",
+        penalty,
+        (F.col("squares") + penalty).alias("diagonal"),
+        (moment - F.col("explained")).alias("moment"),
+    )
+    damped = entries.withColumn("value", F.sqrt(weight) * value)
+    packed = PackedDesign(damped, reduced, ["penalty", "diagonal", "moment"])
+    solved = materialize(_descend(packed, tolerance, max_iterations).select("term", "coefficient"))
+
+    parts = lookup_join(entries.where(damping.isNotNull()), solved, "term")
+    fits = (
+        parts.select("example", (damping * value * F.col("coefficient")).alias("part"))
+        .union(examples.select("example", damping * F.col("offset")))
+        .groupBy(F.col("example").alias("_example"))
+        .agg(F.sum("part").alias("_fit"))
+    )
+    fitted = lookup_join(private.withColumn("_example", F.col("_entry.example")), fits, "_example")
+    rest = ((moment - F.col("_entry.value") * F.col("_fit")) / penalty).alias("coefficient")
+    known = shared.join(solved.toDF("_no", "coefficient"), "_no")
+    return known.select(*terms.columns, "coefficient").union(fitted.select(*terms.columns, rest))
+
+
+def _descend(design: PackedDesign, tolerance: float, max_iterations: int) -> DataFrame:
+    state, move = None, _start
+    for _ in range(max_iterations):
+        state = design.step(
+            state,
+            lambda block, move=move: move(block)["direction"],
+            lambda block, product, move=move: _with_image(block | move(block), product),
+            _VECTORS,
+            ["largest", *_SUMS],
         )
-        if found["largest"] <= tolerance:
-            return state.select(*terms.columns, "coefficient")
+        totals = state.agg(F.max("largest"), *map(F.sum, _SUMS)).first()
+        largest, norm, curvature, mixed, image_norm = totals
+        if not norm:
+            return design.terms_with("coefficient", state, lambda block: block["coefficient"])
+        step = norm / curvature
+        next_norm = norm - 2 * step * mixed + step**2 * image_norm
+        move = partial(_advance, step=step, turn=next_norm / norm)
+        if largest <= tolerance:
+            return design.terms_with("coefficient", state, lambda block: move(block)["coefficient"])
     raise RuntimeError(f"ridge regression did not converge in {max_iterations} iterations")
+
+
+def _start(block: Vectors) -> dict:
+    residual = block["moment"]
+    direction = residual / block["diagonal"]
+    return {"coefficient": np.zeros_like(residual), "residual": residual, "direction": direction}
+
+
+def _advance(block: Vectors, step: float, turn: float) -> dict:
+    residual = block["residual"] - step * block["image"]
+    return {
+        "coefficient": block["coefficient"] + step * block["direction"],
+        "residual": residual,
+        "direction": residual / block["diagonal"] + turn * block["direction"],
+    }
+
+
+def _with_image(block: dict, product: np.ndarray) -> dict:
+    image = product + block["penalty"] * block["direction"]
+    alone = block["residual"] / block["diagonal"]
+    return block | {
+        "image": image,
+        "largest": np.abs(alone).max(),
+        "norm": (block["residual"] * alone).sum(),
+        "curvature": (block["direction"] * image).sum(),
+        "mixed": (image * alone).sum(),
+        "image_norm": (image * image / block["diagonal"]).sum(),
+    }

@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from filmlake.session import is_local
+from filmlake.sources.buckets import Buckets
 from filmlake.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -46,6 +47,13 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_in_buckets(rows: DataFrame, buckets: Buckets) -> DataFrame:
+    """``materialize`` rows that are dealt as the ``buckets`` are, so that they stay so."""
+    path = scratch_path(rows.sparkSession, "buckets")
+    buckets.write(rows, path)
+    return buckets.read(rows.sparkSession, path, rows.schema.toNullable().toDDL())
+
+
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """``materialize``, with aggregates over all rows that are taken during the same write."""
     observation = Observation()
