@@ -1,8 +1,14 @@
-"""Pairs of texts with nearly the same trigrams, found by MinHash bands and then verified."""
+"""Pairs of texts with nearly the same trigrams, found by MinHash bands and then verified.
+
+A text enters each of its buckets with a 64-bit *sketch*, in which every trigram flips one bit. Two
+sketches differ in no more bits than their texts differ in trigrams. That rules out most pairs of a
+bucket inside the task that holds it, so that little more than the similar pairs is ever shuffled.
+"""
 
 from __future__ import annotations
 
 from fractions import Fraction
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.functions.text import jaccard, trigrams
+from filmlake.operators.batches import gather_rows
 from filmlake.operators.joins import lookup_join, tiled_join
-from filmlake.operators.reshape import fan_out
 from filmlake.sources.scratch import materialize, materialize_and_measure
 
 # With 32 bands of 8 hashes, a pair of similarity 0.8 is missed with probability 0.003, and a pair
@@ -19,63 +25,139 @@ from filmlake.sources.scratch import materialize, materialize_and_measure
 THRESHOLD = Fraction(4, 5)
 BANDS, HASHES_PER_BAND = 32, 8
 
+# A task hashes or screens about this many texts, a part of them at a time.
+_TEXTS_PER_TASK, _PARTS_PER_TASK = 100_000, 4
+# One text in this many is hashed beforehand, to learn which buckets are too large for one task.
+_PROBE_EVERY = 128
+
 
 def similar_texts(texts: DataFrame, crowded_above: int = 64, seed: int = 0) -> DataFrame:
     """``a, b, similarity`` with ``a < b`` for distinct texts of Jaccard similarity 0.8 or more.
 
-    Every pair returned is right; about 0.3% of the pairs at the threshold are missed. A bucket
-    with more than ``crowded_above`` texts is split further in a way that loses no pair.
+    Every pair returned is right; about 0.3% of the pairs at the threshold are missed. A bucket that
+    is huge, or in which the sketches leave the average text more than ``crowded_above`` partners,
+    is split further in a way that loses no pair.
     """
-    distinct = fan_out(texts.select("text").where(F.length("text") >= 3).distinct(), "text")
-    numbered = materialize(
-        distinct.select("text", F.monotonically_increasing_id().alias("no"))
-        .withColumn("grams", trigrams("text"))
-        .withColumns({"size": F.size("grams"), "bands": _band_keys(F.col("grams"), seed)})
+    distinct = texts.select("text").where(F.length("text") >= 3).distinct()
+    numbered, counted = materialize_and_measure(
+        distinct.select(F.monotonically_increasing_id().alias("no"), "text"), texts=F.count("*")
     )
-    entries = numbered.select("no", "size", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    # Size estimates ignore exploded rows, so Spark might otherwise broadcast them.
-    members, found = materialize_and_measure(
-        lookup_join(entries, shared.hint("merge"), "band"), largest=F.max("crowd")
+    screened, found = materialize_and_measure(
+        _screen_buckets(numbered, counted["texts"], crowded_above, seed), crowded=F.count("band")
     )
-
-    sparse = members.where(F.col("crowd") <= crowded_above)
-    candidates = _candidates(sparse, sparse, ["band"])
-    if (found["largest"] or 0) > crowded_above:
-        crowded = members.where(F.col("crowd") > crowded_above)
+    candidates = screened.where(F.isnull("band")).select("no", "partner")
+    if found["crowded"]:
+        crowded = screened.where(F.isnotnull("band")).select("no", "band")
         candidates = candidates.union(_candidates_by_rare_gram(crowded, numbered))
 
-    def side(name: str) -> DataFrame:
-        return numbered.select("no", "text", "grams").toDF(name, f"{name}_text", f"{name}_grams")
+    ends = [F.least("no", "partner").alias("one"), F.greatest("no", "partner").alias("other")]
+    pairs, both = candidates.select(*ends).distinct(), ["one_text", "other_text"]
+    for end in ("one", "other"):
+        pairs = lookup_join(pairs, numbered.toDF(end, f"{end}_text"), end)
+    return pairs.select(
+        F.least(*both).alias("a"),
+        F.greatest(*both).alias("b"),
+        jaccard(*map(trigrams, both)).alias("similarity"),
+    ).where(F.col("similarity") >= float(THRESHOLD))
+
+
+def _screen_buckets(numbered: DataFrame, texts: int, crowded_above: int, seed: int) -> DataFrame:
+    """``no`` with a ``partner`` that may be similar, or with the ``band`` of a crowded bucket."""
+    cores = numbered.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, ceil(texts / _TEXTS_PER_TASK))
+    shards, at_once = tasks * _PARTS_PER_TASK, _TEXTS_PER_TASK // _PARTS_PER_TASK
+    hashed = F.transform(trigrams("text"), lambda gram: F.xxhash64(gram)).alias("grams")
+
+    def list_bands(batches):
+        for table in gather_rows(batches, at_once):
+            yield pa.record_batch({"band": _entries(table, shards, seed)[:, 0]})
+
+    probes = numbered.where(F.pmod(F.xxhash64("text"), _PROBE_EVERY) == 0).select("no", hashed)
+    seen = probes.mapInArrow(list_bands, "band long").groupBy("band").count()
+    huge = np.array([band for band, _ in seen.where(seen["count"] > crowded_above).collect()], "i8")
+
+    def deal(batches):
+        for table in gather_rows(batches, at_once):
+            entries = _entries(table, shards, seed)
+            is_huge = np.isin(entries[:, 0], huge)
+            yield _pack(entries[~is_huge], part=0)
+            # The members of a huge bucket are only passed on, so they need not come together.
+            yield _pack(entries[is_huge], part=table["no"][0].as_py() + 1)
+
+    def screen(key, packed):
+        planes = [np.frombuffer(rows, "u1").reshape(32, -1) for rows in packed["rows"].to_pylist()]
+        entries = np.ascontiguousarray(np.hstack(planes).T).view("i8")
+        pairs, crowded = np.empty((2, 0), "i8"), entries
+        if not key[1].as_py():
+            pairs, crowded = _near_pairs(entries, crowded_above)
+        is_pair = np.arange(pairs.shape[1] + len(crowded)) < pairs.shape[1]
+        no, beside = np.hstack([pairs, crowded[:, [1, 0]].T])
+        partner, band = (pa.array(beside.copy(), mask=mask) for mask in (~is_pair, is_pair))
+        return pa.table({"no": no.copy(), "partner": partner, "band": band})
 
-    both = ["shorter_text", "longer_text"]
-    pairs = lookup_join(candidates.distinct(), side("shorter"), "shorter")
     return (
-        lookup_join(pairs, side("longer"), "longer")
-        .select(
-            F.least(*both).alias("a"),
-            F.greatest(*both).alias("b"),
-            jaccard("shorter_grams", "longer_grams").alias("similarity"),
-        )
-        .where(F.col("similarity") >= float(THRESHOLD))
+        numbered.repartition(tasks, "no")
+        .select("no", hashed)
+        .mapInArrow(deal, "shard long, part long, rows binary")
+        .repartition(tasks, "shard", "part")
+        .groupBy("shard", "part")
+        .applyInArrow(screen, "no long, partner long, band long")
     )
 
 
-def _band_keys(grams: Column, seed: int) -> Column:
-    """One key per band: the sum of the smallest trigram hashes under its hash functions."""
-    odd_factors = np.random.default_rng(seed).integers(0, 2**64, (BANDS, HASHES_PER_BAND), "u8") | 1
+def _entries(texts: pa.Table, shards: int, seed: int) -> np.ndarray:
+    """One row of ``band, no, size, sketch`` per text and band.
 
-    def band_keys(hashed_grams):
-        values = hashed_grams.flatten().to_numpy().view(np.uint64)
-        offsets = hashed_grams.offsets.to_numpy()
-        starts = offsets[:-1] - offsets[0]
-        keys = np.zeros((BANDS, len(starts)), np.uint64)
-        for (band, _), factor in np.ndenumerate(odd_factors):
-            keys[band] += np.minimum.reduceat(values * factor, starts)
-        ends = np.arange(len(starts) + 1, dtype=np.int32) * BANDS
-        return pa.ListArray.from_arrays(ends, keys.T.ravel().view(np.int64))
-
-    return F.arrow_udf(band_keys, "array<bigint>")(F.transform(grams, lambda g: F.xxhash64(g)))
+    A band's key is the sum of the smallest trigram hashes under its hash functions, with its upper
+    half reduced to the number of a shard.
+    """
+    odd_factors = np.random.default_rng(seed).integers(0, 2**64, (BANDS, HASHES_PER_BAND), "u8") | 1
+    grams = texts["grams"].combine_chunks()
+    values, offsets = grams.flatten().to_numpy().view("u8"), grams.offsets.to_numpy()
+    starts = offsets[:-1] - offsets[0]
+    keys = np.zeros((BANDS, len(starts)), "u8")
+    for (band, _), factor in np.ndenumerate(odd_factors):
+        keys[band] += np.minimum.reduceat(values * factor, starts)
+    bands = (((keys >> 32) % shards) << 32) | (keys & 0xFFFFFFFF)
+    sketches = np.bitwise_xor.reduceat(np.uint64(1) << (values >> 58), starts).view("i8")
+    own = np.column_stack([texts["no"].to_numpy(), np.diff(offsets), sketches])
+    return np.column_stack([bands.T.ravel().view("i8"), own.repeat(BANDS, axis=0)])
+
+
+def _pack(entries: np.ndarray, part: int) -> pa.RecordBatch:
+    """One row per shard. Bytes of the same place go together, so that those alike compress."""
+    entries = entries[np.argsort(entries[:, 0] >> 32, kind="stable")]
+    shards, starts = np.unique(entries[:, 0] >> 32, return_index=True)
+    rows = [own.view("u1").T.tobytes() for own in np.split(entries, starts)[1:]]
+    columns = [shards, np.full_like(shards, part), pa.array(rows, pa.binary())]
+    return pa.record_batch(columns, names=["shard", "part", "rows"])
+
+
+def _near_pairs(entries: np.ndarray, crowded_above: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that the sketches allow in whole buckets, and the entries of the crowded ones."""
+    entries = entries[np.argsort(entries[:, 0])]
+    bucket = np.cumsum(np.diff(entries[:, 0], prepend=-1) != 0) - 1
+    crowds = np.bincount(bucket)
+    shared = np.flatnonzero(crowds[bucket] > 1)
+    # With the largest buckets first, those that hold entries ``gap`` places apart are a prefix.
+    order = shared[np.argsort(-crowds[bucket[shared]], kind="stable")]
+    entries, bucket = entries[order], bucket[order]
+    _, no, size, sketch = entries.T.copy()
+    sketch, (common, either) = sketch.view("u8"), THRESHOLD.as_integer_ratio()
+    leeway = np.minimum(size * (either - common) // common, 64).astype("u1")
+
+    room, found = crowds * crowded_above // 2, [np.empty((2, 0), "i8")]
+    ends = np.searchsorted(-crowds[bucket], -np.arange(1, crowds.max()))
+    for gap, end in enumerate(ends, 1):
+        apart = np.bitwise_count(sketch[: end - gap] ^ sketch[gap:end])
+        a = np.flatnonzero(apart <= leeway[gap:end])
+        a = a[(bucket[a] == bucket[a + gap]) & (no[a] != no[a + gap]) & (room[bucket[a]] >= 0)]
+        differing = np.maximum(apart[a], np.abs(size[a] - size[a + gap]))
+        a = a[differing * (either + common) <= (size[a] + size[a + gap]) * (either - common)]
+        np.subtract.at(room, bucket[a], 1)
+        found.append(np.stack([a, a + gap]))
+    pairs, is_crowded = np.hstack(found), room[bucket] < 0
+    return no[pairs[:, ~is_crowded[pairs[0]]]], entries[is_crowded]
 
 
 def _candidates(shorter: DataFrame, longer: DataFrame, on: list[str]) -> DataFrame:
@@ -103,6 +185,7 @@ def _candidates_by_rare_gram(crowded: DataFrame, numbered: DataFrame) -> DataFra
     A pair at the threshold shares so many trigrams that the rarest shared one ranks early in both.
     """
     texts = numbered.join(crowded.select("no").distinct(), "no", "left_semi")
+    texts = texts.withColumn("grams", trigrams("text")).withColumn("size", F.size("grams"))
     grams = texts.select("no", "size", F.explode("grams").alias("gram"))
     rank = F.row_number().over(Window.partitionBy("no").orderBy("count", "gram"))
     remaining = F.col("size") - F.col("rank") + 1
@@ -110,9 +193,9 @@ def _candidates_by_rare_gram(crowded: DataFrame, numbered: DataFrame) -> DataFra
         lookup_join(grams, grams.groupBy("gram").count(), "gram")
         .withColumn("rank", rank)
         .where(remaining >= _at_least(THRESHOLD, F.col("size")))
-        .drop("size", "count")
+        .drop("count")
     )
-    entries = materialize(crowded.drop("crowd").join(rare, "no"))
+    entries = materialize(crowded.join(rare, "no"))
     crowds = entries.groupBy("band", "gram").agg(F.count("*").alias("crowd"))
     longer = lookup_join(entries, crowds.where(F.col("crowd") > 1), ["band", "gram"])
     shorter = longer.where(remaining >= _at_least(2 * THRESHOLD / (1 + THRESHOLD), F.col("size")))
