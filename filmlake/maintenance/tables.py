@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from filmlake.ingest.tables import commit_if_valid
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.reshape import stack
+from filmlake.operators.sizing import sized_tasks
 from filmlake.plans.cleaning import as_table, clean_but_orphans, drop_orphans, table_rows
 from filmlake.plans.delivery import loaded_tables, triage_records
 from filmlake.plans.feeds import change_order, changed_films, is_usable_change, winning_changes
@@ -32,15 +33,18 @@ def open_tables(spark: SparkSession, data_dir: str, folder: str | None, *names:
     """The store in ``folder``, with the named tables or by default all five.
 
     Those that it lacks are first loaded from the sources, without children of films that are gone.
+    The number of their buckets grows with the sources, since one task reads a whole bucket.
     """
     store = TableStore(spark, folder)
     stored = store.snapshot()
     if missing := [name for name in names or TABLES if name not in stored]:
-        kept = clean_but_orphans(read_sources(spark, data_dir, *missing))
-        tables = {name: as_table(rows, name) for name, rows in kept.items()}
+        sources = read_sources(spark, data_dir, *missing)
+        tables = {name: as_table(rows, name) for name, rows in clean_but_orphans(sources).items()}
         films = tables["movies"] if "movies" in tables else stored.table("movies")
         children = {n: drop_orphans(tables[n], films) for n in CHILD_SOURCES if n in tables}
-        store.replace(tables | children)
+        with sized_tasks(*sources.values()):
+            store = TableStore(spark, store.folder.path)
+            store.replace(tables | children)
     return store
 
 
@@ -153,6 +157,24 @@ def upsert_films(store: TableStore, delivered: Tables) -> DataFrame:
     return actions
 
 
+def films_with_action(merged: Snapshot, actions: DataFrame) -> DataFrame:
+    """The stored films, each with the numbers of its child rows and with its ``action``.
+
+    One grouping takes the place of joins, which would make a task sort its part of every table.
+    """
+    films = merged.table("movies")
+    rows = films.unionByName(actions, allowMissingColumns=True)
+    for name, column in (("genres", "genre"), ("studios", "studio")):
+        children = merged.table(name).select("id", F.isnotnull(column).alias(f"is_{column}"))
+        rows = rows.unionByName(children, allowMissingColumns=True)
+    return rows.groupBy("id").agg(
+        *[F.max(name).alias(name) for name in films.columns if name != "id"],
+        F.count_if("is_genre").alias("genre_rows"),
+        F.count_if("is_studio").alias("studio_rows"),
+        F.coalesce(F.max("action"), F.lit("untouched")).alias("action"),
+    )
+
+
 def merge_csv_delivery(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -162,17 +184,7 @@ def merge_csv_delivery(
     """
     store = open_tables(spark, data_dir, output_dir, *BASE_SOURCES)
     records = read_delivery(spark, data_dir).where(F.col("source").isin(*BASE_SOURCES))
-    actions = upsert_films(store, loaded_tables(materialize(triage_records(records)), BASE_SOURCES))
-
-    merged = store.snapshot()
-    child_rows = (
-        table_rows(merged.tables(*CHILD_SOURCES))
-        .groupBy("id")
-        .agg(F.count("genre").alias("genre_rows"), F.count("studio").alias("studio_rows"))
-    )
-    return (
-        merged.table("movies")
-        .join(child_rows, "id", "left")
-        .join(actions, "id", "left")
-        .fillna({"genre_rows": 0, "studio_rows": 0, "action": "untouched"})
-    )
+    with sized_tasks(records, *store.snapshot().tables(*BASE_SOURCES).values()):
+        delivered = loaded_tables(materialize(triage_records(records)), BASE_SOURCES)
+        actions = upsert_films(store, delivered)
+        return materialize(films_with_action(store.snapshot(), actions))
