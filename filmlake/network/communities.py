@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filmlake.network.structure import read_credits
+from filmlake.network.structure import number_studios, read_credits
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.reshape import concat
-from filmlake.sources.scratch import materialize, materialize_and_measure
+from filmlake.operators.sizing import has_hot_key, sized_tasks, tasks_for
+from filmlake.sources.buckets import Buckets
+from filmlake.sources.scratch import materialize, materialize_and_measure, materialize_in_buckets
+
+# A studio with no more link weight than this meets few enough communities to list them all.
+LIGHT_WEIGHT = 128
 
 _STUDIO = ["studio", "films", "weight", "widest"]
+_OPTION = [*_STUDIO, "stays", "option", "option_volume"]
 
 
 class Assignment(NamedTuple):
@@ -25,6 +31,13 @@ class Assignment(NamedTuple):
     present: DataFrame
     total_weight: float
     modularity: float
+    #: Whether the credits lie in buckets by film, where they are joined without a shuffle.
+    bucketed: bool
+
+    def by_film(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        if self.bucketed:
+            return rows.join(lookup.hint("merge"), "id", how)
+        return lookup_join(rows, lookup, "id", how)
 
 
 def first_labels(credits: DataFrame) -> DataFrame:
@@ -42,59 +55,87 @@ def first_labels(credits: DataFrame) -> DataFrame:
     )
 
 
-def assess(credits: DataFrame, studios: DataFrame) -> Assignment:
-    """Store labelled studios and measure their modularity."""
-    studios = materialize(studios)
-    volumes = studios.groupBy("label").agg(F.sum("weight").alias("volume"))
-    once = F.when(F.col("id") == F.col("widest"), F.col("weight"))
-    labelled, sums = materialize_and_measure(
-        lookup_join(credits, lookup_join(studios, volumes, "label"), "studio"),
-        weight=F.sum(once),
-        squares=F.sum(once * F.col("volume")),
+def assess(credits: DataFrame, studios: DataFrame, buckets: Buckets | None = None) -> Assignment:
+    """Store labelled studios and measure their modularity. ``buckets`` suit no hot film."""
+    studios, volume = materialize(studios), F.col("volume")
+    volumes, sums = materialize_and_measure(
+        studios.groupBy("label").agg(F.sum("weight").alias("volume")),
+        weight=F.sum(volume),
+        squares=F.sum(volume * volume),
     )
+    labelled = lookup_join(credits, lookup_join(studios, volumes, "label"), "studio")
+    if buckets:
+        labelled = materialize_in_buckets(buckets.align(labelled), buckets)
+    else:
+        labelled = materialize(labelled)
     counted = labelled.groupBy("id", "label", "volume").count()
-    present, pairs = materialize_and_measure(
-        counted.toDF("id", "option", "option_volume", "links"),
-        inside=F.sum(F.col("links") * (F.col("links") - 1.0)),
-    )
+    present = counted.toDF("id", "option", "option_volume", "links")
+    present = present if buckets else materialize(present)
+    inside = present.agg(F.sum(F.col("links") * (F.col("links") - 1.0))).first()[0]
     total = sums["weight"] or 0.0
-    modularity = total and pairs["inside"] / total - sums["squares"] / total**2
-    return Assignment(studios, labelled, present, total, modularity)
+    modularity = total and inside / total - sums["squares"] / total**2
+    return Assignment(studios, labelled, present, total, modularity, bool(buckets))
 
 
 def best_moves(now: Assignment, one_way: bool = False) -> DataFrame:
     """The studios, each with the label that would raise modularity most if it alone moved.
 
-    Gains count the links through all shared films, yet a studio's widest film is never expanded. A
-    community that the studio meets only there can win only if no other with as many studios in that
-    film is smaller. So the film offers its two smallest per count, of which one is not the own.
+    Gains count the links through all shared films. A community that a studio meets only in its
+    widest film can win only if no other with as many studios in that film is smaller. So the film
+    offers its two smallest per count, of which one is not the own.
     With ``one_way``, a studio may join only a community that is larger than its own.
     """
-    own, option, label = [*_STUDIO, "label", "volume"], F.col("option"), F.col("label")
-    is_widest = F.col("id") == F.col("widest")
     smallest_first = Window.partitionBy("id", "links").orderBy("option_volume", F.desc("option"))
     offers = now.present.withColumn("place", F.row_number().over(smallest_first))
-    homes, no_links = now.credits.where(is_widest), {"links": F.lit(0)}
-    met = [
-        lookup_join(now.credits.where(~is_widest), now.present, "id"),
-        lookup_join(homes, offers.where("place <= 2").drop("place"), "id").withColumns(no_links),
-        homes.withColumns({"option": label, "option_volume": F.col("volume"), **no_links}),
-    ]
-    options = concat(met).groupBy(*own, option, "option_volume").agg(F.sum("links").alias("links"))
-    if one_way:
-        options = options.where(F.struct("option_volume", option) >= F.struct("volume", label))
+    is_larger = F.struct("option_volume", "option") >= F.struct("volume", "label")
+    allowed = is_larger if one_way else F.lit(True)
 
-    in_widest = now.present.select("id", "option", "links").toDF("widest", "option", "more_links")
-    stays, weight = option == label, F.col("weight")
+    stays, weight = F.col("stays"), F.col("weight")
     others = F.col("option_volume") - F.when(stays, weight).otherwise(0)
-    gain = F.col("links") + F.zeroifnull("more_links") - weight * others / now.total_weight
+    gain = F.col("links") - weight * others / now.total_weight
     # A studio is present in each of its own films, but is no partner of itself.
     gain -= F.when(stays, F.col("films")).otherwise(0)
+    best = F.max(F.struct(gain, stays, "option"))["option"].alias("label")
+    options = [find(now, offers, allowed) for find in (_light_options, _heavy_options)]
+    return concat(rows.groupBy(*_STUDIO).agg(best) for rows in options)
+
+
+def _light_options(now: Assignment, offers: DataFrame, allowed: Column) -> DataFrame:
+    """Each light studio's ``links`` per community on offer, from a single shuffle by studio."""
+    stays = F.col("option") == F.col("label")
+    offered = (F.col("id") != F.col("widest")) | (F.col("place") <= 2) | stays
     return (
-        lookup_join(options, in_widest, ["widest", "option"], "left")
-        .groupBy(*_STUDIO)
-        .agg(F.max(F.struct(gain, stays, option))["option"].alias("label"))
+        now.by_film(now.credits.where(F.col("weight") <= LIGHT_WEIGHT), offers)
+        .where(allowed & (offered | (F.col("films") > 1)))
+        .withColumns({"stays": stays, "offered": offered})
+        .repartition("studio")
+        .groupBy(*_OPTION)
+        .agg(F.sum("links").alias("links"), F.bool_or("offered").alias("offered"))
+        .where("offered")
+    )
+
+
+def _heavy_options(now: Assignment, offers: DataFrame, allowed: Column) -> DataFrame:
+    """The same for the other studios, spread over tasks and without expanding the widest film."""
+    credits = now.credits.where(F.col("weight") > LIGHT_WEIGHT)
+    is_widest, label = F.col("id") == F.col("widest"), F.col("label")
+    homes, no_links = credits.where(is_widest), {"links": F.lit(0)}
+    met = [
+        now.by_film(credits.where(~is_widest), now.present),
+        now.by_film(homes, offers.where("place <= 2").drop("place")).withColumns(no_links),
+        homes.withColumns({"option": label, "option_volume": F.col("volume"), **no_links}),
+    ]
+    options = (
+        concat(met)
+        .where(allowed)
+        .withColumn("stays", F.col("option") == label)
+        .groupBy(*_OPTION)
+        .agg(F.sum("links").alias("links"))
     )
+    at_home = now.by_film(now.present, homes.select("id").distinct(), "left_semi")
+    in_widest = at_home.select("id", "option", "links").toDF("widest", "option", "more_links")
+    found = lookup_join(options, in_widest, ["widest", "option"], "left")
+    return found.withColumn("links", F.col("links") + F.zeroifnull("more_links"))
 
 
 def find_communities(credits: DataFrame, tolerance: float) -> DataFrame:
@@ -103,14 +144,18 @@ def find_communities(credits: DataFrame, tolerance: float) -> DataFrame:
     All studios move at once, so every other pass goes one way only. Pairs of studios would
     otherwise keep trading places. A pass that lowers modularity is undone.
     """
-    best = assess(credits, first_labels(credits))
-    while best.total_weight:
-        before = best.modularity
-        for one_way in (True, False):
-            moved = assess(credits, best_moves(best, one_way))
-            best = moved if moved.modularity > best.modularity else best
-        if best.modularity - before <= tolerance:
-            break
+    buckets = None
+    if not has_hot_key([(credits, F.col("id"))]):
+        buckets = Buckets("id", tasks_for(credits.sparkSession, credits.count()))
+    with sized_tasks(credits):
+        best = assess(credits, first_labels(credits), buckets)
+        while best.total_weight:
+            before = best.modularity
+            for one_way in (True, False):
+                moved = assess(credits, best_moves(best, one_way), buckets)
+                best = moved if moved.modularity > best.modularity else best
+            if best.modularity - before <= tolerance:
+                break
     return best.studios.select("studio", "films", "label")
 
 
@@ -119,8 +164,10 @@ def studio_communities(spark: SparkSession, data_dir: str, tolerance: float = 0.
 
     A community is named after its smallest member. Nothing is random, so a rerun gives the same.
     """
-    studios = find_communities(read_credits(spark, data_dir), tolerance)
-    names = studios.groupBy("label").agg(
+    credits, names = number_studios(read_credits(spark, data_dir))
+    found = find_communities(credits, tolerance).join(names, "studio")
+    studios = materialize(found.select(F.col("name").alias("studio"), "films", "label"))
+    circles = studios.groupBy("label").agg(
         F.min("studio").alias("community"), F.count("*").alias("community_size")
     )
-    return lookup_join(studios, names, "label").drop("label")
+    return lookup_join(studios, circles, "label").drop("label")

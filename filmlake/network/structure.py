@@ -26,6 +26,14 @@ def read_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(read_clean(spark, data_dir, "movies", "studios")["studios"])
 
 
+def number_studios(credits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The credits with a number as ``studio``, which is cheaper to move, and ``studio, name``."""
+    named = credits.select("id", F.col("studio").alias("name"))
+    number = F.monotonically_increasing_id().alias("studio")
+    names = materialize(named.select("name").distinct().select(number, "name"))
+    return materialize(lookup_join(named, names, "name").select("id", "studio")), names
+
+
 def link_weights(credits: DataFrame) -> DataFrame:
     """``studio, films, weight``, where the weight counts each partner once per shared film."""
     partners = credits.groupBy("id").agg((F.count("*") - 1.0).alias("partners"))
