@@ -2,52 +2,53 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.network.structure import link_weights, read_credits
-from filmlake.operators.joins import lookup_join
+from filmlake.network.structure import link_weights, number_studios, read_credits
 from filmlake.operators.overlap import partner_counts
-from filmlake.sources.scratch import materialize, materialize_and_measure
+from filmlake.operators.sparse import PackedDesign, Vectors
+from filmlake.sources.scratch import materialize_and_measure
 
-# Iterations between two cuts of the lineage share the shuffles of the links.
-_ITERATIONS_PER_CUT = 5
 
+def _scores(studios: Vectors) -> np.ndarray:
+    return studios.get("score", np.ones_like(studios["gives"]))
 
-def _links(credits: DataFrame, studios: DataFrame) -> DataFrame:
-    """``hub, no, gives, takes``: how each studio feeds a hub and draws from it.
 
-    A studio gives each of its films its score over its total link weight, and takes all that the
-    film was given. That includes its own part, which a private hub takes away again.
-    """
-    gives = F.zeroifnull(F.try_divide(F.lit(1.0), "weight"))
-    credits = lookup_join(credits, studios, "studio")
-    shared = credits.select("id", F.lit(False), "no", gives, F.lit(1))
-    private = studios.select("no", F.lit(True), "no", gives, -F.col("films"))
-    return shared.union(private).toDF("hub", "is_private", "no", "gives", "takes")
+def _given(studios: Vectors) -> np.ndarray:
+    """What a studio gives each of its films: its score over its total link weight."""
+    return _scores(studios) * studios["gives"]
+
+
+def _next_scores(studios: Vectors, taken: np.ndarray, base: float, damping: float) -> dict:
+    """A studio takes all that its films were given, less its own part."""
+    return {"score": base + damping * (taken - studios["films"] * _given(studios))}
 
 
 def page_rank(credits: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``studio, influence``, where two studios are linked by the number of films they share."""
     studios, found = materialize_and_measure(
-        link_weights(credits).withColumn("no", F.monotonically_increasing_id()),
-        alone=F.avg((F.col("weight") == 0).cast("int")),
+        link_weights(credits), alone=F.avg((F.col("weight") == 0).cast("int"))
+    )
+    gives = F.zeroifnull(F.try_divide(F.lit(1.0), "weight"))
+    films = PackedDesign(
+        credits.select("id", "studio", F.lit(1.0)).toDF("example", "term", "value"),
+        studios.select("studio", "films", gives).toDF("term", "films", "gives"),
+        fixed=["films", "gives"],
     )
-    links, hub = materialize(_links(credits, studios)), ["hub", "is_private"]
-    scores = studios.select("no", F.lit(1.0).alias("score"))
-    given, taken = (F.sum(F.col("score") * F.col(n)).alias("score") for n in ("gives", "takes"))
 
     # Studios without partners all have this score and share it with everyone, so it is also what
     # every other studio starts from.
-    base = 1.0
-    for done in range(1, iterations + 1):
+    base, state = 1.0, None
+    for _ in range(iterations):
         base = 1 - damping + damping * (found["alone"] or 0) * base
-        hubs = lookup_join(links, scores, "no").groupBy(*hub).agg(given)
-        received = lookup_join(links, hubs, hub).groupBy("no").agg(taken)
-        scores = received.withColumn("score", base + damping * F.col("score"))
-        if done % _ITERATIONS_PER_CUT == 0:
-            scores = materialize(scores)
-    return studios.join(scores, "no").select("studio", F.col("score").alias("influence"))
+        update = partial(_next_scores, base=base, damping=damping)
+        state = films.step(state, _given, update, ["score"])
+    ranked = films.terms_with("influence", state, _scores)
+    return ranked.select(F.col("term").alias("studio"), "influence")
 
 
 def studio_influence(
@@ -57,6 +58,7 @@ def studio_influence(
 
     The scores are weighted PageRank and average 1. ``partners`` counts the distinct co-producers.
     """
-    credits = read_credits(spark, data_dir)
+    credits, names = number_studios(read_credits(spark, data_dir))
     partners = partner_counts(credits.toDF("group", "member")).toDF("studio", "partners")
-    return partners.join(page_rank(credits, iterations, damping), "studio")
+    scored = partners.join(page_rank(credits, iterations, damping), "studio").join(names, "studio")
+    return scored.select(F.col("name").alias("studio"), "partners", "influence")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from filmlake.catalog import JOBS
 from filmlake.network import communities
+from filmlake.network.influence import page_rank
 from filmlake.plain_sql import has_plain_sql, plain_sql
 from filmlake.session import settings
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -54,3 +55,13 @@ def test_light_studios_make_the_same_moves_in_fewer_shuffled_rows(spark, monkeyp
 
     (light, few), (heavy, many) = moves(now, 1000), moves(now._replace(bucketed=False), -1)
     assert light == heavy and few < many / 2
+
+
+def test_more_rounds_of_page_rank_do_not_move_the_credits_again(spark, credited):
+    def moved_in(iterations):
+        with shuffled_rows(spark) as moved:
+            rows_of(page_rank(credits, iterations, 0.85))
+        return sum(moved)
+
+    credits = communities.read_credits(spark, credited)
+    assert moved_in(3) - moved_in(1) < CREDITS / 10
