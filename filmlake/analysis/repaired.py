@@ -12,10 +12,10 @@ from filmlake.matching.recovery import fuzzy_title_links, near_year_links
 from filmlake.operators.dedup import keep_first
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.reshape import stack
-from filmlake.plans.cleaning import clean
+from filmlake.plans.cleaning import clean, read_clean
 from filmlake.plans.linking import keyed_titles
-from filmlake.plans.traits import read_with_orphans
 from filmlake.schemas import ROW_NO, TITLED_SOURCES
+from filmlake.sources.concurrent import for_each_table
 from filmlake.sources.inputs import read_sources
 from filmlake.sources.scratch import materialize
 
@@ -25,7 +25,9 @@ def studio_tiers_after_merging(spark: SparkSession, data_dir: str) -> DataFrame:
 
     By exact names, each misspelling of a major studio counts as a small studio of its own.
     """
-    tables = read_with_orphans(spark, data_dir, "studios")
+    cleaned = read_clean(spark, data_dir, "movies", "studios")
+    # Both sides read these tables, so they are cleaned once and without the unused titles.
+    tables = for_each_table(cleaned, lambda _, rows: materialize(rows.drop("name")))
     names = studio_alias_resolution(spark, data_dir).select("spelling", "studio")
     credits = tables["studios"].withColumn("spelling", trimmed("studio"))
     named = lookup_join(credits, names.toDF("spelling", "company"), "spelling", "left")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmlake.functions.films import studio_tier
@@ -10,10 +12,10 @@ from filmlake.functions.text import folded_words, trimmed
 from filmlake.operators.dedup import keep_first
 from filmlake.operators.graphs import connected_components
 from filmlake.operators.joins import lookup_join
-from filmlake.operators.reshape import fan_out
+from filmlake.operators.sizing import tasks_for
 from filmlake.plans.cleaning import source_rows_by_role
 from filmlake.sources.inputs import read_sources
-from filmlake.sources.scratch import materialize
+from filmlake.sources.scratch import materialize, materialize_and_measure
 
 # Legal forms that may end a company's name.
 LEGAL_SUFFIXES = "ag co corp corporation gmbh inc incorporated limited llc ltd plc".split()
@@ -26,6 +28,8 @@ _ODDS_PER_MISSING_CHARACTER = 4
 _SLIP_ODDS = 2
 # A replaced letter often gives a plausible name, so that takes more evidence.
 _REPLACED_LETTER_ODDS = 10
+# Variants are dealt to tasks by their characters at these tenths of their length.
+_ROUTING_TENTHS = (1, 2, 4, 7)
 
 
 def _name_form(name: str) -> Column:
@@ -34,7 +38,42 @@ def _name_form(name: str) -> Column:
     return F.coalesce(F.nullif(words, F.lit("")), name)
 
 
-def _typo_links(forms: DataFrame) -> DataFrame:
+def _without(place: Column) -> Column:
+    return F.overlay("form", F.lit(""), place, F.lit(1))
+
+
+def _routing_places(length: Column) -> list[Column]:
+    return [(length * tenths / 10).cast("int") + 1 for tenths in _ROUTING_TENTHS]
+
+
+def _variants(forms: DataFrame, tasks: int) -> DataFrame:
+    """Each form whole and without the character at each ``place``, with equal variants in one task.
+
+    Leaving out any character between two routing places gives the same ``route``. So a form is
+    shuffled once per such stretch, however long it is, and its variants are made where it arrives.
+    """
+    length, last = F.length("form"), F.col("last")
+    bounds = [F.lit(0), *_routing_places(length - 1), length, length + 1]
+    stretches = [
+        F.struct((before + 1).alias("first"), end.alias("last")) for before, end in pairwise(bounds)
+    ]
+    # Names with different numbers in them are never typos of each other.
+    digits, text = F.regexp_replace("form", r"\P{N}+", ""), F.col("text")
+    letters = [F.substring(text, place, 1) for place in _routing_places(F.length(text))]
+    route = F.pmod(F.hash("digits", F.length(text), *letters), 16 * tasks)
+    return (
+        forms.withColumn("digits", digits)
+        .select("*", F.inline(F.array(*stretches)))
+        .where(F.col("first") <= last)
+        .withColumn("text", _without(last))
+        .select("form", "mentions", "digits", "first", last, route.alias("route"))
+        .repartition(tasks, "route")
+        .withColumn("place", F.explode(F.sequence("first", last)))
+        .withColumn("variant", F.xxhash64("digits", _without(F.col("place"))))
+    )
+
+
+def _typo_links(forms: DataFrame, tasks: int) -> DataFrame:
     """``src, dst``: forms that are one typo away from a better attested form.
 
     Two forms are that close if they are equal once a character is left out of one, or out of both
@@ -42,14 +81,8 @@ def _typo_links(forms: DataFrame) -> DataFrame:
     forms are never paired up.
     """
     form, place = F.col("form"), F.col("place")
-    # Names with different numbers in them are never typos of each other.
-    variants = (
-        forms.withColumn("digits", F.regexp_replace(form, r"\P{N}+", ""))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(form) + 1)))
-        .withColumn("variant", F.xxhash64("digits", F.overlay(form, F.lit(""), place, F.lit(1))))
-    )
-    best = F.max(F.struct("mentions", "form", "place")).alias("best")
-    proposals = variants.where(F.col("mentions") > 1).groupBy("variant").agg(best)
+    proposal = F.when(F.col("mentions") > 1, F.struct("mentions", "form", "place"))
+    best = F.max(proposal).over(Window.partitionBy("variant", "route"))
 
     other = F.col("best.form")
     letters, other_letters = (F.sort_array(F.split(text, "")) for text in (form, other))
@@ -62,7 +95,8 @@ def _typo_links(forms: DataFrame) -> DataFrame:
     missing = F.greatest(_AMPLE_LENGTH - F.length(form), F.lit(0))
     odds *= F.pow(F.lit(_ODDS_PER_MISSING_CHARACTER), missing)
     return (
-        lookup_join(variants, proposals.hint("merge"), "variant")
+        _variants(forms, tasks)
+        .withColumn("best", best)
         .where((form != other) & (F.col("best.mentions") >= odds * F.col("mentions")))
         .select(form.alias("src"), other.alias("dst"), "best.mentions")
     )
@@ -92,8 +126,12 @@ def _shortening_links(forms: DataFrame) -> DataFrame:
 def _with_company(spellings: DataFrame) -> DataFrame:
     """Add each spelling's ``form`` and ``company``, and whether the form ``is_derived``."""
     spellings = materialize(spellings.withColumn("form", _name_form("spelling")))
-    forms = fan_out(spellings.groupBy("form").agg(F.sum("mentions").alias("mentions")), "form")
-    links = _typo_links(forms).union(_shortening_links(forms))
+    forms, found = materialize_and_measure(
+        spellings.groupBy("form").agg(F.sum("mentions").alias("mentions")),
+        variants=F.sum(F.length("form") + 1),
+    )
+    tasks = tasks_for(forms.sparkSession, found["variants"] or 0)
+    links = _typo_links(forms, tasks).union(_shortening_links(forms))
     # A form follows one link at most, so an ambiguous one cannot bridge two companies.
     parents = materialize(keep_first(links, ["src"], F.struct(-F.col("mentions"), "dst")))
     derived = parents.select(F.col("src").alias("form"), F.lit(True).alias("is_derived"))

@@ -65,3 +65,7 @@ def test_more_rounds_of_page_rank_do_not_move_the_credits_again(spark, credited)
 
     credits = communities.read_credits(spark, credited)
     assert moved_in(3) - moved_in(1) < CREDITS / 10
+
+
+def test_merged_tiers_move_no_row_per_letter_of_a_name(spark, credited):
+    assert moves_per_credit(spark, "studio_tiers_after_merging", credited) < 15
