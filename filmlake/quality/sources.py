@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.reshape import stack
+from filmlake.operators.sizing import sized_tasks
 from filmlake.plans.constraints import is_missing, is_too_long, key_columns, orphan_ids
 from filmlake.schemas import BASE_SOURCES, ROW_NO, SOURCES, Field, Tables
 from filmlake.sources.inputs import read_sources
+from filmlake.sources.scratch import materialize
 
 
 def key_problems(sources: Tables) -> DataFrame:
@@ -74,5 +76,5 @@ def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the film ids that raw genres or studios name but no raw base row has."""
     sources = read_sources(spark, data_dir, *BASE_SOURCES)
-    orphans = orphan_ids(sources, F.min(ROW_NO).alias("first_row_no"))
-    return orphans.select("source", "id", "orphan_rows", "first_row_no")
+    with sized_tasks(*sources.values()):
+        return materialize(orphan_ids(sources, first_row_no=ROW_NO))
