@@ -9,7 +9,7 @@ from filmlake.functions.films import flat_ratings, has_source, rating_on
 from filmlake.functions.numbers import to_int
 from filmlake.functions.text import match_key, trimmed
 from filmlake.operators.dedup import keep_last
-from filmlake.operators.joins import lookup_join
+from filmlake.operators.joins import likely_matches, lookup_join
 from filmlake.plans.cleaning import clean, drop_orphans
 from filmlake.plans.feeds import changed_films, usable_ratings, winning_changes
 from filmlake.plans.linking import (
@@ -91,7 +91,7 @@ def _with_new_ratings(documents: DataFrame) -> DataFrame:
 
 def upsert_ratings(collection: Collection, ratings: DataFrame) -> DataFrame:
     """Apply ``newest_external_ratings`` and return ``match_key, action`` for each of its keys."""
-    documents = collection.candidates(ratings, "match_key")
+    documents = likely_matches(collection.candidates(ratings, "match_key"), ratings, "match_key")
     values = ratings.select("match_key", *_FEED_PLATFORMS)
     touched = materialize(lookup_join(documents, values, "match_key"))
     stored_keys = touched.select("match_key").distinct()

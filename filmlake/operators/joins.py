@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TILE_ROWS = 500
+# The most 64-bit words of a Bloom filter. At eight keys per word, 1 in 25 other rows passes.
+_FILTER_WORDS = 1 << 21
 
 
 def lookup_join(
@@ -31,6 +33,22 @@ def lookup_join(
     )
 
 
+def likely_matches(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """All ``rows`` whose ``on`` is among the ``keys``, and a few others, left where they are.
+
+    Ahead of a join, this keeps rows without a partner from being moved. Only a Bloom filter of
+    bounded size is broadcast; with very many keys it passes more rows, but it never loses one.
+    """
+    hashed = F.xxhash64(F.col(on).try_cast(rows.schema[on].dataType))
+    word = F.shiftrightunsigned(hashed, 18) % _FILTER_WORDS
+    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    a, b, c = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = a.bitwiseOR(b).bitwiseOR(c)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], size: str, spread_by: str
 ) -> DataFrame:

@@ -16,7 +16,9 @@ from filmlake.errors import LoadRefused
 from filmlake.operators.dedup import is_complete, keep_first
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.reshape import stack
+from filmlake.operators.sizing import Gather, gathering
 from filmlake.schemas import (
+    BASE_SOURCES,
     CHILD_SOURCES,
     FILLED,
     ROLE_TYPES,
@@ -66,6 +68,20 @@ def _join_stored_films(children: DataFrame, films: DataFrame, how: str) -> DataF
     return children.join(films.hint("merge"), "id", how)
 
 
+def gather_by_film(sources: Tables, gather: Gather) -> Tables:
+    """Shuffle films, genres and studios by id, after which no grouping or join by film moves them.
+
+    Repeats do not shrink before this shuffle, and no film is split, so none may be hot.
+    """
+    return sources | {name: gather(sources[name], "id") for name in BASE_SOURCES if name in sources}
+
+
+def _film_gathering(sources: Tables) -> Gather | None:
+    if not any(name in sources for name in CHILD_SOURCES):
+        return None
+    return gathering([(sources[name], F.col("id")) for name in BASE_SOURCES if name in sources])
+
+
 def clean_but_orphans(sources: Tables, years: Years = STUDY_YEARS) -> Tables:
     """Cleaning without its last step, for plans that join the children to their films anyway."""
     first = {name: first_complete_rows(rows, name) for name, rows in sources.items()}
@@ -78,11 +94,14 @@ def clean_but_orphans(sources: Tables, years: Years = STUDY_YEARS) -> Tables:
 
 def clean(sources: Tables, years: Years = STUDY_YEARS) -> Tables:
     """The rows that survive cleaning, in source form. Genres and studios need ``movies`` too."""
-    kept = clean_but_orphans(sources, years)
-    return {
-        name: drop_orphans(rows, kept["movies"]) if SOURCES[name].is_child else rows
-        for name, rows in kept.items()
-    }
+    gather = _film_gathering(sources)
+    kept = clean_but_orphans(gather_by_film(sources, gather) if gather else sources, years)
+
+    def with_films(rows: DataFrame) -> DataFrame:
+        films = kept["movies"].select("id")
+        return rows.join(films, "id", "left_semi") if gather else drop_orphans(rows, films)
+
+    return kept | {name: with_films(kept[name]) for name in CHILD_SOURCES if name in kept}
 
 
 def as_table(rows: DataFrame, source: str, *extra: str) -> DataFrame:
@@ -102,6 +121,8 @@ def dealt_tables(sources: Tables, years: Years = STUDY_YEARS) -> Tables:
 
     The films are cleaned once, and the shuffle that finds the orphans also fills the buckets.
     """
+    if gather := _film_gathering(sources):
+        sources = gather_by_film(sources, gather)
     tables = {n: as_table(rows, n) for n, rows in clean_but_orphans(sources, years).items()}
     films = tables["movies"] = materialize(tables["movies"])
     return {

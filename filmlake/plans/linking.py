@@ -2,6 +2,10 @@
 
 Every source but the base films is first reduced to one row per id or match key, so no join
 multiplies rows.
+
+Unless an id or a match key is hot, each source is *gathered*: it is shuffled once by that key, and
+reduced and joined where it then lies. Otherwise repeats shrink in a shuffle of their own, and each
+join gets further shuffles so that it can be split.
 """
 
 from __future__ import annotations
@@ -15,8 +19,19 @@ from filmlake.functions.text import match_key, trimmed
 from filmlake.operators.dedup import keep_last
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.reshape import nest_distinct, ordered_list
-from filmlake.plans.cleaning import clean_but_orphans, source_rows_by_role
-from filmlake.schemas import DOCUMENT_TYPES, GENRE_TYPE, ROW_NO, STUDY_YEARS, Tables, Years
+from filmlake.operators.sizing import Gather, gathering
+from filmlake.plans.cleaning import clean_but_orphans, gather_by_film, source_rows_by_role
+from filmlake.schemas import (
+    CHILD_SOURCES,
+    DOCUMENT_TYPES,
+    GENRE_TYPE,
+    ROW_NO,
+    SOURCES,
+    STUDY_YEARS,
+    TITLED_SOURCES,
+    Tables,
+    Years,
+)
 
 
 def _genre_record(name: str) -> Column:
@@ -47,10 +62,14 @@ def studio_lists(studios: DataFrame) -> DataFrame:
     return nest_distinct(credits, "id", "studios", ROW_NO)
 
 
-def imdb_records(imdb: DataFrame) -> DataFrame:
+def _keyed(rows: DataFrame, title: str, gather: Gather | None) -> DataFrame:
+    keyed = rows.withColumn("match_key", match_key(title, "year")).where(F.isnotnull("match_key"))
+    return gather(keyed, "match_key") if gather else keyed
+
+
+def imdb_records(imdb: DataFrame, gather: Gather | None = None) -> DataFrame:
     """One record per match key, taken wholly from its last row."""
-    keyed = imdb.withColumn("match_key", match_key("name", "year"))
-    return keep_last(keyed.where(F.col("match_key").isNotNull()), ["match_key"], ROW_NO).select(
+    return keep_last(_keyed(imdb, "name", gather), ["match_key"], ROW_NO).select(
         "match_key",
         trimmed("name").alias("title"),
         to_int("year").alias("release_year"),
@@ -61,15 +80,15 @@ def imdb_records(imdb: DataFrame) -> DataFrame:
     )
 
 
-def rt_records(rt: DataFrame) -> DataFrame:
+def rt_records(rt: DataFrame, gather: Gather | None = None) -> DataFrame:
     """One record per match key, with the values of its first row and the genres of all rows."""
     values = ["movie_title", "year", "scaled_audience_rating", "studio_name"]
     from_first_row = [F.min_by(name, ROW_NO).alias(name) for name in values]
     # A blank genre stays, as a record without a name.
     genre = F.when(F.col("genre_split").isNotNull(), _genre_record("genre_split"))
     return (
-        rt.withColumns({"match_key": match_key("movie_title", "year"), "genre": genre})
-        .where(F.col("match_key").isNotNull())
+        _keyed(rt, "movie_title", gather)
+        .withColumn("genre", genre)
         .groupBy("match_key", "genre")
         .agg(F.min(ROW_NO).alias(ROW_NO), *from_first_row)
         .groupBy("match_key")
@@ -85,18 +104,21 @@ def rt_records(rt: DataFrame) -> DataFrame:
     )
 
 
-def external_records(imdb: DataFrame, rt: DataFrame) -> DataFrame:
+def external_records(imdb: DataFrame, rt: DataFrame, gather: Gather | None = None) -> DataFrame:
     """``match_key, imdb, rt``: both platforms' records as structs, null where one lacks the key."""
 
     def packed(records: DataFrame, name: str) -> DataFrame:
         return records.select("match_key", F.struct(*records.columns[1:]).alias(name))
 
-    return packed(imdb_records(imdb), "imdb").join(
-        packed(rt_records(rt), "rt"), "match_key", "full"
-    )
+    imdb, rt = packed(imdb_records(imdb, gather), "imdb"), packed(rt_records(rt, gather), "rt")
+    if not gather:
+        return imdb.join(rt, "match_key", "full")
+    # Unlike an outer join, a grouping leaves the records dealt by their key for the next join.
+    both = imdb.unionByName(rt, allowMissingColumns=True).groupBy("match_key")
+    return both.agg(*[F.first(name, ignorenulls=True).alias(name) for name in ("imdb", "rt")])
 
 
-def base_records(sources: Tables) -> DataFrame:
+def base_records(sources: Tables, gathered: bool = False) -> DataFrame:
     """One record per base row, with its lists of genres and studios where it has any."""
     base = sources["movies"].select(
         "id",
@@ -108,8 +130,10 @@ def base_records(sources: Tables) -> DataFrame:
     if "genres" not in sources and "studios" not in sources:
         no_genres = F.lit(None).cast(f"array<{GENRE_TYPE}>")
         return base.withColumns({"genres": no_genres, "studios": F.lit(None).cast("array<string>")})
-    lists = genre_lists(sources["genres"]).join(studio_lists(sources["studios"]), "id", "full")
-    return lookup_join(base, lists, "id", "left")
+    genres, studios = genre_lists(sources["genres"]), studio_lists(sources["studios"])
+    if gathered:
+        return base.join(genres, "id", "left").join(studios, "id", "left")
+    return lookup_join(base, genres.join(studios, "id", "full"), "id", "left")
 
 
 def unmatched(external: DataFrame, claimed_keys: DataFrame) -> DataFrame:
@@ -124,11 +148,34 @@ def link_records(base: DataFrame, external: DataFrame, claimed_keys: DataFrame)
     return _as_documents(linked.unionByName(alone, allowMissingColumns=True))
 
 
+def _gathering(sources: Tables) -> Gather | None:
+    # Base rows without an id are kept and would meet in one task, so null counts as an id there.
+    keyed = [(sources["movies"], F.xxhash64("id"))]
+    keyed += [(sources[name], F.col("id")) for name in CHILD_SOURCES if name in sources]
+    for name in TITLED_SOURCES:
+        roles = SOURCES[name].roles
+        keyed.append((sources[name], match_key(roles["title"], roles["year"])))
+    return gathering(keyed)
+
+
+def _link_gathered(sources: Tables, gather: Gather) -> DataFrame:
+    """The documents of ``gather_by_film`` sources. One outer join also finds the external ones."""
+    external = external_records(sources["imdb"], sources["rt"], gather)
+    # Films without a key are spread by a number, which equals no match key.
+    route = F.coalesce("match_key", F.xxhash64("id").cast("string"))
+    both = base_records(sources, gathered=True).join(
+        external.withColumnRenamed("match_key", "its_key"), route == F.col("its_key"), "full"
+    )
+    return _as_documents(both.withColumn("match_key", F.coalesce("match_key", "its_key")))
+
+
 def link_documents(sources: Tables) -> DataFrame:
     """One document per base row, and one per match key that only the external platforms have.
 
     Genres and studios may both be left out of ``sources`` where their lists are not needed.
     """
+    if gather := _gathering(sources):
+        return _link_gathered(gather_by_film(sources, gather), gather)
     return link_records(
         base_records(sources),
         external_records(sources["imdb"], sources["rt"]),
@@ -142,6 +189,8 @@ def link_strictly(sources: Tables, years: Years = STUDY_YEARS) -> DataFrame:
     Cleaning leaves one row per film and removes repeated children. One shuffle by id therefore
     serves to nest the children and to join them, and that join drops the orphans too.
     """
+    if gather := _gathering(sources):
+        return _link_gathered(clean_but_orphans(gather_by_film(sources, gather), years), gather)
     kept = clean_but_orphans(sources, years)
     films = base_records({"movies": kept["movies"]})
     base = (

@@ -48,10 +48,13 @@ _LOOKUP_FIELDS = {
     "has_imdb_movies": "source_flags.has_imdb_movies",
     "has_rotten_tomatoes": "source_flags.has_rotten_tomatoes",
 }
+# Titles, keys and names make up most of a collection, and Snappy shrinks such text poorly.
+_COMPRESSED = {"compression": "zstd"}
 _FILMS_LAYOUT = Layout(
     cluster_by=["release_year"],
     sort_by=["genre_summary.category", "source_flags", "letterboxd_id"],
     options={
+        **_COMPRESSED,
         "parquet.bloom.filter.enabled#letterboxd_id": "true",
         "parquet.bloom.filter.enabled#match_key": "true",
         "parquet.bloom.filter.adaptive.enabled": "true",
@@ -59,7 +62,7 @@ _FILMS_LAYOUT = Layout(
 )
 _FOLDERS_LAYOUT = replace(_FILMS_LAYOUT, cluster_by=[YEAR_FOLDER], as_folders=True)
 _LOOKUP_LAYOUTS = {
-    STUDIO_FILMS: Layout(cluster_by=["studio"], sort_by=["doc_id"]),
+    STUDIO_FILMS: Layout(cluster_by=["studio"], sort_by=["doc_id"], options=_COMPRESSED),
     LOCATOR: Layout(bucket_by="digest"),
 }
 

@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmlake.catalog import JOBS
+from filmlake.maintenance.documents import newest_external_ratings, upsert_ratings
 from filmlake.network import communities
 from filmlake.network.influence import page_rank
 from filmlake.plain_sql import has_plain_sql, plain_sql
 from filmlake.session import settings
-from tests.support import assert_same_rows, rows_of, run_sql
+from filmlake.sources.collection import Collection
+from filmlake.sources.inputs import read_input
+from tests.support import assert_same_rows, at, document, rows_of, run_sql
 from tests.traffic import shuffled_rows
 
 FILMS, CREDITS = 40, 1200
@@ -69,3 +72,16 @@ def test_more_rounds_of_page_rank_do_not_move_the_credits_again(spark, credited)
 
 def test_merged_tiers_move_no_row_per_letter_of_a_name(spark, credited):
     assert moves_per_credit(spark, "studio_tiers_after_merging", credited) < 15
+
+
+def test_a_refresh_moves_only_the_documents_with_a_new_rating(spark, folder_with):
+    data_dir = folder_with(
+        film_docs=[document(no, match_key=f"film {no}_2000") for no in range(1, 1001)],
+        rating_feed=[(1, "imdb", "Film 7", 2000, 0.25, at(1), at(2))],
+    )
+    collection = Collection(spark)
+    collection.replace(read_input(spark, data_dir, "film_docs"))
+    ratings = newest_external_ratings(read_input(spark, data_dir, "rating_feed"))
+    with shuffled_rows(spark) as moved:
+        assert_same_rows(upsert_ratings(collection, ratings), [("film 7_2000", "refreshed")])
+    assert sum(moved) < 100
