@@ -21,6 +21,7 @@ from filmlake.plans.linking import (
 )
 from filmlake.schemas import CHILD_SOURCES, RATING_FIELDS, SOURCES, Tables
 from filmlake.sources.collection import Collection
+from filmlake.sources.concurrent import for_each_table
 from filmlake.sources.inputs import read_input, read_sources
 from filmlake.sources.scratch import materialize
 
@@ -136,18 +137,25 @@ def relink_films(collection: Collection, sources: Tables, changes: DataFrame) ->
     changed_ids = winners.select(F.col("id").alias("letterboxd_id"))
     films = changed_films(winners).withColumnRenamed("release_year", "date")
 
-    outdated = collection.find_all(changed_ids, "letterboxd_id")
+    def stored(wanted: DataFrame, field: str) -> DataFrame:
+        found = collection.find_all(wanted, field)
+        return materialize(found.select("doc_id", "letterboxd_id", "match_key", "source_flags"))
+
+    outdated = stored(changed_ids, "letterboxd_id")
     entered = films.select(match_key("name", "date").alias("match_key"))
     keys = materialize(outdated.select("match_key").union(entered).distinct())
-    with_key = collection.find_all(keys, "match_key")
+    with_key = stored(keys, "match_key")
     bystanders = lookup_join(with_key, changed_ids, "letterboxd_id", "left_anti")
 
     def external(name: str) -> DataFrame:
         roles = SOURCES[name].roles
         keyed = sources[name].withColumn("match_key", match_key(roles["title"], roles["year"]))
-        return lookup_join(keyed, keys, "match_key", "left_semi")
+        return lookup_join(likely_matches(keyed, keys, "match_key"), keys, "match_key", "left_semi")
 
-    children = {name: drop_orphans(sources[name], films) for name in CHILD_SOURCES}
+    children = {
+        name: drop_orphans(likely_matches(sources[name], films, "id"), films)
+        for name in CHILD_SOURCES
+    }
     still_claimed = bystanders.where(has_source("letterboxd")).select("match_key")
     added = link_records(
         base_records({"movies": films, **children}),
@@ -167,7 +175,8 @@ def relink_changed_films(
     last film gets a document of its own. Without a collection in ``output_dir``, the strict
     documents are stored first.
     """
-    sources = clean(read_sources(spark, data_dir))
+    cleaned = clean(read_sources(spark, data_dir))
+    sources = for_each_table(cleaned, lambda _, rows: materialize(rows))
     collection = Collection(spark, output_dir)
     if not collection.exists():
         collection.replace(link_documents(sources))

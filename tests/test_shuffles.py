@@ -85,3 +85,7 @@ def test_a_refresh_moves_only_the_documents_with_a_new_rating(spark, folder_with
     with shuffled_rows(spark) as moved:
         assert_same_rows(upsert_ratings(collection, ratings), [("film 7_2000", "refreshed")])
     assert sum(moved) < 100
+
+
+def test_relinking_cleans_the_sources_once(spark, credited):
+    assert moves_per_credit(spark, "relink_changed_films", credited) < 4
