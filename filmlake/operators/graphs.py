@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmlake.operators.batches import gather_rows
-from filmlake.operators.joins import lookup_join
+from filmlake.operators.joins import likely_matches, lookup_join
 from filmlake.operators.reshape import concat
 from filmlake.sources.scratch import materialize, materialize_and_measure
 
@@ -122,7 +122,8 @@ def nearest_seeds(memberships: DataFrame) -> DataFrame:
     otherwise null. Members of one group are one step apart. The search goes through the groups, so
     they are never expanded to pairs, and a pass writes only the members whose answer it improves.
     Each pass also doubles the length of the shortcuts along chains (pointer jumping), so a chain
-    takes a number of passes that grows with the logarithm of its length.
+    takes a number of passes that grows with the logarithm of its length. A pass shuffles only the
+    rows around its frontier, so more passes do not move the whole graph more often.
     """
     rows, counted = materialize_and_measure(
         memberships.select("group", "member", "seed"), total=F.count("*")
@@ -156,9 +157,11 @@ def _nearest(offers: DataFrame, key: str, *more: str) -> DataFrame:
 
 
 def _through_groups(frontier: DataFrame, rows: DataFrame, targets: DataFrame) -> DataFrame:
-    entered = _nearest(lookup_join(rows, frontier, "member"), "group")
+    reached = lookup_join(likely_matches(rows, frontier, "member"), frontier, "member")
+    entered = materialize(_nearest(reached, "group"))
     further = (F.col("steps") + 1).alias("steps")
-    return lookup_join(targets, entered, "group").select("member", further, "seed")
+    met = lookup_join(likely_matches(targets, entered, "group"), entered, "group")
+    return met.select("member", further, "seed")
 
 
 def _along(frontier: DataFrame, shortcuts: DataFrame) -> DataFrame:
@@ -168,6 +171,8 @@ def _along(frontier: DataFrame, shortcuts: DataFrame) -> DataFrame:
 
 
 def _improvements(offers: DataFrame, known: DataFrame) -> DataFrame:
+    offers = materialize(_nearest(offers, "member"))
+    known = likely_matches(known, offers, "member")
     both = offers.withColumn("new", F.lit(True)).unionByName(known.withColumn("new", F.lit(False)))
     return _nearest(both, "member", "new").where("new").drop("new")
 

@@ -9,6 +9,7 @@ from filmlake.catalog import JOBS
 from filmlake.maintenance.documents import newest_external_ratings, upsert_ratings
 from filmlake.network import communities
 from filmlake.network.influence import page_rank
+from filmlake.operators import graphs
 from filmlake.plain_sql import has_plain_sql, plain_sql
 from filmlake.session import settings
 from filmlake.sources.collection import Collection
@@ -89,3 +90,13 @@ def test_a_refresh_moves_only_the_documents_with_a_new_rating(spark, folder_with
 
 def test_relinking_cleans_the_sources_once(spark, credited):
     assert moves_per_credit(spark, "relink_changed_films", credited) < 4
+
+
+def test_the_distance_search_leaves_rows_far_from_its_frontier_alone(spark):
+    rows = spark.range(2000).select(F.floor(F.col("id") / 2), "id").toDF("group", "member")
+    frontier = spark.range(1).select("id", F.lit(0), "id").toDF("member", "steps", "seed")
+    known = rows.select("member", F.lit(5).alias("steps"), F.col("member").alias("seed"))
+    with shuffled_rows(spark) as moved:
+        better = graphs._improvements(graphs._through_groups(frontier, rows, rows), known)
+        assert_same_rows(better, [(0, 1, 0), (1, 1, 0)])
+    assert sum(moved) < 100
