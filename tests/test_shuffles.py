@@ -100,3 +100,7 @@ def test_the_distance_search_leaves_rows_far_from_its_frontier_alone(spark):
         better = graphs._improvements(graphs._through_groups(frontier, rows, rows), known)
         assert_same_rows(better, [(0, 1, 0), (1, 1, 0)])
     assert sum(moved) < 100
+
+
+def test_each_reload_moves_the_credits_once(spark, credited):
+    assert moves_per_credit(spark, "reload_tables_restart", credited) < 4
