@@ -104,3 +104,7 @@ def test_the_distance_search_leaves_rows_far_from_its_frontier_alone(spark):
 
 def test_each_reload_moves_the_credits_once(spark, credited):
     assert moves_per_credit(spark, "reload_tables_restart", credited) < 4
+
+
+def test_typos_are_found_without_moving_a_row_per_letter(spark, credited):
+    assert moves_per_credit(spark, "studio_alias_resolution", credited) < 9
