@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filmlake.functions.films import NEUTRAL, rating_on
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.reshape import concat, stack
-from filmlake.plans.cleaning import by_role, clean_tables
+from filmlake.plans.cleaning import by_role, dealt_tables
 from filmlake.plans.linking import link_strictly
 from filmlake.plans.traits import film_moods
 from filmlake.schemas import STUDY_YEARS, TABLES, Tables, Years
@@ -44,7 +44,7 @@ def reconcile_stores(
     store, collection = TableStore(spark, tables_dir), Collection(spark, documents_dir)
     if load:
         sources = read_sources(spark, data_dir)
-        store.replace(clean_tables(sources, years))
+        store.replace(dealt_tables(sources, years), dealt=True)
         collection.replace(link_strictly(sources, years))
     facts = {
         "tables": table_facts(store.snapshot().tables(*TABLES)),

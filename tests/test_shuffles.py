@@ -108,3 +108,7 @@ def test_each_reload_moves_the_credits_once(spark, credited):
 
 def test_typos_are_found_without_moving_a_row_per_letter(spark, credited):
     assert moves_per_credit(spark, "studio_alias_resolution", credited) < 9
+
+
+def test_reconciling_moves_the_credits_once_per_store_and_side(spark, credited):
+    assert moves_per_credit(spark, "reconcile_stores", credited) < 6
