@@ -112,3 +112,15 @@ def test_typos_are_found_without_moving_a_row_per_letter(spark, credited):
 
 def test_reconciling_moves_the_credits_once_per_store_and_side(spark, credited):
     assert moves_per_credit(spark, "reconcile_stores", credited) < 6
+
+
+def test_a_lenient_load_moves_the_credits_to_their_film_and_their_studio(spark, credited):
+    assert moves_per_credit(spark, "load_documents_lenient", credited) < 2.5
+
+
+@pytest.mark.parametrize("gather", [None, lambda t, key: t.repartition(8, key)], ids=["hot", "big"])
+@pytest.mark.parametrize("job", ["load_documents_lenient", "reconcile_stores", "table_counts"])
+def test_size_and_hot_keys_change_the_plan_but_no_row(spark, awkward, monkeypatch, job, gather):
+    for module in ("cleaning", "linking"):
+        monkeypatch.setattr(f"filmlake.plans.{module}.gathering", lambda _: gather)
+    assert_same_rows(JOBS[job](spark, awkward), run_sql(awkward, plain_sql(job)))
