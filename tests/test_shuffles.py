@@ -124,3 +124,7 @@ def test_size_and_hot_keys_change_the_plan_but_no_row(spark, awkward, monkeypatc
     for module in ("cleaning", "linking"):
         monkeypatch.setattr(f"filmlake.plans.{module}.gathering", lambda _: gather)
     assert_same_rows(JOBS[job](spark, awkward), run_sql(awkward, plain_sql(job)))
+
+
+def test_parity_moves_the_credits_once_to_clean_and_once_to_link(spark, credited):
+    assert moves_per_credit(spark, "analysis_parity", credited) < 8
