@@ -11,8 +11,8 @@ from filmlake.functions.films import studio_tier
 from filmlake.functions.text import folded_words, trimmed
 from filmlake.operators.dedup import keep_first
 from filmlake.operators.graphs import connected_components
-from filmlake.operators.joins import lookup_join
-from filmlake.operators.sizing import tasks_for
+from filmlake.operators.joins import likely_matches, lookup_join, short_key
+from filmlake.operators.sizing import gathering, sized_tasks, tasks_for
 from filmlake.plans.cleaning import source_rows_by_role
 from filmlake.sources.inputs import read_sources
 from filmlake.sources.scratch import materialize, materialize_and_measure
@@ -108,23 +108,33 @@ def _shortening_links(forms: DataFrame) -> DataFrame:
     That form must clearly dominate all that shorten to the same words. A number is never dropped,
     and of two words the first one, which tends to be the distinctive one, only if it is an article.
     """
-    words, place, word = F.col("words"), F.col("place"), F.col("word")
-    rest = F.array_join(F.filter(words, lambda _, index: index != place), " ")
-    longer = (
+    words = F.col("words")
+
+    def stem_without(word: Column, place: Column) -> Column:
+        droppable = ~word.rlike(r"\p{N}") & ((place > 0) | (F.size(words) > 2) | (word == "the"))
+        rest = F.array_join(F.filter(words, lambda _, index: index != place), " ")
+        return F.when(droppable, F.xxhash64(rest))
+
+    whole = forms.withColumn("stem", F.xxhash64("form"))
+    shortened = (
         forms.withColumn("words", F.split("form", " "))
-        .select("*", F.posexplode(words).alias("place", "word"))
-        .where(~word.rlike(r"\p{N}") & ((place > 0) | (F.size(words) > 2) | (word == "the")))
-        .groupBy(F.xxhash64(rest).alias("stem"))
+        .select("form", "mentions", F.explode(F.transform(words, stem_without)).alias("stem"))
+        .where(F.isnotnull("stem"))
+    )
+    # Most stems are nobody's name, and those need not travel.
+    longer = (
+        likely_matches(shortened, whole, "stem")
+        .groupBy("stem")
         .agg(F.max(F.struct("mentions", "form")).alias("best"), F.sum("mentions").alias("all"))
         .where(3 * F.col("best.mentions") >= 2 * F.col("all"))
     )
-    matched = forms.withColumn("stem", F.xxhash64("form")).join(longer.hint("merge"), "stem")
+    matched = whole.join(longer.hint("merge"), "stem")
     outweighed = matched.where(F.col("best.mentions") > F.col("mentions"))
     return outweighed.select("form", "best.form", "best.mentions").toDF("src", "dst", "mentions")
 
 
 def _with_company(spellings: DataFrame) -> DataFrame:
-    """Add each spelling's ``form`` and ``company``, and whether the form ``is_derived``."""
+    """Add each spelling's ``form`` and ``company`` key, and whether the form ``is_derived``."""
     spellings = materialize(spellings.withColumn("form", _name_form("spelling")))
     forms, found = materialize_and_measure(
         spellings.groupBy("form").agg(F.sum("mentions").alias("mentions")),
@@ -137,21 +147,44 @@ def _with_company(spellings: DataFrame) -> DataFrame:
     derived = parents.select(F.col("src").alias("form"), F.lit(True).alias("is_derived"))
     companies = connected_components(parents).toDF("form", "company").join(derived, "form", "left")
     members = lookup_join(spellings, companies, "form", "left")
-    return materialize(members.withColumn("company", F.coalesce("company", "form")))
+    members = members.withColumn("company", F.coalesce("company", "form"))
+    key = short_key(forms.select(F.col("form").alias("company")), "company")
+    return materialize(members.withColumn("company", key))
+
+
+def _company_films(credits: DataFrame, members: DataFrame) -> DataFrame:
+    """``company, films``: the distinct films under all of a company's spellings."""
+    key = short_key(members, "spelling").alias("key")
+    owned = lookup_join(credits.select(key, "id"), members.select(key, "company"), "key")
+    return owned.groupBy("company").agg(F.count_distinct("id").alias("films"))
+
+
+def _with_totals(members: DataFrame, films: DataFrame) -> DataFrame:
+    """Add the company's ``usual`` spelling, ``spellings``, ``studio_mentions`` and ``films``.
+
+    That takes one shuffle of the spellings, unless a company has too many of them for a task.
+    """
+    preference = F.struct(F.isnotnull("is_derived"), -F.col("mentions"), "spelling", "form")
+    totals = {
+        "usual": F.min(preference),
+        "spellings": F.count("*"),
+        "studio_mentions": F.sum("mentions"),
+    }
+    if gather := gathering([(members, F.col("company"))]):
+        company = Window.partitionBy("company")
+        in_place = {name: total.over(company) for name, total in totals.items()}
+        return gather(members, "company").withColumns(in_place).join(films, "company", "left")
+    summed = members.groupBy("company").agg(*[total.alias(name) for name, total in totals.items()])
+    return lookup_join(members, summed.join(films, "company", "left"), "company")
 
 
 def resolve_aliases(mentions: DataFrame) -> DataFrame:
     """Group the names in rows of ``studio, id`` into companies, where ``id`` may be null."""
     named = mentions.select(trimmed("studio").alias("spelling"), "id").dropna(subset="spelling")
     members = _with_company(named.groupBy("spelling").agg(F.count("*").alias("mentions")))
+    with sized_tasks(mentions):
+        films = materialize(_company_films(named.where(F.isnotnull("id")), members))
 
-    preference = F.struct(F.isnotnull("is_derived"), -F.col("mentions"), "spelling", "form")
-    usual = F.min(preference).alias("usual")
-    totals = members.groupBy("company").agg(
-        usual, F.count("*").alias("spellings"), F.sum("mentions").alias("studio_mentions")
-    )
-    credits = lookup_join(named.dropna(), members.select("spelling", "company"), "spelling")
-    films = credits.groupBy("company").agg(F.count_distinct("id").alias("films"))
     words = [F.split(form, " ") for form in ("form", "usual.form")]
     differs_by = (
         F.when(F.col("spelling") == F.col("usual.spelling"), "nothing")
@@ -159,7 +192,7 @@ def resolve_aliases(mentions: DataFrame) -> DataFrame:
         .when(F.size(F.array_except(*words)) == 0, "dropped_word")
         .otherwise("typo")
     )
-    return lookup_join(members, totals.join(films, "company", "left"), "company").select(
+    return _with_totals(members, films).select(
         "spelling",
         F.col("usual.spelling").alias("studio"),
         differs_by.alias("differs_by"),

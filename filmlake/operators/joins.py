@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TILE_ROWS = 500
@@ -49,6 +49,16 @@ def likely_matches(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 
+def short_key(values: DataFrame, name: str) -> Column:
+    """An exact stand-in for the column ``name``, of which ``values`` holds every value once.
+
+    That is its 64-bit hash, or the column itself if two of the values have the same hash.
+    """
+    hashed = F.xxhash64(name)
+    shared = values.groupBy(hashed).count().where(F.col("count") > 1)
+    return hashed if shared.isEmpty() else F.col(name)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], size: str, spread_by: str
 ) -> DataFrame:
