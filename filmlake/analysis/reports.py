@@ -9,8 +9,8 @@ from filmlake.analysis import questions
 from filmlake.documents.loading import store_documents
 from filmlake.operators.reshape import figures, stack
 from filmlake.plans.cleaning import as_table, clean, count_rows, dealt_tables
-from filmlake.plans.linking import link_documents, link_strictly
-from filmlake.schemas import TABLES, Tables
+from filmlake.plans.linking import link_documents, linked_by_year
+from filmlake.schemas import STUDY_YEARS, TABLES, Tables
 from filmlake.sources.concurrent import for_each_table
 from filmlake.sources.exports import export_csv
 from filmlake.sources.inputs import read_sources
@@ -95,8 +95,8 @@ def tier_chart(documents: DataFrame) -> DataFrame:
 
 def document_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the raw sources through the stored strict documents to the points of three charts."""
-    linked = link_strictly(read_sources(spark, data_dir))
-    documents = store_documents(linked, output_dir).documents()
+    with linked_by_year(read_sources(spark, data_dir), STUDY_YEARS) as linked:
+        documents = store_documents(linked, output_dir, dealt=True).documents()
     charts = {"a": trend_chart(documents), "b": mood_chart(documents), "c": tier_chart(documents)}
     return stack(charts, "chart")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from filmlake.functions.films import flat_ratings
 from filmlake.functions.text import trimmed
 from filmlake.operators.reshape import stack
-from filmlake.plans.linking import link_documents, link_strictly
+from filmlake.plans.linking import link_strictly, linked_by_year
 from filmlake.schemas import SOURCES, STUDY_YEARS, Years
 from filmlake.sources.collection import Collection
 from filmlake.sources.csv_records import TEXT_ROLES, parse_numbers, parse_records, source_rows
@@ -21,14 +21,18 @@ log = logging.getLogger(__name__)
 
 
 def store_documents(
-    documents: DataFrame, folder: str | None, append: bool = False, year_folders: bool | None = None
+    documents: DataFrame,
+    folder: str | None,
+    append: bool = False,
+    year_folders: bool | None = None,
+    dealt: bool = False,
 ) -> Collection:
     """Replace the collection in ``folder``, or add to it, and log what it then holds."""
     collection = Collection(documents.sparkSession, folder, year_folders)
     if append:
-        collection.append(documents)
+        collection.append(documents, dealt)
     else:
-        collection.replace(documents)
+        collection.replace(documents, dealt)
     log.info("the collection holds %s", collection.counts().first().asDict())
     return collection
 
@@ -45,8 +49,9 @@ def load_documents_lenient(
     Every base row gives a document, even with a missing or repeated id. So does every match key
     that only the external platforms have. ``year_folders`` speed up lookups in a large collection.
     """
-    documents = link_documents(read_sources(spark, data_dir))
-    return store_documents(documents, output_dir, append, year_folders).documents().drop("doc_id")
+    with linked_by_year(read_sources(spark, data_dir)) as documents:
+        collection = store_documents(documents, output_dir, append, year_folders, dealt=True)
+    return collection.documents().drop("doc_id")
 
 
 def load_documents_strict(
@@ -58,8 +63,9 @@ def load_documents_strict(
     year_folders: bool | None = None,
 ) -> DataFrame:
     """Clean the sources as for the tables, link them into film documents, and store them."""
-    documents = link_strictly(read_sources(spark, data_dir), years)
-    return store_documents(documents, output_dir, append, year_folders).documents().drop("doc_id")
+    with linked_by_year(read_sources(spark, data_dir), years) as documents:
+        collection = store_documents(documents, output_dir, append, year_folders, dealt=True)
+    return collection.documents().drop("doc_id")
 
 
 def csv_to_documents(
@@ -72,8 +78,9 @@ def csv_to_documents(
     parsed = parse_records(read_delivery(spark, data_dir)).drop("file_name", "header", "record")
     texts = {role: trimmed(role) for role in TEXT_ROLES}
     records = materialize(parse_numbers(parsed).withColumns(texts))
-    documents = link_documents({name: source_rows(records, spec) for name, spec in SOURCES.items()})
-    stored = store_documents(documents, output_dir, append).documents()
+    sources = {name: source_rows(records, spec) for name, spec in SOURCES.items()}
+    with linked_by_year(sources) as documents:
+        stored = store_documents(documents, output_dir, append, dealt=True).documents()
     return stored.select(
         "letterboxd_id",
         "title",

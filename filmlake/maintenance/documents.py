@@ -16,8 +16,8 @@ from filmlake.plans.linking import (
     base_records,
     blank_documents,
     external_records,
-    link_documents,
     link_records,
+    linked_by_year,
 )
 from filmlake.schemas import CHILD_SOURCES, RATING_FIELDS, SOURCES, Tables
 from filmlake.sources.collection import Collection
@@ -115,7 +115,8 @@ def refresh_document_ratings(
     """
     collection = Collection(spark, output_dir)
     if not collection.exists():
-        collection.replace(link_documents(read_sources(spark, data_dir)))
+        with linked_by_year(read_sources(spark, data_dir)) as linked:
+            collection.replace(linked, dealt=True)
     ratings = materialize(newest_external_ratings(read_input(spark, data_dir, "rating_feed")))
     actions = upsert_ratings(collection, ratings)
     return lookup_join(collection.documents(), actions, "match_key", "left").select(
@@ -179,7 +180,8 @@ def relink_changed_films(
     sources = for_each_table(cleaned, lambda _, rows: materialize(rows))
     collection = Collection(spark, output_dir)
     if not collection.exists():
-        collection.replace(link_documents(sources))
+        with linked_by_year(sources) as linked:
+            collection.replace(linked, dealt=True)
     relink_films(collection, sources, read_input(spark, data_dir, "movie_changes"))
     return collection.documents().select(
         "letterboxd_id",

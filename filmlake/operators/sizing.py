@@ -18,6 +18,8 @@ ROWS_PER_TASK = 1_000_000
 _SIGHTINGS = 100
 # About the shuffled size of a source row, by which the session's bound on skew becomes rows.
 _ROW_BYTES = 64
+# This many slices fill a task, so that tasks stay about even when slices fall to them by chance.
+_SLICES_PER_TASK = 16
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _SKEWED_FROM = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
 
@@ -79,6 +81,23 @@ def gathering(keyed: Sequence[tuple[DataFrame, Column]]) -> Gather | None:
     return lambda rows, key: rows.repartition(usual * ceil(tasks / usual), key)
 
 
+def slicing(grouped: Sequence[tuple[DataFrame, Column]]) -> Callable[[Column, Column], Column]:
+    """A function from a row's group and key to a slice, by which to gather these tables.
+
+    A small group is one slice. A large one is cut by the key, in proportion to its rows.
+    """
+    groups = concat(rows.select(F.xxhash64(group).alias("group")) for rows, group in grouped)
+    needed = F.ceil(F.count("*") * _SLICES_PER_TASK / ROWS_PER_TASK).alias("slices")
+    large = groups.groupBy("group").agg(needed).where(F.col("slices") > 1).collect()
+    slices = F.create_map(*[F.lit(value) for row in large for value in row]).cast("map<long,long>")
+
+    def slice_of(group: Column, key: Column) -> Column:
+        count = F.coalesce(F.try_element_at(slices, F.xxhash64(group)), F.lit(1))
+        return F.hash(group, F.pmod(F.xxhash64(key), count))
+
+    return slice_of
+
+
 def _bytes(spark: SparkSession, setting: str) -> int:
     number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(setting).lower()).groups()
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -6,10 +6,16 @@ multiplies rows.
 Unless an id or a match key is hot, each source is *gathered*: it is shuffled once by that key, and
 reduced and joined where it then lies. Otherwise repeats shrink in a shuffle of their own, and each
 join gets further shuffles so that it can be split.
+
+A match key holds the year. Documents that are to be stored are therefore linked in slices of years,
+and need no further shuffle to be clustered.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +25,7 @@ from filmlake.functions.text import match_key, trimmed
 from filmlake.operators.dedup import keep_last
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.reshape import nest_distinct, ordered_list
-from filmlake.operators.sizing import Gather, gathering
+from filmlake.operators.sizing import Gather, gathering, slicing
 from filmlake.plans.cleaning import clean_but_orphans, gather_by_film, source_rows_by_role
 from filmlake.schemas import (
     CHILD_SOURCES,
@@ -32,6 +38,11 @@ from filmlake.schemas import (
     Tables,
     Years,
 )
+from filmlake.session import settings
+
+_SLICE = "year_slice"
+# Lets a join use rows that are dealt by only one of its keys.
+_JOIN_IN_SLICES = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def _genre_record(name: str) -> Column:
@@ -67,10 +78,16 @@ def _keyed(rows: DataFrame, title: str, gather: Gather | None) -> DataFrame:
     return gather(keyed, "match_key") if gather else keyed
 
 
+def _keys(keyed: DataFrame) -> list[str]:
+    """The match key, and its slice if the rows are dealt by that."""
+    return [name for name in ("match_key", _SLICE) if name in keyed.columns]
+
+
 def imdb_records(imdb: DataFrame, gather: Gather | None = None) -> DataFrame:
     """One record per match key, taken wholly from its last row."""
-    return keep_last(_keyed(imdb, "name", gather), ["match_key"], ROW_NO).select(
-        "match_key",
+    keyed = _keyed(imdb, "name", gather)
+    return keep_last(keyed, _keys(keyed), ROW_NO).select(
+        *_keys(keyed),
         trimmed("name").alias("title"),
         to_int("year").alias("release_year"),
         nan_as_null("scaled_score").alias("scaled_score"),
@@ -86,15 +103,16 @@ def rt_records(rt: DataFrame, gather: Gather | None = None) -> DataFrame:
     from_first_row = [F.min_by(name, ROW_NO).alias(name) for name in values]
     # A blank genre stays, as a record without a name.
     genre = F.when(F.col("genre_split").isNotNull(), _genre_record("genre_split"))
+    keyed = _keyed(rt, "movie_title", gather)
+    keys = _keys(keyed)
     return (
-        _keyed(rt, "movie_title", gather)
-        .withColumn("genre", genre)
-        .groupBy("match_key", "genre")
+        keyed.withColumn("genre", genre)
+        .groupBy(*keys, "genre")
         .agg(F.min(ROW_NO).alias(ROW_NO), *from_first_row)
-        .groupBy("match_key")
+        .groupBy(*keys)
         .agg(ordered_list(F.col("genre"), ROW_NO).alias("genres"), *from_first_row)
         .select(
-            "match_key",
+            *keys,
             trimmed("movie_title").alias("title"),
             to_int("year").alias("release_year"),
             nan_as_null("scaled_audience_rating").alias("scaled_audience_rating"),
@@ -108,13 +126,14 @@ def external_records(imdb: DataFrame, rt: DataFrame, gather: Gather | None = Non
     """``match_key, imdb, rt``: both platforms' records as structs, null where one lacks the key."""
 
     def packed(records: DataFrame, name: str) -> DataFrame:
-        return records.select("match_key", F.struct(*records.columns[1:]).alias(name))
+        keys = _keys(records)
+        return records.select(*keys, F.struct(*records.columns[len(keys) :]).alias(name))
 
     imdb, rt = packed(imdb_records(imdb, gather), "imdb"), packed(rt_records(rt, gather), "rt")
     if not gather:
         return imdb.join(rt, "match_key", "full")
     # Unlike an outer join, a grouping leaves the records dealt by their key for the next join.
-    both = imdb.unionByName(rt, allowMissingColumns=True).groupBy("match_key")
+    both = imdb.unionByName(rt, allowMissingColumns=True).groupBy(*_keys(imdb))
     return both.agg(*[F.first(name, ignorenulls=True).alias(name) for name in ("imdb", "rt")])
 
 
@@ -158,17 +177,24 @@ def _gathering(sources: Tables) -> Gather | None:
     return gathering(keyed)
 
 
-def _link_gathered(sources: Tables, gather: Gather) -> DataFrame:
-    """The documents of ``gather_by_film`` sources. One outer join also finds the external ones."""
-    external = external_records(sources["imdb"], sources["rt"], gather)
+def _route() -> Column:
     # Films without a key are spread by a number, which equals no match key.
-    route = F.coalesce("match_key", F.xxhash64("id").cast("string"))
-    both = base_records(sources, gathered=True).join(
-        external.withColumnRenamed("match_key", "its_key"), route == F.col("its_key"), "full"
-    )
+    return F.coalesce("match_key", F.xxhash64("id").cast("string"))
+
+
+def _join_records(base: DataFrame, external: DataFrame, *also_on: Column) -> DataFrame:
+    """The documents of gathered records. One outer join also finds the external ones."""
+    partners = external.withColumnRenamed("match_key", "its_key")
+    both = base.join(partners, [_route() == F.col("its_key"), *also_on], "full")
     return _as_documents(both.withColumn("match_key", F.coalesce("match_key", "its_key")))
 
 
+def _link_gathered(sources: Tables, gather: Gather) -> DataFrame:
+    """The documents of ``gather_by_film`` sources."""
+    external = external_records(sources["imdb"], sources["rt"], gather)
+    return _join_records(base_records(sources, gathered=True), external)
+
+
 def link_documents(sources: Tables) -> DataFrame:
     """One document per base row, and one per match key that only the external platforms have.
 
@@ -201,6 +227,32 @@ def link_strictly(sources: Tables, years: Years = STUDY_YEARS) -> DataFrame:
     return link_records(base, external_records(kept["imdb"], kept["rt"]), claimed_keys=films)
 
 
+@contextmanager
+def linked_by_year(sources: Tables, strict_years: Years | None = None) -> Iterator[DataFrame]:
+    """Documents that are dealt by release year, to be stored before the context ends.
+
+    They are those of ``link_documents``, or given ``strict_years`` those of ``link_strictly``.
+    """
+    gather = _gathering(sources)
+    if not gather:
+        linked = link_strictly(sources, strict_years) if strict_years else link_documents(sources)
+        yield linked.hint("rebalance", "release_year")
+        return
+    slice_of = slicing([(sources[n], to_int(SOURCES[n].roles["year"])) for n in TITLED_SOURCES])
+
+    def in_slices(rows: DataFrame, key: str) -> DataFrame:
+        return gather(rows.withColumn(_SLICE, slice_of(to_int("year"), F.col(key))), _SLICE)
+
+    sources = gather_by_film(sources, gather)
+    if strict_years:
+        sources = clean_but_orphans(sources, strict_years)
+    base = base_records(sources, gathered=True)
+    base = gather(base.withColumn("own_slice", slice_of(base.release_year, _route())), "own_slice")
+    external = external_records(sources["imdb"], sources["rt"], in_slices)
+    with settings(base.sparkSession, _JOIN_IN_SLICES):
+        yield _join_records(base, external, F.col("own_slice") == F.col(_SLICE))
+
+
 def fully_linked(sources: Tables) -> DataFrame:
     """Only the documents that have all three platforms, which plain inner joins can find."""
     external = external_records(sources["imdb"], sources["rt"])

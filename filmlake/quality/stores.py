@@ -9,7 +9,7 @@ from filmlake.functions.films import NEUTRAL, rating_on
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.reshape import concat, stack
 from filmlake.plans.cleaning import by_role, dealt_tables
-from filmlake.plans.linking import link_strictly
+from filmlake.plans.linking import linked_by_year
 from filmlake.plans.traits import film_moods
 from filmlake.schemas import STUDY_YEARS, TABLES, Tables, Years
 from filmlake.sources.collection import Collection
@@ -45,7 +45,8 @@ def reconcile_stores(
     if load:
         sources = read_sources(spark, data_dir)
         store.replace(dealt_tables(sources, years), dealt=True)
-        collection.replace(link_strictly(sources, years))
+        with linked_by_year(sources, years) as linked:
+            collection.replace(linked, dealt=True)
     facts = {
         "tables": table_facts(store.snapshot().tables(*TABLES)),
         "documents": document_facts(collection.documents()),

@@ -152,24 +152,28 @@ class Collection:
         """All documents of the years that ``find_all`` opens, for a join of the caller's own."""
         return _candidates(self._store.snapshot(), wanted, field).drop(YEAR_FOLDER)
 
-    def replace(self, documents: DataFrame) -> None:
-        """Drop the collection and store only these documents."""
+    def replace(self, documents: DataFrame, dealt: bool = False) -> None:
+        """Drop the collection and store only these documents.
+
+        ``dealt`` says that they were last shuffled by release year, which saves doing so again.
+        """
         load = self._store.begin()
         in_folders = LOCATOR in load if self._year_folders is None else self._year_folders
         load.drop(FILMS, STUDIO_FILMS, LOCATOR)
-        _commit(load, _add_documents(load, documents, after=0, in_folders=in_folders), after=0)
+        written = _add_documents(load, documents, after=0, in_folders=in_folders, dealt=dealt)
+        _commit(load, written, after=0)
 
-    def append(self, documents: DataFrame) -> None:
+    def append(self, documents: DataFrame, dealt: bool = False) -> None:
         """Add documents under new ids, merging nothing. An empty load is skipped.
 
         The id of a removed document is not given out again until the collection is replaced.
         """
         if not self.exists():
-            self.replace(documents)
+            self.replace(documents, dealt)
             return
         load = self._store.begin()
         after = _last_id(load)
-        written = _add_documents(load, documents.drop("doc_id"), after, LOCATOR in load)
+        written = _add_documents(load, documents.drop("doc_id"), after, LOCATOR in load, dealt)
         if written.isEmpty():
             log.info("no documents to insert")
             return
@@ -217,7 +221,9 @@ def _last_id(load: Load) -> int:
     return load.table(LAST_ID if LAST_ID in load else FILMS).agg(F.max("doc_id")).first()[0] or 0
 
 
-def _add_documents(load: Load, documents: DataFrame, after: int, in_folders: bool) -> DataFrame:
+def _add_documents(
+    load: Load, documents: DataFrame, after: int, in_folders: bool, dealt: bool = False
+) -> DataFrame:
     """Write documents, each with a ``doc_id``, and return them as written.
 
     New ids are handed out by the task that writes them, so a retry cannot repeat one.
@@ -227,7 +233,7 @@ def _add_documents(load: Load, documents: DataFrame, after: int, in_folders: boo
         doc_id = F.coalesce("doc_id", doc_id)
     layout = load.layouts[FILMS] = _FOLDERS_LAYOUT if in_folders else _FILMS_LAYOUT
     folder = {YEAR_FOLDER: year_folder(F.col("release_year"))} if in_folders else {}
-    arranged = layout.arrange(documents.withColumns(folder))
+    arranged = layout.arrange(documents.withColumns(folder), dealt)
     numbered = arranged.select(doc_id.alias("doc_id"), *DOCUMENT_TYPES, *folder)
     return load.append(FILMS, numbered, arranged=True)
 

@@ -48,11 +48,12 @@ class Layout:
     as_folders: bool = False
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def arrange(self, rows: DataFrame, dealt: bool = False) -> DataFrame:
+        """Cluster and sort rows. ``dealt`` rows are clustered already, and stay in their tasks."""
         if not self.cluster_by:
             return rows
         # Unlike a repartition, rebalancing splits a hot value over several files.
-        clustered = rows.hint("rebalance", *self.cluster_by)
+        clustered = rows if dealt else rows.hint("rebalance", *self.cluster_by)
         return clustered.sortWithinPartitions(*self.cluster_by, *self.sort_by)
 
     def write(self, rows: DataFrame, path: str) -> None:
