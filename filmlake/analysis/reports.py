@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from filmlake.analysis import questions
 from filmlake.documents.loading import store_documents
 from filmlake.operators.reshape import figures, stack
-from filmlake.plans.cleaning import as_table, clean, count_rows, dealt_tables
+from filmlake.operators.sizing import sized_tasks
+from filmlake.plans.cleaning import count_rows, dealt_tables
 from filmlake.plans.linking import link_documents, linked_by_year
-from filmlake.schemas import STUDY_YEARS, TABLES, Tables
+from filmlake.schemas import BASE_SOURCES, ROW_NO, STUDY_YEARS, TABLES, Tables
 from filmlake.sources.concurrent import for_each_table
 from filmlake.sources.exports import export_csv
 from filmlake.sources.inputs import read_sources
@@ -101,14 +102,26 @@ def document_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stack(charts, "chart")
 
 
+def _answers_by_form(spark: SparkSession, sources: Tables) -> dict[str, Tables]:
+    """Both forms' answers from one cleaning, whose buckets serve all later joins by film."""
+    stored = TableStore(spark).replace(dealt_tables(sources, extra=[ROW_NO]), dealt=True)
+    tables, bucketed = stored.tables(*TABLES), bool(stored.buckets(*BASE_SOURCES))
+    films = tables["movies"].withColumn("date", F.col("release_year").cast("double"))
+    linked = link_documents(tables | {"movies": films}, bucketed)
+    documents = materialize(linked.drop("title", "match_key", "genres", "source_metadata"))
+    return {
+        "table_value": table_answers(tables, bucketed),
+        "document_value": document_answers(documents),
+    }
+
+
 def analysis_parity(spark: SparkSession, data_dir: str, tolerance: float = 1e-9) -> DataFrame:
     """Show, figure by figure, where tables and documents from the same rows answer differently."""
     sources = read_sources(spark, data_dir)
-    cleaned = for_each_table(clean(sources), lambda _, rows: materialize(rows))
-    tables = {name: as_table(rows, name) for name, rows in cleaned.items()}
-    documents = materialize(link_documents(cleaned).drop("title", "genres", "source_metadata"))
-    forms = {"table_value": table_answers(tables), "document_value": document_answers(documents)}
-    both = stack({form: _all_figures(found, "question") for form, found in forms.items()}, "form")
+    with sized_tasks(*sources.values()):
+        forms = _answers_by_form(spark, sources)
+        listed = {form: _all_figures(found, "question") for form, found in forms.items()}
+        both = materialize(stack(listed, "form"))
     table, document = map(F.col, forms)
     close = F.coalesce(F.abs(table - document) <= tolerance, F.lit(False))
     return (

@@ -8,6 +8,7 @@ would otherwise be kept.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,14 +117,15 @@ def clean_tables(sources: Tables, years: Years = STUDY_YEARS) -> Tables:
     return {name: as_table(rows, name) for name, rows in clean(sources, years).items()}
 
 
-def dealt_tables(sources: Tables, years: Years = STUDY_YEARS) -> Tables:
+def dealt_tables(sources: Tables, years: Years = STUDY_YEARS, extra: Sequence[str] = ()) -> Tables:
     """``clean_tables`` for a store, with films, genres and studios last shuffled by film id.
 
     The films are cleaned once, and the shuffle that finds the orphans also fills the buckets.
+    Every table keeps the ``extra`` columns of its source.
     """
     if gather := _film_gathering(sources):
         sources = gather_by_film(sources, gather)
-    tables = {n: as_table(rows, n) for n, rows in clean_but_orphans(sources, years).items()}
+    tables = {n: as_table(rows, n, *extra) for n, rows in clean_but_orphans(sources, years).items()}
     films = tables["movies"] = materialize(tables["movies"])
     return {
         name: _join_stored_films(rows, films[["id"]], "inner") if name in CHILD_SOURCES else rows

@@ -195,13 +195,14 @@ def _link_gathered(sources: Tables, gather: Gather) -> DataFrame:
     return _join_records(base_records(sources, gathered=True), external)
 
 
-def link_documents(sources: Tables) -> DataFrame:
+def link_documents(sources: Tables, bucketed: bool = False) -> DataFrame:
     """One document per base row, and one per match key that only the external platforms have.
 
     Genres and studios may both be left out of ``sources`` where their lists are not needed.
+    If they and the films are ``bucketed`` alike, they are nested and joined where they lie.
     """
     if gather := _gathering(sources):
-        return _link_gathered(gather_by_film(sources, gather), gather)
+        return _link_gathered(sources if bucketed else gather_by_film(sources, gather), gather)
     return link_records(
         base_records(sources),
         external_records(sources["imdb"], sources["rt"]),

@@ -128,3 +128,13 @@ def test_size_and_hot_keys_change_the_plan_but_no_row(spark, awkward, monkeypatc
 
 def test_parity_moves_the_credits_once_to_clean_and_once_to_link(spark, credited):
     assert moves_per_credit(spark, "analysis_parity", credited) < 8
+
+
+def test_parity_joins_cleaned_credits_to_their_films_where_they_lie(spark, credited):
+    assert moves_per_credit(spark, "analysis_parity", credited) < 3.5
+
+
+def test_parity_is_the_same_if_a_film_is_too_hot_for_a_bucket(spark, awkward, monkeypatch):
+    monkeypatch.setattr("filmlake.sources.buckets.Buckets.headroom", lambda *_: -1)
+    found = JOBS["analysis_parity"](spark, awkward)
+    assert_same_rows(found, run_sql(awkward, plain_sql("analysis_parity")))
