@@ -11,6 +11,7 @@ from filmlake.operators.edit_distance import within_two_edits
 from filmlake.operators.graphs import connected_components, star_edges, summarize_components
 from filmlake.operators.joins import lookup_join
 from filmlake.operators.minhash import similar_texts
+from filmlake.schemas import EXTERNAL_SOURCES, TITLED_SOURCES
 from filmlake.sources.inputs import read_input
 from filmlake.sources.scratch import materialize
 
@@ -27,23 +28,32 @@ def _key(title: Column | str, year: Column | str) -> Column:
     return F.concat_ws("_", title, year)
 
 
-def _missing_and_base(titles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """External ``source, match_key`` that no base row has, and the distinct ``base_key, id``."""
+def _missing_and_base(titles: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """External ``source, match_key`` that no base row has, and the base rows that have an id.
+
+    Those come as each ``base_key`` once, and as ``base_key, id`` with all repeats.
+    """
     keyed = titles.where(F.isnotnull("match_key"))
-    keys = materialize(keyed.select("source", "match_key", "id").distinct())
-    is_base = F.col("source") == "movies"
-    base_keys = keys.where(is_base).select("match_key").distinct()
-    missing = keys.where(~is_base).drop("id").join(base_keys, "match_key", "left_anti")
-    base = keys.where(is_base & F.isnotnull("id"))
-    return missing, base.select(F.col("match_key").alias("base_key"), "id")
+    is_film = (F.col("source") == "movies") & F.isnotnull("id")
+    in_source = [F.bool_or(F.col("source") == name).alias(name) for name in TITLED_SOURCES]
+    keys = materialize(keyed.groupBy("match_key").agg(F.bool_or(is_film).alias("film"), *in_source))
+    missing = keys.where(~F.col("movies")).unpivot("match_key", EXTERNAL_SOURCES, "source", "has")
+    base_key = F.col("match_key").alias("base_key")
+    return (
+        missing.where("has").select("source", "match_key"),
+        keys.where("film").select(base_key),
+        keyed.where(is_film).select(base_key, "id"),
+    )
 
 
 def _best_links(near: DataFrame, base: DataFrame, *preference: Column | str) -> DataFrame:
     """Per external key of ``near``, its ``best`` film and its number of distinct ``candidates``.
 
-    A key may have very many films. Those that have no other key are counted beforehand, and only
-    the films with several keys have to be told apart.
+    A key may have very many films. Those that have no other key in ``near`` are counted beforehand,
+    and only the films with several keys have to be told apart.
     """
+    wanted = near.select("base_key").distinct()
+    base = materialize(lookup_join(base, wanted, "base_key", "left_semi").distinct())
     several = base.groupBy("id").count().where(F.col("count") > 1)
     films = (
         lookup_join(base, several.select("id", F.col("id").alias("shared_id")), "id", "left")
@@ -62,7 +72,7 @@ def _best_links(near: DataFrame, base: DataFrame, *preference: Column | str) ->
 
 def near_year_links(titles: DataFrame, max_gap: int = 2) -> DataFrame:
     """For unmatched external keys, the base film of that title with the nearest year."""
-    missing, base = _missing_and_base(titles)
+    missing, _, base = _missing_and_base(titles)
     gaps = [gap for gap in range(-max_gap, max_gap + 1) if gap]
     gap = F.col("year_gap")
     near = missing.withColumn("year_gap", F.explode(F.lit(gaps))).withColumn(
@@ -82,15 +92,16 @@ def link_near_years(spark: SparkSession, data_dir: str, max_gap: int = 2) -> Dat
 
 def fuzzy_title_links(titles: DataFrame) -> DataFrame:
     """For unmatched external keys, the base film of that year with the closest title."""
-    missing, base = _missing_and_base(titles)
+    missing, base_keys, base = _missing_and_base(titles)
 
     def split(keys: DataFrame, key: str) -> DataFrame:
         return keys.select(_year_of(key).alias("year"), _title_of(key).alias("text"))
 
-    close = within_two_edits(split(missing, "match_key"), split(base, "base_key"), ["year"]).select(
+    unmatched = split(missing.select("match_key").distinct(), "match_key")
+    close = within_two_edits(unmatched, split(base_keys, "base_key"), ["year"]).select(
         _key("left", "year").alias("match_key"), _key("right", "year").alias("base_key"), "distance"
     )
-    links = _best_links(lookup_join(close, missing, "match_key"), base, "distance")
+    links = _best_links(materialize(lookup_join(close, missing, "match_key")), base, "distance")
     return links.select(
         "source", "match_key", "best.id", "best.base_key", "best.distance", "candidates"
     )

@@ -26,9 +26,12 @@ _SEGMENTS = 4
 def within_two_edits(
     left: DataFrame, right: DataFrame, on: Sequence[str], crowded_above: int = 64
 ) -> DataFrame:
-    """``*on, left, right, distance`` for all such pairs of ``text`` that agree in ``on``."""
-    start = [*on, "text", F.xxhash64(*on).alias("key"), F.col("text").alias("rest")]
-    left, right = (fan_out(side.select(*start).distinct(), *on, "text") for side in (left, right))
+    """``*on, left, right, distance`` for all such pairs of ``text`` that agree in ``on``.
+
+    Each side should hold a text once per ``on``. Repeats change no result, but add work.
+    """
+    start = [*on, "text", F.hash(*on).alias("key"), F.col("text").alias("rest")]
+    left, right = (fan_out(side, *on, "text").select(*start) for side in (left, right))
     candidates = []
     while True:
         left, right = _cut(left, edited=True), _cut(right, edited=False)
@@ -93,7 +96,8 @@ def _cut(strings: DataFrame, edited: bool) -> DataFrame:
         .where((original_length >= 0) & (start <= middle_start) & (middle_end <= end))
         .withColumns(
             {
-                "key": F.xxhash64("key", original_length, first, second, *outside),
+                # A short hash is enough: a collision only adds a candidate, which is then measured.
+                "key": F.hash("key", original_length, first, second, *outside),
                 "rest": F.concat(between(start, middle_start), between(middle_end, end)),
             }
         )
